@@ -3,6 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.archives import write_archive
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -31,3 +33,9 @@ def data_root():
 @pytest.fixture(scope="session")
 def sample_archive(data_root):
     return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def empty_archive(tmp_path_factory):
+    """Saved models and a map, but no comments, submissions, labels or deliveries."""
+    return write_archive(tmp_path_factory.mktemp("empty"))

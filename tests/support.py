@@ -9,8 +9,12 @@ import duckdb
 import numpy as np
 
 import threadtone
+from threadtone.operators.joins import ROWS_PER_SLICE_SETTING
 from threadtone.sources.schemas import TABLES
 
+# Under these settings a few rows take the paths of huge tables: no broadcast joins, salted keys.
+CLUSTER_SIZED = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SLICE_SETTING: "10"}
+
 
 def restated_queries():
     """Each query that has a DuckDB restatement, as ``name: (function, sql)``."""
