@@ -48,6 +48,11 @@ def without_kind(prefixed_id: Column) -> Column:
     return F.substr(prefixed_id, F.lit(len(SUBMISSION_PREFIX) + 1))
 
 
+def names_state(flair: Column) -> Column:
+    """Whether the flair is exactly a state's name; null for a null flair."""
+    return flair.isin(US_STATES)
+
+
 def state_of(flair: Column) -> Column:
-    """The flair where it is exactly a state's name; otherwise the empty string."""
-    return F.when(flair.isin(US_STATES), flair).otherwise("")
+    """The flair where it names a state; otherwise the empty string."""
+    return F.when(names_state(flair), flair).otherwise("")

@@ -16,38 +16,48 @@ from pyspark import cloudpickle
 # Tasks carry these functions with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Row numbers and, beside each, a term of that row or null.
+Appearances = tuple[np.ndarray, pa.Array]
 
-def _ngrams(cleaned: pa.Array, max_n: int) -> tuple[np.ndarray, list[pa.Array]]:
-    """The row of each word slot and, per n, the n-gram starting there (null across breaks).
+
+def _ngrams_by_length(cleaned: pa.Array, max_n: int) -> list[Appearances]:
+    """For n from 1 to ``max_n``, the n-gram that starts at each word; null across phrase ends.
 
     Every cleaned text starts with a space, so no n-gram reaches from one row into the next.
     """
     pieces = pc.split_pattern(cleaned, " ")
-    slots = pieces.flatten()
+    rows, slots = pc.list_parent_indices(pieces).to_numpy(), pieces.flatten()
     slots = pc.if_else(pc.equal(slots, ""), None, slots)
     joint = pa.scalar("_", slots.type)
     grams = [slots]
     for shift in range(1, max_n):
         grams.append(pc.binary_join_element_wise(grams[-1][:-1], slots[shift:], joint))
-    return pc.list_parent_indices(pieces).to_numpy(), grams
+    return [(rows[: len(terms)], terms) for terms in grams]
+
+
+def _ngrams(cleaned: pa.Array, max_n: int) -> Appearances:
+    rows, terms = zip(*_ngrams_by_length(cleaned, max_n))
+    return np.concatenate(rows), pa.concat_arrays(terms)
+
+
+def _present(rows: np.ndarray, codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The (row, code) pairs whose code is not null."""
+    numbers = codes.fill_null(-1).to_numpy()
+    found = np.flatnonzero(numbers >= 0)
+    return rows[found], numbers[found]
 
 
-def _distinct_pairs(rows: np.ndarray, codes: list[pa.Array]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct (row, code) pairs in ascending order, leaving out null codes."""
-    packed = []
-    for code in codes:
-        numbers = code.fill_null(-1).to_numpy()
-        found = np.flatnonzero(numbers >= 0)
-        packed.append(rows[found] << 32 | numbers[found])
-    pairs = np.sort(np.concatenate(packed))
+def _distinct(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (row, code) pairs in ascending order."""
+    pairs = np.sort(rows << 32 | codes)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
     return pairs >> 32, (pairs & 0xFFFFFFFF).astype(np.int32)
 
 
 def known_indices(cleaned: pa.Array, vocabulary: pa.Array, max_n: int) -> pa.ListArray:
     """Per text, the ascending positions in ``vocabulary`` of the distinct terms it holds."""
-    slot_rows, grams = _ngrams(cleaned, max_n)
-    rows, indices = _distinct_pairs(slot_rows, [pc.index_in(gram, vocabulary) for gram in grams])
+    rows, terms = _ngrams(cleaned, max_n)
+    rows, indices = _distinct(*_present(rows, pc.index_in(terms, vocabulary)))
     offsets = np.searchsorted(rows, np.arange(len(cleaned) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, indices)
 
@@ -73,9 +83,43 @@ def binary_vectors(indices: pa.ListArray, size: int) -> pa.StructArray:
     return pa.StructArray.from_arrays(fields, ["type", "size", "indices", "values"])
 
 
+def distinct_counts(cleaned: pa.Array, max_n: int) -> pa.Array:
+    """Per text, its number of distinct terms."""
+    rows, terms = _ngrams(cleaned, max_n)
+    holders, _ = _distinct(*_present(rows, terms.dictionary_encode().indices))
+    return pa.array(np.bincount(holders, minlength=len(cleaned)))
+
+
+def term_totals(batch: pa.RecordBatch, max_n: int, by_length: bool) -> Iterator[pa.RecordBatch]:
+    """Per term of the column ``cleaned``, the other columns' sums over the rows that hold it.
+
+    ``term_count`` sums ``doc_count`` over all appearances instead. With ``by_length``, each length
+    ``n`` is totalled apart; otherwise equal text is one term and ``n`` means nothing.
+    """
+    cleaned = batch["cleaned"]
+    values = {name: batch[name].to_numpy() for name in batch.column_names if name != "cleaned"}
+    groups = _ngrams_by_length(cleaned, max_n) if by_length else [_ngrams(cleaned, max_n)]
+
+    def total(name: str, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return np.bincount(codes, values[name][rows]).astype(np.int64)
+
+    for n, (rows, terms) in enumerate(groups, start=1):
+        encoded = terms.dictionary_encode()
+        appearances = _present(rows, encoded.indices)
+        holders = _distinct(*appearances)
+        yield pa.record_batch(
+            {
+                "n": np.full(len(encoded.dictionary), n, np.int32),
+                "term": encoded.dictionary,
+                "term_count": total("doc_count", *appearances),
+                **{name: total(name, *holders) for name in values},
+            }
+        )
+
+
 def frequent_counts(cleaned: pa.Array, min_share: float, max_n: int) -> Iterator[pa.RecordBatch]:
     """Per n, the counts of terms with ``min_share`` of the batch; the null term sums the rest."""
-    for n, grams in enumerate(_ngrams(cleaned, max_n)[1], start=1):
+    for n, (_, grams) in enumerate(_ngrams_by_length(cleaned, max_n), start=1):
         terms, counts = pc.value_counts(grams.drop_null()).flatten()
         counts = counts.to_numpy()
         frequent = counts >= min_share * counts.sum()

@@ -1,4 +1,12 @@
-"""Labeled examples: hand labels joined to the comments they judge."""
+"""Labeled examples: hand labels joined to the comments they judge.
+
+A *labeled row* is a pair of a label and a comment row that has its id and a body. Repeats on
+either side multiply, and conflicting labels all stay. An *example* stands for ``weight`` labeled
+rows: equal labels of one comment are counted before the join, so however often a comment was
+judged, its text is tokenized, fitted and scored only a few times.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,25 +14,62 @@ from pyspark.sql import functions as F
 from threadtone.functions.labels import TARGETS, fold_of, stance, targets
 from threadtone.functions.text import phrases
 from threadtone.operators.joins import skew_join
-from threadtone.runtime import materialize
+from threadtone.runtime import materialize, spread
+
+ROWS_PER_BLOCK = 10_000
+
+
+def _judgments(labels: DataFrame, subjects: Sequence[str] = ()) -> DataFrame:
+    columns = targets(stance(F.col("label_main")))
+    for subject in subjects:
+        columns += targets(stance(F.col(f"label_{subject}")), prefix=f"{subject}_")
+    return labels.select(F.col("comment_id").alias("id"), *columns)
+
+
+def _with_comments(judgments: DataFrame, comments: DataFrame) -> DataFrame:
+    joined = skew_join(comments.dropna(subset="body"), judgments, "id", left_keys=comments)
+    return spread(joined, scan=comments).withColumn("cleaned", phrases(F.col("body")))
 
 
 def labeled_rows(labels: DataFrame, comments: DataFrame) -> DataFrame:
-    """One row per pair of a label and a comment row that has its id and a body.
+    """Each labeled row: the comment, its ``cleaned`` body, ``positive`` and ``negative``."""
+    return _with_comments(_judgments(labels), comments)
+
+
+def labeled_examples(
+    labels: DataFrame, comments: DataFrame, subjects: Sequence[str] = ()
+) -> DataFrame:
+    """Each example: the columns of :func:`labeled_rows` and its ``weight``.
 
-    Repeats multiply and conflicting labels all stay. Besides the columns of both inputs, a row has
-    the main subject's targets ``positive`` and ``negative`` and the ``cleaned`` body.
+    Each of ``subjects`` adds the targets ``<subject>_positive`` and ``<subject>_negative``.
     """
-    judged = labels.withColumnRenamed("comment_id", "id")
-    joined = skew_join(comments.where(F.col("body").isNotNull()), judged, "id", left_keys=comments)
-    cleaned = phrases(F.col("body")).alias("cleaned")
-    return joined.select("*", *targets(stance(F.col("label_main"))), cleaned)
+    judgments = _judgments(labels, subjects)
+    counted = judgments.groupBy(judgments.columns).agg(F.count("*").alias("weight"))
+    return _with_comments(counted, comments)
 
 
-def training_examples(labeled: DataFrame, seed: int, *extra: str | Column) -> DataFrame:
-    """Checkpoint what training needs of labeled rows, so the archive is joined only once.
+def training_examples(examples: DataFrame, seed: int, *extra: str | Column) -> DataFrame:
+    """Checkpoint what training needs of the examples, so the archive is joined only once.
 
-    The columns are ``id``, ``cleaned``, ``fold``, both targets and ``extra``.
+    The columns are ``id``, ``cleaned``, ``weight``, ``fold``, both targets and ``extra``.
     """
     fold = fold_of(F.col("id"), seed).alias("fold")
-    return materialize(labeled.select("id", "cleaned", fold, *TARGETS, *extra))
+    return materialize(examples.select("id", "cleaned", "weight", fold, *TARGETS, *extra))
+
+
+def as_labeled_rows(examples: DataFrame, rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """Repeat each example ``weight`` times. A heavy one is cut into blocks for many tasks."""
+    weight, block = F.col("weight"), F.lit(rows_per_block)
+    blocks = (
+        examples.where(weight > block)
+        .withColumn("_first", F.explode(F.sequence(F.lit(0), weight - 1, block)))
+        .withColumn("weight", F.least(block, weight - F.col("_first")))
+        .repartition(examples.sparkSession.sparkContext.defaultParallelism, "id", "_first")
+        .drop("_first")
+    )
+    return (
+        examples.where(weight <= block)
+        .union(blocks)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), weight)))
+        .drop("_copy", "weight")
+    )

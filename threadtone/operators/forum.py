@@ -6,12 +6,13 @@ are never shuffled.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.functions.comments import in_own_voice, state_of, without_kind
+from threadtone.functions.comments import in_own_voice, names_state, state_of, without_kind
 from threadtone.functions.dates import utc_day, utc_month
 from threadtone.functions.logistic import FLAG_COLUMNS, flag
 from threadtone.functions.text import phrases
@@ -85,6 +86,14 @@ class Forum:
     comments: DataFrame
     submissions: DataFrame
 
+    def where(self, condition: Column) -> Self:
+        """The forum with only some comments. The others are left in the scan and never scored."""
+        return replace(self, comments=self.comments.where(condition))
+
+    def from_states(self) -> Self:
+        """The forum with only the comments whose author's flair names a US state."""
+        return self.where(names_state(F.col("author_flair_text")))
+
     def _submission_facts(self) -> DataFrame:
         renamed = ["id AS submission_id", "title", "score AS submission_score"]
         return self.submissions.selectExpr(*renamed)
@@ -147,6 +156,10 @@ class ScoredForum(Forum):
         """One flagged row per candidate, with ``CANDIDATE_COLUMNS``."""
         return self.pair(self.flagged()).select(*CANDIDATE_COLUMNS)
 
+    def counts(self, *by: str) -> DataFrame:
+        """Partial :meth:`totals`, one row per thread and ``by``, to be summed in several ways."""
+        return self.thread_counts(self.flagged(), by)
+
     def totals(self, *by: str) -> DataFrame:
         """Candidates and their flags counted per ``by``: ``n_comments``, ``n_pos``, ``n_neg``."""
         return self.tally(self.flagged(), by)

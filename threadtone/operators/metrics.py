@@ -1,6 +1,7 @@
 """Exact classifier metrics for many models and groups at once.
 
-All of them read *predictions*: rows with group keys, the log-odds ``z`` and the 0/1 ``truth``.
+All of them read *predictions*: rows with group keys, the log-odds ``z``, the 0/1 ``truth`` and
+the ``weight`` of the example, which is the number of labeled rows that the prediction stands for.
 """
 
 from collections.abc import Iterable, Sequence
@@ -12,12 +13,23 @@ from threadtone.functions.labels import TARGETS
 from threadtone.functions.logistic import log_loss, log_odds, sigmoid
 from threadtone.functions.rows import fan_out
 from threadtone.operators.ranking import with_total_before
+from threadtone.runtime import small_table
+
+
+def weighted_sum(value: Column) -> Column:
+    """The sum of ``value`` over the labeled rows that the examples of a group stand for."""
+    return F.sum(value * F.col("weight"))
+
+
+def weighted_mean(value: Column) -> Column:
+    """The mean of ``value`` over the labeled rows that the examples of a group stand for."""
+    return weighted_sum(value) / F.sum("weight")
 
 
 def target_predictions(scored: DataFrame, *keep: str | Column) -> DataFrame:
     """Two predictions per scored example, one for each ``target``."""
     per_target = [{"target": t, "z": log_odds(t), "truth": F.col(t)} for t in TARGETS]
-    return scored.select(*keep, fan_out(per_target))
+    return scored.select(*keep, "weight", fan_out(per_target))
 
 
 def ranking_quality(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -26,11 +38,11 @@ def ranking_quality(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     The area is exact, with ties counting half, and null if a class is absent. It follows from the
     number of false rows below each distinct score, so no pairs are formed and nothing is binned.
     """
-    n_true, n_false = F.col("n_true"), F.col("n_false")
+    truth, n_true, n_false = F.col("truth"), F.col("n_true"), F.col("n_false")
     levels = predictions.groupBy(*by, "z").agg(
-        F.count_if(F.col("truth") == 1).alias("n_true"),
-        F.count_if(F.col("truth") == 0).alias("n_false"),
-        F.sum(log_loss(F.col("z"), F.col("truth"))).alias("loss"),
+        weighted_sum(truth).alias("n_true"),
+        weighted_sum(1 - truth).alias("n_false"),
+        weighted_sum(log_loss(F.col("z"), truth)).alias("loss"),
     )
     wins = F.sum(n_true * (F.col("false_below") + n_false / 2))
     return (
@@ -60,9 +72,10 @@ def confusion_by_threshold(predictions: DataFrame, percents: Iterable[int]) -> D
     p = sigmoid(F.col("z"))
     nearest = F.round(p * 100).cast("int")
     highest = F.when(p > nearest / 100, nearest).otherwise(nearest - 1)
-    histogram = predictions.groupBy("target", "truth", highest.alias("highest")).count()
-    zeros = [{"target": target, "truth": 0, "highest": 0, "count": 0} for target in TARGETS]
-    histogram = histogram.union(predictions.sparkSession.range(1).select(fan_out(zeros)))
+    levels = predictions.groupBy("target", "truth", highest.alias("highest"))
+    histogram = levels.agg(F.sum("weight").alias("count"))
+    zeros = [(target, 0, 0, 0) for target in TARGETS]
+    histogram = histogram.union(small_table(predictions.sparkSession, zeros, histogram.schema))
 
     flagged, true = F.col("highest") >= F.col("threshold_pct"), F.col("truth") == 1
     outcomes = {

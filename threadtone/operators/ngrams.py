@@ -1,12 +1,12 @@
 """Counting and rewriting the terms of many texts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.functions.term_batches import frequent_counts
+from threadtone.functions.term_batches import distinct_counts, frequent_counts, term_totals
 from threadtone.functions.text import MAX_N, terms_of_slots, word_slots, words
 from threadtone.operators.lookup import with_dictionary_matches
 from threadtone.runtime import materialize
@@ -32,20 +32,39 @@ def term_occurrences(frame: DataFrame, cleaned: Column, *keep: str) -> DataFrame
     )
 
 
-def term_counts(frame: DataFrame, terms: Column, *by: str) -> DataFrame:
-    """Per ``by`` and ``term``: the rows holding it (``doc_count``) and its ``term_count``.
+def distinct_term_count(cleaned: Column) -> Column:
+    """The number of different terms in a cleaned text."""
 
-    Sorting a row's terms puts repeats side by side, so first appearances are found within the
-    row and one pre-aggregated shuffle gives both counts. Null terms are ignored.
+    @F.arrow_udf("bigint")
+    def count_distinct_terms(texts: pa.Array) -> pa.Array:
+        return distinct_counts(texts, MAX_N)
+
+    return count_distinct_terms(cleaned)
+
+
+def term_counts(
+    texts: DataFrame, max_n: int = MAX_N, by_length: bool = False, marks: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``term``: all its appearances (``term_count``) and the rows holding it (``doc_count``).
+
+    Each row of ``texts`` has a ``cleaned`` text and counts ``weight`` times. ``by_length`` keeps
+    the lengths ``n`` apart, and each 0/1 column in ``marks`` is summed like ``doc_count``. Every
+    batch of rows is totalled on the spot, so even the commonest word leaves it as one row.
     """
-    repeated = F.col("term").eqNullSafe(F.get("_sorted", F.col("_at") - 1))
+    weight = F.col("weight")
+    values = [weight.alias("doc_count"), *[(F.col(mark) * weight).alias(mark) for mark in marks]]
+    counts = ["term_count", "doc_count", *marks]
+
+    def total_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from term_totals(batch, max_n, by_length)
+
+    schema = ", ".join(["n int", "term string", *[f"{name} bigint" for name in counts]])
     return (
-        frame.select(*by, F.sort_array(terms).alias("_sorted"))
-        .select("*", F.posexplode_outer("_sorted").alias("_at", "term"))
-        .where(F.col("term").isNotNull())
-        .select(*by, "term", repeated.alias("repeated"))
-        .groupBy(*by, "term")
-        .agg(F.count_if(~F.col("repeated")).alias("doc_count"), F.count("*").alias("term_count"))
+        texts.select("cleaned", *values)
+        .mapInArrow(total_batches, schema)
+        .groupBy(["n", "term"] if by_length else ["term"])
+        .agg(*[F.sum(name).alias(name) for name in counts])
     )
 
 

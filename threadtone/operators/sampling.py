@@ -1,41 +1,45 @@
 """Estimating sentiment from a repeatable random sample of the candidates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.logistic import FLAG_COLUMNS
-from threadtone.operators.forum import ScoredForum, eligible_comments, flag_bodies, summed
-from threadtone.operators.joins import skew_join
-from threadtone.runtime import run_folder
-from threadtone.sources.tables import store
+from threadtone.operators.forum import ScoredForum, eligible_comments, flag_bodies
+from threadtone.operators.joins import MAX_HOT_KEYS
 
 _LOTS = 2**30
 
 
+def _most_repeated(rows: DataFrame, key: Column, name: str) -> DataFrame:
+    """At most ``MAX_HOT_KEYS`` repeated keys with their number of rows, marked for broadcast."""
+    repeated = rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
+    return F.broadcast(repeated.orderBy(F.desc(name), repeated.columns[0]).limit(MAX_HOT_KEYS))
+
+
 def sampled_shares(forum: ScoredForum, by: str, fraction: float, seed: int = 0) -> DataFrame:
-    """Per non-null comment key ``by``: exact ``n_comments``, ``n_sampled`` and the sample's shares.
+    """Per comment key ``by``: exact ``n_comments``, ``n_sampled`` and the sample's shares.
 
-    The n identical candidates of one comment version are drawn as a block: ``n * fraction`` of
-    them, taken up or down to a whole number by a hash of the version. Each candidate keeps the
-    same chance, heavy repeats cannot unbalance the sample, and row order plays no part.
+    A hash of the comment version decides, so row order plays no part, no body is shuffled, and
+    only drawn bodies are tokenized. Identical candidates share that hash and are drawn together.
+    Where the most repeated comments and submissions make such a block large enough to unbalance
+    the sample, ``fraction`` of the block is drawn instead. Either way each candidate's chance is
+    exactly ``fraction``.
     """
-    comments = eligible_comments(forum.comments).withColumn(
-        "version", F.concat_ws(":", "retrieved_on", "id")
+    version = F.xxhash64(F.lit(seed), "id", "retrieved_on").alias("version")
+    thread = F.col("id").alias("submission_id")
+    block = F.coalesce("n_fetches", F.lit(1)) * F.coalesce("n_submissions", F.lit(1))
+    lot = F.pmod("version", F.lit(_LOTS)) / _LOTS
+    drawn = F.col("drawn")
+    comments = (
+        eligible_comments(forum.comments)
+        .select("*", version)
+        .join(_most_repeated(forum.comments, version, "n_fetches"), "version", "left")
+        .join(_most_repeated(forum.submissions, thread, "n_submissions"), "submission_id", "left")
+        .withColumn("drawn", F.floor(block * fraction + lot) / block)
+        .withColumn("body", F.when(drawn > 0, F.col("body")).otherwise(""))
     )
-    versions = forum.with_copies(comments.groupBy("version", "submission_id", by).count())
-    n_comments = F.col("count") * F.col("copies")
-    lot = F.pmod(F.xxhash64(F.lit(seed), "version"), F.lit(_LOTS)) / _LOTS
-    n_sampled = F.floor(n_comments * fraction + lot)
-    draws = store(
-        versions.select("version", by, n_comments.alias("n_comments"), n_sampled.alias("n_sampled")),
-        run_folder(comments.sparkSession, "sample"),
-    )
-
-    drawn = draws.where(F.col("n_sampled") > 0)
-    bodies = skew_join(comments.select("version", "body"), drawn, "version").distinct()
-    means = [
-        (F.sum(F.col(short) * F.col("n_sampled")) / F.sum("n_sampled")).alias(target)
-        for target, short in FLAG_COLUMNS.items()
-    ]
-    shares = flag_bodies(bodies, forum.model).groupBy(by).agg(*means)
-    return draws.groupBy(by).agg(*summed(["n_comments", "n_sampled"])).join(shares, by, "left")
+    sums = {"n_sampled": drawn} | {name: drawn * F.col(flag) for name, flag in FLAG_COLUMNS.items()}
+    n_sampled = F.round("n_sampled").cast("long")
+    shares = [F.try_divide(F.round(name), n_sampled).alias(name) for name in FLAG_COLUMNS]
+    totals = forum.tally(flag_bodies(comments, forum.model), [by], sums)
+    return totals.select(by, "n_comments", n_sampled.alias("n_sampled"), *shares)

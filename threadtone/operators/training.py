@@ -13,19 +13,20 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.functions.labels import TARGETS, TEST_FOLD, TRAINING_FOLDS
+from threadtone.functions.labels import TARGETS, TRAINING_FOLDS
 from threadtone.functions.logistic import log_odds
 from threadtone.functions.rows import fan_out
 from threadtone.functions.text import MAX_N
-from threadtone.operators.metrics import areas_under_roc
+from threadtone.operators.metrics import areas_under_roc, weighted_sum
 from threadtone.operators.models import Classifier, TermModel
+from threadtone.operators.ngrams import term_counts
 from threadtone.operators.vocabulary import MAX_TERMS, MIN_DOC_COUNT, Vocabulary, choose_terms
 from threadtone.runtime import concurrently, materialize
 
 DEFAULT_SEED = 42
 
-# Below this many rows, a task costs more to launch than its gradient does to compute.
-_ROWS_PER_FITTING_TASK = 50_000
+# Below this many examples, a task costs more to launch than its gradient does to compute.
+_EXAMPLES_PER_FITTING_TASK = 150_000
 
 
 @dataclass(frozen=True)
@@ -53,11 +54,11 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class Fit:
-    """One classifier to fit: its target, penalty, the folds it sees and extra numeric features."""
+    """One classifier to fit: its target, penalty, a fold to spare and extra numeric features."""
 
     target: str
     penalty: float
-    folds: tuple[int, ...] = TRAINING_FOLDS
+    spared_fold: int | None = None
     columns: tuple[str, ...] = ()
 
 
@@ -65,7 +66,8 @@ class Trainer:
     """Builds the vocabulary and the vectors once, then fits any number of classifiers on them.
 
     ``examples`` come from :func:`threadtone.operators.examples.training_examples`. The vocabulary
-    sees the text of all of them, but a classifier only sees the labels of its own folds.
+    sees the text of all of them, but only those in ``folds`` become vectors, so the labels of the
+    others cannot reach a classifier.
     """
 
     def __init__(
@@ -73,62 +75,74 @@ class Trainer:
         examples: DataFrame,
         settings: TrainingSettings = TrainingSettings(),
         targets: Sequence[str] = TARGETS,
+        folds: Sequence[int] = TRAINING_FOLDS,
     ):
-        self.examples = examples
+        self.spark = examples.sparkSession
         self.settings = settings
         self.targets = tuple(targets)
-        self._spark = examples.sparkSession
-
-        cleaned = F.col("cleaned")
-        terms = choose_terms(
-            examples, cleaned, settings.max_n, settings.min_doc_count, settings.max_terms
-        )
-        sizes = examples.groupBy("fold").agg(
-            F.count("*").alias("n_rows"), *[F.sum(target).alias(target) for target in targets]
+        self.folds = tuple(folds)
+        self.fitting_examples = examples.where(F.col("fold").isin(*folds))
+
+        counts = term_counts(examples, settings.max_n)
+        terms = choose_terms(counts, settings.min_doc_count, settings.max_terms)
+        totals = examples.groupBy("fold").agg(
+            F.count("*").alias("n_examples"),
+            F.sum("weight").alias("n_rows"),
+            weighted_sum(F.col("weight").cast("double")).alias("squared_weights"),
+            *[weighted_sum(F.col(target)).alias(target) for target in targets],
         )
-        self.vocabulary, self._fold_sizes = concurrently(
-            self._spark, partial(Vocabulary.from_table, terms, settings.max_n), sizes.collect
+        self.vocabulary, self._fold_totals = concurrently(
+            self.spark, partial(Vocabulary.from_table, terms, settings.max_n), totals.collect
         )
-        vectors = examples.withColumn("terms", self.vocabulary.vectors(cleaned))
-        tasks = 1 + sum(row.n_rows for row in self._fold_sizes) // _ROWS_PER_FITTING_TASK
-        if tasks < self._spark.sparkContext.defaultParallelism:
-            vectors = vectors.repartition(tasks)
-        self._vectors = materialize(vectors.drop("id", "cleaned"))
+        self._vectors = self._checkpointed_vectors()
 
-    def count(self, folds: Sequence[int], target: str = "n_rows") -> int:
-        """The number of examples in ``folds``, or of those among them whose ``target`` is 1."""
-        return sum(row[target] for row in self._fold_sizes if row.fold in folds)
+    def count(self, folds: Sequence[int], total: str = "n_rows") -> int:
+        """The number of labeled rows in ``folds``, or of those whose target ``total`` is 1."""
+        return sum(row[total] for row in self._fold_totals if row.fold in folds)
 
     def fit(self, fits: Mapping[str, Fit]) -> TermModel:
         """A model with one classifier per entry of ``fits``, fitted side by side."""
-        fitted = concurrently(self._spark, *[partial(self._fit, fit) for fit in fits.values()])
-        notes = {"settings": asdict(self.settings), "fits": {n: asdict(fits[n]) for n in fits}}
+        fitted = concurrently(self.spark, *[partial(self._fit, fit) for fit in fits.values()])
+        notes = {
+            "settings": asdict(self.settings),
+            "folds": self.folds,
+            "penalties": {name: fit.penalty for name, fit in fits.items()},
+        }
         return TermModel(self.vocabulary, dict(zip(fits, fitted)), notes=notes)
 
-    def fit_targets(self, folds: tuple[int, ...] = TRAINING_FOLDS) -> TermModel:
+    def fit_targets(self) -> TermModel:
         """One classifier per target, for settings that leave no choice of penalty."""
         (penalty,) = self.settings.penalties
-        return self.fit({target: Fit(target, penalty, folds) for target in self.targets})
+        return self.fit({target: Fit(target, penalty) for target in self.targets})
+
+    def _checkpointed_vectors(self) -> DataFrame:
+        terms = self.vocabulary.vectors(F.col("cleaned"))
+        vectors = self.fitting_examples.withColumn("terms", terms).drop("id", "cleaned")
+        tasks = 1 + self.count(self.folds, "n_examples") // _EXAMPLES_PER_FITTING_TASK
+        if tasks < self.spark.sparkContext.defaultParallelism:
+            vectors = vectors.repartition(tasks)
+        return materialize(vectors)
 
     def _fit(self, fit: Fit) -> Classifier:
-        n_terms = len(self.vocabulary)
-        n_true = self.count(fit.folds, fit.target)
-        n_false = self.count(fit.folds) - n_true
-        if not n_true or not n_false:
+        folds = [fold for fold in self.folds if fold != fit.spared_fold]
+        n_terms, n_rows, n_true = len(self.vocabulary), self.count(folds), self.count(folds, fit.target)
+        if n_true in (0, n_rows):
             return Classifier(math.inf if n_true else -math.inf, np.zeros(n_terms))
         if not n_terms and not fit.columns:
-            shares = np.array([n_true, n_false]) / (n_true + n_false)
-            entropy = float(-shares @ np.log(shares))
-            return Classifier(math.log(n_true / n_false), np.zeros(0), objective_history=(entropy,))
+            return _intercept_only(n_true / n_rows)
 
-        rows, features = self._vectors.where(F.col("fold").isin(*fit.folds)), "terms"
+        rows, features = self._vectors.where(F.col("fold").isin(folds)), "terms"
         if fit.columns:
             assembler = VectorAssembler(inputCols=["terms", *fit.columns], outputCol="features")
             rows, features = assembler.transform(rows), "features"
+        # Spark standardizes weighted rows with this divisor where repeated rows have n - 1.
+        # Scaling the penalty by their ratio makes both problems the same.
+        divisor = n_rows - self.count(folds, "squared_weights") / n_rows
         fitted = LogisticRegression(
             featuresCol=features,
             labelCol=fit.target,
-            regParam=fit.penalty,
+            weightCol="weight",
+            regParam=fit.penalty * divisor / (n_rows - 1),
             maxIter=self.settings.max_iterations,
             tol=self.settings.tolerance,
         ).fit(rows)
@@ -141,6 +155,12 @@ class Trainer:
         )
 
 
+def _intercept_only(share: float) -> Classifier:
+    """The best classifier without features: it gives every row the chance ``share``."""
+    entropy = -share * math.log(share) - (1 - share) * math.log1p(-share)
+    return Classifier(math.log(share / (1 - share)), np.zeros(0), objective_history=(entropy,))
+
+
 @dataclass(frozen=True)
 class FoldScore:
     """How one penalty did on one fold, how it did on average, and whether it won."""
@@ -170,15 +190,14 @@ class CrossValidation:
 def _out_of_fold_predictions(trainer: Trainer) -> DataFrame:
     """Each training example's log-odds under the classifiers that were fitted without its fold."""
     fits, predictions = {}, []
-    for number, (target, penalty) in enumerate(product(trainer.targets, trainer.settings.penalties)):
-        names = [f"trial{number}_without{fold}" for fold in TRAINING_FOLDS]
-        for fold, name in zip(TRAINING_FOLDS, names):
-            fits[name] = Fit(target, penalty, tuple(f for f in TRAINING_FOLDS if f != fold))
-        z = F.get(F.array(*map(log_odds, names)), "fold")
+    trials = product(trainer.targets, trainer.settings.penalties)
+    for number, (target, penalty) in enumerate(trials):
+        by_fold = {f"trial{number}_{fold}": Fit(target, penalty, fold) for fold in TRAINING_FOLDS}
+        fits |= by_fold
+        z = F.get(F.array(*map(log_odds, by_fold)), "fold")
         predictions.append({"target": target, "penalty": penalty, "z": z, "truth": F.col(target)})
-    training_half = trainer.examples.where(F.col("fold") != TEST_FOLD)
-    scored = trainer.fit(fits).score(training_half, F.col("cleaned"))
-    return scored.select("fold", fan_out(predictions))
+    scored = trainer.fit(fits).score(trainer.fitting_examples, F.col("cleaned"))
+    return scored.select("fold", "weight", fan_out(predictions))
 
 
 def cross_validate(trainer: Trainer) -> CrossValidation:
@@ -207,7 +226,7 @@ def train(trainer: Trainer) -> tuple[TermModel, CrossValidation]:
     """Cross-validate, then refit each target on the whole training half with its best penalty."""
     if len(trainer.settings.penalties) == 1:
         validation, model = concurrently(
-            trainer.examples.sparkSession, partial(cross_validate, trainer), trainer.fit_targets
+            trainer.spark, partial(cross_validate, trainer), trainer.fit_targets
         )
     else:
         validation = cross_validate(trainer)

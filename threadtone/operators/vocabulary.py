@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.functions.term_batches import binary_vectors, known_indices
-from threadtone.functions.text import MAX_N, ngram_slots, word_slots
-from threadtone.operators.ngrams import term_counts
+from threadtone.functions.text import MAX_N
 from threadtone.operators.ranking import top, top_per_group
 
 MIN_DOC_COUNT = 10
@@ -21,24 +20,18 @@ _SHARDS = 64
 
 
 def choose_terms(
-    examples: DataFrame,
-    cleaned: Column,
-    max_n: int = MAX_N,
-    min_doc_count: int = MIN_DOC_COUNT,
-    max_terms: int = MAX_TERMS,
+    counts: DataFrame, min_doc_count: int = MIN_DOC_COUNT, max_terms: int = MAX_TERMS
 ) -> DataFrame:
-    """The most frequent terms among those in ``min_doc_count`` rows, numbered by ``term_index``.
+    """Of the ``term_counts`` in ``min_doc_count`` rows, the most frequent, with ``term_index``.
 
     Ties go to the smaller term, so the same examples always give the same numbering. Each of a
     fixed number of shards is cut to ``max_terms`` first, which bounds the final merge.
     """
     order = [F.desc("term_count"), F.asc("term")]
-    counts = term_counts(examples, F.flatten(ngram_slots(word_slots(cleaned), max_n)))
     common = counts.where(F.col("doc_count") >= min_doc_count)
     shard = F.pmod(F.xxhash64("term"), F.lit(_SHARDS))
     chosen = top(top_per_group(common, [shard], max_terms, order), max_terms, order)
-    term_index = (F.col("place") - 1).alias("term_index")
-    return chosen.select("term", term_index, "doc_count", "term_count")
+    return chosen.select(*counts.columns, (F.col("place") - 1).alias("term_index"))
 
 
 @dataclass(frozen=True, eq=False)

@@ -1,4 +1,8 @@
-"""Batch jobs. A function of ``(spark, data_dir)`` runs its job on a folder of archive tables.
+"""Batch jobs.
+
+A *query* is a function of ``(spark, data_dir)`` that runs its job on a folder of archive tables
+and returns a DataFrame. One that also writes tables, models or reports takes a folder ``output``
+for them, by default a new one below ``spark.checkpoint.dir``.
 
 A module named ``*_sql`` restates its neighbour's results in DuckDB SQL for the tests.
 """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.dates import UNKNOWN_MONTH, utc_month
 from threadtone.operators.forum import CANDIDATE_SCHEMA, ScoredForum, counted
 from threadtone.plans.scoring import scored_archive
-from threadtone.runtime import run_folder
+from threadtone.runtime import run_folder, small_table
 from threadtone.sources.commits import CommitLog
 
 
@@ -45,7 +45,7 @@ class MonthlyFlags:
         schema = f"{CANDIDATE_SCHEMA}, attempt string, month string"
         attempts = [f"{self.folder}/{name}" for name in set(self.complete_months().values())]
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        rows = reader.parquet(*attempts) if attempts else self.spark.createDataFrame([], schema)
+        rows = reader.parquet(*attempts) if attempts else small_table(self.spark, [], schema)
         return rows.drop("attempt")
 
     def pending_months(self, forum: ScoredForum) -> list[Row]:
@@ -63,8 +63,7 @@ class MonthlyFlags:
         months = self.pending_months(forum)[:max_months]
         for step in batched(months, months_per_step):
             base, attempt = self._log.newest(), f"attempt={uuid.uuid4().hex}"
-            comments = forum.comments.where(_posted_in(step))
-            rows = ScoredForum(comments, forum.submissions, forum.model).candidates()
+            rows = forum.where(_posted_in(step)).candidates()
             # Rebalancing splits a large month among tasks and spares small ones many tiny files.
             by_month = rows.withColumn("month", utc_month(F.col("created_utc")))
             writer = by_month.hint("rebalance", "month").write.partitionBy("month")
@@ -73,12 +72,15 @@ class MonthlyFlags:
         return [row.month for row in months]
 
 
-def resume_monthly_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def resume_monthly_scoring(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Backfill half of the months, stop, restart for the rest, and count the finished table."""
-    forum, folder = scored_archive(spark, data_dir), run_folder(spark, "monthly-flags")
+    forum, folder = scored_archive(spark, data_dir), output or run_folder(spark, "monthly-flags")
     stopped = MonthlyFlags(spark, folder)
     stopped.backfill(forum, max_months=len(stopped.pending_months(forum)) // 2)
     restarted = MonthlyFlags(spark, folder)
     restarted.backfill(forum)
-    counts = restarted.read().groupBy("month").agg(*counted(), F.count_distinct("id").alias("n_ids"))
+    n_ids = F.count_distinct("id").alias("n_ids")
+    counts = restarted.read().groupBy("month").agg(*counted(), n_ids)
     return counts.select("month", "n_comments", "n_ids", "n_pos", "n_neg")

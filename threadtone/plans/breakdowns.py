@@ -1,5 +1,7 @@
 """Sentiment set against headlines, authors, vote scores, sarcasm marks and reply depth."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,18 @@ from threadtone.functions.logistic import FLAG_COLUMNS
 from threadtone.functions.rows import fan_out
 from threadtone.functions.text import phrases, words
 from threadtone.operators.forum import COUNTS, comment_facts, flag_bodies, summed, with_shares
+from threadtone.operators.joins import skew_join
 from threadtone.operators.ranking import with_total_before
 from threadtone.operators.replies import reply_depths
 from threadtone.plans.scoring import scored_archive
+from threadtone.runtime import small_table
+from threadtone.sources.tables import Archive
 
 MIN_WORD_SUBMISSIONS = 10
 DELETED_AUTHOR = "[deleted]"
 SCORE_KINDS = ("comment", "submission")
+# The half-width of a 95% interval in standard errors.
+MARGIN_IN_ERRORS = 1.96
 
 
 def title_word_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +30,7 @@ def title_word_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = scored_archive(spark, data_dir)
     title_words = F.array_distinct(words(phrases(F.col("title"))))
     totals = (
-        forum.thread_counts(forum.flagged(), ["submission_id", "title"])
+        forum.counts("submission_id", "title")
         .withColumn("word", F.explode(title_words))
         .groupBy("word")
         .agg(F.count_distinct("submission_id").alias("n_submissions"), *summed())
@@ -38,8 +45,9 @@ def author_weighted_state_sentiment(spark: SparkSession, data_dir: str) -> DataF
     """
     return (
         scored_archive(spark, data_dir)
+        .from_states()
+        .where(F.col("author") != DELETED_AUTHOR)
         .shares("state", "author")
-        .where((F.col("state") != "") & (F.col("author") != DELETED_AUTHOR))
         .groupBy("state")
         .agg(
             F.count("*").alias("n_authors"),
@@ -50,6 +58,26 @@ def author_weighted_state_sentiment(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def state_sentiment_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each state's shares with 95% margins of error, to tell real differences on the map from noise.
+
+    One author's comments are not independent, so the standard errors treat each author as a
+    cluster; comments without an author form one. A state with a single cluster has null margins.
+    """
+    size, n_clusters = F.col("n_comments").cast("double"), F.count("*")
+    columns = [n_clusters.alias("n_authors"), *summed(["n_comments"])]
+    for target, short in FLAG_COLUMNS.items():
+        flagged = F.col(f"n_{short}").cast("double")
+        share = F.sum(flagged) / F.sum(size)
+        # The sum of (flagged - share * size) squared, expanded so that one pass gives it.
+        squares = F.sum(flagged**2) - 2 * share * F.sum(flagged * size) + share**2 * F.sum(size**2)
+        variance = F.try_divide(n_clusters, n_clusters - 1) * F.greatest(squares, F.lit(0.0))
+        margin = MARGIN_IN_ERRORS * F.sqrt(variance) / F.sum(size)
+        columns += [share.alias(target), margin.alias(f"{target}_margin")]
+    authors = scored_archive(spark, data_dir).from_states().totals("state", "author")
+    return authors.groupBy("state").agg(*columns)
+
+
 def sarcasm_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the broad sarcasm rule drops on purpose (``marked``) and by accident (``incidental``).
 
@@ -68,8 +96,9 @@ def sarcasm_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_by_reply_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How sentiment changes as discussions go deeper. Broken chains form the null depth."""
     forum = scored_archive(spark, data_dir)
-    per_comment = forum.totals("id").join(reply_depths(forum.comments), "id", "left")
-    return with_shares(per_comment.groupBy("depth").agg(*summed()))
+    depths = reply_depths(Archive(spark, data_dir).table("forum_comments"))
+    placed = skew_join(forum.flagged(), depths, "id", "left", left_keys=forum.comments)
+    return with_shares(forum.tally(placed, ["depth"]))
 
 
 def flag_correlations(levels: DataFrame) -> DataFrame:
@@ -117,16 +146,14 @@ def score_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     forum = scored_archive(spark, data_dir)
     scores = fan_out({"score_kind": kind, "score": F.col(f"{kind}_score")} for kind in SCORE_KINDS)
     levels = (
-        forum.thread_counts(forum.flagged(), ["comment_score", "submission_score"])
+        forum.counts("comment_score", "submission_score")
         .select(scores, *COUNTS)
         .dropna(subset="score")
         .groupBy("score_kind", "score")
         .agg(*summed())
     )
-    cases = fan_out({"score_kind": kind, "target": t} for kind in SCORE_KINDS for t in TARGETS)
     return (
-        spark.range(1)
-        .select(cases)
+        small_table(spark, product(SCORE_KINDS, TARGETS), "score_kind string, target string")
         .join(flag_correlations(levels), ["score_kind", "target"], "left")
         .fillna({"n_comments": 0})
     )

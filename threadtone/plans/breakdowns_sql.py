@@ -20,6 +20,19 @@ AUTHOR_WEIGHTED_STATE_SENTIMENT = f"""
            max(n_comments) / sum(n_comments) AS top_author_share
     FROM authors GROUP BY state"""
 
+STATE_SENTIMENT_MARGINS = f"""
+    WITH {SCORED},
+    states AS (SELECT state, {SHARES} FROM candidates WHERE state <> '' GROUP BY state),
+    authors AS (
+        SELECT state, n_comments, positive, negative, sum(pos - positive) AS pos_excess,
+               sum(neg - negative) AS neg_excess
+        FROM candidates JOIN states USING (state)
+        GROUP BY state, n_comments, positive, negative, author)
+    SELECT state, count(*) AS n_authors, n_comments,
+           positive, 1.96 * sqrt(n_authors * var_samp(pos_excess)) / n_comments AS positive_margin,
+           negative, 1.96 * sqrt(n_authors * var_samp(neg_excess)) / n_comments AS negative_margin
+    FROM authors GROUP BY state, n_comments, positive, negative"""
+
 SARCASM_RULE_COMPARISON = rf"""
     WITH {SCORED}
     SELECT CASE WHEN regexp_matches(body, '(^|[\s\v])/s\b') THEN 'marked'

@@ -89,7 +89,10 @@ def build_charts(spark: SparkSession, reports: str, shapes: DataFrame, output: s
     )
     day = F.col("date").try_cast("date")
     days = read_report(spark, reports, "day").where(_plottable(day, ERRONEOUS_DAYS))
-    charts = [points("state", states, F.col("state"), maps), points("day", days, day, _both_series())]
+    charts = [
+        points("state", states, F.col("state"), maps),
+        points("day", days, day, _both_series()),
+    ]
     for report in SCORE_REPORTS:
         scores = read_report(spark, reports, report).dropna(subset=report)
         charts.append(points(report, scores, F.col(report), _both_series()))
@@ -115,7 +118,7 @@ def state_map_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_scatter_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scatter point per comment or submission score and series, with its number of comments."""
-    summary = summarize(scored_archive(spark, data_dir), SCORE_REPORTS)
+    summary = summarize(scored_archive(spark, data_dir).counts(*SCORE_REPORTS))
     return summary.dropna(subset="group_key").select(
         F.substring_index("report", "_", 1).alias("score_kind"),
         F.col("group_key").cast("long").alias("score"),
@@ -124,10 +127,12 @@ def score_scatter_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chart_tables_from_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_tables_from_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish the day, state and score reports, then build the charts from those files alone."""
-    folder = run_folder(spark, "charts")
-    charted = ("day", "state", *SCORE_REPORTS)
-    publish_reports(scored_archive(spark, data_dir), f"{folder}/reports", reports=charted)
+    folder = output or run_folder(spark, "charts")
+    counts = scored_archive(spark, data_dir).counts("day", "state", *SCORE_REPORTS)
+    publish_reports(counts, f"{folder}/reports")
     shapes = Archive(spark, data_dir).table("map_shapes")
     return build_charts(spark, f"{folder}/reports", shapes, f"{folder}/charts")

@@ -17,19 +17,20 @@ from threadtone.functions.labels import ALL_FOLDS, TARGETS, TEST_FOLD
 from threadtone.functions.logistic import log_odds, probabilities
 from threadtone.functions.rows import fan_out
 from threadtone.functions.text import MAX_N
-from threadtone.operators.examples import training_examples
+from threadtone.operators.examples import as_labeled_rows
 from threadtone.operators.joins import skew_join
 from threadtone.operators.metrics import (
     areas_under_roc,
     confusion_by_threshold,
     ranking_quality,
     target_predictions,
+    weighted_sum,
 )
 from threadtone.operators.models import TermModel
-from threadtone.operators.training import DEFAULT_SEED, Fit, Trainer, TrainingSettings, train
+from threadtone.operators.training import Fit, Trainer, TrainingSettings, train
 from threadtone.operators.versions import latest_versions
-from threadtone.plans.features import archive_examples, archive_labeled_rows
-from threadtone.runtime import concurrently, materialize, run_folder
+from threadtone.plans.features import archive_training_examples
+from threadtone.runtime import concurrently, materialize, run_folder, small_table
 from threadtone.sources.model_store import ModelFolder
 from threadtone.sources.tables import Archive, store
 
@@ -47,12 +48,13 @@ def _scored_test_half(examples: DataFrame, model: TermModel) -> DataFrame:
     return model.score(examples.where(F.col("fold") == TEST_FOLD), F.col("cleaned"))
 
 
-def penalty_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def penalty_grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose each classifier's penalty by cross-validation; save the refitted winners."""
-    trainer = Trainer(archive_examples(spark, data_dir), TrainingSettings(penalties=PENALTY_GRID))
-    model, validation = train(trainer)
-    ModelFolder(spark, run_folder(spark, "model")).save(model)
-    return spark.createDataFrame(
+    examples = archive_training_examples(Archive(spark, data_dir))
+    model, validation = train(Trainer(examples, TrainingSettings(penalties=PENALTY_GRID)))
+    ModelFolder(spark, output or run_folder(spark, "model")).save(model)
+    return small_table(
+        spark,
         map(astuple, validation.scores),
         "target string, penalty double, fold int, n_rows bigint, auc double, mean_auc double, "
         "chosen boolean",
@@ -61,7 +63,7 @@ def penalty_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether pairs and triples earn their larger vocabulary, by held-out area under ROC."""
-    examples = archive_examples(spark, data_dir)
+    examples = archive_training_examples(Archive(spark, data_dir))
 
     def evaluate(max_n: int) -> list[tuple]:
         trainer = Trainer(examples, TrainingSettings(max_n=max_n))
@@ -71,7 +73,8 @@ def ngram_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         return [(target, max_n, *sizes, areas.get((target,))) for target in TARGETS]
 
     variants = concurrently(spark, *[partial(evaluate, n) for n in range(1, MAX_N + 1)])
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         [row for rows in variants for row in rows],
         "target string, max_n int, vocabulary_size int, n_test bigint, auc double",
     )
@@ -84,12 +87,11 @@ def _score_features(score: Column, name: str) -> list[Column]:
     return [F.coalesce(magnitude, F.lit(0.0)).alias(name), absent.alias(f"no_{name}")]
 
 
-def _examples_with_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    submissions = Archive(spark, data_dir).table("forum_submissions")
+def _examples_with_scores(archive: Archive) -> DataFrame:
+    submissions = archive.table("forum_submissions")
     latest = latest_versions(submissions.select("id", "score", "retrieved_on"))
-    labeled = training_examples(
-        archive_labeled_rows(spark, data_dir),
-        DEFAULT_SEED,
+    labeled = archive_training_examples(
+        archive,
         without_kind(F.col("link_id")).alias("thread"),
         *_score_features(F.col("score"), "comment_score"),
     )
@@ -103,18 +105,20 @@ def score_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows that lack a score still take part; ``n_complete`` counts those that lack none.
     """
-    examples = _examples_with_scores(spark, data_dir)
+    examples = _examples_with_scores(Archive(spark, data_dir))
     trainer = Trainer(examples)
     (penalty,) = trainer.settings.penalties
     fits, complete = {}, []
     for feature_set, scores in FEATURE_SETS.items():
         marks = tuple(f"no_{score}" for score in scores)
-        complete.append(F.count_if(sum(map(F.col, marks), F.lit(0)) == 0).alias(feature_set))
+        lacks_none = sum(map(F.col, marks), F.lit(0)) == 0
+        complete.append(weighted_sum(lacks_none.cast("int")).alias(feature_set))
         for target in TARGETS:
             fits[f"{target}_{feature_set}"] = Fit(target, penalty, columns=scores + marks)
-    predictions = _scored_test_half(examples, trainer.fit(fits)).select(
-        fan_out({"fit": name, "z": log_odds(name), "truth": F.col(fits[name].target)} for name in fits)
+    per_fit = fan_out(
+        {"fit": name, "z": log_odds(name), "truth": F.col(fit.target)} for name, fit in fits.items()
     )
+    predictions = _scored_test_half(examples, trainer.fit(fits)).select("weight", per_fit)
     areas, n_complete = concurrently(
         spark, partial(areas_under_roc, predictions, ["fit"]), examples.agg(*complete).first
     )
@@ -122,9 +126,10 @@ def score_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     for target, feature_set in product(TARGETS, FEATURE_SETS):
         area = areas.get((f"{target}_{feature_set}",))
         gain = None if area is None else area - areas[(f"{target}_terms",)]
-        sizes = trainer.count(ALL_FOLDS), n_complete[feature_set]
+        sizes = trainer.count(ALL_FOLDS), n_complete[feature_set] or 0
         rows.append((target, feature_set, *sizes, area, gain))
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         rows,
         "target string, feature_set string, n_rows bigint, n_complete bigint, auc double, "
         "gain double",
@@ -136,12 +141,14 @@ def _f1_by_percent(predictions: DataFrame) -> dict[tuple[str, int], float]:
     return {(row.target, row.threshold_pct): row.f1 or 0.0 for row in sweep.collect()}
 
 
-def tune_flag_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_flag_thresholds(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Pick each flag threshold by out-of-fold F1, save it with the model, compare with the default.
 
     Thresholds are whole percentages, and ties go to the smaller one.
     """
-    examples = archive_examples(spark, data_dir)
+    examples = archive_training_examples(Archive(spark, data_dir))
     model, validation = train(Trainer(examples))
     held_out = target_predictions(_scored_test_half(examples, model))
     cv_f1, test_f1 = concurrently(
@@ -154,8 +161,10 @@ def tune_flag_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
         thresholds[target] = tuned / 100
         scores = [f1[target, pct] for f1 in (cv_f1, test_f1) for pct in (default, tuned)]
         rows.append((target, default, tuned, *scores))
-    ModelFolder(spark, run_folder(spark, "model")).save(replace(model, thresholds=thresholds))
-    return spark.createDataFrame(
+    tuned_model = replace(model, thresholds=thresholds)
+    ModelFolder(spark, output or run_folder(spark, "model")).save(tuned_model)
+    return small_table(
+        spark,
         rows,
         "target string, default_pct int, tuned_pct int, cv_f1_default double, "
         "cv_f1_tuned double, test_f1_default double, test_f1_tuned double",
@@ -163,18 +172,21 @@ def tune_flag_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forward_in_time_validation(
-    spark: SparkSession, data_dir: str, start: datetime = VALIDATION_START
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    start: datetime = VALIDATION_START,
 ) -> DataFrame:
     """Score the labeled rows from ``start`` on with models and a vocabulary from earlier rows.
 
     The time series assumes that old labels still describe new comments; the area under ROC per
     model and later month, written as a table, shows whether they do.
     """
-    examples = training_examples(archive_labeled_rows(spark, data_dir), DEFAULT_SEED, "created_utc")
+    examples = archive_training_examples(Archive(spark, data_dir), "created_utc")
     is_later = F.col("created_utc") >= int(start.timestamp())
-    model = Trainer(examples.where(~is_later)).fit_targets(ALL_FOLDS)
+    model = Trainer(examples.where(~is_later), folds=ALL_FOLDS).fit_targets()
     later = examples.where(is_later).withColumn("month", utc_month(F.col("created_utc")))
     scored = materialize(model.score(later, F.col("cleaned")).drop("cleaned"))
     quality = ranking_quality(target_predictions(scored, "month"), ["target", "month"])
-    store(quality, run_folder(spark, "metrics"))
-    return scored.select("id", "month", *TARGETS, *probabilities())
+    store(quality, output or run_folder(spark, "metrics"))
+    return as_labeled_rows(scored).select("id", "month", *TARGETS, *probabilities())

@@ -3,25 +3,41 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.labels import TARGETS, TEST_FOLD, fold_of, half_of, stance, targets
+from threadtone.functions.labels import (
+    SUBJECTS,
+    TARGETS,
+    TEST_FOLD,
+    fold_of,
+    half_of,
+    stance,
+    targets,
+)
+from threadtone.functions.rows import fan_out
 from threadtone.functions.text import phrases, terms_of_slots, word_slots
-from threadtone.operators.examples import labeled_rows, training_examples
+from threadtone.operators.examples import (
+    as_labeled_rows,
+    labeled_examples,
+    labeled_rows,
+    training_examples,
+)
 from threadtone.operators.forum import Forum, eligible_comments
+from threadtone.operators.metrics import weighted_mean
+from threadtone.operators.ngrams import term_counts
 from threadtone.operators.training import DEFAULT_SEED
 from threadtone.operators.vocabulary import Vocabulary, choose_terms
 from threadtone.runtime import run_folder
 from threadtone.sources.tables import Archive, store
 
 
-def archive_labeled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_examples(archive: Archive, subjects: tuple[str, ...] = ()) -> DataFrame:
     """The archive's hand labels joined to its comments."""
-    archive = Archive(spark, data_dir)
-    return labeled_rows(archive.table("comment_labels"), archive.texts())
+    labels, comments = archive.table("comment_labels"), archive.table("forum_comments")
+    return labeled_examples(labels, comments, subjects)
 
 
-def archive_examples(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """The archive's labeled rows, cleaned, split and checkpointed for repeated use."""
-    return training_examples(archive_labeled_rows(spark, data_dir), seed)
+def archive_training_examples(archive: Archive, *extra: str | Column) -> DataFrame:
+    """The archive's examples, split with the default seed and checkpointed for repeated use."""
+    return training_examples(archive_examples(archive), DEFAULT_SEED, *extra)
 
 
 def label_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,49 +47,90 @@ def label_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read.select("*", *targets(F.col("label")))
 
 
+def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well repeated judgments of a comment agree, which caps what a classifier can reach.
+
+    Per subject, over the comments with two or more readable labels: ``agreement`` is the chance
+    that a label matches another one of its comment, and ``alpha`` (Krippendorff's, for nominal
+    data) rescales it so that chance agreement is 0. Both follow from counts; no pairs are formed.
+    """
+    stances = {"n_against": -1, "n_neutral": 0, "n_for": 1}
+    per_subject = fan_out({"subject": s, "label": stance(F.col(f"label_{s}"))} for s in SUBJECTS)
+    per_comment = (
+        Archive(spark, data_dir)
+        .table("comment_labels")
+        .select("comment_id", per_subject)
+        .dropna()
+        .groupBy("subject", "comment_id")
+        .agg(*[F.count_if(F.col("label") == label).alias(name) for name, label in stances.items()])
+    )
+
+    def matching_share(counts: list[Column]) -> Column:
+        matching = sum(count * (count - 1.0) for count in counts)
+        return matching / (sum(counts) * (sum(counts) - 1.0))
+
+    counts = [F.col(name) for name in stances]
+    n_labels = sum(counts)
+    observed = F.sum(n_labels * matching_share(counts)) / F.sum(n_labels)
+    by_chance = matching_share([F.sum(count) for count in counts])
+    return (
+        per_comment.where(n_labels > 1)
+        .groupBy("subject")
+        .agg(
+            F.count("*").alias("n_comments"),
+            F.sum(n_labels).alias("n_labels"),
+            observed.alias("agreement"),
+            F.try_divide(observed - by_chance, 1 - by_chance).alias("alpha"),
+        )
+    )
+
+
 def labeled_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The examples that both classifiers learn from: each labeled comment's terms and targets."""
-    terms = terms_of_slots(word_slots(F.col("cleaned"))).alias("terms")
-    return archive_labeled_rows(spark, data_dir).select("id", terms, *TARGETS)
+    """What both classifiers learn from: each labeled row's terms and targets."""
+    archive = Archive(spark, data_dir)
+    rows = labeled_rows(archive.table("comment_labels"), archive.table("forum_comments"))
+    return rows.select("id", terms_of_slots(word_slots(F.col("cleaned"))).alias("terms"), *TARGETS)
 
 
 def train_test_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Where training puts each labeled id: the test half, or one of the five training folds."""
-    archive, fold = Archive(spark, data_dir), fold_of(F.col("id"), seed)
+    fold = fold_of(F.col("id"), seed)
     return (
-        labeled_rows(archive.table("comment_labels"), archive.table("forum_comments"))
+        archive_examples(Archive(spark, data_dir))
         .groupBy("id")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("weight").alias("n_rows"))
         .withColumns({"half": half_of(fold), "fold": F.when(fold != TEST_FOLD, fold)})
     )
 
 
-def labeled_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def labeled_vocabulary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build and save the feature vocabulary: the terms found in ten or more labeled rows.
 
     ``Vocabulary.from_table`` turns the saved table back into a vectorizer.
     """
-    terms = choose_terms(archive_labeled_rows(spark, data_dir), F.col("cleaned"))
-    return store(terms, run_folder(spark, "vocabulary"))
+    terms = choose_terms(term_counts(archive_examples(Archive(spark, data_dir))))
+    table = terms.select("term", "term_index", "doc_count", "term_count")
+    return store(table, output or run_folder(spark, "vocabulary"))
 
 
-def _vector_columns(labeled: DataFrame, cleaned: Column) -> list[Column]:
-    vocabulary = Vocabulary.from_table(choose_terms(labeled, F.col("cleaned")))
+def _vector_columns(examples: DataFrame, cleaned: Column) -> list[Column]:
+    vocabulary = Vocabulary.from_table(choose_terms(term_counts(examples)))
     size = F.lit(len(vocabulary))
     return [size.alias("vector_size"), vocabulary.indices(cleaned).alias("indices")]
 
 
 def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table: each labeled row's binary bag-of-words vector and both targets."""
-    examples = archive_examples(spark, data_dir)
-    return examples.select("id", *_vector_columns(examples, F.col("cleaned")), *TARGETS)
+    examples = archive_training_examples(Archive(spark, data_dir))
+    vector = _vector_columns(examples, F.col("cleaned"))
+    return as_labeled_rows(examples.select("id", *vector, *TARGETS, "weight"))
 
 
 def candidate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's binary bag-of-words vector over the vocabulary of the labeled comments."""
     archive = Archive(spark, data_dir)
     forum = Forum(archive.texts(), archive.table("forum_submissions"))
-    vector = _vector_columns(archive_labeled_rows(spark, data_dir), phrases(F.col("body")))
+    vector = _vector_columns(archive_examples(archive), phrases(F.col("body")))
     vectors = eligible_comments(forum.comments).select("id", "submission_id", *vector)
     return forum.pair(vectors).select(vectors.columns)
 
@@ -83,18 +140,12 @@ def term_label_association(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A lift of 1 means no association, so the table shows what the classifiers can learn.
     """
-    examples, cleaned = archive_examples(spark, data_dir), F.col("cleaned")
-    counts = [F.sum(target).alias(f"n_{target}") for target in TARGETS]
-    usual = examples.agg(*[F.avg(target).alias(target) for target in TARGETS]).first()
-    lifts = {
-        f"{target}_lift": F.col(f"n_{target}") / F.col("doc_count") / (usual[target] or None)
+    examples = archive_training_examples(Archive(spark, data_dir))
+    usual = examples.agg(*[weighted_mean(F.col(t)).alias(t) for t in TARGETS]).first()
+    counts = [F.col(target).alias(f"n_{target}") for target in TARGETS]
+    lifts = [
+        (F.col(target) / F.col("doc_count") / (usual[target] or None)).alias(f"{target}_lift")
         for target in TARGETS
-    }
-    bounded_vocabulary = choose_terms(examples, cleaned).select("term", "doc_count")
-    return (
-        examples.withColumn("term", F.explode(F.array_distinct(terms_of_slots(word_slots(cleaned)))))
-        .join(F.broadcast(bounded_vocabulary), "term")
-        .groupBy("term", "doc_count")
-        .agg(*counts)
-        .withColumns(lifts)
-    )
+    ]
+    terms = choose_terms(term_counts(examples, marks=TARGETS))
+    return terms.select("term", "doc_count", *counts, *lifts)

@@ -23,6 +23,24 @@ LABEL_TARGETS = f"""
            coalesce(label = -1, false)::INT AS negative
     FROM (SELECT comment_id, {LABEL} AS label FROM comment_labels)"""
 
+LABEL_AGREEMENT = f"""
+    WITH judgments AS (
+        SELECT row_number() OVER () AS number, subject, comment_id, {LABEL} AS stance
+        FROM (SELECT comment_id, unnest(['a', 'b', 'main']) AS subject,
+                     unnest([label_a, label_b, label_main]) AS label_main FROM comment_labels)
+        WHERE stance IS NOT NULL),
+    compared AS (
+        SELECT subject, comment_id, own.stance, avg((own.stance = other.stance)::INT) AS matching
+        FROM judgments own JOIN judgments other USING (subject, comment_id)
+        WHERE own.number <> other.number GROUP BY subject, comment_id, own.stance, own.number),
+    chances AS (
+        SELECT *, (count(*) OVER (PARTITION BY subject, stance) - 1)
+                  / (count(*) OVER (PARTITION BY subject) - 1) AS chance
+        FROM compared)
+    SELECT subject, count(DISTINCT comment_id) AS n_comments, count(*) AS n_labels,
+           avg(matching) AS agreement, 1 - (1 - agreement) / nullif(1 - avg(chance), 0) AS alpha
+    FROM chances GROUP BY subject"""
+
 LABELED_COMMENTS = f"""
     WITH {TERMS}, {LABELED}
     SELECT id, terms, positive, negative FROM labeled JOIN term_lists ON body = text"""

@@ -14,27 +14,30 @@ from threadtone.sources.schemas import COMMENTS, SUBMISSIONS
 from threadtone.sources.tables import Archive, store
 
 
-def _ingest_dump(archive: Archive, lines_table: str, schema: StructType) -> DataFrame:
-    folder = run_folder(archive.spark, "ingest")
-    files = unpack_lines(archive.texts(lines_table), f"{folder}/delivery", "bzip2")
-    return load_dump(archive.spark, files, schema, f"{folder}/table").rows
+def _ingest_dump(lines: DataFrame, schema: StructType, output: str | None) -> DataFrame:
+    folder = run_folder(lines.sparkSession, "ingest")
+    files = unpack_lines(lines, f"{folder}/delivery", "bzip2")
+    return load_dump(lines.sparkSession, files, schema, output or f"{folder}/table").rows
 
 
-def ingest_comment_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_comment_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered comments from bz2 files into a typed table, setting bad lines aside."""
-    return _ingest_dump(Archive(spark, data_dir), "comment_dump_lines", COMMENTS)
+    return _ingest_dump(Archive(spark, data_dir).texts("comment_dump_lines"), COMMENTS, output)
 
 
-def ingest_submission_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_submission_dump(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load the delivered submissions from bz2 files into a typed table, setting bad lines aside."""
-    return _ingest_dump(Archive(spark, data_dir), "submission_dump_lines", SUBMISSIONS)
+    lines = Archive(spark, data_dir).texts("submission_dump_lines")
+    return _ingest_dump(lines, SUBMISSIONS, output)
 
 
-def ingest_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_label_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the delivered CSV files of hand labels into a table, whatever was typed into them."""
     folder = run_folder(spark, "ingest")
     files = unpack_lines(Archive(spark, data_dir).table("label_file_lines"), f"{folder}/delivery")
-    return store(read_labels(spark, files), f"{folder}/table")
+    return store(read_labels(spark, files), output or f"{folder}/table")
 
 
 def _over_both_dumps(
@@ -63,13 +66,12 @@ def dump_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = _over_both_dumps(Archive(spark, data_dir), lambda lines, _: field_types(lines))
     # One nameless field per line counts the lines in the same pass.
     fields = F.inline(F.concat("fields", F.array(F.lit(None))))
-    counts = materialize(
-        objects.select("source", fields).groupBy("source", "field_name", "json_type").count()
-    )
+    key = ["source", "field_name", "json_type"]
+    counts = materialize(objects.select("source", fields).groupBy(key).count())
     named = F.col("field_name").isNotNull()
     one_total_per_source = counts.where(~named).selectExpr("source", "count AS total")
     return (
         counts.where(named)
         .join(F.broadcast(one_total_per_source), "source")
-        .selectExpr("source", "field_name", "json_type", "count AS n_lines", "count / total AS share")
+        .selectExpr(*key, "count AS n_lines", "count / total AS share")
     )

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from threadtone.operators.versions import latest_versions
 from threadtone.runtime import run_folder
 from threadtone.sources.json_dumps import good_rows
-from threadtone.sources.schemas import COMMENTS, SUBMISSIONS
+from threadtone.sources.schemas import TABLES
 from threadtone.sources.tables import Archive
 from threadtone.sources.versioned_table import VersionedTable
 
@@ -58,23 +58,26 @@ class LatestVersions:
         )
 
 
-def _merge_delivery(archive: Archive, table: str, lines: str, schema: StructType) -> DataFrame:
-    latest = LatestVersions(archive.spark, run_folder(archive.spark, "merge"), schema)
+def _merge_delivery(archive: Archive, table: str, lines: str, output: str | None) -> DataFrame:
+    folder = output or run_folder(archive.spark, "merge")
+    latest = LatestVersions(archive.spark, folder, TABLES[table])
     latest.merge(archive.table(table))
-    return latest.merge(good_rows(archive.texts(lines), schema))
+    return latest.merge(good_rows(archive.texts(lines), TABLES[table]))
 
 
-def merge_comment_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_comment_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the archived comments by id, upsert the delivered ones, and tell what each id did."""
     archive = Archive(spark, data_dir)
-    merged = _merge_delivery(archive, "forum_comments", "comment_dump_lines", COMMENTS)
+    merged = _merge_delivery(archive, "forum_comments", "comment_dump_lines", output)
     return merged.drop("previous_score")
 
 
-def merge_submission_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_submission_dump(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Upsert the delivered submissions into the archive, so reports use current titles and scores.
 
     ``previous_score`` is the score that the archive had before.
     """
     archive = Archive(spark, data_dir)
-    return _merge_delivery(archive, "forum_submissions", "submission_dump_lines", SUBMISSIONS)
+    return _merge_delivery(archive, "forum_submissions", "submission_dump_lines", output)

@@ -9,11 +9,19 @@ from threadtone.functions.dates import utc_month
 from threadtone.functions.labels import TARGETS
 from threadtone.functions.logistic import flag, log_odds, probability, sigmoid
 from threadtone.functions.rows import fan_out
-from threadtone.functions.text import phrases, terms_of_slots, word_slots
-from threadtone.operators.examples import labeled_rows
+from threadtone.functions.text import phrases
 from threadtone.operators.forum import Forum, eligible_comments, score_bodies
-from threadtone.operators.metrics import confusion_by_threshold, ranking_quality, target_predictions
+from threadtone.operators.metrics import (
+    confusion_by_threshold,
+    ranking_quality,
+    target_predictions,
+    weighted_mean,
+)
 from threadtone.operators.models import Model
+from threadtone.operators.ngrams import distinct_term_count
+from threadtone.plans.features import archive_examples
+from threadtone.plans.scoring import scored_archive
+from threadtone.runtime import small_table
 from threadtone.sources.model_store import all_saved_models, newest_saved_model
 from threadtone.sources.tables import Archive
 
@@ -22,28 +30,26 @@ N_BANDS = 10
 
 
 def _scored_labels(archive: Archive, model: Model) -> DataFrame:
-    labeled = labeled_rows(archive.table("comment_labels"), archive.texts())
-    return model.score(labeled, F.col("cleaned"))
+    return model.score(archive_examples(archive), F.col("cleaned"))
 
 
 def saved_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved model's exact area under ROC and log loss against the hand labels."""
     archive = Archive(spark, data_dir)
     model, prefixes = all_saved_models(archive)
-    classifiers = {
-        prefix + target: {"model_id": F.lit(model_id).cast("long"), "target": target}
-        for (model_id, prefix), target in product(prefixes.items(), TARGETS)
-    }
-    predictions = _scored_labels(archive, model).select(
-        fan_out(
-            {**key, "z": log_odds(name), "truth": F.col(key["target"])}
-            for name, key in classifiers.items()
-        )
+    cases, by = list(product(prefixes, TARGETS)), ["model_id", "target"]
+    per_case = fan_out(
+        {
+            "model_id": F.lit(model_id).cast("long"),
+            "target": target,
+            "z": log_odds(prefixes[model_id] + target),
+            "truth": F.col(target),
+        }
+        for model_id, target in cases
     )
-    by = ["model_id", "target"]
+    predictions = _scored_labels(archive, model).select("weight", per_case)
     return (
-        spark.range(1)
-        .select(fan_out(classifiers.values()))
+        small_table(spark, cases, "model_id bigint, target string")
         .join(ranking_quality(predictions, by), by, "left")
         .fillna({"n_rows": 0, "n_true": 0})
     )
@@ -63,10 +69,43 @@ def probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     p = sigmoid(F.col("z"))
     band = F.least(F.floor(p * N_BANDS), F.lit(N_BANDS - 1)).cast("int")
     return predictions.groupBy("target", band.alias("band")).agg(
-        F.count("*").alias("n_rows"),
-        F.avg(p).alias("mean_probability"),
-        F.avg("truth").alias("true_share"),
-        F.avg((p - F.col("truth")) ** 2).alias("brier"),
+        F.sum("weight").alias("n_rows"),
+        weighted_mean(p).alias("mean_probability"),
+        weighted_mean(F.col("truth")).alias("true_share"),
+        weighted_mean((p - F.col("truth")) ** 2).alias("brier"),
+    )
+
+
+def corrected_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly shares corrected for the errors that the newest saved model makes on the hand labels.
+
+    A flagged share mixes true and false alarms. With the ``recall`` and ``false_alarm_rate`` known
+    from the labels, it is solved for the share that people would have given, kept within [0, 1]
+    (adjusted count; Forman, 2005). That share is null if the flag tells nothing about the label.
+    """
+    forum = scored_archive(spark, data_dir)
+    flags = fan_out(
+        {"target": t, "truth": F.col(t), "flagged": flag(t, forum.model.thresholds[t])}
+        for t in TARGETS
+    )
+    one_row_per_target = (
+        _scored_labels(Archive(spark, data_dir), forum.model)
+        .select("weight", flags)
+        .groupBy("target")
+        .pivot("truth", [1, 0])
+        .agg(weighted_mean(F.col("flagged")))
+        .toDF("target", "recall", "false_alarm_rate")
+    )
+    false_alarms = F.col("false_alarm_rate")
+    separation = F.col("recall") - false_alarms
+    solved = F.try_divide(F.col("flagged_share") - false_alarms, separation)
+    corrected = F.when(separation > 0, F.least(F.greatest(solved, F.lit(0.0)), F.lit(1.0)))
+    shares = fan_out({"target": target, "flagged_share": F.col(target)} for target in TARGETS)
+    return (
+        forum.shares("month")
+        .select("month", "n_comments", shares)
+        .join(F.broadcast(one_row_per_target), "target", "left")
+        .withColumn("corrected_share", corrected)
     )
 
 
@@ -108,7 +147,7 @@ def vocabulary_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFram
     """
     archive, cleaned = Archive(spark, data_dir), F.col("cleaned")
     comments = archive.texts().dropna(subset="body").withColumn("cleaned", phrases(F.col("body")))
-    n_terms = F.array_size(F.array_distinct(terms_of_slots(word_slots(cleaned))))
+    n_terms = distinct_term_count(cleaned)
     return (
         newest_saved_model(archive)
         .score(comments, cleaned)

@@ -45,6 +45,25 @@ PROBABILITY_CALIBRATION = f"""
            avg(p) AS mean_probability, avg(truth) AS true_share, avg((p - truth) ** 2) AS brier
     FROM newest GROUP BY target, band"""
 
+CORRECTED_MONTHLY_SENTIMENT = f"""
+    WITH {_PREDICTIONS},
+    rates AS (
+        SELECT target, avg(flagged) FILTER (truth = 1) AS recall,
+               avg(flagged) FILTER (truth = 0) AS false_alarm_rate
+        FROM (SELECT *, (p > if(target = 'positive', 0.2, 0.25))::INT AS flagged FROM newest)
+        GROUP BY target),
+    months AS (
+        SELECT unnest(['positive', 'negative']) AS target, month, count(*) AS n_comments,
+               unnest([avg(pos), avg(neg)]) AS flagged_share
+        FROM candidates GROUP BY month)
+    SELECT *, CASE WHEN recall IS NULL OR false_alarm_rate IS NULL THEN NULL
+                   WHEN recall <= false_alarm_rate THEN NULL
+                   WHEN flagged_share <= false_alarm_rate THEN 0
+                   WHEN flagged_share >= recall THEN 1
+                   ELSE (flagged_share - false_alarm_rate) / (recall - false_alarm_rate)
+              END AS corrected_share
+    FROM months LEFT JOIN rates USING (target)"""
+
 COMPARE_SAVED_MODELS = f"""
     WITH {SCORED},
     flags AS (

@@ -42,6 +42,11 @@ class DailySentiment:
         self.flags = VersionedTable(spark, f"{folder}/flags", _FLAGS, key=["id"])
         self.threads = VersionedTable(spark, f"{folder}/threads", "submission_id string")
 
+    def start_from(self, archive: Archive) -> None:
+        """Take in the archive's comments and submissions, unless an earlier run finished that."""
+        if not (self.flags.version and self.threads.version):
+            self.apply(archive.texts(), archive.table("forum_submissions"))
+
     def apply(self, comments: DataFrame, submissions: DataFrame) -> None:
         """Take in fetched versions of comments and submissions, and upsert the days they affect.
 
@@ -107,11 +112,13 @@ class DailySentiment:
         )
 
 
-def refresh_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_daily_sentiment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the archive's daily sentiment, then correct it for the delivered edits and arrivals."""
     archive = Archive(spark, data_dir)
-    daily = DailySentiment(spark, run_folder(spark, "daily"), newest_saved_model(archive))
-    daily.apply(archive.texts(), archive.table("forum_submissions"))
+    daily = DailySentiment(spark, output or run_folder(spark, "daily"), newest_saved_model(archive))
+    daily.start_from(archive)
     daily.apply(
         good_rows(archive.texts("comment_dump_lines"), COMMENTS),
         good_rows(archive.texts("submission_dump_lines"), SUBMISSIONS),

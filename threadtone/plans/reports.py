@@ -9,10 +9,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.dates import report_date
+from threadtone.functions.dates import report_date, utc_day
 from threadtone.functions.labels import TARGETS
 from threadtone.functions.rows import fan_out
-from threadtone.operators.forum import COUNTS, ScoredForum, summed, with_shares
+from threadtone.operators.forum import COUNTS, FLAG_SUMS, ScoredForum, summed, with_shares
 from threadtone.operators.ranking import top
 from threadtone.plans.scoring import scored_archive
 from threadtone.runtime import concurrently, materialize, run_folder
@@ -28,13 +28,24 @@ def top_titles(titles: DataFrame, target: str, length: int = TOP_LIST_LENGTH) ->
     return top(titles, length, [F.desc(target), F.asc_nulls_last("title")])
 
 
-def summarize(forum: ScoredForum, reports: tuple[str, ...] = FULL_REPORTS) -> DataFrame:
-    """Several reports from one scoring pass, as rows keyed by ``report`` and ``group_key``."""
-    keys = {report: F.col(report).cast("string") for report in FULL_REPORTS}
-    keys["day"] = report_date(F.col("day"))
+def stored_flag_counts(flags: DataFrame) -> DataFrame:
+    """A stored table of flagged candidates as counts, to publish reports without scoring again."""
+    sums = {name: F.col(flag) for name, flag in FLAG_SUMS.items()}
+    return flags.withColumns({"day": utc_day(F.col("created_utc")), "n_comments": F.lit(1), **sums})
+
+
+def summarize(counts: DataFrame) -> DataFrame:
+    """All reports whose key ``counts`` has, in one pass, as rows by ``report`` and ``group_key``.
+
+    ``counts`` comes from :meth:`ScoredForum.counts` or :func:`stored_flag_counts`.
+    """
+    keys = {
+        name: report_date(F.col(name)) if name == "day" else F.col(name).cast("string")
+        for name in FULL_REPORTS
+        if name in counts.columns
+    }
     totals = (
-        forum.thread_counts(forum.flagged(), reports)
-        .select(fan_out({"report": name, "group_key": keys[name]} for name in reports), *COUNTS)
+        counts.select(fan_out({"report": name, "group_key": keys[name]} for name in keys), *COUNTS)
         .where((F.col("report") != "state") | (F.col("group_key") != ""))
         .groupBy("report", "group_key")
         .agg(*summed())
@@ -42,88 +53,96 @@ def summarize(forum: ScoredForum, reports: tuple[str, ...] = FULL_REPORTS) -> Da
     return with_shares(totals)
 
 
-def publish_reports(
-    forum: ScoredForum,
-    output: str,
-    overwrite: bool = False,
-    reports: tuple[str, ...] = FULL_REPORTS,
-) -> DataFrame:
-    """Write ``reports`` as CSV folders below ``output`` and return all published rows.
+def publish_reports(counts: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
+    """Write the reports of :func:`summarize` as CSV folders in ``output``; return all their rows.
 
     The title report brings the lists ``top_positive`` and ``top_negative`` with it. Existing
-    output is refused before any work is done, unless ``overwrite`` is set.
+    output is refused before anything is scored, unless ``overwrite`` is set.
     """
-    spark = forum.comments.sparkSession
+    spark = counts.sparkSession
     Files(spark).refuse_existing(output, overwrite)
-    summary = materialize(summarize(forum, reports))
+    summary = materialize(summarize(counts))
     tables = {
         name: summary.where(F.col("report") == name).withColumn(key, F.col("group_key"))
         for name, (key, _) in REPORT_KEYS.items()
-        if name in reports
+        if name in counts.columns
+    }
+    lists = {
+        f"top_{t}": top_titles(tables["title"], t).withColumn("report", F.lit(f"top_{t}"))
+        for t in TARGETS
+        if "title" in tables
     }
-    lists = {f"top_{t}": top_titles(tables["title"], t) for t in TARGETS if "title" in tables}
     writes = [
         partial(write_report, rows, output, name, overwrite)
         for name, rows in (tables | lists).items()
     ]
     concurrently(spark, *writes)
-    ranked = [rows.withColumn("report", F.lit(name))[summary.columns] for name, rows in lists.items()]
-    return reduce(DataFrame.union, ranked, summary)
+    return reduce(DataFrame.union, [rows.select(summary.columns) for rows in lists.values()], summary)
 
 
-def publish_sentiment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_sentiment_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """Score the archive once with the newest saved model and publish all seven CSV reports."""
-    return publish_reports(scored_archive(spark, data_dir), run_folder(spark, "reports"))
+    counts = scored_archive(spark, data_dir).counts(*FULL_REPORTS)
+    return publish_reports(counts, output or run_folder(spark, "reports"), overwrite)
 
 
-def _published(rows: DataFrame, report: str) -> DataFrame:
+def _published(rows: DataFrame, report: str, output: str | None) -> DataFrame:
     rows = materialize(rows)
-    write_report(rows, run_folder(rows.sparkSession, "reports"), report)
+    write_report(rows, output or run_folder(rows.sparkSession, "reports"), report)
     return rows
 
 
 def state_shares(forum: ScoredForum) -> DataFrame:
     """Sentiment per US state; comments whose flair names no state are left out."""
-    return forum.shares("state").where(F.col("state") != "")
+    return forum.from_states().shares("state")
 
 
-def sentiment_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_title(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish sentiment per exact title. Submissions with equal titles pool their comments."""
-    return _published(scored_archive(spark, data_dir).shares("title"), "title")
+    return _published(scored_archive(spark, data_dir).shares("title"), "title", output)
 
 
-def sentiment_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish sentiment per UTC day of posting. Comments without a time form one null day."""
     days = scored_archive(spark, data_dir).shares("day")
-    return _published(days.select(report_date(F.col("day")).alias("date"), "*").drop("day"), "day")
+    dated = days.select(report_date(F.col("day")).alias("date"), "n_comments", *TARGETS)
+    return _published(dated, "day", output)
 
 
-def sentiment_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish sentiment per US state named in the authors' flairs."""
-    return _published(state_shares(scored_archive(spark, data_dir)), "state")
+    return _published(state_shares(scored_archive(spark, data_dir)), "state", output)
 
 
-def sentiment_by_comment_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_comment_score(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish sentiment per vote score of the comment, without binning."""
-    return _published(scored_archive(spark, data_dir).shares("comment_score"), "comment_score")
+    scores = scored_archive(spark, data_dir).shares("comment_score")
+    return _published(scores, "comment_score", output)
 
 
-def sentiment_by_submission_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_by_submission_score(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish sentiment per vote score of the submission commented on, without binning."""
     scores = scored_archive(spark, data_dir).shares("submission_score")
-    return _published(scores, "submission_score")
+    return _published(scores, "submission_score", output)
 
 
-def _published_top_titles(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    titles = scored_archive(spark, data_dir).shares("title")
-    return _published(top_titles(titles, target).select("place", *titles.columns), f"top_{target}")
+def _published_top_titles(forum: ScoredForum, target: str, output: str | None) -> DataFrame:
+    titles = forum.shares("title")
+    ranked = top_titles(titles, target).select("place", *titles.columns)
+    return _published(ranked, f"top_{target}", output)
 
 
-def top_positive_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_positive_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the ten titles with the highest share of positive comments, however few they have."""
-    return _published_top_titles(spark, data_dir, "positive")
+    return _published_top_titles(scored_archive(spark, data_dir), "positive", output)
 
 
-def top_negative_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_negative_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the ten titles with the highest share of negative comments, however few they have."""
-    return _published_top_titles(spark, data_dir, "negative")
+    return _published_top_titles(scored_archive(spark, data_dir), "negative", output)

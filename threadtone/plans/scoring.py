@@ -31,9 +31,9 @@ def comment_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("id", "retrieved_on", "n_known", *probabilities())
 
 
-def score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_comments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flag every candidate as positive and/or negative with the newest saved model; store them."""
-    return store(scored_archive(spark, data_dir).candidates(), run_folder(spark, "flags"))
+    return store(scored_archive(spark, data_dir).candidates(), output or run_folder(spark, "flags"))
 
 
 def score_delivery(
@@ -63,7 +63,7 @@ def score_delivery(
     return store(ScoredForum(spread(comments), submissions, model).candidates(), f"{output}/flags")
 
 
-def score_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_dump_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Flag the newly delivered raw comments, also those on threads that were archived earlier."""
     archive = Archive(spark, data_dir)
     folder = run_folder(spark, "score-delivery")
@@ -71,7 +71,7 @@ def score_dump_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_delivery(
         spark,
         delivery=f"{folder}/delivery",
-        output=f"{folder}/output",
+        output=output or f"{folder}/output",
         model=newest_saved_model(archive),
         archived_submissions=archive.table("forum_submissions"),
         submission_lines=archive.texts("submission_dump_lines"),

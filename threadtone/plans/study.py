@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.operators.examples import labeled_rows, training_examples
+from threadtone.operators.examples import labeled_examples, training_examples
 from threadtone.operators.forum import ScoredForum
 from threadtone.operators.training import Trainer, TrainingSettings, train
 from threadtone.plans.reports import FULL_REPORTS, publish_reports
@@ -39,11 +39,11 @@ def run_study(
     inputs = f"{output}/{unique_name('inputs')}"
     comments, submissions, labels = concurrently(
         spark,
-        lambda: spread(load_dump(spark, comment_files, COMMENTS, f"{inputs}/comments").rows),
+        lambda: load_dump(spark, comment_files, COMMENTS, f"{inputs}/comments").rows,
         lambda: load_dump(spark, submission_files, SUBMISSIONS, f"{inputs}/submissions").rows,
         lambda: store(read_labels(spark, label_files), f"{inputs}/labels"),
     )
-    examples = training_examples(labeled_rows(labels, comments), settings.seed)
+    examples = training_examples(labeled_examples(labels, comments), settings.seed)
     model, _ = train(Trainer(examples, settings))
 
     def evaluate_and_save() -> None:
@@ -51,14 +51,16 @@ def run_study(
         notes = {**model.notes, "evaluation": [row.asDict() for row in sorted(halves)]}
         ModelFolder(spark, f"{output}/model").save(replace(model, notes=notes), overwrite)
 
-    forum = ScoredForum(comments, submissions, model)
+    counts = ScoredForum(spread(comments), submissions, model).counts(*FULL_REPORTS)
     published, _ = concurrently(
-        spark, lambda: publish_reports(forum, f"{output}/reports", overwrite), evaluate_and_save
+        spark, lambda: publish_reports(counts, f"{output}/reports", overwrite), evaluate_and_save
     )
     return published
 
 
-def sentiment_study_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_study_from_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the whole study on the delivered files; return the rows of the five full reports."""
     archive, folder = Archive(spark, data_dir), run_folder(spark, "study")
     files = concurrently(
@@ -67,4 +69,5 @@ def sentiment_study_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: unpack_lines(archive.texts("submission_dump_lines"), f"{folder}/threads", "bzip2"),
         lambda: unpack_lines(archive.table("label_file_lines"), f"{folder}/labels"),
     )
-    return run_study(spark, *files, f"{folder}/output").where(F.col("report").isin(*FULL_REPORTS))
+    published = run_study(spark, *files, output or f"{folder}/output")
+    return published.where(F.col("report").isin(*FULL_REPORTS))

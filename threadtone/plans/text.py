@@ -51,17 +51,12 @@ def ngrams_with_contractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ngram_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact row and occurrence counts of the words, pairs and triples found in ten rows or more."""
-    by_length = text.ngram_slots(text.word_slots(text.phrases(F.col("body"))))
-    grams = (
-        Archive(spark, data_dir)
-        .texts()
-        .select(F.posexplode(by_length).alias("n", "grams"))
-        .withColumn("n", F.col("n") + 1)
-    )
+    cleaned = text.phrases(F.col("body")).alias("cleaned")
+    texts = Archive(spark, data_dir).texts().select(cleaned, F.lit(1).alias("weight"))
     return (
-        term_counts(grams, F.col("grams"), "n")
+        term_counts(texts, by_length=True)
         .where(F.col("doc_count") >= MIN_DOC_COUNT)
-        .toDF("n", "term", "n_comments", "occurrences")
+        .selectExpr("n", "term", "doc_count AS n_comments", "term_count AS occurrences")
     )
 
 

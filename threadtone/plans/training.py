@@ -5,17 +5,17 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.labels import ALL_FOLDS, SUBJECTS, TARGETS, half_of, stance, targets
+from threadtone.functions.labels import ALL_FOLDS, SUBJECTS, TARGETS, half_of
 from threadtone.functions.logistic import probabilities, probability
 from threadtone.functions.rows import fan_out
-from threadtone.operators.examples import labeled_rows, training_examples
+from threadtone.operators.examples import as_labeled_rows, labeled_examples, training_examples
 from threadtone.operators.forum import score_bodies
 from threadtone.operators.metrics import ranking_quality, target_predictions
 from threadtone.operators.models import TermModel
 from threadtone.operators.training import DEFAULT_SEED, Trainer, TrainingSettings, train
-from threadtone.plans.features import archive_examples, archive_labeled_rows
+from threadtone.plans.features import archive_examples, archive_training_examples
 from threadtone.plans.scoring import scored_archive
-from threadtone.runtime import materialize, run_folder
+from threadtone.runtime import materialize, run_folder, small_table
 from threadtone.sources.files import Files
 from threadtone.sources.model_store import ModelFolder
 from threadtone.sources.tables import Archive, store
@@ -38,7 +38,7 @@ def train_and_save(
     """
     spark = comments.sparkSession
     Files(spark).refuse_existing(folder, overwrite)
-    examples = training_examples(labeled_rows(labels, comments), settings.seed)
+    examples = training_examples(labeled_examples(labels, comments), settings.seed)
     model, _ = train(Trainer(examples, settings))
     ModelFolder(spark, folder).save(model, overwrite)
     return model
@@ -56,67 +56,82 @@ def quality_by_half(scored_examples: DataFrame) -> DataFrame:
     return ranking_quality(predictions, ["target", "half"])
 
 
-def _train_on_archive(archive: Archive, folder: str) -> TermModel:
-    return train_and_save(archive.table("comment_labels"), archive.texts(), folder)
+def _training_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    archive = Archive(spark, data_dir)
+    return archive.table("comment_labels"), archive.table("forum_comments")
 
 
 def _coefficients(spark: SparkSession, model: TermModel) -> DataFrame:
     """``target``, ``term`` and ``weight``, with each intercept as a term of its own."""
-    weights, intercepts = [], []
-    for name, classifier in model.classifiers.items():
-        weights.append({"target": name, "term": F.col("term"), "weight": F.col(name)})
-        intercepts.append({"target": name, "term": INTERCEPT_TERM, "weight": classifier.intercept})
-    terms = model.weight_table(spark).select(fan_out(weights))
-    return terms.union(spark.range(1).select(fan_out(intercepts)))
+    classifiers = model.classifiers
+    terms = model.weight_table(spark).select(
+        fan_out({"target": t, "term": F.col("term"), "weight": F.col(t)} for t in classifiers)
+    )
+    intercepts = [(t, INTERCEPT_TERM, classifiers[t].intercept) for t in classifiers]
+    return terms.union(small_table(spark, intercepts, terms.schema))
 
 
-def train_sentiment_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_sentiment_models(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: TrainingSettings = TrainingSettings(),
+    overwrite: bool = False,
+) -> DataFrame:
     """Train, cross-validate and save both classifiers; return their weights per term."""
-    model = _train_on_archive(Archive(spark, data_dir), run_folder(spark, "model"))
+    folder = output or run_folder(spark, "model")
+    model = train_and_save(*_training_inputs(spark, data_dir), folder, settings, overwrite)
     return _coefficients(spark, model)
 
 
-def train_and_score_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_score_archive(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train and save both classifiers, then flag and store every candidate with them."""
-    folder = run_folder(spark, "train-and-score")
-    model = _train_on_archive(Archive(spark, data_dir), f"{folder}/model")
+    folder = output or run_folder(spark, "train-and-score")
+    model = train_and_save(*_training_inputs(spark, data_dir), f"{folder}/model")
     forum = scored_archive(spark, data_dir, model)
-    flags = forum.pair(forum.flagged()).select("id", "submission_id", *probabilities(), "pos", "neg")
-    return store(flags, f"{folder}/flags")
+    columns = ["id", "submission_id", *probabilities(), "pos", "neg"]
+    return store(forum.pair(forum.flagged()).select(columns), f"{folder}/flags")
 
 
-def reload_models_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_models_and_score(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each body's probabilities from freshly trained models, beside those from their saved copy."""
-    archive, folder = Archive(spark, data_dir), run_folder(spark, "model")
-    scored = score_bodies(archive.texts(), _train_on_archive(archive, folder))
+    folder = output or run_folder(spark, "model")
+    model = train_and_save(*_training_inputs(spark, data_dir), folder)
+    scored = score_bodies(Archive(spark, data_dir).texts(), model)
     fresh = scored.select("id", "retrieved_on", "body", *probabilities("fresh_"))
     return score_from_folder(fresh, folder, "loaded_").drop("body")
 
 
-def heldout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+def heldout_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every labeled row's probabilities, and the area under ROC of the half it belongs to.
 
     The classifiers see only the training half. The metrics are also written as a table.
     """
-    examples = archive_examples(spark, data_dir)
+    examples = archive_training_examples(Archive(spark, data_dir))
     model = Trainer(examples).fit_targets()
     scored = materialize(model.score(examples, F.col("cleaned")).drop("cleaned"))
-    metrics = store(quality_by_half(scored), run_folder(spark, "metrics"))
+    metrics = store(quality_by_half(scored), output or run_folder(spark, "metrics"))
     areas = [F.max(F.when(F.col("target") == t, F.col("auc"))).alias(f"auc_{t}") for t in TARGETS]
     one_row_per_half = metrics.groupBy("half").agg(*areas)
     return (
-        scored.withColumn("half", half_of(F.col("fold")))
+        as_labeled_rows(scored)
+        .withColumn("half", half_of(F.col("fold")))
         .join(F.broadcast(one_row_per_half), "half")
         .select("id", *TARGETS, "half", *probabilities(), "auc_positive", "auc_negative")
     )
 
 
-def all_subject_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def all_subject_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save both classifiers for all three subjects; score the labeled rows with them."""
-    columns = [c for s in SUBJECTS for c in targets(stance(F.col(f"label_{s}")), prefix=f"{s}_")]
-    examples = training_examples(archive_labeled_rows(spark, data_dir), DEFAULT_SEED, *columns)
-    model, _ = train(Trainer(examples, targets=[f"{s}_{t}" for s in SUBJECTS for t in TARGETS]))
-    ModelFolder(spark, run_folder(spark, "model")).save(model)
+    names = [f"{subject}_{target}" for subject in SUBJECTS for target in TARGETS]
+    labeled = archive_examples(Archive(spark, data_dir), SUBJECTS)
+    examples = training_examples(labeled, DEFAULT_SEED, *names)
+    model, _ = train(Trainer(examples, targets=names))
+    ModelFolder(spark, output or run_folder(spark, "model")).save(model)
     per_subject = fan_out(
         {
             "subject": subject,
@@ -126,16 +141,20 @@ def all_subject_models(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         for subject in SUBJECTS
     )
-    return model.score(examples, F.col("cleaned")).select("id", per_subject)
+    scored = model.score(examples, F.col("cleaned")).drop("cleaned")
+    return as_labeled_rows(scored).select("id", per_subject)
 
 
-def logistic_fit_to_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_fit_to_convergence(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Fit both classifiers on all labels to their unique optimum; save them; give odds ratios.
 
     A target whose labels are all alike has no optimum and gives no rows.
     """
-    model = Trainer(archive_examples(spark, data_dir), UNTIL_CONVERGENCE).fit_targets(ALL_FOLDS)
-    ModelFolder(spark, run_folder(spark, "model")).save(model)
+    examples = archive_training_examples(Archive(spark, data_dir))
+    model = Trainer(examples, UNTIL_CONVERGENCE, folds=ALL_FOLDS).fit_targets()
+    ModelFolder(spark, output or run_folder(spark, "model")).save(model)
     fitted = [name for name, c in model.classifiers.items() if math.isfinite(c.intercept)]
     return (
         _coefficients(spark, model)
@@ -149,12 +168,12 @@ def training_loss_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
     After an early stop the last value repeats. A target with one class gives no rows.
     """
-    trainer = Trainer(archive_examples(spark, data_dir))
+    trainer = Trainer(archive_training_examples(Archive(spark, data_dir)), folds=ALL_FOLDS)
     rows = [
         (target, iteration, history[0], history[min(iteration, len(history) - 1)])
-        for target, classifier in trainer.fit_targets(ALL_FOLDS).classifiers.items()
+        for target, classifier in trainer.fit_targets().classifiers.items()
         if (history := classifier.objective_history)
         for iteration in range(trainer.settings.max_iterations + 1)
     ]
     schema = "target string, iteration int, start_objective double, objective double"
-    return spark.createDataFrame(rows, schema)
+    return small_table(spark, rows, schema)

@@ -57,7 +57,7 @@ def sentiment_shift_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sentiment by state and month, with totals over comments under the name ``all``."""
-    cells = scored_archive(spark, data_dir).totals("state", "month").where(F.col("state") != "")
+    cells = scored_archive(spark, data_dir).from_states().totals("state", "month")
     totals = cells.cube("state", "month").agg(*summed()).fillna("all")
     return with_shares(totals).withColumn("difference", F.col("positive") - F.col("negative"))
 
@@ -83,13 +83,14 @@ def monthly_driving_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     forum = scored_archive(spark, data_dir)
     matched = forum.model.with_term_ids(eligible_comments(forum.comments), phrases(F.col("body")))
+    per_target = fan_out({"target": t, "push": F.col("n_comments") * F.col(t)} for t in TARGETS)
     pushes = (
         forum.with_copies(matched)
         .select("month", "copies", F.explode_outer("term_ids").alias("term_id"))
         .groupBy("month", "term_id")
         .agg(F.sum("copies").alias("n_comments"))
         .join(forum.model.weight_table(spark), "term_id")
-        .select("*", fan_out({"target": t, "push": F.col("n_comments") * F.col(t)} for t in TARGETS))
+        .select("*", per_target)
         .where(F.col("push") > 0)
     )
     order = [F.desc("push"), F.asc("term")]

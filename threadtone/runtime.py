@@ -2,15 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-MAX_CONCURRENT_ACTIONS = 8
+MAX_CONCURRENT_ACTIONS = 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -65,18 +67,25 @@ def is_broadcastable(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan with too few splits out to all cores before heavy per-row work.
+def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a scan with too few splits out to all cores before heavy per-row work.
 
-    A scan with a file or a full split for every core is left alone, so large inputs are
-    never shuffled for this.
+    ``scan`` is where the rows come from, if that is not ``frame`` itself. A scan with a file or a
+    full split for every core is left alone, so large inputs are never shuffled for this.
     """
-    spark = scan.sparkSession
+    spark, scan = frame.sparkSession, frame if scan is None else scan
     cores = spark.sparkContext.defaultParallelism
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if estimated_bytes(scan) >= cores * split_bytes or len(scan.inputFiles()) >= cores:
-        return scan
-    return scan.repartition(cores)
+        return frame
+    return frame.repartition(cores)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A few rows as part of the plan, so Spark knows their size and starts no Python worker."""
+    schema, rows = StructType.fromDDL(schema) if isinstance(schema, str) else schema, list(rows)
+    columns = {name: [row[position] for row in rows] for position, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(columns), schema)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

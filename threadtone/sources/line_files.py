@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.sources.tables import MAX_BYTES_PER_BATCH
+
 
 def is_blank(line: Column) -> Column:
     """Whether a line is empty or holds only spaces and tabs."""
@@ -28,6 +30,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``raw_line`` of the files that land below ``folder``, as a stream."""
+    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+    lines = reader.text(folder, recursiveFileLookup=True)
+    return lines.selectExpr("_metadata.file_path AS file_name", "value AS raw_line")
+
+
 def unpack_lines(lines: DataFrame, folder: str, compression: str = "none") -> str:
     """Write a line table out as text files, one subfolder per delivered file; returns ``folder``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from threadtone.runtime import spread
+from threadtone.sources.files import Files
 from threadtone.sources.schemas import TABLES
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -18,6 +19,11 @@ class Archive:
     spark: SparkSession
     folder: str
 
+    def table_names(self) -> list[str]:
+        """The input tables that the folder holds. A job needs only those that it reads."""
+        present = Files(self.spark).names(self.folder)
+        return [name for name in TABLES if f"{name}.parquet" in present]
+
     def table(self, name: str) -> DataFrame:
         """A table as stored."""
         return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadtone.runtime import cached, unique_name
+from threadtone.runtime import cached, small_table, unique_name
 from threadtone.sources.commits import Commit, CommitLog
 from threadtone.sources.files import Files
 
@@ -30,6 +30,14 @@ class VersionedTable:
         self.key = list(key)
         self._log = CommitLog(spark, folder)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "VersionedTable":
+        """The table that some job has written to ``folder``."""
+        record = CommitLog(spark, folder).newest().record
+        if "schema" not in record:
+            raise FileNotFoundError(f"No table has been written to {folder}.")
+        return cls(spark, folder, StructType.fromJson(record["schema"]), record["key"])
+
     @property
     def version(self) -> int:
         """The number of writes so far."""
@@ -47,6 +55,14 @@ class VersionedTable:
         """The rows as of now; later writes do not change the returned frame."""
         return self._scan(self.files())
 
+    def known_keys(self, rows: DataFrame) -> DataFrame:
+        """The non-null keys of ``rows`` that the table holds.
+
+        Spark broadcasts the keys of a small batch, so that the table is scanned but not shuffled.
+        """
+        wanted = rows.select(self.key).distinct()
+        return self.read().select(self.key).join(wanted, self.key, "left_semi")
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to the table."""
         if not self.has_batch(batch_id):
@@ -73,10 +89,20 @@ class VersionedTable:
             touched = self._files_with_keys_of(changes)
             self._commit(base, combine(self._scan(touched), changes), touched, batch_id)
 
+    def compact(self) -> None:
+        """Rewrite the rows as evenly sized files that each hold one range of keys.
+
+        Ids rise with time, so merging recent changes into a compacted table touches few files.
+        """
+        rows = self.read()
+        if self.key:
+            self.supersede(rows.repartitionByRange(*self.key).sortWithinPartitions(self.key))
+        else:
+            self.supersede(rows.hint("rebalance"))
+
     def _scan(self, files: Sequence[str]) -> DataFrame:
         if not files:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
-            return self.spark.range(1).select(nulls).limit(0)
+            return small_table(self.spark, [], self.schema)
         paths = [f"{self.folder}/{file}" for file in files]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
@@ -95,7 +121,8 @@ class VersionedTable:
         rows.select(self.schema.names).to(self.schema).write.parquet(f"{self.folder}/{part}")
         added = [f"{part}/{name}" for name in Files(self.spark).names(f"{self.folder}/{part}")]
         kept = sorted(set(base.record.get("files", [])) - set(replaced))
-        record = {**base.record, "files": kept + added}
+        layout = {"schema": self.schema.jsonValue(), "key": self.key}
+        record = {**base.record, **layout, "files": kept + added}
         if batch_id is not None:
             record["batch_id"] = batch_id
         self._log.commit(base, record)

@@ -21,9 +21,8 @@ class CommentLoader(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.comments = self.table("comments", COMMENTS)
-        self.quarantine = self.table(
-            "quarantine", "line_id bigint, file_name string, reason string, raw_line string"
-        )
+        evidence = "file_name string, reason string, raw_line string"
+        self.quarantine = self.table("quarantine", evidence)
         self.ledger = self.table(
             "ledger",
             "file_name string, n_good bigint, n_bad bigint, n_blank bigint, "
@@ -34,10 +33,11 @@ class CommentLoader(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         outcome = F.col("outcome")
         counts = {f"n_{kind}": F.count_if(outcome == kind) for kind in (GOOD, BAD, BLANK)}
+        fetched = F.when(outcome == GOOD, F.col("retrieved_on"))
         newest = F.max("last_retrieved_on").alias("last_retrieved_on")
         with cached(parse_lines(spread(batch), COMMENTS)) as lines:
             per_file = (
-                lines.withColumn("last_retrieved_on", F.when(outcome == GOOD, F.col("retrieved_on")))
+                lines.withColumn("last_retrieved_on", fetched)
                 .groupBy("file_name")
                 .agg(*[count.alias(name) for name, count in counts.items()], newest)
             )
@@ -59,14 +59,14 @@ class LatestComments(StreamJob):
         super().__init__(spark, folder)
         counted = StructType([*COMMENTS, StructField("n_versions", LongType())])
         self.latest = self.table("latest", counted, "id")
-        self.seen = self.table("seen", "id string, retrieved_on bigint")
+        self.seen = self.table("seen", "id string, retrieved_on bigint", *VERSION_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def keep_newer(stored: DataFrame, new: DataFrame) -> DataFrame:
             both = latest_versions(stored.unionByName(new), F.sum("n_versions").alias("total"))
             return both.withColumn("n_versions", F.col("total"))
 
-        unseen = batch.distinct().join(self.seen.read(), VERSION_KEY, "left_anti")
+        unseen = batch.distinct().join(self.seen.known_keys(batch), VERSION_KEY, "left_anti")
         with cached(unseen):
             newest = latest_versions(unseen, F.count("*").alias("n_versions"))
             self.latest.merge(newest, keep_newer, batch_id)
@@ -77,13 +77,17 @@ class LatestComments(StreamJob):
         return self.latest.read()
 
 
-def stream_ingest_comment_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_comment_dump(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Load comment dump lines as they land; return each file's good, bad and blank line counts."""
     lines = Archive(spark, data_dir).stream("comment_dump_lines")
-    return CommentLoader(spark, run_folder(spark, "stream-ingest")).catch_up(lines)
+    return CommentLoader(spark, output or run_folder(spark, "stream-ingest")).catch_up(lines)
 
 
-def stream_latest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_comments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each comment's current version, however refetched, repeated or late its records arrive."""
     comments = Archive(spark, data_dir).stream("forum_comments")
-    return LatestComments(spark, run_folder(spark, "stream-latest")).catch_up(comments)
+    return LatestComments(spark, output or run_folder(spark, "stream-latest")).catch_up(comments)

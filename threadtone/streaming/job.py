@@ -42,7 +42,7 @@ class StreamJob(ABC):
         """The job's output for everything taken in so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Consume ``stream`` at an interval like ``"1 minute"``, or else what has arrived by now."""
+        """Consume ``stream`` at an interval like ``"1 minute"``, or else what has arrived."""
         writer = self.narrow(stream).writeStream.foreachBatch(self.process)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")

@@ -89,9 +89,11 @@ class FirstDayReactions(StreamJob):
         return shares.select("submission_id", "n_comments", *TARGETS, "first_delay")
 
 
-def stream_first_day_reactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_first_day_reactions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The sentiment of each submission's first 24 hours, and the seconds to its first comment."""
-    archive = Archive(spark, data_dir)
-    job = FirstDayReactions(spark, run_folder(spark, "reactions"), newest_saved_model(archive))
+    archive, folder = Archive(spark, data_dir), output or run_folder(spark, "reactions")
+    job = FirstDayReactions(spark, folder, newest_saved_model(archive))
     streams = archive.stream("forum_comments"), archive.stream("forum_submissions")
     return job.catch_up(postings(*streams))

@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.labels import ALL_FOLDS, TARGETS, TEST_FOLD, fold_of
-from threadtone.operators.examples import labeled_rows
+from threadtone.operators.examples import labeled_examples
 from threadtone.operators.forum import CANDIDATE_SCHEMA, counted, with_shares
 from threadtone.operators.metrics import areas_under_roc, target_predictions
 from threadtone.operators.models import TermModel
 from threadtone.operators.training import Trainer, TrainingSettings, train
-from threadtone.runtime import concurrently, spread
+from threadtone.runtime import concurrently, small_table, spread
 from threadtone.sources.model_store import ModelFolder
 from threadtone.streaming.job import StreamJob
 from threadtone.streaming.sentiment import ScoringJob
@@ -51,7 +51,8 @@ class Retrainer(StreamJob):
         self.settings = settings
         self.models = ModelFolder(self.spark, model_folder)
         self.examples = self.table(
-            "examples", "id string, cleaned string, fold int, positive int, negative int"
+            "examples",
+            "id string, cleaned string, weight bigint, fold int, positive int, negative int",
         )
         self.decisions = self.table(
             "decisions",
@@ -63,13 +64,15 @@ class Retrainer(StreamJob):
         if self.decisions.has_batch(batch_id):
             return
         fold = fold_of(F.col("id"), self.settings.seed)
-        self.examples.append(labeled_rows(batch, self.comments).withColumn("fold", fold), batch_id)
+        examples = labeled_examples(batch, self.comments).withColumn("fold", fold)
+        self.examples.append(examples, batch_id)
         incumbent = self.models.load() if self.models.version else None
         decision = incumbent.notes.get("decision", {}) if incumbent else {}
         # A batch replayed after its promotion finds its own decision in the model's notes.
         if decision.get("label_batch") != batch_id:
             decision = self._challenge(incumbent, batch_id)
-        self.decisions.append(self.spark.createDataFrame([decision], self.decisions.schema), batch_id)
+        row = [decision[name] for name in self.decisions.schema.names]
+        self.decisions.append(small_table(self.spark, [row], self.decisions.schema), batch_id)
 
     def _challenge(self, incumbent: TermModel | None, batch_id: int) -> dict:
         examples = spread(self.examples.read())

@@ -46,13 +46,13 @@ class LiveFlags(ScoringJob):
         current = latest_versions(submissions.select("id", "title", "score", "retrieved_on"))
         super().__init__(folder, current, model)
         schema = CANDIDATE_SCHEMA.replace("id string", "id string, retrieved_on bigint", 1)
-        self.flags = self.table("flags", schema)
+        self.flags = self.table("flags", schema, *VERSION_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         forum = self.forum(batch)
         flagged = forum.flagged()
         versions = flagged.select([c for c in self.flags.schema.names if c in flagged.columns])
-        unseen = versions.distinct().join(self.flags.read(), VERSION_KEY, "left_anti")
+        unseen = versions.distinct().join(self.flags.known_keys(batch), VERSION_KEY, "left_anti")
         self.flags.append(forum.pair(unseen), batch_id)
 
     def result(self) -> DataFrame:
@@ -85,8 +85,9 @@ class LiveStateWindows(ScoringJob):
         # Daily totals, not comments, are copied into their seven windows.
         windows = (
             self.forum(batch)
+            .from_states()
             .totals("state", "day")
-            .where((F.col("state") != "") & F.col("day").isNotNull())
+            .dropna(subset="day")
             .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_DAYS - 1))))
             .groupBy("state", F.date_sub("day", "age").alias("window_start"))
             .agg(*summed())
@@ -120,28 +121,33 @@ class LiveTopTitles(ScoringJob):
         return self.lists.read()
 
 
-def _catch_up_on_archive(job: type[ScoringJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = Archive(spark, data_dir)
-    submissions, model = archive.table("forum_submissions"), newest_saved_model(archive)
-    running = job(run_folder(spark, "stream-sentiment"), submissions, model)
+def _catch_up_on_archive(job: type[ScoringJob], archive: Archive, output: str | None) -> DataFrame:
+    folder = output or run_folder(archive.spark, "stream-sentiment")
+    running = job(folder, archive.table("forum_submissions"), newest_saved_model(archive))
     return running.catch_up(archive.stream("forum_comments"))
 
 
-def stream_score_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_comments(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Flag comments as they arrive with the saved model, writing each fetched version once."""
-    return _catch_up_on_archive(LiveFlags, spark, data_dir)
+    return _catch_up_on_archive(LiveFlags, Archive(spark, data_dir), output)
 
 
-def stream_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sentiment(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Keep the daily sentiment report current as comments arrive, however late."""
-    return _catch_up_on_archive(LiveDailySentiment, spark, data_dir)
+    return _catch_up_on_archive(LiveDailySentiment, Archive(spark, data_dir), output)
 
 
-def stream_state_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_state_windows(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Track each state's sentiment over sliding seven-day windows, for a live map."""
-    return _catch_up_on_archive(LiveStateWindows, spark, data_dir)
+    return _catch_up_on_archive(LiveStateWindows, Archive(spark, data_dir), output)
 
 
-def stream_top_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_titles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep live lists of the ten most positive and most negative titles with 20 comments."""
-    return _catch_up_on_archive(LiveTopTitles, spark, data_dir)
+    return _catch_up_on_archive(LiveTopTitles, Archive(spark, data_dir), output)
