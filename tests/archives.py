@@ -1,5 +1,6 @@
 """Small archives for the tests. Every comment, name and label in here is made up."""
 
+import bz2
 import json
 import random
 from datetime import UTC, datetime
@@ -73,6 +74,14 @@ def lines(texts, files=3):
     ]
 
 
+def write_lines(path, texts):
+    """Write a text file, compressed if its name says so, and return its path."""
+    content = "".join(f"{text}\n" for text in texts).encode()
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(bz2.compress(content) if path.suffix == ".bz2" else content)
+    return str(path)
+
+
 def arrow_table(name, rows):
     return pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[name]))
 

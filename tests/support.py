@@ -1,15 +1,18 @@
 """Helpers that several test modules share."""
 
-import importlib
 import math
-import pkgutil
 from contextlib import contextmanager
+from importlib import import_module
+from importlib.util import find_spec
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
+from pyspark.errors import StreamingQueryException
 
-import threadtone
+from threadtone import catalog
 from threadtone.operators.joins import ROWS_PER_SLICE_SETTING
+from threadtone.sources.files import Files
 from threadtone.sources.schemas import TABLES
 
 # Under these settings a few rows take the paths of huge tables: no broadcast joins, salted keys.
@@ -17,15 +20,12 @@ CLUSTER_SIZED = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_SLICE_SE
 
 
 def restated_queries():
-    """Each query that has a DuckDB restatement, as ``name: (function, sql)``."""
+    """Each query that has a DuckDB restatement beside it, as ``name: (function, sql)``."""
     found = {}
-    for module in pkgutil.walk_packages(threadtone.__path__, "threadtone."):
-        if module.name.endswith("_sql") and not module.name.endswith("shared_sql"):
-            statements = vars(importlib.import_module(module.name))
-            jobs = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, function in vars(jobs).items():
-                if name.upper() in statements and getattr(function, "__module__", "") == jobs.__name__:
-                    found[name] = function, statements[name.upper()]
+    for name, query in catalog.queries().items():
+        neighbour = f"{query.__module__}_sql"
+        if find_spec(neighbour) and hasattr(import_module(neighbour), name.upper()):
+            found[name] = query, getattr(import_module(neighbour), name.upper())
     return found
 
 
@@ -60,7 +60,8 @@ def assert_matches_sql(frame, archive, sql):
     """``frame`` has the column names, types and rows that the SQL gives."""
     actual, expected = frame.toArrow(), run_sql(archive, sql)
     assert actual.column_names == expected.column_names, expected.column_names
-    assert [t.id for t in actual.schema.types] == [t.id for t in expected.schema.types], expected.schema
+    kinds = [[kind.id for kind in table.schema.types] for table in (actual, expected)]
+    assert kinds[0] == kinds[1], expected.schema
     assert_same_rows(*([row.values() for row in t.to_pylist()] for t in (actual, expected)))
 
 
@@ -85,3 +86,37 @@ def settings(spark, values):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_commits():
+    """Kill the job at the first try of each commit, when its data files are already written.
+
+    Gives a function that reruns a job until it gets through, and returns the job's result.
+    """
+    tried, create_text = set(), Files.create_text
+
+    def stop_once(files, path, text):
+        if path not in tried:
+            tried.add(path)
+            raise Stopped(path)
+        create_text(files, path, text)
+
+    def until_finished(job):
+        while True:
+            n_stops = len(tried)
+            try:
+                result = job()
+            except (Stopped, StreamingQueryException):
+                if len(tried) == n_stops:
+                    raise
+            else:
+                assert tried, "the job committed nothing"
+                return result
+
+    with patch.object(Files, "create_text", stop_once):
+        yield until_finished

@@ -2,7 +2,6 @@
 
 import pytest
 
-from tests.archives import awkward_tables, write_archive
 from tests.support import CLUSTER_SIZED, assert_matches_sql, restated_queries, settings
 
 QUERIES = restated_queries()
@@ -10,11 +9,6 @@ QUERIES = restated_queries()
 each_query = pytest.mark.parametrize(("query", "sql"), QUERIES.values(), ids=QUERIES)
 
 
-@pytest.fixture(scope="module")
-def awkward_archive(tmp_path_factory):
-    return write_archive(tmp_path_factory.mktemp("awkward"), **awkward_tables())
-
-
 @each_query
 def test_sample_archive(spark, sample_archive, query, sql):
     assert_matches_sql(query(spark, sample_archive), sample_archive, sql)

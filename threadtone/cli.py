@@ -49,16 +49,17 @@ def _study(spark: SparkSession, args: Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Load JSON-lines dump files into a typed table, setting bad lines aside."""
-    loaded = load_dump(spark, args.files, _DUMPS[args.kind], args.output)
+    """Turn raw files into one of an archive's tables. Bad dump lines go to its quarantine."""
+    archive = Archive(spark, args.archive)
+    if args.content == "labels":
+        store(read_labels(spark, args.files), archive.path("comment_labels"))
+        return
+    table, quarantine = archive.path(f"forum_{args.content}"), f"{args.archive}/quarantine"
+    schema = _DUMPS[args.content]
+    loaded = load_dump(spark, args.files, schema, table, f"{quarantine}/{args.content}")
     print(f"{loaded.rows.count()} rows loaded, {loaded.quarantine.count()} lines set aside")
 
 
-def _load_labels(spark: SparkSession, args: Namespace) -> None:
-    """Load headerless CSV files of hand labels into a table."""
-    store(read_labels(spark, args.files), args.output)
-
-
 def _merge(spark: SparkSession, args: Namespace) -> None:
     """Upsert JSON-lines dump files into a table with the latest version of each id."""
     schema = _DUMPS[args.kind]
@@ -135,6 +136,7 @@ def parser() -> ArgumentParser:
         "submission_files": {"help": "JSON-lines file or folder of submissions"},
         "label_files": {"help": "headerless CSV file or folder of hand labels"},
         "delivery": {"help": "folder with JSON-lines files in comments/ and submissions/"},
+        "content": {"choices": [*_DUMPS, "labels"]},
         "kind": {"choices": list(_DUMPS)},
         "files": {"help": "file or folder to read"},
         "flags": {"help": "table written by the score command"},
@@ -161,8 +163,7 @@ def parser() -> ArgumentParser:
 
     training = "--seed --penalties --overwrite"
     add("study", _study, f"comment_files submission_files label_files output {training}")
-    add("load", _load, "kind files output")
-    add("load-labels", _load_labels, "files output")
+    add("load", _load, "content files archive")
     add("merge", _merge, "kind files output")
     add("compact", _compact, "table")
     add("train", _train, f"archive output {training}")

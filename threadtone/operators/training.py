@@ -125,7 +125,8 @@ class Trainer:
 
     def _fit(self, fit: Fit) -> Classifier:
         folds = [fold for fold in self.folds if fold != fit.spared_fold]
-        n_terms, n_rows, n_true = len(self.vocabulary), self.count(folds), self.count(folds, fit.target)
+        n_rows, n_true = self.count(folds), self.count(folds, fit.target)
+        n_terms = len(self.vocabulary)
         if n_true in (0, n_rows):
             return Classifier(math.inf if n_true else -math.inf, np.zeros(n_terms))
         if not n_terms and not fit.columns:

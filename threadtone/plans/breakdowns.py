@@ -59,7 +59,7 @@ def author_weighted_state_sentiment(spark: SparkSession, data_dir: str) -> DataF
 
 
 def state_sentiment_margins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each state's shares with 95% margins of error, to tell real differences on the map from noise.
+    """Each state's shares with 95% margins of error, to tell real differences from noise.
 
     One author's comments are not independent, so the standard errors treat each author as a
     cluster; comments without an author form one. A state with a single cluster has null margins.

@@ -17,7 +17,8 @@ from threadtone.sources.tables import Archive, store
 def _ingest_dump(lines: DataFrame, schema: StructType, output: str | None) -> DataFrame:
     folder = run_folder(lines.sparkSession, "ingest")
     files = unpack_lines(lines, f"{folder}/delivery", "bzip2")
-    return load_dump(lines.sparkSession, files, schema, output or f"{folder}/table").rows
+    table, quarantine = (f"{output or folder}/{name}" for name in ("table", "quarantine"))
+    return load_dump(lines.sparkSession, files, schema, table, quarantine).rows
 
 
 def ingest_comment_dump(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -77,7 +77,8 @@ def publish_reports(counts: DataFrame, output: str, overwrite: bool = False) ->
         for name, rows in (tables | lists).items()
     ]
     concurrently(spark, *writes)
-    return reduce(DataFrame.union, [rows.select(summary.columns) for rows in lists.values()], summary)
+    listed = [rows.select(summary.columns) for rows in lists.values()]
+    return reduce(DataFrame.union, listed, summary)
 
 
 def publish_sentiment_reports(

@@ -48,16 +48,17 @@ def score_delivery(
 
     Each comment meets the latest version of its submission, archived or delivered. The delivered
     ones are ``submission_lines``, by default the files in ``delivery/submissions``. The typed
-    comments and their bad lines are kept in ``output/comments``.
+    comments are kept in ``output/comments`` and their bad lines in ``output/quarantine``.
     """
     if submission_lines is None:
         submission_lines = read_lines(spark, f"{delivery}/submissions")
     delivered = good_rows(submission_lines, SUBMISSIONS)
     versions = delivered.unionByName(archived_submissions, allowMissingColumns=True)
     current = latest_versions(versions.select("id", "title", "score", "retrieved_on", "line_id"))
+    tables = f"{output}/comments", f"{output}/quarantine"
     comments, submissions = concurrently(
         spark,
-        lambda: load_dump(spark, f"{delivery}/comments", COMMENTS, f"{output}/comments").rows,
+        lambda: load_dump(spark, f"{delivery}/comments", COMMENTS, *tables).rows,
         lambda: store(current, f"{output}/submissions"),
     )
     return store(ScoredForum(spread(comments), submissions, model).candidates(), f"{output}/flags")

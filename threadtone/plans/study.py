@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadtone.operators.examples import labeled_examples, training_examples
 from threadtone.operators.forum import ScoredForum
@@ -37,10 +38,14 @@ def run_study(
     """
     Files(spark).refuse_existing(output, overwrite)
     inputs = f"{output}/{unique_name('inputs')}"
+
+    def load(files: str, schema: StructType, name: str) -> DataFrame:
+        return load_dump(spark, files, schema, f"{inputs}/{name}", f"{inputs}/bad_{name}").rows
+
     comments, submissions, labels = concurrently(
         spark,
-        lambda: load_dump(spark, comment_files, COMMENTS, f"{inputs}/comments").rows,
-        lambda: load_dump(spark, submission_files, SUBMISSIONS, f"{inputs}/submissions").rows,
+        lambda: load(comment_files, COMMENTS, "comments"),
+        lambda: load(submission_files, SUBMISSIONS, "submissions"),
         lambda: store(read_labels(spark, label_files), f"{inputs}/labels"),
     )
     examples = training_examples(labeled_examples(labels, comments), settings.seed)

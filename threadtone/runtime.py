@@ -81,7 +81,9 @@ def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return frame.repartition(cores)
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows as part of the plan, so Spark knows their size and starts no Python worker."""
     schema, rows = StructType.fromDDL(schema) if isinstance(schema, str) else schema, list(rows)
     columns = {name: [row[position] for row in rows] for position, name in enumerate(schema.names)}

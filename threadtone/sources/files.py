@@ -20,7 +20,8 @@ class Files:
 
     def _locate(self, path: str) -> tuple[Any, Any]:
         located = self._path(path)
-        return located.getFileSystem(self._settings), located
+        system = located.getFileSystem(self._settings)
+        return system, system.makeQualified(located)
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder lies at ``path``."""
@@ -35,10 +36,10 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(located))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def refuse_existing(self, path: str, overwrite: bool) -> None:
+    def refuse_existing(self, path: str, overwrite: bool = False) -> None:
         """Raise if something lies at ``path`` and the caller did not ask to overwrite it."""
         if not overwrite and self.exists(path):
-            raise FileExistsError(f"{path} already exists; ask for overwriting to replace it.")
+            raise FileExistsError(f"{path} already exists, and overwriting was not asked for.")
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -61,7 +62,15 @@ class Files:
         if system.exists(located) or not system.rename(draft, located):
             raise FileExistsError(f"{path} was written by another run.")
 
-    def move(self, source: str, target: str) -> None:
+    def publish_folder(self, source: str, target: str) -> None:
+        """Give a finished folder its unused final name. One that got no files becomes empty."""
+        system, located = self._locate(target)
+        for folder in (self._path(source), located.getParent()):
+            system.mkdirs(folder)
+        if system.exists(located) or not system.rename(self._path(source), located):
+            raise FileExistsError(f"{target} was written by another run.")
+
+    def publish_file(self, source: str, target: str) -> None:
         """Give a finished file its final name, taking the place of an earlier file there."""
         system, located = self._locate(target)
         option = getattr(self._hadoop, "Options$Rename")

@@ -1,5 +1,6 @@
 """JSON-lines dumps of comments and submissions: strict parsing, quarantine and profiling."""
 
+import posixpath
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
 
+from threadtone.sources.files import Files
 from threadtone.sources.line_files import is_blank, read_lines
 
 GOOD, BAD, BLANK = "good", "bad", "blank"
@@ -53,9 +55,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         as_text.add(name, StringType())
     record = F.col("record")
     numbers = {
-        column.name: F.when(record[column.name].rlike(_INTEGER), record[column.name]).try_cast("long")
-        for column in schema
-        if column.dataType == LongType()
+        name: F.when(record[name].rlike(_INTEGER), record[name]).try_cast("long")
+        for name in schema.names
+        if schema[name].dataType == LongType()
     }
     misread = [record[name].isNotNull() & number.isNull() for name, number in numbers.items()]
     blank = is_blank(F.col("raw_line"))
@@ -88,13 +90,18 @@ class LoadedDump:
     quarantine: DataFrame
 
 
-def load_dump(spark: SparkSession, path: str, schema: StructType, folder: str) -> LoadedDump:
-    """Load the dump files at ``path`` into ``folder``, decompressing and parsing them once.
+def load_dump(
+    spark: SparkSession, path: str, schema: StructType, table: str, quarantine: str
+) -> LoadedDump:
+    """Load the dump files at ``path`` into two new Parquet tables, parsing them only once.
 
-    Typed rows land in ``outcome=good``; bad lines, with file, reason and original text, land in
-    ``outcome=bad``.
+    ``table`` gets the typed rows, and ``quarantine`` the bad lines with their file and reason. One
+    write fills both in a hidden folder; ``table`` appears last, when everything is complete.
     """
-    outcome = F.col("outcome")
+    files, outcome = Files(spark), F.col("outcome")
+    targets = {BAD: quarantine, GOOD: table}
+    for target in targets.values():
+        files.refuse_existing(target)
     evidence = ["file_name", "reason", "raw_line"]
     kept = (
         parse_lines(read_lines(spark, path), schema)
@@ -102,11 +109,13 @@ def load_dump(spark: SparkSession, path: str, schema: StructType, folder: str) -
         .withColumns({name: F.when(outcome == BAD, F.col(name)) for name in evidence})
         .select(*schema.names, *evidence, outcome)
     )
-    kept.write.partitionBy("outcome").parquet(folder)
-    stored = spark.read.schema(kept.schema).parquet(folder)
+    with files.draft_folder(posixpath.dirname(table.rstrip("/")) or ".") as draft:
+        kept.write.partitionBy("outcome").parquet(draft)
+        for kind, target in targets.items():
+            files.publish_folder(f"{draft}/outcome={kind}", target)
     return LoadedDump(
-        rows=stored.where(outcome == GOOD).select(schema.names),
-        quarantine=stored.where(outcome == BAD).select(evidence),
+        rows=spark.read.schema(schema).parquet(table),
+        quarantine=spark.read.schema(kept.select(evidence).schema).parquet(quarantine),
     )
 
 

@@ -46,7 +46,7 @@ def write_report(rows: DataFrame, output: str, report: str, overwrite: bool = Fa
     with files.draft_folder(folder) as draft:
         single.select(key, *shares).write.options(**_CSV_OPTIONS).csv(draft)
         (written,) = files.names(draft)
-        files.move(f"{draft}/{written}", f"{folder}/{name}")
+        files.publish_file(f"{draft}/{written}", f"{folder}/{name}")
 
 
 def read_report(spark: SparkSession, output: str, report: str) -> DataFrame:

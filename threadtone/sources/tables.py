@@ -19,6 +19,10 @@ class Archive:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def table_names(self) -> list[str]:
         """The input tables that the folder holds. A job needs only those that it reads."""
         present = Files(self.spark).names(self.folder)
@@ -26,7 +30,7 @@ class Archive:
 
     def table(self, name: str) -> DataFrame:
         """A table as stored."""
-        return self.spark.read.schema(TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def texts(self, name: str = "forum_comments") -> DataFrame:
         """A table whose rows are about to be tokenized or parsed, with work for every core."""
