@@ -14,7 +14,7 @@ from threadtone.plans.reports import publish_sentiment_reports
 from threadtone.runtime import small_table
 from threadtone.sources.json_dumps import field_types, good_rows, load_dump, parse_lines
 from threadtone.sources.label_files import read_labels
-from threadtone.sources.line_files import read_lines
+from threadtone.sources.line_files import read_lines, unpack_lines
 from threadtone.sources.report_files import REPORT_KEYS, read_report, write_report
 from threadtone.sources.schemas import COMMENTS
 
@@ -120,6 +120,13 @@ def test_label_lines_are_read_by_position(spark, tmp_path):
     assert_same_rows(read_labels(spark, file).collect(), expected.values())
 
 
+def test_unpacking_keeps_a_byte_order_mark_wherever_its_line_lands(spark, tmp_path):
+    marked = "\N{BYTE ORDER MARK}id"
+    table = frame(spark, "label_file_lines", lines([marked] * 2)).coalesce(1)
+    labels = read_labels(spark, unpack_lines(table, f"{tmp_path}/files"))
+    assert [row.comment_id for row in labels.collect()] == [marked] * 2
+
+
 def test_any_title_reads_back_intact(spark, tmp_path):
     rows = shares(spark, ODD_TITLES)
     write_report(rows, str(tmp_path), "title")

@@ -40,8 +40,9 @@ def copies(spark, table, row, count):
 def test_skew_join_gives_the_rows_of_a_plain_join(spark, how):
     left = keyed(spark, ["left", "both", "alone", None] * 50 + ["right", "a", "b"], "l")
     right = keyed(spark, ["right", "both", None] * 40 + ["left", "a", "a", "c"], "r")
+    right_keys = right if how == "inner" else None
     with settings(spark, CLUSTER_SIZED):
-        salted = skew_join(left, right, "key", how).collect()
+        salted = skew_join(left, right, "key", how, left_keys=left, right_keys=right_keys).collect()
     assert_same_rows(salted, left.join(right, "key", how).collect())
 
 
@@ -50,7 +51,15 @@ def test_skew_join_spreads_a_hot_key(spark, n_left, n_right):
     left, right = keyed(spark, ["hot"] * n_left, "l"), keyed(spark, ["hot"] * n_right, "r")
     with settings(spark, UNMERGED_TASKS):
         assert largest_task_share(left.join(right, "key")) == 1
-        assert largest_task_share(skew_join(left, right, "key")) <= 0.5
+        salted = skew_join(left, right, "key", left_keys=left, right_keys=right)
+        assert largest_task_share(salted) <= 0.5
+
+
+@pytest.mark.parametrize("how", ["left", "full"])
+def test_skew_join_refuses_salting_that_would_change_the_result(spark, how):
+    rows = keyed(spark, ["a"], "n")
+    with pytest.raises(ValueError, match="can be salted"):
+        skew_join(rows, rows, "key", how, right_keys=rows)
 
 
 def test_repeated_comments_and_submissions_are_counted_without_pairing(spark):

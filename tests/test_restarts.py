@@ -1,5 +1,7 @@
 """Jobs that keep tables are stopped before each of their commits, and must still end up right."""
 
+from dataclasses import replace
+
 import pytest
 
 from tests.archives import DAY, MAY_2017, MISDATED, comment, frame, submission
@@ -79,3 +81,14 @@ def test_refresh_corrects_adds_and_removes_days(spark, empty_archive, tmp_path):
     turned_into_a_quote = on_day(2, "&gt; great", retrieved_on=MISDATED + 1)
     stale = on_day(3, "awful", retrieved_on=MISDATED - 1)
     assert apply([edited, turned_into_a_quote, stale], "late") == {1: 0, 3: 1, 4: 1}
+
+
+def test_stored_flags_are_never_continued_with_another_model(spark, empty_archive, tmp_path):
+    forum = scored_archive(spark, empty_archive)
+    stricter = replace(forum.model, thresholds={"positive": 0.9, "negative": 0.9})
+    MonthlyFlags(spark, f"{tmp_path}/months").backfill(forum)
+    with pytest.raises(FileExistsError, match="another model"):
+        MonthlyFlags(spark, f"{tmp_path}/months").backfill(replace(forum, model=stricter))
+    DailySentiment(spark, f"{tmp_path}/days", forum.model)
+    with pytest.raises(FileExistsError, match="another model"):
+        DailySentiment(spark, f"{tmp_path}/days", stricter)

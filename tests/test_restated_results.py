@@ -1,25 +1,39 @@
 """Every job whose result SQL can state, against that SQL, on friendly and unfriendly archives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import CLUSTER_SIZED, assert_matches_sql, restated_queries, settings
+from tests.support import CLUSTER_SIZED, assert_matches_sql, restated_queries
 
 QUERIES = restated_queries()
 
-each_query = pytest.mark.parametrize(("query", "sql"), QUERIES.values(), ids=QUERIES)
+
+@pytest.fixture(scope="module")
+def cases(spark, sample_archive, awkward_archive, empty_archive):
+    """Each archive with its session. The awkward one gets the plans for large inputs."""
+    cluster_sized = spark.newSession()
+    for setting in CLUSTER_SIZED.items():
+        cluster_sized.conf.set(*setting)
+    return {
+        "sample": (spark, sample_archive),
+        "awkward": (cluster_sized, awkward_archive),
+        "empty": (spark, empty_archive),
+    }
 
 
-@each_query
-def test_sample_archive(spark, sample_archive, query, sql):
-    assert_matches_sql(query(spark, sample_archive), sample_archive, sql)
+@pytest.fixture(scope="module", params=QUERIES)
+def comparisons(request, cases):
+    """One query's comparison for each case. They run side by side to save time."""
+    query, sql = QUERIES[request.param]
 
+    def compare(session, archive):
+        assert_matches_sql(query(session, archive), archive, sql)
 
-@each_query
-def test_awkward_archive_with_the_plans_for_large_inputs(spark, awkward_archive, query, sql):
-    with settings(spark, CLUSTER_SIZED):
-        assert_matches_sql(query(spark, awkward_archive), awkward_archive, sql)
+    with ThreadPoolExecutor() as pool:
+        return {name: pool.submit(compare, *case) for name, case in cases.items()}
 
 
-@each_query
-def test_empty_archive(spark, empty_archive, query, sql):
-    assert_matches_sql(query(spark, empty_archive), empty_archive, sql)
+@pytest.mark.parametrize("archive", ["sample", "awkward", "empty"])
+def test_result_equals_its_sql(comparisons, archive):
+    comparisons[archive].result()

@@ -26,14 +26,15 @@ def _judgments(labels: DataFrame, subjects: Sequence[str] = ()) -> DataFrame:
     return labels.select(F.col("comment_id").alias("id"), *columns)
 
 
-def _with_comments(judgments: DataFrame, comments: DataFrame) -> DataFrame:
-    joined = skew_join(comments.dropna(subset="body"), judgments, "id", left_keys=comments)
+def _with_comments(judgments: DataFrame, comments: DataFrame, may_be_hot: bool) -> DataFrame:
+    bodies, hot_labels = comments.dropna(subset="body"), judgments if may_be_hot else None
+    joined = skew_join(bodies, judgments, "id", left_keys=comments, right_keys=hot_labels)
     return spread(joined, scan=comments).withColumn("cleaned", phrases(F.col("body")))
 
 
 def labeled_rows(labels: DataFrame, comments: DataFrame) -> DataFrame:
     """Each labeled row: the comment, its ``cleaned`` body, ``positive`` and ``negative``."""
-    return _with_comments(_judgments(labels), comments)
+    return _with_comments(_judgments(labels), comments, may_be_hot=True)
 
 
 def labeled_examples(
@@ -45,7 +46,7 @@ def labeled_examples(
     """
     judgments = _judgments(labels, subjects)
     counted = judgments.groupBy(judgments.columns).agg(F.count("*").alias("weight"))
-    return _with_comments(counted, comments)
+    return _with_comments(counted, comments, may_be_hot=False)
 
 
 def training_examples(examples: DataFrame, seed: int, *extra: str | Column) -> DataFrame:

@@ -28,7 +28,7 @@ FLAG_SUMS = {"n_pos": "pos", "n_neg": "neg"}
 COUNTS = ("n_comments", *FLAG_SUMS)
 
 # Keys with so few values that even the largest thread gives only a few rows when grouped by them.
-_NARROW_KEYS = {"submission_id", "day", "month", "state"}
+_NARROW_KEYS = {"day", "month", "state"}
 
 
 def counted(sums: Mapping[str, str | Column] = FLAG_SUMS) -> list[Column]:
@@ -98,10 +98,9 @@ class Forum:
         renamed = ["id AS submission_id", "title", "score AS submission_score"]
         return self.submissions.selectExpr(*renamed)
 
-    def _join(self, rows: DataFrame, submissions: DataFrame) -> DataFrame:
-        # Hot threads are found from one narrow column, without scoring anything.
-        threads = self.comments.select(without_kind(F.col("link_id")).alias("submission_id"))
-        return skew_join(rows, submissions, "submission_id", left_keys=threads)
+    def _threads(self) -> DataFrame:
+        """Where hot threads are looked for: one narrow column, so nothing is scored for it."""
+        return self.comments.select(without_kind(F.col("link_id")).alias("submission_id"))
 
     def submission_copies(self, *by: str) -> DataFrame:
         """The number of submission rows, ``copies``, per ``submission_id`` and ``by``."""
@@ -110,11 +109,12 @@ class Forum:
 
     def pair(self, rows: DataFrame) -> DataFrame:
         """Each row once per row of its submission, with ``title`` and ``submission_score``."""
-        return self._join(rows, self._submission_facts())
+        facts = self._submission_facts()
+        return skew_join(rows, facts, "submission_id", left_keys=self._threads(), right_keys=facts)
 
     def with_copies(self, rows: DataFrame) -> DataFrame:
         """Each row that has a submission, with the number of pairs it stands for as ``copies``."""
-        return self._join(rows, self.submission_copies())
+        return skew_join(rows, self.submission_copies(), "submission_id", left_keys=self._threads())
 
     def thread_counts(
         self, rows: DataFrame, by: Sequence[str], sums: Mapping[str, str | Column] = FLAG_SUMS
@@ -128,10 +128,13 @@ class Forum:
         of_comment = [key for key in by if key not in ("submission_id", *of_submission)]
         per_thread = rows.groupBy("submission_id", *of_comment).agg(*counted(sums))
         copies = self.submission_copies(*of_submission)
-        if _NARROW_KEYS.issuperset(by):
-            paired = per_thread.join(copies, "submission_id")
-        else:
-            paired = self._join(per_thread, copies)
+        paired = skew_join(
+            per_thread,
+            copies,
+            "submission_id",
+            left_keys=None if _NARROW_KEYS.issuperset(of_comment) else self._threads(),
+            right_keys=copies if of_submission else None,
+        )
         products = [(F.col(name) * F.col("copies")).alias(name) for name in ("n_comments", *sums)]
         return paired.select(*by, *products)
 

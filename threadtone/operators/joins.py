@@ -1,5 +1,7 @@
 """An equi-join that stays balanced when one key holds a large share of either side."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,28 +9,31 @@ from threadtone.runtime import is_broadcastable
 
 # Session setting: about how many rows of one key a single task should have to join.
 ROWS_PER_SLICE_SETTING = "spark.threadtone.join.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 250_000
+DEFAULT_ROWS_PER_SLICE = 10_000
 
 MAX_HOT_KEYS = 10_000
-_SAMPLED_ROWS_PER_SLICE = 100
+_SAMPLED_ROWS_PER_SLICE = 20
 _SLICES_PER_PARTITION = 4
+_SIDES = ("_left", "_right")
 
 
-def _hot_keys(frame: DataFrame, key: str) -> DataFrame:
-    """The heaviest keys of a sample, each with the number of slices that its rows need."""
+def _hot_keys(frame: DataFrame, key: str, side: str) -> DataFrame:
+    """The heaviest keys of a sample, and the slices that each needs on ``side`` and the other."""
     settings = frame.sparkSession.conf
     rows_per_slice = int(settings.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     max_slices = _SLICES_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
+    slices = F.least("slices", F.lit(max_slices)).cast("int")
     return (
         frame.select(F.col(key).alias("_hot_key"))
+        .dropna()
         .sample(fraction, seed=0)
         .groupBy("_hot_key")
         .agg(F.ceil(F.count("*") / (fraction * rows_per_slice)).alias("slices"))
         .where(F.col("slices") > 1)
         .orderBy(F.desc("slices"))
         .limit(MAX_HOT_KEYS)
-        .withColumn("slices", F.least("slices", F.lit(max_slices)).cast("int"))
+        .select("_hot_key", *[(slices if s == side else F.lit(1)).alias(s) for s in _SIDES])
     )
 
 
@@ -38,7 +43,7 @@ def _sliced(frame: DataFrame, key: str, hot: DataFrame, own: str, other: str) ->
     The slice follows from the row's partition, so exact copies spread out as well and a retried
     task makes the same choice.
     """
-    counts = {side: F.coalesce(side, F.lit(1)) for side in (own, other)}
+    counts = {side: F.coalesce(side, F.lit(1)) for side in _SIDES}
     return (
         frame.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
         .withColumn(own, F.spark_partition_id() % counts[own])
@@ -52,34 +57,33 @@ def skew_join(
     right: DataFrame,
     key: str,
     how: str = "inner",
+    *,
     left_keys: DataFrame | None = None,
+    right_keys: DataFrame | None = None,
 ) -> DataFrame:
-    """The rows of ``left.join(right, key, how)``, for ``how`` being ``inner`` or ``left``.
+    """The rows of ``left.join(right, key, how)``, with the hot keys salted and no others.
 
-    If Spark will broadcast a side, skew does not matter and the join is left to it. Otherwise a
-    sample finds the hot keys of each side (at most ``MAX_HOT_KEYS``, which bounds their
-    broadcast), and only those are salted; all other keys join as usual. ``left_keys`` is a cheap
-    stand-in for ``left`` with the same key distribution, for when ``left`` is costly to compute.
+    For each side that may have hot keys, name a frame to look for them in: the side itself, or a
+    cheaper one with the same distribution of ``key``. A sample finds at most ``MAX_HOT_KEYS`` per
+    side, which bounds their broadcast; all other keys join as usual. If Spark will broadcast a
+    whole side, skew does not matter and the join is left to it.
     """
-    if how not in ("inner", "left"):
-        raise ValueError(f"Unsupported join type: {how}")
-    if is_broadcastable(right) or (how == "inner" and is_broadcastable(left)):
+    # In a left join, a left row copied to several slices could go unmatched in some of them.
+    if how != "inner" and (how != "left" or right_keys is not None):
+        raise ValueError("Only an inner join, or the left side of a left join, can be salted.")
+    sources = {"_left": left_keys, "_right": right_keys}
+    sources = {side: keys for side, keys in sources.items() if keys is not None}
+    if not sources or is_broadcastable(right) or (how == "inner" and is_broadcastable(left)):
         return left.join(right, key, how)
 
-    profile = left if left_keys is None else left_keys
-    found = _hot_keys(profile, key).selectExpr("_hot_key", "slices AS _left", "1 AS _right")
-    if how == "inner":
-        # Not for left joins: a left row copied to several slices could go unmatched in some.
-        on_right = _hot_keys(right, key).selectExpr("_hot_key", "1 AS _left", "slices AS _right")
-        widest = [F.max(side).alias(side) for side in ("_left", "_right")]
-        found = found.union(on_right).dropna().groupBy("_hot_key").agg(*widest)
-    hot_table = found.toArrow()
+    found = reduce(DataFrame.union, [_hot_keys(keys, key, side) for side, keys in sources.items()])
+    hot_table = found.groupBy("_hot_key").agg(*[F.max(s).alias(s) for s in _SIDES]).toArrow()
     if not hot_table.num_rows:
         return left.join(right, key, how)
 
     hot = left.sparkSession.createDataFrame(hot_table)
     return (
         _sliced(left, key, hot, "_left", "_right")
-        .join(_sliced(right, key, hot, "_right", "_left"), [key, "_left", "_right"], how)
-        .drop("_left", "_right")
+        .join(_sliced(right, key, hot, "_right", "_left"), [key, *_SIDES], how)
+        .drop(*_SIDES)
     )

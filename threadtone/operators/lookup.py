@@ -27,6 +27,6 @@ def with_dictionary_matches(
         .withColumn("_text_id", F.sha2("text", 256))
         .select("_text_id", F.explode(F.array_distinct(keys_of(F.col("text")))).alias(key))
     )
-    matches = skew_join(keys, dictionary, key).groupBy("_text_id").agg(*aggregates)
+    matches = skew_join(keys, dictionary, key, left_keys=keys).groupBy("_text_id").agg(*aggregates)
     identified = frame.withColumn("_text_id", F.sha2(text, 256))
-    return skew_join(identified, matches, "_text_id", "left").drop("_text_id")
+    return skew_join(identified, matches, "_text_id", "left", left_keys=identified).drop("_text_id")

@@ -39,6 +39,11 @@ class TermModel:
     thresholds: Mapping[str, float] = field(default_factory=DEFAULT_THRESHOLDS.copy)
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def intercepts(self) -> dict[str, float]:
+        """Each classifier's log-odds for a text without known terms."""
+        return {name: classifier.intercept for name, classifier in self.classifiers.items()}
+
     @cached_property
     def _match(self) -> Callable[[Column], Column]:
         vocabulary = self.vocabulary.shared

@@ -44,6 +44,6 @@ def reply_depths(comments: DataFrame) -> DataFrame:
         if not progress.get["at_reach"]:
             return reduce(DataFrame.union, done).selectExpr("id", "CAST(steps AS INT) AS depth")
         ancestors = reduce(DataFrame.union, done[:-1], links).toDF("ancestor", "next", "more")
-        jumped = skew_join(links.where(~finished), ancestors, "ancestor")
+        jumped = skew_join(links.where(~finished), ancestors, "ancestor", left_keys=links)
         links = jumped.selectExpr("id", "next AS ancestor", "steps + more AS steps")
         reach *= 2

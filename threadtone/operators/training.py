@@ -21,12 +21,12 @@ from threadtone.operators.metrics import areas_under_roc, weighted_sum
 from threadtone.operators.models import Classifier, TermModel
 from threadtone.operators.ngrams import term_counts
 from threadtone.operators.vocabulary import MAX_TERMS, MIN_DOC_COUNT, Vocabulary, choose_terms
-from threadtone.runtime import concurrently, materialize
+from threadtone.runtime import MAX_CONCURRENT_ACTIONS, concurrently, materialize
 
 DEFAULT_SEED = 42
 
 # Below this many examples, a task costs more to launch than its gradient does to compute.
-_EXAMPLES_PER_FITTING_TASK = 150_000
+_MIN_EXAMPLES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,8 @@ class Trainer:
         self.vocabulary, self._fold_totals = concurrently(
             self.spark, partial(Vocabulary.from_table, terms, settings.max_n), totals.collect
         )
-        self._vectors = self._checkpointed_vectors()
+        presence = self.vocabulary.vectors(F.col("cleaned")).alias("terms")
+        self._vectors = materialize(self.fitting_examples.select("*", presence).drop("cleaned"))
 
     def count(self, folds: Sequence[int], total: str = "n_rows") -> int:
         """The number of labeled rows in ``folds``, or of those whose target ``total`` is 1."""
@@ -102,7 +103,10 @@ class Trainer:
 
     def fit(self, fits: Mapping[str, Fit]) -> TermModel:
         """A model with one classifier per entry of ``fits``, fitted side by side."""
-        fitted = concurrently(self.spark, *[partial(self._fit, fit) for fit in fits.values()])
+        # The more fits run at once, the fewer tasks each one needs to keep all cores busy.
+        per_task = _MIN_EXAMPLES_PER_TASK * min(len(fits), MAX_CONCURRENT_ACTIONS)
+        vectors = self._vectors.coalesce(1 + self.count(self.folds, "n_examples") // per_task)
+        fitted = concurrently(self.spark, *[partial(self._fit, f, vectors) for f in fits.values()])
         notes = {
             "settings": asdict(self.settings),
             "folds": self.folds,
@@ -115,15 +119,7 @@ class Trainer:
         (penalty,) = self.settings.penalties
         return self.fit({target: Fit(target, penalty) for target in self.targets})
 
-    def _checkpointed_vectors(self) -> DataFrame:
-        terms = self.vocabulary.vectors(F.col("cleaned"))
-        vectors = self.fitting_examples.withColumn("terms", terms).drop("id", "cleaned")
-        tasks = 1 + self.count(self.folds, "n_examples") // _EXAMPLES_PER_FITTING_TASK
-        if tasks < self.spark.sparkContext.defaultParallelism:
-            vectors = vectors.repartition(tasks)
-        return materialize(vectors)
-
-    def _fit(self, fit: Fit) -> Classifier:
+    def _fit(self, fit: Fit, vectors: DataFrame) -> Classifier:
         folds = [fold for fold in self.folds if fold != fit.spared_fold]
         n_rows, n_true = self.count(folds), self.count(folds, fit.target)
         n_terms = len(self.vocabulary)
@@ -132,7 +128,7 @@ class Trainer:
         if not n_terms and not fit.columns:
             return _intercept_only(n_true / n_rows)
 
-        rows, features = self._vectors.where(F.col("fold").isin(folds)), "terms"
+        rows, features = vectors.where(F.col("fold").isin(folds)), "terms"
         if fit.columns:
             assembler = VectorAssembler(inputCols=["terms", *fit.columns], outputCol="features")
             rows, features = assembler.transform(rows), "features"

@@ -11,6 +11,7 @@ from threadtone.operators.forum import CANDIDATE_SCHEMA, ScoredForum, counted
 from threadtone.plans.scoring import scored_archive
 from threadtone.runtime import run_folder, small_table
 from threadtone.sources.commits import CommitLog
+from threadtone.sources.model_store import pin_model
 
 
 def _posted_in(months: tuple[Row, ...]) -> Column:
@@ -60,6 +61,7 @@ class MonthlyFlags:
         self, forum: ScoredForum, months_per_step: int = 12, max_months: int | None = None
     ) -> list[str]:
         """Score the incomplete months, stopping after ``max_months``; return those scored."""
+        pin_model(self.spark, self.folder, forum.model)
         months = self.pending_months(forum)[:max_months]
         for step in batched(months, months_per_step):
             base, attempt = self._log.newest(), f"attempt={uuid.uuid4().hex}"

@@ -108,10 +108,15 @@ def flag_correlations(levels: DataFrame) -> DataFrame:
     rows of one level share their mean rank, and with a 0/1 flag the covariance is the sum of the
     flagged rows' deviations from the mean.
     """
-    n, score = F.col("n_comments"), F.col("score").cast("double")
+    n, score = F.col("n_comments"), F.col("score")
+
+    def mean_score(count: Column) -> Column:
+        exact_sum = F.sum(count * score.cast("decimal(19, 0)"))
+        return F.try_divide(exact_sum.cast("double"), F.sum(count))
+
     ranked = with_total_before(levels, ["score_kind"], "score", "n_comments", "n_below")
     one_row_per_kind = ranked.groupBy("score_kind").agg(
-        F.sum(n).alias("n_all"), (F.sum(n * score) / F.sum(n)).alias("mean")
+        F.sum(n).alias("n_all"), mean_score(n).alias("mean")
     )
     deviations = {
         "pearson": score - F.col("mean"),
@@ -124,9 +129,6 @@ def flag_correlations(levels: DataFrame) -> DataFrame:
         spread = F.sqrt(F.sum(n * deviation * deviation) * flag_spread)
         return F.when(F.count("*") > 1, F.try_divide(F.sum(flagged * deviation), spread))
 
-    def mean_score(count: Column) -> Column:
-        return F.try_divide(F.sum(count * score), F.sum(count))
-
     per_target = [{"target": t, "flagged": F.col(f"n_{s}")} for t, s in FLAG_COLUMNS.items()]
     return (
         ranked.join(F.broadcast(one_row_per_kind), "score_kind")

@@ -17,7 +17,7 @@ from threadtone.functions.labels import ALL_FOLDS, TARGETS, TEST_FOLD
 from threadtone.functions.logistic import log_odds, probabilities
 from threadtone.functions.rows import fan_out
 from threadtone.functions.text import MAX_N
-from threadtone.operators.examples import as_labeled_rows
+from threadtone.operators.examples import as_labeled_rows, training_examples
 from threadtone.operators.joins import skew_join
 from threadtone.operators.metrics import (
     areas_under_roc,
@@ -27,9 +27,9 @@ from threadtone.operators.metrics import (
     weighted_sum,
 )
 from threadtone.operators.models import TermModel
-from threadtone.operators.training import Fit, Trainer, TrainingSettings, train
+from threadtone.operators.training import DEFAULT_SEED, Fit, Trainer, TrainingSettings, train
 from threadtone.operators.versions import latest_versions
-from threadtone.plans.features import archive_training_examples
+from threadtone.plans.features import archive_examples, archive_training_examples
 from threadtone.runtime import concurrently, materialize, run_folder, small_table
 from threadtone.sources.model_store import ModelFolder
 from threadtone.sources.tables import Archive, store
@@ -88,16 +88,17 @@ def _score_features(score: Column, name: str) -> list[Column]:
 
 
 def _examples_with_scores(archive: Archive) -> DataFrame:
-    submissions = archive.table("forum_submissions")
-    latest = latest_versions(submissions.select("id", "score", "retrieved_on"))
-    labeled = archive_training_examples(
-        archive,
-        without_kind(F.col("link_id")).alias("thread"),
+    fetches = archive.table("forum_submissions").select("id", "score", "retrieved_on")
+    latest = latest_versions(fetches).selectExpr("id AS thread", "score AS thread_score")
+    thread = without_kind(F.col("link_id")).alias("thread")
+    examples = archive_examples(archive).select("*", thread)
+    threads = archive.table("forum_comments").select(thread)
+    return training_examples(
+        skew_join(examples, latest, "thread", "left", left_keys=threads),
+        DEFAULT_SEED,
         *_score_features(F.col("score"), "comment_score"),
+        *_score_features(F.col("thread_score"), "submission_score"),
     )
-    joined = skew_join(labeled, latest.selectExpr("id AS thread", "score"), "thread", "left")
-    features = _score_features(F.col("score"), "submission_score")
-    return materialize(joined.select("*", *features).drop("thread", "score"))
 
 
 def score_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:

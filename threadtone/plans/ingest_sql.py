@@ -62,7 +62,7 @@ DUMP_SCHEMA_PROFILE = f"""
     fields AS (SELECT *, unnest(list_distinct(json_keys(object))) AS field_name FROM objects),
     typed AS (
         SELECT source, field_name, total,
-               CASE json_type(object, '$."' || field_name || '"')
+               CASE json_type(object, '/' || replace(replace(field_name, '~', '~0'), '/', '~1'))
                     WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'integer'
                     WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'decimal'
                     WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'array'

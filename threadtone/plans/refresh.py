@@ -9,7 +9,7 @@ from threadtone.operators.models import Model
 from threadtone.operators.versions import latest_versions
 from threadtone.runtime import concurrently, materialize, run_folder
 from threadtone.sources.json_dumps import good_rows
-from threadtone.sources.model_store import newest_saved_model
+from threadtone.sources.model_store import newest_saved_model, pin_model
 from threadtone.sources.schemas import COMMENTS, SUBMISSIONS
 from threadtone.sources.tables import Archive
 from threadtone.sources.versioned_table import VersionedTable
@@ -36,6 +36,7 @@ class DailySentiment:
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Model):
+        pin_model(spark, folder, model)
         self.spark = spark
         self.model = model
         self.days = VersionedTable(spark, f"{folder}/days", _DAYS, key=["day"])

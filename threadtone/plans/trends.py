@@ -8,11 +8,13 @@ from threadtone.functions.labels import TARGETS
 from threadtone.functions.logistic import FLAG_COLUMNS
 from threadtone.functions.rows import fan_out
 from threadtone.functions.text import phrases
-from threadtone.operators.forum import eligible_comments, summed, with_shares
+from threadtone.operators.forum import ScoredForum, eligible_comments, summed, with_shares
 from threadtone.operators.ranking import top_per_group
 from threadtone.operators.sampling import sampled_shares
 from threadtone.plans.reports import TOP_LIST_LENGTH
 from threadtone.plans.scoring import scored_archive
+from threadtone.sources.model_store import newest_saved_model
+from threadtone.sources.tables import Archive
 
 MIN_BUSY_COMMENTS = 20
 N_DRIVING_TERMS = 20
@@ -100,4 +102,6 @@ def monthly_driving_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview monthly sentiment by scoring only a repeatable random tenth of the candidates."""
-    return sampled_shares(scored_archive(spark, data_dir), "month", fraction=0.1)
+    archive = Archive(spark, data_dir)
+    tables = archive.table("forum_comments"), archive.table("forum_submissions")
+    return sampled_shares(ScoredForum(*tables, newest_saved_model(archive)), "month", fraction=0.1)

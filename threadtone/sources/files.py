@@ -23,6 +23,11 @@ class Files:
         system = located.getFileSystem(self._settings)
         return system, system.makeQualified(located)
 
+    def _rename(self, source: str, target: str) -> None:
+        system, located = self._locate(target)
+        if system.exists(located) or not system.rename(self._path(source), located):
+            raise FileExistsError(f"{target} was written by another run.")
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder lies at ``path``."""
         system, located = self._locate(path)
@@ -59,20 +64,21 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(located) or not system.rename(draft, located):
-            raise FileExistsError(f"{path} was written by another run.")
+        self._rename(draft.toString(), path)
 
     def publish_folder(self, source: str, target: str) -> None:
         """Give a finished folder its unused final name. One that got no files becomes empty."""
         system, located = self._locate(target)
         for folder in (self._path(source), located.getParent()):
             system.mkdirs(folder)
-        if system.exists(located) or not system.rename(self._path(source), located):
-            raise FileExistsError(f"{target} was written by another run.")
+        self._rename(source, target)
 
     def publish_file(self, source: str, target: str) -> None:
         """Give a finished file its final name, taking the place of an earlier file there."""
         system, located = self._locate(target)
+        if not system.exists(located):
+            self._rename(source, target)
+            return
         option = getattr(self._hadoop, "Options$Rename")
         options = self._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE

@@ -16,5 +16,8 @@ def read_labels(spark: SparkSession, path: str) -> DataFrame:
     Missing and empty fields are null, extra fields are ignored, and a stray header is data.
     """
     lines = read_lines(spark, path).where(~is_blank(F.col("raw_line")))
-    fields = F.from_csv("raw_line", LABELS.simpleString(), _CSV_OPTIONS)
-    return lines.select(F.inline(F.array(fields))).withColumn("label", stance(F.col("label_main")))
+    # The parser treats the start of a task's first line specially; a leading field shields it.
+    shielded = F.concat(F.lit(","), "raw_line")
+    fields = F.from_csv(shielded, f"shield string, {LABELS.toDDL()}", _CSV_OPTIONS)
+    label = stance(F.col("label_main")).alias("label")
+    return lines.select(F.inline(F.array(fields))).select(*LABELS.names, label)

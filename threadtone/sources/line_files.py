@@ -38,10 +38,13 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpack_lines(lines: DataFrame, folder: str, compression: str = "none") -> str:
-    """Write a line table out as text files, one subfolder per delivered file; returns ``folder``.
+    """Write a line table out as text files in ``folder``, and return that folder.
 
-    Each task writes the lines it holds, so a large file is written in parallel pieces.
+    Each task writes the lines it holds as one file, so the files are of even size even where one
+    delivered file had most of the lines.
     """
-    texts = lines.select("file_name", "raw_line")
-    texts.write.partitionBy("file_name").text(folder, compression=compression)
+    # Readers drop a byte order mark at the start of a file; behind a blank line it stays.
+    line = F.col("raw_line")
+    guarded = F.when(line.startswith("\N{BYTE ORDER MARK}"), F.concat(F.lit("\n"), line))
+    lines.select(guarded.otherwise(line)).write.text(folder, compression=compression)
     return folder

@@ -1,5 +1,6 @@
 """Models at rest: folders written by training, and the archive's tables of saved models."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import asdict
 
@@ -81,6 +82,19 @@ class ModelFolder:
         return TermModel(vocabulary, classifiers, record["thresholds"], record["notes"])
 
 
+def pin_model(spark: SparkSession, folder: str, model: Model) -> None:
+    """Tie a folder of results to the first model used for it, so flags of two models never mix.
+
+    Intercepts and thresholds serve as the model's fingerprint.
+    """
+    files, path = Files(spark), f"{folder}/_model.json"
+    fingerprint = {"intercepts": dict(model.intercepts), "thresholds": dict(model.thresholds)}
+    if not files.exists(path):
+        files.create_text(path, json.dumps(fingerprint))
+    elif json.loads(files.read_text(path)) != fingerprint:
+        raise FileExistsError(f"{folder} holds the flags of another model; use a new folder.")
+
+
 def model_from_tables(
     models: Mapping[str, Row], terms: DataFrame, max_terms: int = MAX_TERMS
 ) -> Model:
@@ -110,22 +124,22 @@ def model_from_tables(
     return TermModel(Vocabulary(rows["term"].combine_chunks()), classifiers)
 
 
-def saved_model_rows(archive: Archive) -> list[Row]:
-    """The archive's catalogue of saved models, one row per model, oldest first."""
-    rows = sorted(archive.table("saved_models").drop("saved_at").collect())
+def _saved_rows(catalogue: DataFrame) -> list[Row]:
+    rows = sorted(catalogue.drop("saved_at").collect())
     if not rows:
-        raise MissingModelError(f"The archive in {archive.folder} holds no saved model.")
+        raise MissingModelError("The archive holds no saved model.")
     return rows
 
 
 def newest_saved_model(archive: Archive) -> Model:
     """The archive's saved model with the greatest ``model_id``."""
-    newest = saved_model_rows(archive)[-1]
+    (newest,) = _saved_rows(archive.table("saved_models").orderBy(F.desc("model_id")).limit(1))
     return model_from_tables({"": newest}, archive.table("saved_model_terms"))
 
 
 def all_saved_models(archive: Archive) -> tuple[Model, dict[int, str]]:
     """All saved models as one, and the prefix of each ``model_id``'s classifiers, oldest first."""
-    rows = {f"model{position}_": row for position, row in enumerate(saved_model_rows(archive))}
+    catalogue = _saved_rows(archive.table("saved_models"))
+    rows = {f"model{position}_": row for position, row in enumerate(catalogue)}
     prefixes = {row.model_id: prefix for prefix, row in rows.items()}
     return model_from_tables(rows, archive.table("saved_model_terms")), prefixes

@@ -77,7 +77,9 @@ class Retrainer(StreamJob):
     def _challenge(self, incumbent: TermModel | None, batch_id: int) -> dict:
         examples = spread(self.examples.read())
         trainer = Trainer(examples, self.settings)
-        challenger, _ = train(trainer)
+        # The test half judges the challenger, so folds are only needed to choose a penalty.
+        has_choice = len(self.settings.penalties) > 1
+        challenger = train(trainer)[0] if has_choice else trainer.fit_targets()
         auc, incumbent_auc = concurrently(
             self.spark,
             lambda: held_out_auc(challenger, examples),
