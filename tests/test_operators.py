@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import accumulate
+from itertools import product
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from threadtone.operators.examples import as_labeled_rows, labeled_examples
 from threadtone.operators.forum import Forum, comment_facts
 from threadtone.operators.joins import skew_join
 from threadtone.operators.metrics import confusion_by_threshold, ranking_quality
-from threadtone.operators.ranking import with_total_before
+from threadtone.operators.ranking import pair_wins
 from threadtone.operators.replies import reply_depths
 from threadtone.operators.versions import latest_versions
 from threadtone.operators.vocabulary import choose_terms
@@ -105,14 +105,16 @@ def test_vocabulary_keeps_the_most_frequent_common_terms(spark):
     assert sorted(chosen.collect()) == [(0, "top"), (1, "a"), (2, "b")]
 
 
-def test_running_totals_cross_task_boundaries(spark):
-    values = random.Random(0).choices(range(9), k=300)
-    rows = [(group, place, value) for group in "ab" for place, value in enumerate(values)]
-    table = small_table(spark, rows, "group string, place int, value long")
+def test_pair_wins_are_counted_across_task_boundaries(spark):
+    rng = random.Random(0)
+    levels = [(group, z, rng.randrange(4), rng.randrange(4)) for group in "ab" for z in range(200)]
+    expected = Counter()
+    for (group, z, n_true, _), (other_group, other_z, _, n_false) in product(levels, levels):
+        if group == other_group:
+            expected[group] += n_true * n_false * ((z > other_z) + (z == other_z) / 2)
+    table = small_table(spark, levels, "group string, z int, n_true long, n_false long")
     with settings(spark, UNMERGED_TASKS):
-        totals = with_total_before(table, ["group"], "place", "value", "before").collect()
-    before = list(accumulate(values, initial=0))
-    assert_same_rows(totals, [(*row, before[row[1]]) for row in rows])
+        assert dict(pair_wins(table, ["group"], "z").select("group", "wins").collect()) == expected
 
 
 @pytest.fixture(scope="module")

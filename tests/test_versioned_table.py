@@ -59,6 +59,13 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert second.newest().record == {"by": "first"}
 
 
+def test_a_new_reader_finds_the_last_of_many_commits(spark, tmp_path):
+    writer = CommitLog(spark, str(tmp_path))
+    for number in range(1, 20):
+        written = writer.commit(writer.newest(), {"number": number})
+        assert CommitLog(spark, str(tmp_path)).newest() == written
+
+
 def test_opening_needs_a_table(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable.open(spark, str(tmp_path))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.labels import TARGETS
 from threadtone.functions.logistic import log_loss, log_odds, sigmoid
 from threadtone.functions.rows import fan_out
-from threadtone.operators.ranking import with_total_before
+from threadtone.operators.ranking import pair_wins
 from threadtone.runtime import small_table
 
 
@@ -35,8 +35,7 @@ def target_predictions(scored: DataFrame, *keep: str | Column) -> DataFrame:
 def ranking_quality(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: ``n_rows``, ``n_true``, the area under ROC ``auc`` and the mean ``log_loss``.
 
-    The area is exact, with ties counting half, and null if a class is absent. It follows from the
-    number of false rows below each distinct score, so no pairs are formed and nothing is binned.
+    The area is exact, with ties counting half and nothing binned, and null if a class is absent.
     """
     truth, n_true, n_false = F.col("truth"), F.col("n_true"), F.col("n_false")
     levels = predictions.groupBy(*by, "z").agg(
@@ -44,16 +43,12 @@ def ranking_quality(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
         weighted_sum(1 - truth).alias("n_false"),
         weighted_sum(log_loss(F.col("z"), truth)).alias("loss"),
     )
-    wins = F.sum(n_true * (F.col("false_below") + n_false / 2))
-    return (
-        with_total_before(levels, by, "z", "n_false", "false_below")
-        .groupBy(*by)
-        .agg(
-            F.sum(n_true + n_false).alias("n_rows"),
-            F.sum(n_true).alias("n_true"),
-            F.try_divide(wins, F.sum(n_true).cast("double") * F.sum(n_false)).alias("auc"),
-            (F.sum("loss") / F.sum(n_true + n_false)).alias("log_loss"),
-        )
+    return pair_wins(levels, by, "z").select(
+        *by,
+        (n_true + n_false).alias("n_rows"),
+        n_true,
+        F.try_divide("wins", n_true.cast("double") * n_false).alias("auc"),
+        (F.col("loss") / (n_true + n_false)).alias("log_loss"),
     )
 
 

@@ -1,12 +1,10 @@
-"""Top lists and running totals that never sort a whole group in one task."""
+"""Top lists and rank statistics that never sort a whole group in one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadtone.runtime import materialize
-
 
 def top(frame: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows by ``order`` with their ``place``. Each task contributes at most k."""
@@ -25,30 +23,21 @@ def top_per_group(
     return frame.withColumn("place", place).where(F.col("place") <= k)
 
 
-def with_total_before(
-    frame: DataFrame, by: Sequence[str], order: str, value: str, name: str
-) -> DataFrame:
-    """Add ``name``: the sum of ``value`` over the rows of the group with a smaller ``order``.
+def pair_wins(levels: DataFrame, by: Sequence[str], order: str) -> DataFrame:
+    """Per group, the ``wins``: pairs of a true and a false row where the true one ranks higher.
 
-    Group keys are not null, and ``order`` is unique in a group. Groups are cut into ranges that
-    are summed side by side; only one subtotal per range is accumulated across a whole group.
+    ``levels`` has one row per group and ``order`` value with the counts ``n_true`` and ``n_false``;
+    these and any further columns are summed. Ties count half. No pairs are formed: ranges of
+    levels are merged side by side, and then the ranges of each group, one row apiece.
     """
+    n_true, n_false = F.col("n_true").cast("double"), F.col("n_false")
+    levels = levels.withColumn("wins", n_true * n_false / 2)
+    sums = [F.sum(name).alias(name) for name in levels.columns if name not in (*by, order)]
+
+    def merged(parts: DataFrame, group: Sequence[str], position: str) -> DataFrame:
+        false_below = F.sum(n_false).over(Window.partitionBy(*group).orderBy(position)) - n_false
+        wins = F.col("wins") + n_true * false_below
+        return parts.withColumn("wins", wins).groupBy(*group).agg(*sums)
 
-    def total_before(window: WindowSpec) -> Column:
-        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
-
-    ranges = [*by, "_range"]
-    ranged = frame.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged)
-    offsets = (
-        ranged.groupBy(ranges)
-        .agg(F.sum(value).alias(value))
-        .select(*ranges, total_before(Window.partitionBy(*by).orderBy("_range")).alias("_offset"))
-    )
-    return (
-        ranged.withColumn(name, total_before(Window.partitionBy(ranges).orderBy(order)))
-        .join(offsets, ranges)
-        .withColumn(name, F.col(name) + F.col("_offset"))
-        .drop("_range", "_offset")
-    )
+    ranged = levels.repartitionByRange(*by, order).withColumn("_range", F.spark_partition_id())
+    return merged(merged(ranged, [*by, "_range"], order), by, "_range")

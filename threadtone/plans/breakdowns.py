@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.functions.comments import is_marked_sarcasm, is_quote, may_be_sarcasm
@@ -10,9 +10,9 @@ from threadtone.functions.labels import TARGETS
 from threadtone.functions.logistic import FLAG_COLUMNS
 from threadtone.functions.rows import fan_out
 from threadtone.functions.text import phrases, words
+from threadtone.operators.correlation import flag_correlations
 from threadtone.operators.forum import COUNTS, comment_facts, flag_bodies, summed, with_shares
 from threadtone.operators.joins import skew_join
-from threadtone.operators.ranking import with_total_before
 from threadtone.operators.replies import reply_depths
 from threadtone.plans.scoring import scored_archive
 from threadtone.runtime import small_table
@@ -101,61 +101,23 @@ def sentiment_by_reply_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_shares(forum.tally(placed, ["depth"]))
 
 
-def flag_correlations(levels: DataFrame) -> DataFrame:
-    """Pearson and Spearman correlation of score and flag, per ``score_kind`` and ``target``.
-
-    ``levels`` has the counts of each distinct ``score``, which is all that either measure needs:
-    rows of one level share their mean rank, and with a 0/1 flag the covariance is the sum of the
-    flagged rows' deviations from the mean.
-    """
-    n, score = F.col("n_comments"), F.col("score")
-
-    def mean_score(count: Column) -> Column:
-        exact_sum = F.sum(count * score.cast("decimal(19, 0)"))
-        return F.try_divide(exact_sum.cast("double"), F.sum(count))
-
-    ranked = with_total_before(levels, ["score_kind"], "score", "n_comments", "n_below")
-    one_row_per_kind = ranked.groupBy("score_kind").agg(
-        F.sum(n).alias("n_all"), mean_score(n).alias("mean")
-    )
-    deviations = {
-        "pearson": score - F.col("mean"),
-        "spearman": F.col("n_below") + (n - F.col("n_all")) / 2,
-    }
-    flagged = F.col("flagged")
-    flag_spread = F.sum(flagged) * (F.sum(n - flagged) / F.sum(n))
-
-    def correlation(deviation: Column) -> Column:
-        spread = F.sqrt(F.sum(n * deviation * deviation) * flag_spread)
-        return F.when(F.count("*") > 1, F.try_divide(F.sum(flagged * deviation), spread))
-
-    per_target = [{"target": t, "flagged": F.col(f"n_{s}")} for t, s in FLAG_COLUMNS.items()]
-    return (
-        ranked.join(F.broadcast(one_row_per_kind), "score_kind")
-        .select("*", fan_out(per_target))
-        .groupBy("score_kind", "target")
-        .agg(
-            F.sum(n).alias("n_comments"),
-            *[correlation(deviation).alias(name) for name, deviation in deviations.items()],
-            mean_score(flagged).alias("mean_flagged"),
-            mean_score(n - flagged).alias("mean_unflagged"),
-        )
-    )
-
-
 def score_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly vote scores go with each flag, to judge whether they would help as features."""
-    forum = scored_archive(spark, data_dir)
+    cases, by = list(product(SCORE_KINDS, TARGETS)), ["score_kind", "target"]
     scores = fan_out({"score_kind": kind, "score": F.col(f"{kind}_score")} for kind in SCORE_KINDS)
+    flags = fan_out({"target": t, "n_true": F.col(f"n_{s}")} for t, s in FLAG_COLUMNS.items())
     levels = (
-        forum.counts("comment_score", "submission_score")
+        scored_archive(spark, data_dir)
+        .counts("comment_score", "submission_score")
         .select(scores, *COUNTS)
         .dropna(subset="score")
         .groupBy("score_kind", "score")
         .agg(*summed())
+        .select("*", flags)
+        .selectExpr(*by, "score", "n_true", "n_comments - n_true AS n_false")
     )
     return (
-        small_table(spark, product(SCORE_KINDS, TARGETS), "score_kind string, target string")
-        .join(flag_correlations(levels), ["score_kind", "target"], "left")
+        small_table(spark, cases, "score_kind string, target string")
+        .join(flag_correlations(levels, by), by, "left")
         .fillna({"n_comments": 0})
     )

@@ -27,19 +27,20 @@ class CommitLog:
     def __init__(self, spark: SparkSession, folder: str):
         self._files = Files(spark)
         self._folder = f"{folder}/_commits"
-        names = self._files.names(self._folder)
-        self._newest = self._read(int(names[-1].removesuffix(".json"))) if names else Commit()
+        self._newest = Commit()
 
     def _path(self, version: int) -> str:
         return f"{self._folder}/{version:012d}.json"
 
-    def _read(self, version: int) -> Commit:
-        return Commit(version, json.loads(self._files.read_text(self._path(version))))
-
     def newest(self) -> Commit:
         """The current state, including what other processes have committed meanwhile."""
-        while self._files.exists(self._path(self._newest.version + 1)):
-            self._newest = self._read(self._newest.version + 1)
+        # Numbers have no gaps, so growing and shrinking steps find the last without a listing.
+        version, step = self._newest.version, 1
+        while step:
+            found = self._files.exists(self._path(version + step))
+            version, step = (version + step, step * 2) if found else (version, step // 2)
+        if version > self._newest.version:
+            self._newest = Commit(version, json.loads(self._files.read_text(self._path(version))))
         return self._newest
 
     def commit(self, base: Commit, record: dict[str, Any]) -> Commit:
