@@ -103,9 +103,19 @@ def test_charts_from_reports_from_stored_flags(spark, awkward_archive, tmp_path)
     assert_matches_sql(points, awkward_archive, charts_sql.CHART_TABLES_FROM_REPORTS)
 
 
-def test_scoring_needs_a_model(awkward_archive, tmp_path):
-    with pytest.raises(SystemExit, match="No complete model"):
-        run("score", awkward_archive, tmp_path / "flags", "--model", tmp_path / "absent")
+def test_mistakes_end_with_a_plain_message(awkward_archive, tmp_path):
+    unused = tmp_path / "unused"
+    mistakes = {
+        "No complete model": ["score", awkward_archive, unused, "--model", unused],
+        "with --model": ["score", tmp_path, unused],
+        "already exists": ["score", awkward_archive, tmp_path],
+        "no negative": ["train", awkward_archive, unused, "--penalties", -1],
+        "does not exist": ["query", "strip_urls", tmp_path],
+        "writes nothing": ["query", "strip_urls", awkward_archive, "--output", unused],
+    }
+    for message, words in mistakes.items():
+        with pytest.raises(SystemExit, match=message):
+            run(*words)
 
 
 def test_score_delivery(spark, awkward_archive, delivery, tmp_path):

@@ -4,6 +4,7 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone import catalog
@@ -29,13 +30,19 @@ _DUMPS = {"comments": COMMENTS, "submissions": SUBMISSIONS}
 
 
 def _settings(args: Namespace) -> TrainingSettings:
-    return TrainingSettings(seed=args.seed, penalties=tuple(args.penalties))
+    try:
+        return TrainingSettings(seed=args.seed, penalties=tuple(args.penalties))
+    except ValueError as problem:
+        raise SystemExit(str(problem)) from problem
 
 
 def _model(spark: SparkSession, args: Namespace) -> Model:
     if args.model:
         return ModelFolder(spark, args.model).load()
-    return newest_saved_model(Archive(spark, args.archive))
+    archive = Archive(spark, args.archive)
+    if "saved_models" not in archive.table_names():
+        raise SystemExit(f"{args.archive} holds no saved model; name a model folder with --model.")
+    return newest_saved_model(archive)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -75,7 +82,10 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train, cross-validate and save both classifiers from an archive's hand labels."""
     inputs = map(Archive(spark, args.archive).table, ["comment_labels", "forum_comments"])
-    train_and_save(*inputs, args.output, _settings(args), args.overwrite)
+    model = train_and_save(*inputs, args.output, _settings(args), args.overwrite)
+    chosen = {fold["target"]: fold for fold in model.notes["cross_validation"] if fold["chosen"]}
+    for target, fold in chosen.items():
+        print(f"{target}: penalty {fold['penalty']}, mean area under ROC {fold['mean_auc']}")
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
@@ -149,7 +159,12 @@ def parser() -> ArgumentParser:
         "--result": {"help": "store all result rows here as a Parquet table"},
         "--model": {"help": "model folder (default: the archive's newest saved model)"},
         "--seed": {"type": int, "default": defaults.seed, "help": "seed of the split"},
-        "--penalties": {"type": float, "nargs": "+", "default": defaults.penalties},
+        "--penalties": {
+            "type": float,
+            "nargs": "+",
+            "default": defaults.penalties,
+            "help": "L2 strengths for cross-validation to choose from",
+        },
         "--overwrite": {"action": "store_true", "help": "replace what an earlier run wrote"},
     }
     root = ArgumentParser("threadtone", description="Sentiment analytics for discussion forums.")
@@ -190,5 +205,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
         args.run(spark, args)
-    except (FileExistsError, FileNotFoundError) as problem:
+    except (FileExistsError, FileNotFoundError, AnalysisException) as problem:
         raise SystemExit(str(problem)) from problem

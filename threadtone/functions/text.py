@@ -16,9 +16,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_N = 3
+
+# The marks that end a phrase, and the characters that are trimmed from both ends of a piece.
 SENTENCE_MARKS = ".!?,;:"
 TRIMMED_PUNCTUATION = string.punctuation.replace("%", "")
 
+# What starts a link at a word boundary: a scheme, a "www" prefix, or a host name and a slash.
+_SCHEME = "https?://"
+_WWW = "www[0-9]{0,3}[.]"
+_HOST = "[a-z0-9.-]+[.][a-z]{2,4}/"
+
 
 def _escaped(characters: str, without: str = "") -> str:
     return "".join("\\" + character for character in characters if character not in without)
@@ -33,10 +40,8 @@ _WORD_CHARACTER = "[\\p{L}\\p{N}_\N{DESERET CAPITAL LETTER LONG I}]"
 _HOST_CHARACTER = "[a-z0-9.-]"
 _BOUNDARY = f"(?:(?<!{_WORD_CHARACTER})(?=[a-z0-9])|(?<={_WORD_CHARACTER})(?=[.-]))"
 # A host can only start at the first word boundary in a run of host characters.
-_HOST_LINK = (
-    f"(?<!{_HOST_CHARACTER})((?>{_HOST_CHARACTER}*?{_BOUNDARY})){_HOST_CHARACTER}+[.][a-z]{{2,4}}/"
-)
-_PREFIXED_LINK = f"(?<!{_WORD_CHARACTER})(?:https?://|www[0-9]{{0,3}}[.])"
+_HOST_LINK = f"(?<!{_HOST_CHARACTER})((?>{_HOST_CHARACTER}*?{_BOUNDARY})){_HOST}"
+_PREFIXED_LINK = f"(?<!{_WORD_CHARACTER})(?:{_SCHEME}|{_WWW})"
 # Groups 1 and 2 hold what the piece has in front of its link.
 _PIECE_WITH_LINK = f" (?=[^ ./]*+[./])([^ ]*?)(?:{_HOST_LINK}|{_PREFIXED_LINK})[^ ]*"
 

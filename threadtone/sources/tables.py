@@ -51,5 +51,6 @@ def stream_table(
 
 def store(frame: DataFrame, folder: str) -> DataFrame:
     """Write ``frame`` as a new Parquet table and return that table."""
+    Files(frame.sparkSession).refuse_existing(folder)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -41,9 +41,10 @@ class CommentLoader(StreamJob):
                 .groupBy("file_name")
                 .agg(*[count.alias(name) for name, count in counts.items()], newest)
             )
+            # The first write fills the cache, so no line is parsed twice.
+            self.comments.append(lines.where(outcome == GOOD), batch_id)
             concurrently(
                 self.spark,
-                lambda: self.comments.append(lines.where(outcome == GOOD), batch_id),
                 lambda: self.quarantine.append(lines.where(outcome == BAD), batch_id),
                 lambda: accumulate(self.ledger, per_file, batch_id, *summed(list(counts)), newest),
             )
@@ -62,14 +63,16 @@ class LatestComments(StreamJob):
         self.seen = self.table("seen", "id string, retrieved_on bigint", *VERSION_KEY)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def keep_newer(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = latest_versions(stored.unionByName(new), F.sum("n_versions").alias("total"))
-            return both.withColumn("n_versions", F.col("total"))
-
-        unseen = batch.distinct().join(self.seen.known_keys(batch), VERSION_KEY, "left_anti")
-        with cached(unseen):
-            newest = latest_versions(unseen, F.count("*").alias("n_versions"))
-            self.latest.merge(newest, keep_newer, batch_id)
+        def newest(some: DataFrame, others: DataFrame) -> DataFrame:
+            rows = some.unionByName(others, allowMissingColumns=True)
+            latest = latest_versions(rows, F.sum("n_versions").alias("total"))
+            return latest.withColumn("n_versions", F.col("total")).drop("total")
+
+        keys = batch.select(VERSION_KEY).distinct()
+        with cached(keys.join(self.seen.known_keys(batch), VERSION_KEY, "left_anti")) as unseen:
+            # New versions are counted by rows without a fetch time, which never win.
+            tallies = unseen.select("id", F.lit(1).alias("n_versions"))
+            self.latest.merge(newest(batch, tallies), newest, batch_id)
             # Last, so that a batch replayed before this point finds the same versions unseen.
             self.seen.append(unseen, batch_id)
 
