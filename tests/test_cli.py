@@ -6,9 +6,10 @@ import pytest
 from tests.archives import write_lines
 from tests.support import assert_matches_sql, assert_same_rows
 from threadtone import catalog, cli
+from threadtone.operators.forum import with_shares
+from threadtone.operators.summaries import summarize
 from threadtone.plans import charts_sql, ingest_sql, refresh_sql, reports_sql, scoring_sql
 from threadtone.plans.backfill import MonthlyFlags
-from threadtone.plans.reports import stored_flag_counts, summarize
 from threadtone.plans.study import sentiment_study_from_files
 from threadtone.sources.model_store import ModelFolder
 from threadtone.sources.report_files import REPORT_KEYS, read_report
@@ -81,7 +82,7 @@ def test_the_study_learns_from_the_sample_delivery(spark, data_root, tmp_path):
     archive = load_archive(raw_files(source, tmp_path / "delivery"), tmp_path / "archive")
     run("score", archive, tmp_path / "flags", "--model", tmp_path / "study/model")
     flags = spark.read.parquet(f"{tmp_path}/flags")
-    assert_same_rows(published, summarize(stored_flag_counts(flags)).collect())
+    assert_same_rows(published, with_shares(summarize(flags)).collect())
 
 
 def test_loaded_files_form_an_archive(spark, awkward_archive, delivery, tmp_path):

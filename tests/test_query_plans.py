@@ -5,16 +5,16 @@ import re
 import pytest
 
 from tests.support import CLUSTER_SIZED, settings
+from threadtone.operators.summaries import summarize
 from threadtone.plans import breakdowns, charts, monitoring, selection, text, trends
-from threadtone.plans.reports import FULL_REPORTS, summarize
 from threadtone.plans.scoring import scored_archive
 
 # With splits this small, the test archive counts as an input that is too large to deal out.
 LARGE_INPUT = {**CLUSTER_SIZED, "spark.sql.files.maxPartitionBytes": "64"}
 
 
-def all_reports(spark, archive):
-    return summarize(scored_archive(spark, archive).counts(*FULL_REPORTS))
+def several_reports(spark, archive):
+    return summarize(scored_archive(spark, archive), ["day", "state", "comment_score"])
 
 
 def flagged_candidates(spark, archive):
@@ -36,7 +36,7 @@ def plan_steps(spark, awkward_archive, capsys):
 @pytest.mark.parametrize(
     "query",
     [
-        all_reports,
+        several_reports,
         flagged_candidates,
         charts.daily_series,
         trends.monthly_driving_terms,

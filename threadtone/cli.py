@@ -14,7 +14,7 @@ from threadtone.plans.backfill import MonthlyFlags
 from threadtone.plans.charts import build_charts
 from threadtone.plans.merge import LatestVersions
 from threadtone.plans.refresh import DailySentiment
-from threadtone.plans.reports import publish_reports, stored_flag_counts
+from threadtone.plans.reports import publish_reports
 from threadtone.plans.scoring import score_delivery, scored_archive
 from threadtone.plans.study import run_study
 from threadtone.plans.training import train_and_save
@@ -114,7 +114,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Publish the five reports and two top lists from a stored table of flagged comments."""
-    publish_reports(stored_flag_counts(spark.read.parquet(args.flags)), args.output, args.overwrite)
+    publish_reports(spark, spark.read.parquet(args.flags), args.output, args.overwrite)
 
 
 def _charts(spark: SparkSession, args: Namespace) -> None:

@@ -159,10 +159,6 @@ class ScoredForum(Forum):
         """One flagged row per candidate, with ``CANDIDATE_COLUMNS``."""
         return self.pair(self.flagged()).select(*CANDIDATE_COLUMNS)
 
-    def counts(self, *by: str) -> DataFrame:
-        """Partial :meth:`totals`, one row per thread and ``by``, to be summed in several ways."""
-        return self.thread_counts(self.flagged(), by)
-
     def totals(self, *by: str) -> DataFrame:
         """Candidates and their flags counted per ``by``: ``n_comments``, ``n_pos``, ``n_neg``."""
         return self.tally(self.flagged(), by)

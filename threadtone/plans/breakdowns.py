@@ -11,9 +11,10 @@ from threadtone.functions.logistic import FLAG_COLUMNS
 from threadtone.functions.rows import fan_out
 from threadtone.functions.text import phrases, words
 from threadtone.operators.correlation import flag_correlations
-from threadtone.operators.forum import COUNTS, comment_facts, flag_bodies, summed, with_shares
+from threadtone.operators.forum import comment_facts, flag_bodies, summed, with_shares
 from threadtone.operators.joins import skew_join
 from threadtone.operators.replies import reply_depths
+from threadtone.operators.summaries import score_totals
 from threadtone.plans.scoring import scored_archive
 from threadtone.runtime import small_table
 from threadtone.sources.tables import Archive
@@ -30,7 +31,7 @@ def title_word_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = scored_archive(spark, data_dir)
     title_words = F.array_distinct(words(phrases(F.col("title"))))
     totals = (
-        forum.counts("submission_id", "title")
+        forum.thread_counts(forum.flagged(), ["submission_id", "title"])
         .withColumn("word", F.explode(title_words))
         .groupBy("word")
         .agg(F.count_distinct("submission_id").alias("n_submissions"), *summed())
@@ -104,15 +105,9 @@ def sentiment_by_reply_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_sentiment_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly vote scores go with each flag, to judge whether they would help as features."""
     cases, by = list(product(SCORE_KINDS, TARGETS)), ["score_kind", "target"]
-    scores = fan_out({"score_kind": kind, "score": F.col(f"{kind}_score")} for kind in SCORE_KINDS)
     flags = fan_out({"target": t, "n_true": F.col(f"n_{s}")} for t, s in FLAG_COLUMNS.items())
     levels = (
-        scored_archive(spark, data_dir)
-        .counts("comment_score", "submission_score")
-        .select(scores, *COUNTS)
-        .dropna(subset="score")
-        .groupBy("score_kind", "score")
-        .agg(*summed())
+        score_totals(scored_archive(spark, data_dir))
         .select("*", flags)
         .selectExpr(*by, "score", "n_true", "n_comments - n_true AS n_false")
     )

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.rows import fan_out
-from threadtone.plans.reports import publish_reports, state_shares, summarize
+from threadtone.operators.forum import with_shares
+from threadtone.operators.summaries import SCORE_REPORTS, score_totals
+from threadtone.plans.reports import publish_reports, state_shares
 from threadtone.plans.scoring import scored_archive
 from threadtone.runtime import concurrently, run_folder
 from threadtone.sources.report_files import read_report
@@ -18,8 +20,6 @@ from threadtone.sources.tables import Archive, store
 ERRONEOUS_DAYS = (date(2018, 12, 31),)
 UNMAPPED_REGIONS = ("District of Columbia", "Puerto Rico")
 
-SCORE_REPORTS = ("comment_score", "submission_score")
-
 
 def _plottable(day: Column, excluded: Sequence[date]) -> Column:
     return day.isNotNull() & ~day.isin(*excluded)
@@ -118,13 +118,8 @@ def state_map_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_scatter_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scatter point per comment or submission score and series, with its number of comments."""
-    summary = summarize(scored_archive(spark, data_dir).counts(*SCORE_REPORTS))
-    return summary.dropna(subset="group_key").select(
-        F.substring_index("report", "_", 1).alias("score_kind"),
-        F.col("group_key").cast("long").alias("score"),
-        _both_series(),
-        "n_comments",
-    )
+    shares = with_shares(score_totals(scored_archive(spark, data_dir)))
+    return shares.select("score_kind", "score", _both_series(), "n_comments")
 
 
 def chart_tables_from_reports(
@@ -132,7 +127,7 @@ def chart_tables_from_reports(
 ) -> DataFrame:
     """Publish the day, state and score reports, then build the charts from those files alone."""
     folder = output or run_folder(spark, "charts")
-    counts = scored_archive(spark, data_dir).counts("day", "state", *SCORE_REPORTS)
-    publish_reports(counts, f"{folder}/reports")
+    charted = ("day", "state", *SCORE_REPORTS)
+    publish_reports(spark, scored_archive(spark, data_dir), f"{folder}/reports", reports=charted)
     shapes = Archive(spark, data_dir).table("map_shapes")
     return build_charts(spark, f"{folder}/reports", shapes, f"{folder}/charts")

@@ -9,17 +9,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.dates import report_date, utc_day
+from threadtone.functions.dates import report_date
 from threadtone.functions.labels import TARGETS
-from threadtone.functions.rows import fan_out
-from threadtone.operators.forum import COUNTS, FLAG_SUMS, ScoredForum, summed, with_shares
+from threadtone.operators.forum import ScoredForum, with_shares
 from threadtone.operators.ranking import top
+from threadtone.operators.summaries import FULL_REPORTS, summarize
 from threadtone.plans.scoring import scored_archive
 from threadtone.runtime import concurrently, materialize, run_folder
 from threadtone.sources.files import Files
 from threadtone.sources.report_files import REPORT_KEYS, write_report
 
-FULL_REPORTS = ("title", "day", "state", "comment_score", "submission_score")
 TOP_LIST_LENGTH = 10
 
 
@@ -28,44 +27,24 @@ def top_titles(titles: DataFrame, target: str, length: int = TOP_LIST_LENGTH) ->
     return top(titles, length, [F.desc(target), F.asc_nulls_last("title")])
 
 
-def stored_flag_counts(flags: DataFrame) -> DataFrame:
-    """A stored table of flagged candidates as counts, to publish reports without scoring again."""
-    sums = {name: F.col(flag) for name, flag in FLAG_SUMS.items()}
-    return flags.withColumns({"day": utc_day(F.col("created_utc")), "n_comments": F.lit(1), **sums})
-
-
-def summarize(counts: DataFrame) -> DataFrame:
-    """All reports whose key ``counts`` has, in one pass, as rows by ``report`` and ``group_key``.
-
-    ``counts`` comes from :meth:`ScoredForum.counts` or :func:`stored_flag_counts`.
-    """
-    keys = {
-        name: report_date(F.col(name)) if name == "day" else F.col(name).cast("string")
-        for name in FULL_REPORTS
-        if name in counts.columns
-    }
-    totals = (
-        counts.select(fan_out({"report": name, "group_key": keys[name]} for name in keys), *COUNTS)
-        .where((F.col("report") != "state") | (F.col("group_key") != ""))
-        .groupBy("report", "group_key")
-        .agg(*summed())
-    )
-    return with_shares(totals)
-
-
-def publish_reports(counts: DataFrame, output: str, overwrite: bool = False) -> DataFrame:
-    """Write the reports of :func:`summarize` as CSV folders in ``output``; return all their rows.
+def publish_reports(
+    spark: SparkSession,
+    source: ScoredForum | DataFrame,
+    output: str,
+    overwrite: bool = False,
+    reports: tuple[str, ...] = FULL_REPORTS,
+) -> DataFrame:
+    """Write the ``reports`` of a forum or of its stored flags as CSV folders; return their rows.
 
     The title report brings the lists ``top_positive`` and ``top_negative`` with it. Existing
-    output is refused before anything is scored, unless ``overwrite`` is set.
+    ``output`` is refused before any work is done, unless ``overwrite`` is set.
     """
-    spark = counts.sparkSession
     Files(spark).refuse_existing(output, overwrite)
-    summary = materialize(summarize(counts))
+    summary = materialize(with_shares(summarize(source, reports)))
     tables = {
         name: summary.where(F.col("report") == name).withColumn(key, F.col("group_key"))
         for name, (key, _) in REPORT_KEYS.items()
-        if name in counts.columns
+        if name in reports
     }
     lists = {
         f"top_{t}": top_titles(tables["title"], t).withColumn("report", F.lit(f"top_{t}"))
@@ -85,8 +64,8 @@ def publish_sentiment_reports(
     spark: SparkSession, data_dir: str, output: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Score the archive once with the newest saved model and publish all seven CSV reports."""
-    counts = scored_archive(spark, data_dir).counts(*FULL_REPORTS)
-    return publish_reports(counts, output or run_folder(spark, "reports"), overwrite)
+    forum = scored_archive(spark, data_dir)
+    return publish_reports(spark, forum, output or run_folder(spark, "reports"), overwrite)
 
 
 def _published(rows: DataFrame, report: str, output: str | None) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql.types import StructType
 
 from threadtone.operators.examples import labeled_examples, training_examples
 from threadtone.operators.forum import ScoredForum
+from threadtone.operators.summaries import FULL_REPORTS
 from threadtone.operators.training import Trainer, TrainingSettings, train
-from threadtone.plans.reports import FULL_REPORTS, publish_reports
+from threadtone.plans.reports import publish_reports
 from threadtone.plans.training import quality_by_half
 from threadtone.runtime import concurrently, run_folder, spread, unique_name
 from threadtone.sources.files import Files
@@ -56,9 +57,11 @@ def run_study(
         notes = {**model.notes, "evaluation": [row.asDict() for row in sorted(halves)]}
         ModelFolder(spark, f"{output}/model").save(replace(model, notes=notes), overwrite)
 
-    counts = ScoredForum(spread(comments), submissions, model).counts(*FULL_REPORTS)
+    forum = ScoredForum(spread(comments), submissions, model)
     published, _ = concurrently(
-        spark, lambda: publish_reports(counts, f"{output}/reports", overwrite), evaluate_and_save
+        spark,
+        lambda: publish_reports(spark, forum, f"{output}/reports", overwrite),
+        evaluate_and_save,
     )
     return published
 

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 
 from threadtone.sources.versioned_table import VersionedTable
 
+# Without this setting, even a tiny cached result is written as one file per shuffle partition.
+_ADAPTIVE_CACHING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 class StreamJob(ABC):
     """A stream consumer whose progress and tables live together in one folder.
@@ -43,7 +46,12 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Consume ``stream`` at an interval like ``"1 minute"``, or else what has arrived."""
-        writer = self.narrow(stream).writeStream.foreachBatch(self.process)
+
+        def process_in_own_session(batch: DataFrame, batch_id: int) -> None:
+            batch.sparkSession.conf.set(_ADAPTIVE_CACHING, "true")
+            self.process(batch, batch_id)
+
+        writer = self.narrow(stream).writeStream.foreachBatch(process_in_own_session)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/progress")
 

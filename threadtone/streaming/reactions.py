@@ -1,11 +1,12 @@
 """Matching a stream of comments with a stream of submissions: each thread's first 24 hours."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.comments import in_own_voice, without_kind
-from threadtone.functions.dates import SECONDS_PER_DAY
+from threadtone.functions.dates import SECONDS_PER_DAY, utc_day
 from threadtone.functions.labels import TARGETS
+from threadtone.functions.rows import fan_out
 from threadtone.operators.forum import COUNTS, counted, flag_bodies, summed, with_shares
 from threadtone.operators.models import Model
 from threadtone.runtime import cached, concurrently, run_folder, spread
@@ -26,24 +27,32 @@ def _totals() -> list[Column]:
     return [*summed(), F.min("first_delay").alias("first_delay")]
 
 
-def _first_day_pairs(comments: DataFrame, submissions: DataFrame) -> DataFrame:
-    """The counts of the pairs whose comment came within 24 hours of the submission.
+def _first_day_counts(comments: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The comments' counts, times the submission rows opened in the 24 hours up to them.
 
-    Such a comment is from the submission's calendar day or the next. With the day in the join
-    key, even a standing thread meets at most one row per second of a day and stored batch.
+    Those were opened on the comment's calendar day or the day before. A sweep through each day of
+    a thread keeps count of the open ones, so no pairs are formed, and even a standing thread
+    gives one task only a few rows per second of one day.
     """
-    opening_day = F.floor(F.col("opened_utc") / SECONDS_PER_DAY)
-    openings = submissions.withColumn("day", F.explode(F.array(opening_day, opening_day + 1)))
-    delay = F.col("created_utc") - F.col("opened_utc")
+    time, opened, copies = F.col("created_utc"), F.col("opened_utc"), F.col("copies")
+    first_day, thread_day = utc_day(opened), ["submission_id", "day"]
+    opening_and_closing = [
+        {"day": first_day, "created_utc": opened, "change": copies},
+        {"day": first_day + 1, "created_utc": opened, "change": copies},
+        {"day": first_day + 1, "created_utc": opened + SECONDS_PER_DAY, "change": -copies},
+    ]
+    changes = submissions.select("submission_id", opened, fan_out(opening_and_closing))
+    so_far = Window.partitionBy(thread_day).orderBy(time)
     return (
-        comments.withColumn("day", F.floor(F.col("created_utc") / SECONDS_PER_DAY))
-        .join(openings, ["submission_id", "day"])
-        .where(delay.between(0, SECONDS_PER_DAY - 1))
+        comments.withColumn("day", utc_day(time))
+        .join(changes, thread_day, "left_semi")
+        .unionByName(changes, allowMissingColumns=True)
         .select(
             "submission_id",
-            *[(F.col(name) * F.col("copies")).alias(name) for name in COUNTS],
-            delay.alias("first_delay"),
+            *[(F.col(name) * F.sum("change").over(so_far)).alias(name) for name in COUNTS],
+            (time - F.max(opened).over(so_far)).alias("first_delay"),
         )
+        .where(F.col("n_comments") > 0)
     )
 
 
@@ -73,8 +82,9 @@ class FirstDayReactions(StreamJob):
             .agg(F.count("*").alias("copies"))
         )
         with cached(comments), cached(submissions):
-            of_new_comments = _first_day_pairs(comments, self.submissions.read().union(submissions))
-            of_old_comments = _first_day_pairs(self.comments.read(), submissions)
+            all_submissions = self.submissions.read().union(submissions)
+            of_new_comments = _first_day_counts(comments, all_submissions)
+            of_old_comments = _first_day_counts(self.comments.read(), submissions)
             added = of_new_comments.union(of_old_comments).groupBy("submission_id").agg(*_totals())
             accumulate(self.reactions, added, batch_id, *_totals())
             # Last, so that a batch replayed before this point is not paired with itself twice.
