@@ -8,10 +8,18 @@ from tests.support import assert_matches_sql, assert_same_rows
 from threadtone import catalog, cli
 from threadtone.operators.forum import with_shares
 from threadtone.operators.summaries import summarize
-from threadtone.plans import charts_sql, ingest_sql, refresh_sql, reports_sql, scoring_sql
+from threadtone.plans import (
+    charts_sql,
+    ingest_sql,
+    merge_sql,
+    refresh_sql,
+    reports_sql,
+    scoring_sql,
+)
 from threadtone.plans.backfill import MonthlyFlags
+from threadtone.plans.scoring import scored_archive
 from threadtone.plans.study import sentiment_study_from_files
-from threadtone.sources.model_store import ModelFolder
+from threadtone.sources.model_store import ModelFolder, newest_saved_model
 from threadtone.sources.report_files import REPORT_KEYS, read_report
 from threadtone.sources.tables import Archive
 from threadtone.sources.versioned_table import VersionedTable
@@ -137,15 +145,16 @@ def test_refresh(spark, awkward_archive, delivery, tmp_path):
     assert_matches_sql(days, awkward_archive, refresh_sql.REFRESH_DAILY_SENTIMENT)
 
 
-def test_merge_and_compact(spark, awkward_archive, delivery, tmp_path, capsys):
-    run("merge", "submissions", delivery / "submissions", tmp_path)
-    assert "inserted" in capsys.readouterr().out
-    run("compact", tmp_path)
-    stored = VersionedTable.open(spark, str(tmp_path)).read().select("id", "retrieved_on")
-    newest = f"""
-        SELECT id, max(retrieved_on) AS retrieved_on
-        FROM ({ingest_sql.INGEST_SUBMISSION_DUMP}) GROUP BY id"""
-    assert_matches_sql(stored, awkward_archive, newest)
+def test_merging_gives_an_archive_of_latest_versions(spark, awkward_archive, delivery, tmp_path):
+    run("merge", awkward_archive, delivery, tmp_path)
+    run("compact", tmp_path / "forum_comments.parquet")
+    expected = f"SELECT * EXCLUDE (status) FROM ({merge_sql.MERGE_COMMENT_DUMP})"
+    comments = Archive(spark, str(tmp_path)).table("forum_comments")
+    assert_matches_sql(comments, awkward_archive, expected)
+
+    model = newest_saved_model(Archive(spark, awkward_archive))
+    days = scored_archive(spark, str(tmp_path), model).shares("day")
+    assert_matches_sql(days, awkward_archive, refresh_sql.REFRESH_DAILY_SENTIMENT)
 
 
 def test_a_query_and_sql_over_the_views_agree(spark, awkward_archive, tmp_path):

@@ -9,7 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.archives import comment, frame, write_archive
-from tests.support import CLUSTER_SIZED, assert_same_rows, settings
+from tests.support import (
+    CLUSTER_SIZED,
+    assert_matches_sql,
+    assert_same_rows,
+    restated_queries,
+    settings,
+)
 from threadtone.functions.text import phrases
 from threadtone.operators.forum import flag_bodies, score_bodies
 from threadtone.operators.models import Classifier, TableModel, TermModel
@@ -63,6 +69,15 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, awkward_archive):
         assert_same_rows(scores_and_terms(joined), scores_and_terms(newest_saved_model(archive)))
 
 
+@pytest.mark.parametrize(
+    "name", ["score_comments", "compare_saved_models", "monthly_driving_terms", "stream_top_titles"]
+)
+def test_jobs_give_the_same_results_with_joined_weights(spark, awkward_archive, monkeypatch, name):
+    monkeypatch.setattr("threadtone.sources.model_store.MAX_BROADCAST_WEIGHTS", 6)
+    query, sql = restated_queries()[name]
+    assert_matches_sql(query(spark, awkward_archive), awkward_archive, sql)
+
+
 def test_a_vocabulary_is_bounded():
     with pytest.raises(ValueError, match="at most"):
         Vocabulary(pa.array(map(str, range(MAX_TERMS + 1))))

@@ -59,6 +59,21 @@ def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     assert second.newest().record == {"by": "first"}
 
 
+def test_compaction_never_swallows_a_write_that_overtakes_it(spark, table, monkeypatch):
+    table.append(rows(table, (1, 1)))
+    frame_type = type(table.read())
+    by_range = frame_type.repartitionByRange
+
+    def overtaken(frame, *key):
+        table.append(rows(table, (2, 2)))
+        return by_range(frame, *key)
+
+    monkeypatch.setattr(frame_type, "repartitionByRange", overtaken)
+    with pytest.raises(FileExistsError):
+        VersionedTable.open(spark, table.folder).compact()
+    assert_same_rows(table.read().collect(), [(1, 1), (2, 2)])
+
+
 def test_a_new_reader_finds_the_last_of_many_commits(spark, tmp_path):
     writer = CommitLog(spark, str(tmp_path))
     for number in range(1, 20):

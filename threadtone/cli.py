@@ -45,7 +45,11 @@ def _model(spark: SparkSession, args: Namespace) -> Model:
     return newest_saved_model(archive)
 
 
-def _deliver(rows: DataFrame, args: Namespace) -> None:
+def _delivered(spark: SparkSession, args: Namespace, kind: str) -> DataFrame:
+    return good_rows(read_lines(spark, f"{args.delivery}/{kind}"), _DUMPS[kind])
+
+
+def _show(rows: DataFrame, args: Namespace) -> None:
     (store(rows, args.result) if args.result else rows).show(truncate=60)
 
 
@@ -68,10 +72,13 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Upsert JSON-lines dump files into a table with the latest version of each id."""
-    schema = _DUMPS[args.kind]
-    delivered = good_rows(read_lines(spark, args.files), schema)
-    LatestVersions(spark, args.output, schema).merge(delivered).groupBy("status").count().show()
+    """Upsert a delivery into an archive of latest versions, which a first run starts."""
+    archive, current = Archive(spark, args.archive), Archive(spark, args.output)
+    for kind, schema in _DUMPS.items():
+        latest = LatestVersions(spark, current.path(f"forum_{kind}"), schema)
+        latest.start_from(archive.table(f"forum_{kind}"))
+        merged = latest.merge(_delivered(spark, args, kind))
+        print(kind, dict(merged.groupBy("status").count().collect()))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -109,7 +116,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Apply a delivery to the daily sentiment table, which a first run builds from the archive."""
     daily = DailySentiment(spark, args.output, _model(spark, args))
     daily.start_from(Archive(spark, args.archive))
-    daily.apply(*[good_rows(read_lines(spark, f"{args.delivery}/{k}"), _DUMPS[k]) for k in _DUMPS])
+    daily.apply(_delivered(spark, args, "comments"), _delivered(spark, args, "submissions"))
 
 
 def _report(spark: SparkSession, args: Namespace) -> None:
@@ -128,13 +135,13 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     if args.output and "output" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} writes nothing of its own; --result stores its rows.")
     options = {"output": args.output} if args.output else {}
-    _deliver(query(spark, args.archive, **options), args)
+    _show(query(spark, args.archive, **options), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over an archive's tables, comment_ngrams, labeled_comments and flagged_comments."""
     catalog.register_views(spark, args.archive, _model(spark, args) if args.model else None)
-    _deliver(spark.sql(args.statement), args)
+    _show(spark.sql(args.statement), args)
 
 
 def parser() -> ArgumentParser:
@@ -147,7 +154,6 @@ def parser() -> ArgumentParser:
         "label_files": {"help": "headerless CSV file or folder of hand labels"},
         "delivery": {"help": "folder with JSON-lines files in comments/ and submissions/"},
         "content": {"choices": [*_DUMPS, "labels"]},
-        "kind": {"choices": list(_DUMPS)},
         "files": {"help": "file or folder to read"},
         "flags": {"help": "table written by the score command"},
         "reports": {"help": "folder written by the report command"},
@@ -179,7 +185,7 @@ def parser() -> ArgumentParser:
     training = "--seed --penalties --overwrite"
     add("study", _study, f"comment_files submission_files label_files output {training}")
     add("load", _load, "content files archive")
-    add("merge", _merge, "kind files output")
+    add("merge", _merge, "archive delivery output")
     add("compact", _compact, "table")
     add("train", _train, f"archive output {training}")
     add("score", _score, "archive output --model")

@@ -26,7 +26,6 @@ def _hot_keys(frame: DataFrame, key: str, side: str) -> DataFrame:
     slices = F.least("slices", F.lit(max_slices)).cast("int")
     return (
         frame.select(F.col(key).alias("_hot_key"))
-        .dropna()
         .sample(fraction, seed=0)
         .groupBy("_hot_key")
         .agg(F.ceil(F.count("*") / (fraction * rows_per_slice)).alias("slices"))
@@ -77,6 +76,8 @@ def skew_join(
         return left.join(right, key, how)
 
     found = reduce(DataFrame.union, [_hot_keys(keys, key, side) for side, keys in sources.items()])
+    if how == "inner":
+        found = found.dropna()
     hot_table = found.groupBy("_hot_key").agg(*[F.max(s).alias(s) for s in _SIDES]).toArrow()
     if not hot_table.num_rows:
         return left.join(right, key, how)

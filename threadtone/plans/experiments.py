@@ -3,6 +3,7 @@
 Variants always share one split, and the test half only ever judges them.
 """
 
+import math
 from dataclasses import astuple, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -101,6 +102,15 @@ def _examples_with_scores(archive: Archive) -> DataFrame:
     )
 
 
+def _complete_rows(examples: DataFrame) -> dict[str, int]:
+    """Per feature set, the number of labeled rows that lack none of its scores."""
+    counts = [
+        weighted_sum(math.prod(1 - F.col(f"no_{score}") for score in scores)).alias(feature_set)
+        for feature_set, scores in FEATURE_SETS.items()
+    ]
+    return examples.agg(*counts).fillna(0).first().asDict()
+
+
 def score_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether comment and submission vote scores raise the held-out area under ROC.
 
@@ -109,25 +119,20 @@ def score_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = _examples_with_scores(Archive(spark, data_dir))
     trainer = Trainer(examples)
     (penalty,) = trainer.settings.penalties
-    fits, complete = {}, []
-    for feature_set, scores in FEATURE_SETS.items():
-        marks = tuple(f"no_{score}" for score in scores)
-        lacks_none = sum(map(F.col, marks), F.lit(0)) == 0
-        complete.append(weighted_sum(lacks_none.cast("int")).alias(feature_set))
-        for target in TARGETS:
-            fits[f"{target}_{feature_set}"] = Fit(target, penalty, columns=scores + marks)
+    fits = {}
+    for target, (feature_set, scores) in product(TARGETS, FEATURE_SETS.items()):
+        columns = (*scores, *[f"no_{score}" for score in scores])
+        fits[f"{target}_{feature_set}"] = Fit(target, penalty, columns=columns)
     per_fit = fan_out(
         {"fit": name, "z": log_odds(name), "truth": F.col(fit.target)} for name, fit in fits.items()
     )
     predictions = _scored_test_half(examples, trainer.fit(fits)).select("weight", per_fit)
-    areas, n_complete = concurrently(
-        spark, partial(areas_under_roc, predictions, ["fit"]), examples.agg(*complete).first
-    )
+    areas, n_complete = areas_under_roc(predictions, ["fit"]), _complete_rows(examples)
     rows = []
     for target, feature_set in product(TARGETS, FEATURE_SETS):
         area = areas.get((f"{target}_{feature_set}",))
         gain = None if area is None else area - areas[(f"{target}_terms",)]
-        sizes = trainer.count(ALL_FOLDS), n_complete[feature_set] or 0
+        sizes = trainer.count(ALL_FOLDS), n_complete[feature_set]
         rows.append((target, feature_set, *sizes, area, gain))
     return small_table(
         spark,
@@ -137,9 +142,12 @@ def score_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _f1_by_percent(predictions: DataFrame) -> dict[tuple[str, int], float]:
-    sweep = confusion_by_threshold(predictions, range(1, 100))
-    return {(row.target, row.threshold_pct): row.f1 or 0.0 for row in sweep.collect()}
+def _f1_by_percent(predictions: DataFrame) -> dict[str, dict[int, float]]:
+    """Per target, the F1 at each whole percentage in ascending order; 0 without true positives."""
+    curves = {target: {} for target in TARGETS}
+    for row in sorted(confusion_by_threshold(predictions, range(1, 100)).collect()):
+        curves[row.target][row.threshold_pct] = row.f1 or 0.0
+    return curves
 
 
 def tune_flag_thresholds(
@@ -158,9 +166,9 @@ def tune_flag_thresholds(
     rows, thresholds = [], {}
     for target in TARGETS:
         default = round(model.thresholds[target] * 100)
-        _, tuned = max(((target, pct) for pct in range(1, 100)), key=cv_f1.get)
+        tuned = max(cv_f1[target], key=cv_f1[target].get)
         thresholds[target] = tuned / 100
-        scores = [f1[target, pct] for f1 in (cv_f1, test_f1) for pct in (default, tuned)]
+        scores = [f1[target][pct] for f1 in (cv_f1, test_f1) for pct in (default, tuned)]
         rows.append((target, default, tuned, *scores))
     tuned_model = replace(model, thresholds=thresholds)
     ModelFolder(spark, output or run_folder(spark, "model")).save(tuned_model)

@@ -27,6 +27,11 @@ class LatestVersions:
         """The current version of every id."""
         return self.table.read().select(self._columns)
 
+    def start_from(self, archived: DataFrame) -> None:
+        """Store the latest of the ``archived`` versions, unless an earlier run has done so."""
+        if not self.table.version:
+            self.merge(archived)
+
     def merge(self, versions: DataFrame) -> DataFrame:
         """Upsert ``versions``; return all rows with their ``status`` and ``previous_score``.
 
@@ -61,7 +66,7 @@ class LatestVersions:
 def _merge_delivery(archive: Archive, table: str, lines: str, output: str | None) -> DataFrame:
     folder = output or run_folder(archive.spark, "merge")
     latest = LatestVersions(archive.spark, folder, TABLES[table])
-    latest.merge(archive.table(table))
+    latest.start_from(archive.table(table))
     return latest.merge(good_rows(archive.texts(lines), TABLES[table]))
 
 

@@ -33,6 +33,11 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def is_folder(self, path: str) -> bool:
+        """Whether a folder lies at ``path``."""
+        system, located = self._locate(path)
+        return system.exists(located) and system.getFileStatus(located).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in ``folder`` that Spark's readers would see; none if it is missing."""
         system, located = self._locate(folder)

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from threadtone.runtime import spread
 from threadtone.sources.files import Files
 from threadtone.sources.schemas import TABLES
+from threadtone.sources.versioned_table import VersionedTable
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -29,15 +30,20 @@ class Archive:
         return [name for name in TABLES if f"{name}.parquet" in present]
 
     def table(self, name: str) -> DataFrame:
-        """A table as stored."""
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+        """A table as stored: plain Parquet, or the current rows of one that merges maintain."""
+        path, schema = self.path(name), TABLES[name]
+        if Files(self.spark).is_folder(path):
+            merged = VersionedTable(self.spark, path, schema)
+            if merged.version:
+                return merged.read()
+        return self.spark.read.schema(schema).parquet(path)
 
     def texts(self, name: str = "forum_comments") -> DataFrame:
         """A table whose rows are about to be tokenized or parsed, with work for every core."""
         return spread(self.table(name))
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream of its present and future files."""
+        """A plain Parquet table as a stream of its present and future files."""
         # A stream's path must be a folder or a pattern; the braces let it match one file too.
         return stream_table(self.spark, f"{self.folder}/{{{name}.parquet}}", TABLES[name])
 

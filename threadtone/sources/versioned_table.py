@@ -14,6 +14,10 @@ from threadtone.sources.files import Files
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+def _listed(commit: Commit) -> list[str]:
+    return commit.record.get("files", [])
+
+
 class VersionedTable:
     """Immutable Parquet files, and a commit record that lists the current ones.
 
@@ -44,8 +48,8 @@ class VersionedTable:
         return self._log.newest().version
 
     def files(self) -> list[str]:
-        """The current data files, relative to the folder. All others are safe to expire."""
-        return self._log.newest().record.get("files", [])
+        """The current data files, relative to the folder. Older ones are safe to expire."""
+        return _listed(self._log.newest())
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether a streaming batch has been written already."""
@@ -71,7 +75,8 @@ class VersionedTable:
     def supersede(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the table's whole content."""
         if not self.has_batch(batch_id):
-            self._commit(self._log.newest(), rows, self.files(), batch_id)
+            base = self._log.newest()
+            self._commit(base, rows, _listed(base), batch_id)
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Upsert ``changes``, which hold one row per key.
@@ -82,11 +87,11 @@ class VersionedTable:
         if self.has_batch(batch_id):
             return
         base = self._log.newest()
-        if not self.files():
-            self._commit(base, combine(self.read(), changes), [], batch_id)
+        if not _listed(base):
+            self._commit(base, combine(self._scan([]), changes), [], batch_id)
             return
         with cached(changes):
-            touched = self._files_with_keys_of(changes)
+            touched = self._holding_keys_of(changes, _listed(base))
             self._commit(base, combine(self._scan(touched), changes), touched, batch_id)
 
     def compact(self) -> None:
@@ -94,11 +99,13 @@ class VersionedTable:
 
         Ids rise with time, so merging recent changes into a compacted table touches few files.
         """
-        rows = self.read()
+        base = self._log.newest()
+        rows = self._scan(_listed(base))
         if self.key:
-            self.supersede(rows.repartitionByRange(*self.key).sortWithinPartitions(self.key))
+            rows = rows.repartitionByRange(*self.key).sortWithinPartitions(self.key)
         else:
-            self.supersede(rows.hint("rebalance"))
+            rows = rows.hint("rebalance")
+        self._commit(base, rows, _listed(base), None)
 
     def _scan(self, files: Sequence[str]) -> DataFrame:
         if not files:
@@ -106,13 +113,13 @@ class VersionedTable:
         paths = [f"{self.folder}/{file}" for file in files]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _files_with_keys_of(self, changes: DataFrame) -> list[str]:
+    def _holding_keys_of(self, changes: DataFrame, files: Sequence[str]) -> list[str]:
         # Inside a struct, null keys are equal to each other.
         key = F.struct(self.key).alias("key")
-        located = self.read().select(key, "_metadata.file_name")
+        located = self._scan(files).select(key, "_metadata.file_name")
         hits = located.join(changes.select(key), "key", "left_semi").select("file_name").distinct()
         names = {row.file_name for row in hits.collect()}
-        return [file for file in self.files() if posixpath.basename(file) in names]
+        return [file for file in files if posixpath.basename(file) in names]
 
     def _commit(
         self, base: Commit, rows: DataFrame, replaced: Sequence[str], batch_id: int | None
@@ -120,7 +127,7 @@ class VersionedTable:
         part = unique_name("data")
         rows.select(self.schema.names).to(self.schema).write.parquet(f"{self.folder}/{part}")
         added = [f"{part}/{name}" for name in Files(self.spark).names(f"{self.folder}/{part}")]
-        kept = sorted(set(base.record.get("files", [])) - set(replaced))
+        kept = sorted(set(_listed(base)) - set(replaced))
         layout = {"schema": self.schema.jsonValue(), "key": self.key}
         record = {**base.record, **layout, "files": kept + added}
         if batch_id is not None:
