@@ -152,6 +152,7 @@ _TITLES = [
     "～ plan",
     "🙂 plan",
 ]
+# Deliberately damaged and unusual dump lines, made up for the tests.
 _ODD_LINES = [
     "",
     " \t",

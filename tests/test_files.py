@@ -1,4 +1,4 @@
-"""Raw deliveries in, CSV reports out. The damaged lines are made up for the tests."""
+"""Raw deliveries in, CSV reports out."""
 
 import bz2
 import csv
@@ -19,6 +19,7 @@ from threadtone.sources.report_files import REPORT_KEYS, read_report, write_repo
 from threadtone.sources.schemas import COMMENTS
 
 _KEYS = '"id":"a","retrieved_on":1'
+# Sound and deliberately damaged dump lines, made up for the tests.
 VERDICTS = {
     "good": [
         f"{{{_KEYS}}}",

@@ -161,3 +161,10 @@ def test_reply_depths_follow_long_chains_and_skip_broken_ones(spark):
     outdated = comment("c7", parent_id="t3_s1", retrieved_on=1)
     depths = reply_depths(frame(spark, "forum_comments", [*rows, outdated]))
     assert_same_rows(depths.collect(), [(f"c{n}", n) for n in range(1, length + 1)])
+
+
+@pytest.mark.parametrize("length", [1, 2])
+def test_reply_depths_end_when_nothing_is_left_open(spark, length):
+    chain = [comment("c1"), comment("c2", parent_id="t1_c1")][:length]
+    depths = reply_depths(frame(spark, "forum_comments", chain))
+    assert_same_rows(depths.collect(), [("c1", 1), ("c2", 2)][:length])

@@ -1,6 +1,7 @@
 """The Arrow batch helpers against plain counting. They need no Spark session."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -86,3 +87,19 @@ def test_frequent_counts_keep_the_common_terms_and_the_total(texts):
         common = {term: count for term, count in exact.items() if count >= exact.total() / 4}
         rest = {None: exact.total() - sum(common.values())}
         assert {row["term"]: row["occurrences"] for row in found if row["n"] == n} == common | rest
+
+
+@no_deadline
+@any_batch
+def test_working_in_slices_changes_no_result(texts):
+    batch = pa.record_batch({"cleaned": cleaned(texts), "doc_count": np.arange(len(texts))})
+
+    def results():
+        totals = pa.Table.from_batches(term_batches.term_totals(batch, 3, by_length=False))
+        sums = totals.group_by("term").aggregate([("term_count", "sum"), ("doc_count", "sum")])
+        indices = term_batches.known_indices(batch["cleaned"], pa.array(["a_b", "é"]), 3)
+        return sums.sort_by("term"), indices, term_batches.distinct_counts(batch["cleaned"], 3)
+
+    whole = results()
+    with patch.object(term_batches, "BYTES_PER_SLICE", 30):
+        assert results() == whole

@@ -19,6 +19,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Row numbers and, beside each, a term of that row or null.
 Appearances = tuple[np.ndarray, pa.Array]
 
+# N-grams need some thirty times the memory of their text, so long texts go a few rows at a time.
+BYTES_PER_SLICE = 4 * 2**20
+
+
+def _slices(rows: pa.Array | pa.RecordBatch) -> list:
+    """``rows`` in order, halved until each run is a single row or within ``BYTES_PER_SLICE``."""
+    half = len(rows) // 2
+    if not half or rows.nbytes <= BYTES_PER_SLICE:
+        return [rows]
+    return _slices(rows[:half]) + _slices(rows[half:])
+
 
 def _ngrams_by_length(cleaned: pa.Array, max_n: int) -> list[Appearances]:
     """For n from 1 to ``max_n``, the n-gram that starts at each word; null across phrase ends.
@@ -56,10 +67,13 @@ def _distinct(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def known_indices(cleaned: pa.Array, vocabulary: pa.Array, max_n: int) -> pa.ListArray:
     """Per text, the ascending positions in ``vocabulary`` of the distinct terms it holds."""
-    rows, terms = _ngrams(cleaned, max_n)
-    rows, indices = _distinct(*_present(rows, pc.index_in(terms, vocabulary)))
-    offsets = np.searchsorted(rows, np.arange(len(cleaned) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, indices)
+    lists = []
+    for texts in _slices(cleaned):
+        rows, terms = _ngrams(texts, max_n)
+        rows, indices = _distinct(*_present(rows, pc.index_in(terms, vocabulary)))
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(offsets, indices))
+    return pa.concat_arrays(lists)
 
 
 def weight_sums(indices: pa.ListArray, weights: np.ndarray) -> pa.StructArray:
@@ -85,9 +99,29 @@ def binary_vectors(indices: pa.ListArray, size: int) -> pa.StructArray:
 
 def distinct_counts(cleaned: pa.Array, max_n: int) -> pa.Array:
     """Per text, its number of distinct terms."""
-    rows, terms = _ngrams(cleaned, max_n)
-    holders, _ = _distinct(*_present(rows, terms.dictionary_encode().indices))
-    return pa.array(np.bincount(holders, minlength=len(cleaned)))
+    counts = []
+    for texts in _slices(cleaned):
+        rows, terms = _ngrams(texts, max_n)
+        holders, _ = _distinct(*_present(rows, terms.dictionary_encode().indices))
+        counts.append(np.bincount(holders, minlength=len(texts)))
+    return pa.array(np.concatenate(counts))
+
+
+def _totals(values: pa.RecordBatch, n: int, rows: np.ndarray, terms: pa.Array) -> pa.RecordBatch:
+    def total(name: str, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return np.bincount(codes, values[name].to_numpy()[rows]).astype(np.int64)
+
+    encoded = terms.dictionary_encode()
+    appearances = _present(rows, encoded.indices)
+    holders = _distinct(*appearances)
+    return pa.record_batch(
+        {
+            "n": np.full(len(encoded.dictionary), n, np.int32),
+            "term": encoded.dictionary,
+            "term_count": total("doc_count", *appearances),
+            **{name: total(name, *holders) for name in values.column_names},
+        }
+    )
 
 
 def term_totals(batch: pa.RecordBatch, max_n: int, by_length: bool) -> Iterator[pa.RecordBatch]:
@@ -96,37 +130,24 @@ def term_totals(batch: pa.RecordBatch, max_n: int, by_length: bool) -> Iterator[
     ``term_count`` sums ``doc_count`` over all appearances instead. With ``by_length``, each length
     ``n`` is totalled apart; otherwise equal text is one term and ``n`` means nothing.
     """
-    cleaned = batch["cleaned"]
-    values = {name: batch[name].to_numpy() for name in batch.column_names if name != "cleaned"}
-    groups = _ngrams_by_length(cleaned, max_n) if by_length else [_ngrams(cleaned, max_n)]
-
-    def total(name: str, rows: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        return np.bincount(codes, values[name][rows]).astype(np.int64)
-
-    for n, (rows, terms) in enumerate(groups, start=1):
-        encoded = terms.dictionary_encode()
-        appearances = _present(rows, encoded.indices)
-        holders = _distinct(*appearances)
-        yield pa.record_batch(
-            {
-                "n": np.full(len(encoded.dictionary), n, np.int32),
-                "term": encoded.dictionary,
-                "term_count": total("doc_count", *appearances),
-                **{name: total(name, *holders) for name in values},
-            }
-        )
+    for part in _slices(batch):
+        texts, values = part["cleaned"], part.drop_columns("cleaned")
+        groups = _ngrams_by_length(texts, max_n) if by_length else [_ngrams(texts, max_n)]
+        for n, appearances in enumerate(groups, start=1):
+            yield _totals(values, n, *appearances)
 
 
 def frequent_counts(cleaned: pa.Array, min_share: float, max_n: int) -> Iterator[pa.RecordBatch]:
-    """Per n, the counts of terms with ``min_share`` of the batch; the null term sums the rest."""
-    for n, (_, grams) in enumerate(_ngrams_by_length(cleaned, max_n), start=1):
-        terms, counts = pc.value_counts(grams.drop_null()).flatten()
-        counts = counts.to_numpy()
-        frequent = counts >= min_share * counts.sum()
-        yield pa.record_batch(
-            {
-                "n": np.full(frequent.sum() + 1, n, np.int32),
-                "term": pa.concat_arrays([terms.filter(frequent), pa.nulls(1, terms.type)]),
-                "occurrences": np.append(counts[frequent], counts[~frequent].sum()),
-            }
-        )
+    """Per run of texts and n, the counts of terms with ``min_share``; a null term sums the rest."""
+    for texts in _slices(cleaned):
+        for n, (_, grams) in enumerate(_ngrams_by_length(texts, max_n), start=1):
+            terms, counts = pc.value_counts(grams.drop_null()).flatten()
+            counts = counts.to_numpy()
+            frequent = counts >= min_share * counts.sum()
+            yield pa.record_batch(
+                {
+                    "n": np.full(frequent.sum() + 1, n, np.int32),
+                    "term": pa.concat_arrays([terms.filter(frequent), pa.nulls(1, terms.type)]),
+                    "occurrences": np.append(counts[frequent], counts[~frequent].sum()),
+                }
+            )

@@ -1,7 +1,5 @@
 """The depth of every comment in its reply chain, for chains of any length."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -35,15 +33,16 @@ def reply_depths(comments: DataFrame) -> DataFrame:
             F.lit(1).cast("long").alias("steps"),
         )
     )
-    done, reach = [], 1
+    tables, reach = [], 1
     while True:
         progress = Observation()
         at_reach = F.count_if(finished & (F.col("steps") == reach)).alias("at_reach")
-        links = store(links.observe(progress, at_reach), f"{folder}/reach-{reach}")
-        done.append(links.where(finished))
+        tables.append(f"{folder}/reach-{reach}")
+        unfinished = store(links.observe(progress, at_reach), tables[-1]).where(~finished)
+        done = comments.sparkSession.read.schema(links.schema).parquet(*tables).where(finished)
         if not progress.get["at_reach"]:
-            return reduce(DataFrame.union, done).selectExpr("id", "CAST(steps AS INT) AS depth")
-        ancestors = reduce(DataFrame.union, done[:-1], links).toDF("ancestor", "next", "more")
-        jumped = skew_join(links.where(~finished), ancestors, "ancestor", left_keys=links)
+            return done.selectExpr("id", "CAST(steps AS INT) AS depth")
+        ancestors = done.union(unfinished).toDF("ancestor", "next", "more")
+        jumped = skew_join(unfinished, ancestors, "ancestor", left_keys=unfinished)
         links = jumped.selectExpr("id", "next AS ancestor", "steps + more AS steps")
         reach *= 2
