@@ -9,15 +9,10 @@ import zstandard
 from numpy.typing import DTypeLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 
-def arrow_schema(columns: str) -> pa.Schema:
-    """The Arrow form of a DDL column list."""
-    return to_arrow_schema(DataType.fromDDL(columns))
-
-
 def map_values(values: Column, prepare: Callable[[], Callable[[Any], Any]], result: str) -> Column:
     """Apply a function to each of ``values``, giving a column of the DDL type ``result``.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.llm.columns import WHITESPACE, ascii_lower, document_key, keyed_rows
-from threadtone.llm.tables import shuffle_partitions
+from threadtone.llm.partitioning import shuffle_partitions
 from threadtone.runtime import materialize
 
 MIN_CHARS = 40

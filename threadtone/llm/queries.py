@@ -7,20 +7,46 @@ The results are audit tables with one row per input row, in which digests stand
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.llm.class_lm import score_documents, train_class_model
 from threadtone.llm.columns import in_fold
 from threadtone.llm.decontamination import find_contamination
+from threadtone.llm.embedding_dedup import near_duplicate_vectors
 from threadtone.llm.language_id import identify_languages, learn_dictionaries
 from threadtone.llm.line_dedup import apply_bitmaps, keep_bitmaps
+from threadtone.llm.mixing import cycling_weights, plan_mix
+from threadtone.llm.simhash_dedup import near_duplicate_groups
 from threadtone.llm.substring_dedup import remove_repeated_passages
 from threadtone.llm.tables import read_documents, read_table
 from threadtone.llm.token_counts import count_tokens, prove_tokenizer
+from threadtone.llm.url_filter import judge_urls
+from threadtone.runtime import small_table
+
+SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 
 # The number of folds, and the one that models do not learn from.
 LANGUAGE_HOLDOUT = (4, 2)
+SCORING_HOLDOUT = (7, 2)
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix takes of each document, when sources weigh 1, 2 and 3 in turn."""
+    weights = cycling_weights(read_table(spark, data_dir, "documents"), SOURCE_WEIGHT_CYCLE)
+    taken = F.col("copies") * F.col("size")
+    return plan_mix(read_documents(spark, data_dir), weights).select(
+        "doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies"
+    )
+
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 20 words stay only where they first appear."""
@@ -29,6 +55,22 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def class_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of each document under a class bigram model of six sevenths of them."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(*SCORING_HOLDOUT)
+    model = train_class_model(documents.where(~held_out))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when long lines found in five documents stay only in the last."""
     documents = read_documents(spark, data_dir)
@@ -62,8 +104,26 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each embedding, when those of one label link at a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The bytes and tokens of each document, and whether it overflows the model's context."""
     tokenizer = prove_tokenizer(TOKENIZER_FILE, tokenizer_dir)
     counts = count_tokens(read_documents(spark, data_dir), tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, and by which of ``URL_RULES``. Without a rule it is allowed."""
+    rules = small_table(spark, URL_RULES, "host string, path string, verdict string")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SimHash of each document, and its group when fingerprints link within two bits."""
+    hexadecimal = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", hexadecimal)

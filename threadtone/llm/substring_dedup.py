@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from threadtone.llm.batches import Packer, covered_spans, runs
 from threadtone.llm.columns import document_id, text_bytes
-from threadtone.llm.tables import shuffle_partitions
+from threadtone.llm.partitioning import shuffle_partitions
 
 WINDOW_WORDS = 20
 BLOCK_BYTES = 8 * 2**20

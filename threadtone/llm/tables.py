@@ -21,8 +21,3 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     folder = run_folder(spark, name)
     frame.write.parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
-
-
-def shuffle_partitions(frame: DataFrame) -> int:
-    """Into how many partitions the session of ``frame`` shuffles."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
