@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import CLUSTER_SIZED, settings
 from threadtone.operators.summaries import summarize
-from threadtone.plans import breakdowns, charts, monitoring, selection, text, trends
+from threadtone.plans import breakdowns, charts, features, monitoring, selection, text, trends
 from threadtone.plans.scoring import scored_archive
 
 # With splits this small, the test archive counts as an input that is too large to deal out.
@@ -72,3 +72,11 @@ def test_row_by_row_jobs_need_neither_python_nor_a_shuffle(plan_steps, query):
 def test_top_lists_are_cut_before_the_shuffle(plan_steps):
     cuts = [details for name, details in plan_steps(trends.top_busy_titles) if "GroupLimit" in name]
     assert "Partial" in cuts[0]
+
+
+def test_bodies_without_a_label_are_dropped_below_the_shuffle(plan_steps):
+    steps = plan_steps(features.labeled_comments)
+    with_bodies = [(name, details) for name, details in steps if "body#" in details]
+    below = dict(with_bodies[: [name for name, _ in with_bodies].index("Exchange")])
+    assert "xxhash64(id#" in below["Filter"]
+    assert "IsNotNull(body)" in below["Scan"] and "GreaterThanOrEqual(id," in below["Scan"]

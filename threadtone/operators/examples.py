@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from threadtone.functions.labels import TARGETS, fold_of, stance, targets
 from threadtone.functions.text import phrases
 from threadtone.operators.joins import skew_join
-from threadtone.runtime import materialize, spread
+from threadtone.operators.prefilter import may_be_among
+from threadtone.runtime import is_broadcastable, materialize, spread
 
 ROWS_PER_BLOCK = 10_000
 
@@ -27,8 +28,12 @@ def _judgments(labels: DataFrame, subjects: Sequence[str] = ()) -> DataFrame:
 
 
 def _with_comments(judgments: DataFrame, comments: DataFrame, may_be_hot: bool) -> DataFrame:
-    bodies, hot_labels = comments.dropna(subset="body"), judgments if may_be_hot else None
-    joined = skew_join(bodies, judgments, "id", left_keys=comments, right_keys=hot_labels)
+    judged = comments
+    # Where the join will shuffle, comments without a label are left behind in the scan.
+    if not is_broadcastable(judgments):
+        judged = comments.where(may_be_among(judgments.select("id")))
+    bodies, hot_labels = judged.where(F.isnotnull("body")), judgments if may_be_hot else None
+    joined = skew_join(bodies, judgments, "id", left_keys=judged, right_keys=hot_labels)
     return spread(joined, scan=comments).withColumn("cleaned", phrases(F.col("body")))
 
 

@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Rows that are equal in these columns are the same version.
+VERSION_KEY = ["id", "retrieved_on"]
+
 
 def latest_versions(versions: DataFrame, *aggregates: Column) -> DataFrame:
     """Per ``id``, the row with the greatest ``retrieved_on``, followed by any ``aggregates``.
