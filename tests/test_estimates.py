@@ -1,12 +1,15 @@
 """The approximate and sampled jobs stay within their stated error of the exact answers."""
 
 import math
+from dataclasses import replace
 
 import pytest
 
-from tests.archives import comment, submission, write_archive
+from tests.archives import DAY, MAY_2017, comment, submission, write_archive
 from tests.support import assert_same_rows, run_sql, settings
+from threadtone.operators.sampling import sampled_shares
 from threadtone.plans import monitoring, text, trends
+from threadtone.plans.scoring import scored_archive
 from threadtone.plans.shared_sql import MONTH, SCORED, SHARES, TERMS
 
 
@@ -95,3 +98,17 @@ def test_neither_heavy_repeats_nor_row_order_sway_the_sample(spark, tmp_path):
         with settings(spark, {"spark.sql.shuffle.partitions": str(4 + step)}):
             samples.append(assert_sample_is_fair(spark, str(folder)))
     assert_same_rows(*samples)
+
+
+def test_the_sample_stays_fair_however_many_threads_are_heavily_repeated(spark, tmp_path):
+    n_threads, n_copies, n_months = 16_000, 300, 8
+    comments = [
+        comment(f"c{n}", body, f"s{n}", created_utc=MAY_2017 + n % n_months * 31 * DAY)
+        for n, body in enumerate(["great"] * (n_threads // 4) + ["awful"] * (3 * n_threads // 4))
+    ]
+    forum = scored_archive(spark, write_archive(tmp_path, forum_comments=comments))
+    submissions = spark.range(n_threads * n_copies).selectExpr(
+        f"concat('s', id % {n_threads}) AS id", "'A title' AS title", "1L AS score"
+    )
+    rows = sampled_shares(replace(forum, submissions=submissions), "month", 0.1).collect()
+    assert [row[1:] for row in rows] == [(600_000, 60_000, 0.25, 0.75)] * n_months

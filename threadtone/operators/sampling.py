@@ -5,41 +5,49 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.logistic import FLAG_COLUMNS
 from threadtone.operators.forum import ScoredForum, eligible_comments, flag_bodies
-from threadtone.operators.joins import MAX_HOT_KEYS
+from threadtone.operators.prefilter import may_be_among
+from threadtone.operators.versions import VERSION_KEY
+from threadtone.runtime import materialize
 
 _LOTS = 2**30
 
 
-def _most_repeated(rows: DataFrame, key: Column, name: str) -> DataFrame:
-    """At most ``MAX_HOT_KEYS`` repeated keys with their number of rows, marked for broadcast."""
-    repeated = rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) > 1)
-    return F.broadcast(repeated.orderBy(F.desc(name), repeated.columns[0]).limit(MAX_HOT_KEYS))
-
-
 def sampled_shares(forum: ScoredForum, by: str, fraction: float, seed: int = 0) -> DataFrame:
     """Per comment key ``by``: exact ``n_comments``, ``n_sampled`` and the sample's shares.
 
-    A hash of the comment version decides, so row order plays no part, no body is shuffled, and
-    only drawn bodies are tokenized. Identical candidates share that hash and are drawn together.
-    Where the most repeated comments and submissions make such a block large enough to unbalance
-    the sample, ``fraction`` of the block is drawn instead. Either way each candidate's chance is
-    exactly ``fraction``.
+    The identical candidates of one comment version form a block. Of every block, ``fraction`` is
+    drawn, rounded up or down by a hash of the version. So each candidate's chance is exactly
+    ``fraction``, and neither repeats nor row order can unbalance the sample.
+
+    Blocks are counted without their bodies. A second scan scores the drawn ones where they lie.
     """
-    version = F.xxhash64(F.lit(seed), "id", "retrieved_on").alias("version")
-    thread = F.col("id").alias("submission_id")
-    block = F.coalesce("n_fetches", F.lit(1)) * F.coalesce("n_submissions", F.lit(1))
-    lot = F.pmod("version", F.lit(_LOTS)) / _LOTS
-    drawn = F.col("drawn")
-    comments = (
-        eligible_comments(forum.comments)
-        .select("*", version)
-        .join(_most_repeated(forum.comments, version, "n_fetches"), "version", "left")
-        .join(_most_repeated(forum.submissions, thread, "n_submissions"), "submission_id", "left")
-        .withColumn("drawn", F.floor(block * fraction + lot) / block)
-        .withColumn("body", F.when(drawn > 0, F.col("body")).otherwise(""))
+    lot = F.pmod(F.xxhash64(F.lit(seed), *VERSION_KEY), F.lit(_LOTS)) / _LOTS
+
+    def n_drawn(block: Column | int) -> Column:
+        return F.floor(block * fraction + lot)
+
+    comments, size = eligible_comments(forum.comments), F.col("count") * F.col("copies")
+    blocks = forum.with_copies(comments.groupBy(*VERSION_KEY, "submission_id", by).count())
+    blocks = materialize(
+        blocks.select(*VERSION_KEY, by, size.alias("n_comments"), n_drawn(size).alias("n_sampled"))
+    )
+    drawn = blocks.where(F.col("n_sampled") > 0)
+
+    # Most drawn versions are known by their own lot; only the others need to be looked up.
+    by_lot_alone = n_drawn(1) > 0
+    wanted = by_lot_alone | may_be_among(drawn.where(~by_lot_alone).select(VERSION_KEY))
+    flags = flag_bodies(comments.where(wanted), forum.model)
+    flags = flags.select(*VERSION_KEY, *FLAG_COLUMNS.values()).distinct()
+    flagged = drawn.drop("n_comments").join(flags, VERSION_KEY)
+
+    n_sampled = F.coalesce(F.sum("n_sampled"), F.lit(0))
+    shares = [
+        F.try_divide(F.sum(F.col("n_sampled") * F.col(flag)), n_sampled).alias(name)
+        for name, flag in FLAG_COLUMNS.items()
+    ]
+    return (
+        blocks.select(by, "n_comments")
+        .unionByName(flagged, allowMissingColumns=True)
+        .groupBy(by)
+        .agg(F.sum("n_comments").alias("n_comments"), n_sampled.alias("n_sampled"), *shares)
     )
-    sums = {"n_sampled": drawn} | {name: drawn * F.col(flag) for name, flag in FLAG_COLUMNS.items()}
-    n_sampled = F.round("n_sampled").cast("long")
-    shares = [F.try_divide(F.round(name), n_sampled).alias(name) for name in FLAG_COLUMNS]
-    totals = forum.tally(flag_bodies(comments, forum.model), [by], sums)
-    return totals.select(by, "n_comments", n_sampled.alias("n_sampled"), *shares)
