@@ -55,6 +55,12 @@ def test_skew_join_spreads_a_hot_key(spark, n_left, n_right):
         assert largest_task_share(salted) <= 0.5
 
 
+def test_skew_join_spreads_a_hot_key_that_lies_in_one_partition(spark):
+    left, right = keyed(spark, ["hot"] * 4000, "l").repartition("key"), keyed(spark, ["hot"], "r")
+    with settings(spark, UNMERGED_TASKS):
+        assert largest_task_share(skew_join(left, right, "key", left_keys=left)) <= 0.5
+
+
 def test_skew_join_spreads_the_null_keys_of_a_left_join(spark):
     left, right = keyed(spark, [None] * 4000, "l"), keyed(spark, ["a"], "r")
     with settings(spark, UNMERGED_TASKS):

@@ -2,9 +2,10 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.operators.versions import VERSION_KEY
 from threadtone.runtime import is_broadcastable
 
 # Session setting: about how many rows of one key a single task should have to join.
@@ -36,16 +37,24 @@ def _hot_keys(frame: DataFrame, key: str, side: str) -> DataFrame:
     )
 
 
-def _sliced(frame: DataFrame, key: str, hot: DataFrame, own: str, other: str) -> DataFrame:
-    """Put each row in one slice of its own side and copy it to every slice of the other side.
+def _salt(frame: DataFrame) -> Column:
+    """A hash of a row's partition and values, so that a retried task makes the same choice.
 
-    The slice follows from the row's partition, so exact copies spread out as well and a retried
-    task makes the same choice.
+    The partition spreads exact copies, and the values spread a key that lies in one partition. A
+    version's key stands for its other columns, which may then go unread. Floats are left out,
+    because a sum that is computed again can differ in its last digit.
     """
+    exact = [name for name, kind in frame.dtypes if kind in ("string", "bigint", "int", "date")]
+    values = VERSION_KEY if set(VERSION_KEY) <= set(exact) else exact
+    return F.hash(F.lit(0), *values).cast("long") + F.spark_partition_id()
+
+
+def _sliced(frame: DataFrame, key: str, hot: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row in one slice of its own side and copy it to every slice of the other side."""
     counts = {side: F.coalesce(side, F.lit(1)) for side in _SIDES}
     return (
         frame.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn(own, F.spark_partition_id() % counts[own])
+        .withColumn(own, F.pmod(_salt(frame), counts[own]).cast("int"))
         .withColumn(other, F.explode(F.sequence(F.lit(0), counts[other] - 1)))
         .drop("_hot_key")
     )
