@@ -73,6 +73,25 @@ def test_text_fields_are_decoded_but_otherwise_unchanged(spark):
     assert row.retrieved_on == 5
 
 
+@pytest.mark.parametrize("field", ["id", "body"])
+def test_numbers_in_text_fields_load_as_written(spark, field):
+    values = ["1.50", "1e3", "1e400", "-1E+400", "-0", "0", "12345678901234567890.5", "-2.5e-07"]
+    values += ['[1.50,"2.50",{"a":1e400},-0,10,-3]', "[1e400]", "9" * 1200]
+    start = '{"author":"say \\"1.50\\", \\\\","link_id":"0","retrieved_on":-0,"more":[2.0],'
+    start += "" if field == "id" else '"id":"c1",'
+    dump = frame(spark, "comment_dump_lines", lines(f'{start}"{field}": {v} }}' for v in values))
+    rows = good_rows(dump, COMMENTS).orderBy("line_id").collect()
+    assert [row[field] for row in rows] == values
+    assert {(r.author, r.link_id, r.retrieved_on) for r in rows} == {('say "1.50", \\', "0", 0)}
+
+
+def test_deep_nesting_is_set_aside_only_within_a_text_field(spark):
+    nested = "[" * 1200 + "1.0" + "]" * 1200
+    texts = [f'{{"id":"c1","retrieved_on":1,"{field}":{nested}}}' for field in ("more", "body")]
+    parsed = parse_lines(frame(spark, "comment_dump_lines", lines(texts)), COMMENTS)
+    assert [row.reason or row.outcome for row in parsed.collect()] == ["good", "malformed"]
+
+
 def test_field_types_tell_quoted_values_from_bare_ones(spark):
     fields = {
         "string": ['"1"', '""', '"{\\"a\\":\\\\"'],

@@ -7,21 +7,43 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StringType, StructType
-
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    LongType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from threadtone.runtime import unique_name
 from threadtone.sources.files import Files
 from threadtone.sources.line_files import is_blank, read_lines
 
 GOOD, BAD, BLANK = "good", "bad", "blank"
 
-_ENVELOPE = "threadtone-line-5f0c7e1b"
+# Drawn anew in each process, so that no line can hold it.
+_ENVELOPE = unique_name("line")
+_UNLIMITED = str(2**31 - 1)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
 }
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _INTEGER = r"^-?[0-9]+\z"
+# A number that the parser would write differently: one with a fraction or an exponent, or -0.
+_RESPELLED = r"-?[0-9]++[.eE][0-9eE+-]++|-0"
+# The text from the previous match to the next such number outside strings, and that number.
+_NEXT_RESPELLED = (
+    rf'\G(?<before>(?:{_JSON_STRING}|[^"0-9-]++|(?!{_RESPELLED})[0-9-]++)*+)(?<number>{_RESPELLED})'
+)
+# How the parser's text for such a number starts, or for an array or object that holds one.
+_MAY_BE_RESPELLED = r'^(?:-?[0-9]++\.|0\z|"-?Infinity"\z|[\[{][^0-9I]*+[0-9I])'
 
 
 def _with_record(lines: DataFrame, line: Column, record_type: DataType) -> DataFrame:
@@ -35,7 +57,7 @@ def _with_record(lines: DataFrame, line: Column, record_type: DataType) -> DataF
     wrapped = F.concat(F.lit(f'{{"{_ENVELOPE}":['), line, F.lit(f',{{"id":"{_ENVELOPE}"}}]}}'))
     parsed = F.inline_outer(F.array(F.from_json(wrapped, envelope, _STRICT_JSON)))
     items = F.col("_items")
-    intact = F.col("_damage").isNull() & (F.get(items, 1)["id"] == _ENVELOPE)
+    intact = F.isnull("_damage") & (F.size(items) == 2) & (F.get(items, 1)["id"] == _ENVELOPE)
     return (
         lines.select("*", parsed.alias("_items", "_damage"))
         .withColumn("record", F.when(intact, F.get(items, 0)))
@@ -43,16 +65,42 @@ def _with_record(lines: DataFrame, line: Column, record_type: DataType) -> DataF
     )
 
 
+def _with_numbers_as_written(records: DataFrame, names: list[str]) -> DataFrame:
+    """Restore the spelling of numbers in the text fields ``names`` of ``record``.
+
+    The parser passes decimals through a double, which turns ``1.50`` into ``1.5``. The few lines
+    where that may have happened are parsed again, with those numbers wrapped into marked strings.
+    """
+    record = F.col("record")
+    is_doubtful = reduce(or_, [record[name].rlike(_MAY_BE_RESPELLED) for name in names])
+    wrapping = f'${{before}}"{_ENVELOPE}${{number}}{_ENVELOPE}"'
+    wrapped = F.regexp_replace("raw_line", _NEXT_RESPELLED, wrapping)
+    again = F.when(is_doubtful, F.from_json(wrapped, _as_text(names), _STRICT_JSON))
+    restored = record
+    for name in names:
+        unwrapped = F.regexp_replace(F.col("_again")[name], f'"?{_ENVELOPE}"?', "")
+        restored = restored.withField(name, unwrapped)
+    return (
+        records.select("*", F.explode_outer(F.array(again)).alias("_again"))
+        .withColumn("record", F.when(F.isnull("_again"), record).otherwise(restored))
+        .drop("_again")
+    )
+
+
+def _as_text(names: list[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the typed columns of ``schema``, an ``outcome`` and, for bad lines, a ``reason``.
 
     A line is good if it is one JSON object with ``id`` and ``retrieved_on``, and its numeric
     fields are 64-bit integers, bare or quoted. Otherwise it is blank, or bad for the first of the
     reasons ``malformed``, ``missing_key`` and ``bad_number``.
+
+    A value that is no string gives its JSON text in a text field. The parser cannot write that text
+    for a value nested over 1,000 deep, so such a line counts as malformed.
     """
-    as_text = StructType()
-    for name in schema.names:
-        as_text.add(name, StringType())
     record = F.col("record")
     numbers = {
         name: F.when(record[name].rlike(_INTEGER), record[name]).try_cast("long")
@@ -69,8 +117,9 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     typed = [numbers.get(name, record[name]).alias(name) for name in schema.names]
     outcome = F.when(F.col("reason").isNotNull(), BAD).when(blank, BLANK).otherwise(GOOD)
+    records = _with_record(lines, F.col("raw_line"), _as_text(schema.names))
     return (
-        _with_record(lines, F.col("raw_line"), as_text)
+        _with_numbers_as_written(records, [name for name in schema.names if name not in numbers])
         .select(*lines.columns, *typed, reason.alias("reason"))
         .withColumn("outcome", outcome)
     )
