@@ -84,6 +84,11 @@ def table(frame):
     return frame.toArrow().to_pandas()
 
 
+def assert_five_fold_areas(output, n_models, *variant):
+    folds = pd.read_parquet(f"{output}/folds").groupby(["target", *variant], observed=True)
+    assert folds.auc.count().tolist() == [5] * n_models
+
+
 def assert_same_values(actual, expected, columns):
     assert_same_rows(actual[columns].values.tolist(), expected[columns].values.tolist())
 
@@ -163,9 +168,10 @@ def test_split_covers_every_labeled_id(spark, labeled):
 
 
 def test_heldout_areas_match_the_returned_rows(spark, sample, tmp_path):
-    result = table(training.heldout_evaluation(spark, sample.archive, f"{tmp_path}/metrics"))
+    result = table(training.heldout_evaluation(spark, sample.archive, f"{tmp_path}/run"))
     assert_same_values(result, sample.rows, ["id", *TARGETS])
-    metrics = pd.read_parquet(f"{tmp_path}/metrics").set_index(["half", "target"])
+    assert_five_fold_areas(f"{tmp_path}/run", 2)
+    metrics = pd.read_parquet(f"{tmp_path}/run/metrics").set_index(["half", "target"])
     for (half, rows), target in product(result.groupby("half"), TARGETS):
         area = brute_force_auc(rows[f"p_{target}"], rows[target])
         assert area >= 0.65
@@ -216,8 +222,9 @@ def test_grid_search_saves_the_best_penalty(spark, sample, tmp_path):
         assert means.max() >= 0.6
 
 
-def test_longer_ngrams_enlarge_the_vocabulary(spark, sample):
-    result = table(experiments.ngram_order_comparison(spark, sample.archive))
+def test_longer_ngrams_enlarge_the_vocabulary(spark, sample, tmp_path):
+    result = table(experiments.ngram_order_comparison(spark, sample.archive, f"{tmp_path}/run"))
+    assert_five_fold_areas(f"{tmp_path}/run", 6, "max_n")
     words, pairs, triples = result.groupby("max_n").vocabulary_size.max()
     assert words < pairs < triples == len(sample.terms) - 1
     assert (len(result), result.n_test.nunique()) == (6, 1)
@@ -235,9 +242,10 @@ def test_a_telling_vote_score_shows_as_gain(spark, tmp_path):
         "with_both": (180, 0, 1.0, 0.5),
     }
     assert_same_rows(
-        experiments.score_feature_gain(spark, archive).collect(),
+        experiments.score_feature_gain(spark, archive, f"{tmp_path}/run").collect(),
         [(target, name, *expected[name]) for target, name in product(TARGETS, expected)],
     )
+    assert_five_fold_areas(f"{tmp_path}/run", 8, "feature_set")
 
 
 def test_tuned_thresholds_are_saved_and_judged_on_the_test_half(spark, sample, tmp_path):

@@ -1,12 +1,13 @@
 """Logistic classifiers over term presence, and the two ways to score rows with them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,8 @@ from threadtone.functions.text import terms_of_slots, word_slots
 from threadtone.operators.lookup import with_dictionary_matches
 from threadtone.operators.vocabulary import Vocabulary
 
+_MATCH = "struct<n_known: int, sums: array<double>>"
+
 
 @dataclass(frozen=True, eq=False)
 class Classifier:
@@ -45,26 +48,38 @@ class TermModel:
         return {name: classifier.intercept for name, classifier in self.classifiers.items()}
 
     @cached_property
-    def _match(self) -> Callable[[Column], Column]:
-        vocabulary = self.vocabulary.shared
+    def _shared_weights(self) -> Broadcast:
         matrix = np.stack([classifier.weights for classifier in self.classifiers.values()])
-        weights = SparkSession.active().sparkContext.broadcast(matrix)
+        return SparkSession.active().sparkContext.broadcast(matrix)
 
-        @F.arrow_udf("struct<n_known: int, sums: array<double>>")
+    def score(self, frame: DataFrame, cleaned: Column) -> DataFrame:
+        """Add ``n_known``, the distinct known terms, and log-odds ``z_<name>`` per classifier."""
+        vocabulary, weights = self.vocabulary.shared, self._shared_weights
+
+        @F.arrow_udf(_MATCH)
         def sum_term_weights(texts: pa.Array) -> pa.Array:
             return weight_sums(known_indices(texts, *vocabulary.value), weights.value)
 
-        return sum_term_weights
+        return self._with_log_odds(frame, sum_term_weights(cleaned))
 
-    def score(self, frame: DataFrame, cleaned: Column) -> DataFrame:
-        """Add ``n_known``, the distinct known terms, and log-odds ``z_<name>`` per classifier."""
+    def score_vectors(self, frame: DataFrame, vectors: Column) -> DataFrame:
+        """As :meth:`score`, for texts that :meth:`Vocabulary.vectors` has already looked up."""
+        weights = self._shared_weights
+
+        @F.arrow_udf(_MATCH)
+        def sum_vector_weights(indices: pa.Array) -> pa.Array:
+            return weight_sums(indices, weights.value)
+
+        return self._with_log_odds(frame, sum_vector_weights(F.unwrap_udt(vectors)["indices"]))
+
+    def _with_log_odds(self, frame: DataFrame, match: Column) -> DataFrame:
         added = {"n_known": F.col("_match.n_known")}
         for position, (name, classifier) in enumerate(self.classifiers.items()):
             z = F.col("_match.sums")[position] + classifier.intercept
             for column, weight in classifier.column_weights.items():
                 z += F.col(column) * weight
             added[f"z_{name}"] = z
-        return frame.withColumn("_match", self._match(cleaned)).withColumns(added).drop("_match")
+        return frame.withColumn("_match", match).withColumns(added).drop("_match")
 
     def with_term_ids(self, frame: DataFrame, cleaned: Column) -> DataFrame:
         """Add ``term_ids``: the ``term_id`` in :meth:`weight_table` of each known term."""

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, replace
 from functools import partial
 from itertools import product
 from statistics import fmean
@@ -21,7 +21,13 @@ from threadtone.operators.metrics import areas_under_roc, weighted_sum
 from threadtone.operators.models import Classifier, TermModel
 from threadtone.operators.ngrams import term_counts
 from threadtone.operators.vocabulary import MAX_TERMS, MIN_DOC_COUNT, Vocabulary, choose_terms
-from threadtone.runtime import MAX_CONCURRENT_ACTIONS, concurrently, materialize
+from threadtone.runtime import (
+    MAX_CONCURRENT_ACTIONS,
+    cached,
+    concurrently,
+    materialize,
+    small_table,
+)
 
 DEFAULT_SEED = 42
 
@@ -81,7 +87,6 @@ class Trainer:
         self.settings = settings
         self.targets = tuple(targets)
         self.folds = tuple(folds)
-        self.fitting_examples = examples.where(F.col("fold").isin(*folds))
 
         counts = term_counts(examples, settings.max_n)
         terms = choose_terms(counts, settings.min_doc_count, settings.max_terms)
@@ -95,7 +100,8 @@ class Trainer:
             self.spark, partial(Vocabulary.from_table, terms, settings.max_n), totals.collect
         )
         presence = self.vocabulary.vectors(F.col("cleaned")).alias("terms")
-        self._vectors = materialize(self.fitting_examples.select("*", presence).drop("cleaned"))
+        fitting = examples.where(F.col("fold").isin(*folds))
+        self.vectors = materialize(fitting.select("*", presence).drop("cleaned"))
 
     def count(self, folds: Sequence[int], total: str = "n_rows") -> int:
         """The number of labeled rows in ``folds``, or of those whose target ``total`` is 1."""
@@ -105,7 +111,7 @@ class Trainer:
         """A model with one classifier per entry of ``fits``, fitted side by side."""
         # The more fits run at once, the fewer tasks each one needs to keep all cores busy.
         per_task = _MIN_EXAMPLES_PER_TASK * min(len(fits), MAX_CONCURRENT_ACTIONS)
-        vectors = self._vectors.coalesce(1 + self.count(self.folds, "n_examples") // per_task)
+        vectors = self.vectors.coalesce(1 + self.count(self.folds, "n_examples") // per_task)
         fitted = concurrently(self.spark, *[partial(self._fit, f, vectors) for f in fits.values()])
         notes = {
             "settings": asdict(self.settings),
@@ -114,10 +120,10 @@ class Trainer:
         }
         return TermModel(self.vocabulary, dict(zip(fits, fitted)), notes=notes)
 
-    def fit_targets(self) -> TermModel:
+    def fit_targets(self, columns: tuple[str, ...] = ()) -> TermModel:
         """One classifier per target, for settings that leave no choice of penalty."""
         (penalty,) = self.settings.penalties
-        return self.fit({target: Fit(target, penalty) for target in self.targets})
+        return self.fit({target: Fit(target, penalty, None, columns) for target in self.targets})
 
     def _fit(self, fit: Fit, vectors: DataFrame) -> Classifier:
         folds = [fold for fold in self.folds if fold != fit.spared_fold]
@@ -183,26 +189,35 @@ class CrossValidation:
         """Each target's penalty with the best mean area under ROC, ties going to the smaller."""
         return {score.target: score.penalty for score in self.scores if score.chosen}
 
+    def table(self) -> DataFrame:
+        """The fold scores, one row each."""
+        return small_table(
+            self.predictions.sparkSession,
+            map(astuple, self.scores),
+            "target string, penalty double, fold int, n_rows bigint, auc double, mean_auc double, "
+            "chosen boolean",
+        )
+
 
-def _out_of_fold_predictions(trainer: Trainer) -> DataFrame:
+def _out_of_fold_predictions(trainer: Trainer, columns: tuple[str, ...]) -> DataFrame:
     """Each training example's log-odds under the classifiers that were fitted without its fold."""
     fits, predictions = {}, []
     trials = product(trainer.targets, trainer.settings.penalties)
     for number, (target, penalty) in enumerate(trials):
-        by_fold = {f"trial{number}_{fold}": Fit(target, penalty, fold) for fold in TRAINING_FOLDS}
+        by_fold = {f"trial{number}_{k}": Fit(target, penalty, k, columns) for k in TRAINING_FOLDS}
         fits |= by_fold
         z = F.get(F.array(*map(log_odds, by_fold)), "fold")
         predictions.append({"target": target, "penalty": penalty, "z": z, "truth": F.col(target)})
-    scored = trainer.fit(fits).score(trainer.fitting_examples, F.col("cleaned"))
+    scored = trainer.fit(fits).score_vectors(trainer.vectors, F.col("terms"))
     return scored.select("fold", "weight", fan_out(predictions))
 
 
-def cross_validate(trainer: Trainer) -> CrossValidation:
+def cross_validate(trainer: Trainer, columns: tuple[str, ...] = ()) -> CrossValidation:
     """Five-fold cross-validation of every target and penalty on the training half.
 
     All fold classifiers are fitted side by side, then judged together in one pass.
     """
-    predictions = _out_of_fold_predictions(trainer)
+    predictions = _out_of_fold_predictions(trainer, columns)
     areas = areas_under_roc(predictions, ["target", "penalty", "fold"])
     scores = []
     for target in trainer.targets:
@@ -219,14 +234,19 @@ def cross_validate(trainer: Trainer) -> CrossValidation:
     return CrossValidation(scores, predictions)
 
 
-def train(trainer: Trainer) -> tuple[TermModel, CrossValidation]:
-    """Cross-validate, then refit each target on the whole training half with its best penalty."""
-    if len(trainer.settings.penalties) == 1:
-        validation, model = concurrently(
-            trainer.spark, partial(cross_validate, trainer), trainer.fit_targets
-        )
-    else:
-        validation = cross_validate(trainer)
-        model = trainer.fit({t: Fit(t, best) for t, best in validation.chosen_penalties.items()})
+def train(trainer: Trainer, columns: tuple[str, ...] = ()) -> tuple[TermModel, CrossValidation]:
+    """Cross-validate, then refit each target on the whole training half with its best penalty.
+
+    ``columns`` are numeric columns of the examples that serve as features beside the terms.
+    """
+    validate = partial(cross_validate, trainer, columns)
+    with cached(trainer.vectors):
+        if len(trainer.settings.penalties) == 1:
+            refit = partial(trainer.fit_targets, columns)
+            validation, model = concurrently(trainer.spark, validate, refit)
+        else:
+            validation = validate()
+            chosen = validation.chosen_penalties.items()
+            model = trainer.fit({t: Fit(t, best, None, columns) for t, best in chosen})
     notes = {**model.notes, "cross_validation": [asdict(score) for score in validation.scores]}
     return replace(model, notes=notes), validation

@@ -4,7 +4,7 @@ Variants always share one split, and the test half only ever judges them.
 """
 
 import math
-from dataclasses import astuple, replace
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 from itertools import product
@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.comments import without_kind
 from threadtone.functions.dates import utc_month
 from threadtone.functions.labels import ALL_FOLDS, TARGETS, TEST_FOLD
-from threadtone.functions.logistic import log_odds, probabilities
-from threadtone.functions.rows import fan_out
+from threadtone.functions.logistic import probabilities
 from threadtone.functions.text import MAX_N
 from threadtone.operators.examples import as_labeled_rows, training_examples
 from threadtone.operators.joins import skew_join
@@ -28,10 +27,11 @@ from threadtone.operators.metrics import (
     weighted_sum,
 )
 from threadtone.operators.models import TermModel
-from threadtone.operators.training import DEFAULT_SEED, Fit, Trainer, TrainingSettings, train
+from threadtone.operators.training import Trainer, TrainingSettings, train
 from threadtone.operators.versions import latest_versions
 from threadtone.plans.features import archive_examples, archive_training_examples
-from threadtone.runtime import concurrently, materialize, run_folder, small_table
+from threadtone.runtime import cached, concurrently, materialize, run_folder, small_table
+from threadtone.sources.files import Files
 from threadtone.sources.model_store import ModelFolder
 from threadtone.sources.tables import Archive, store
 
@@ -49,29 +49,43 @@ def _scored_test_half(examples: DataFrame, model: TermModel) -> DataFrame:
     return model.score(examples.where(F.col("fold") == TEST_FOLD), F.col("cleaned"))
 
 
+def _held_out_areas(
+    examples: DataFrame, trainer: Trainer, fold_table: str, columns: tuple[str, ...] = ()
+) -> dict[str, float | None]:
+    """Train one variant, store its fold scores, and give each target's area on the test half."""
+    model, validation = train(trainer, columns)
+    store(validation.table(), fold_table)
+    areas = areas_under_roc(target_predictions(_scored_test_half(examples, model)), ["target"])
+    return {target: areas.get((target,)) for target in TARGETS}
+
+
 def penalty_grid_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Choose each classifier's penalty by cross-validation; save the refitted winners."""
     examples = archive_training_examples(Archive(spark, data_dir))
     model, validation = train(Trainer(examples, TrainingSettings(penalties=PENALTY_GRID)))
     ModelFolder(spark, output or run_folder(spark, "model")).save(model)
-    return small_table(
-        spark,
-        map(astuple, validation.scores),
-        "target string, penalty double, fold int, n_rows bigint, auc double, mean_auc double, "
-        "chosen boolean",
-    )
+    return validation.table()
 
 
-def ngram_order_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether pairs and triples earn their larger vocabulary, by held-out area under ROC."""
-    examples = archive_training_examples(Archive(spark, data_dir))
+def ngram_order_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: TrainingSettings = TrainingSettings(),
+) -> DataFrame:
+    """Whether pairs and triples earn their larger vocabulary, by held-out area under ROC.
+
+    Each variant is cross-validated; the areas of its folds are written to ``<output>/folds``.
+    """
+    folder = output or run_folder(spark, "ngram-orders")
+    Files(spark).refuse_existing(folder)
+    examples = archive_training_examples(Archive(spark, data_dir), seed=settings.seed)
 
     def evaluate(max_n: int) -> list[tuple]:
-        trainer = Trainer(examples, TrainingSettings(max_n=max_n))
-        scored = _scored_test_half(examples, trainer.fit_targets())
-        areas = areas_under_roc(target_predictions(scored), ["target"])
+        trainer = Trainer(examples, replace(settings, max_n=max_n))
+        areas = _held_out_areas(examples, trainer, f"{folder}/folds/max_n={max_n}")
         sizes = len(trainer.vocabulary), trainer.count([TEST_FOLD])
-        return [(target, max_n, *sizes, areas.get((target,))) for target in TARGETS]
+        return [(target, max_n, *sizes, areas[target]) for target in TARGETS]
 
     variants = concurrently(spark, *[partial(evaluate, n) for n in range(1, MAX_N + 1)])
     return small_table(
@@ -88,7 +102,7 @@ def _score_features(score: Column, name: str) -> list[Column]:
     return [F.coalesce(magnitude, F.lit(0.0)).alias(name), absent.alias(f"no_{name}")]
 
 
-def _examples_with_scores(archive: Archive) -> DataFrame:
+def _examples_with_scores(archive: Archive, seed: int) -> DataFrame:
     fetches = archive.table("forum_submissions").select("id", "score", "retrieved_on")
     latest = latest_versions(fetches).selectExpr("id AS thread", "score AS thread_score")
     thread = without_kind(F.col("link_id")).alias("thread")
@@ -96,7 +110,7 @@ def _examples_with_scores(archive: Archive) -> DataFrame:
     threads = archive.table("forum_comments").select(thread)
     return training_examples(
         skew_join(examples, latest, "thread", "left", left_keys=threads),
-        DEFAULT_SEED,
+        seed,
         *_score_features(F.col("score"), "comment_score"),
         *_score_features(F.col("thread_score"), "submission_score"),
     )
@@ -111,27 +125,33 @@ def _complete_rows(examples: DataFrame) -> dict[str, int]:
     return examples.agg(*counts).fillna(0).first().asDict()
 
 
-def score_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_feature_gain(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: TrainingSettings = TrainingSettings(),
+) -> DataFrame:
     """Whether comment and submission vote scores raise the held-out area under ROC.
 
-    Rows that lack a score still take part; ``n_complete`` counts those that lack none.
+    Rows that lack a score still take part; ``n_complete`` counts those that lack none. Each variant
+    is cross-validated; the areas of its folds are written to ``<output>/folds``.
     """
-    examples = _examples_with_scores(Archive(spark, data_dir))
-    trainer = Trainer(examples)
-    (penalty,) = trainer.settings.penalties
-    fits = {}
-    for target, (feature_set, scores) in product(TARGETS, FEATURE_SETS.items()):
-        columns = (*scores, *[f"no_{score}" for score in scores])
-        fits[f"{target}_{feature_set}"] = Fit(target, penalty, columns=columns)
-    per_fit = fan_out(
-        {"fit": name, "z": log_odds(name), "truth": F.col(fit.target)} for name, fit in fits.items()
-    )
-    predictions = _scored_test_half(examples, trainer.fit(fits)).select("weight", per_fit)
-    areas, n_complete = areas_under_roc(predictions, ["fit"]), _complete_rows(examples)
+    folder = output or run_folder(spark, "score-features")
+    Files(spark).refuse_existing(folder)
+    examples = _examples_with_scores(Archive(spark, data_dir), settings.seed)
+    trainer = Trainer(examples, settings)
+
+    def evaluate(feature_set: str) -> dict[str, float | None]:
+        scores, folds = FEATURE_SETS[feature_set], f"{folder}/folds/feature_set={feature_set}"
+        return _held_out_areas(examples, trainer, folds, (*scores, *[f"no_{s}" for s in scores]))
+
+    with cached(trainer.vectors):
+        found = concurrently(spark, *[partial(evaluate, name) for name in FEATURE_SETS])
+    areas, n_complete = dict(zip(FEATURE_SETS, found)), _complete_rows(examples)
     rows = []
     for target, feature_set in product(TARGETS, FEATURE_SETS):
-        area = areas.get((f"{target}_{feature_set}",))
-        gain = None if area is None else area - areas[(f"{target}_terms",)]
+        area = areas[feature_set][target]
+        gain = None if area is None else area - areas["terms"][target]
         sizes = trainer.count(ALL_FOLDS), n_complete[feature_set]
         rows.append((target, feature_set, *sizes, area, gain))
     return small_table(

@@ -35,9 +35,11 @@ def archive_examples(archive: Archive, subjects: tuple[str, ...] = ()) -> DataFr
     return labeled_examples(labels, comments, subjects)
 
 
-def archive_training_examples(archive: Archive, *extra: str | Column) -> DataFrame:
-    """The archive's examples, split with the default seed and checkpointed for repeated use."""
-    return training_examples(archive_examples(archive), DEFAULT_SEED, *extra)
+def archive_training_examples(
+    archive: Archive, *extra: str | Column, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The archive's examples, split by ``seed`` and checkpointed for repeated use."""
+    return training_examples(archive_examples(archive), seed, *extra)
 
 
 def label_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,15 +106,24 @@ def reload_models_and_score(
     return score_from_folder(fresh, folder, "loaded_").drop("body")
 
 
-def heldout_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def heldout_evaluation(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    settings: TrainingSettings = TrainingSettings(),
+) -> DataFrame:
     """Every labeled row's probabilities, and the area under ROC of the half it belongs to.
 
-    The classifiers see only the training half. The metrics are also written as a table.
+    The classifiers are cross-validated and fitted on the training half only. The areas of the
+    halves are written to the table ``<output>/metrics``, and those of the folds to ``folds``.
     """
-    examples = archive_training_examples(Archive(spark, data_dir))
-    model = Trainer(examples).fit_targets()
+    folder = output or run_folder(spark, "evaluation")
+    Files(spark).refuse_existing(folder)
+    examples = archive_training_examples(Archive(spark, data_dir), seed=settings.seed)
+    model, validation = train(Trainer(examples, settings))
+    store(validation.table(), f"{folder}/folds")
     scored = materialize(model.score(examples, F.col("cleaned")).drop("cleaned"))
-    metrics = store(quality_by_half(scored), output or run_folder(spark, "metrics"))
+    metrics = store(quality_by_half(scored), f"{folder}/metrics")
     areas = [F.max(F.when(F.col("target") == t, F.col("auc"))).alias(f"auc_{t}") for t in TARGETS]
     one_row_per_half = metrics.groupBy("half").agg(*areas)
     return (

@@ -50,6 +50,9 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors within a block. Lost parts are computed again."""
+    if frame.is_cached:
+        yield frame
+        return
     try:
         yield frame.persist()
     finally:
