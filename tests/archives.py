@@ -90,20 +90,34 @@ def frame(spark, name, rows):
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def deliver(archive, table, rows):
+    """Let one more file land in a table that is a folder."""
+    folder = archive / f"{table}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+
+
 def side_tables():
     saved_at = datetime(2018, 1, 1, tzinfo=UTC)
     models = {2: {"awful": (1.0, 1.0), "plan": (-0.5, 1.0)}, 5: {}, 7: MODEL_TERMS}
+    intercepts = {"pos_intercept": -1.5, "neg_intercept": -1.25}
     regions = ["Utah", "Utah", "Texas", "Maine", "Puerto Rico", "District of Columbia"]
     return {
-        "saved_models": [
-            {"model_id": id, "saved_at": saved_at, "pos_intercept": -1.5, "neg_intercept": -1.25}
-            for id in models
-        ],
+        "saved_models": [{"model_id": id, "saved_at": saved_at, **intercepts} for id in models],
         "saved_model_terms": [
             {"model_id": id, "term": term, "pos_weight": pos, "neg_weight": neg}
             for id, terms in models.items()
             for term, (pos, neg) in terms.items()
         ],
+        "subject_models": [
+            {"model_id": id, "subject": subject, "saved_at": saved_at, **intercepts}
+            for id, subject in {2: "a", 7: "a", 8: "main", 9: "B"}.items()
+        ],
+        "subject_model_terms": [
+            {"model_id": id, "term": term, "pos_weight": neg, "neg_weight": pos}
+            for id in (7, 8)
+            for term, (pos, neg) in MODEL_TERMS.items()
+        ],
         "map_shapes": [{"shape_id": id, "region_name": name} for id, name in enumerate(regions)],
         "contraction_forms": [
             {"bare": "dont", "spelled": "don't"},

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from tests.archives import DAY, MAY_2017, MISDATED, comment, frame, submission
+from tests.archives import DAY, MAY_2017, MISDATED, comment, frame, submission, write_archive
 from tests.support import Stopped, assert_matches_sql, assert_same_rows, stopping_before_commits
 from threadtone.plans import backfill_sql, merge_sql, refresh_sql, scoring_sql
 from threadtone.plans.backfill import MonthlyFlags, resume_monthly_scoring
@@ -12,7 +12,7 @@ from threadtone.plans.merge import LatestVersions
 from threadtone.plans.refresh import DailySentiment, refresh_daily_sentiment
 from threadtone.plans.scoring import scored_archive
 from threadtone.sources.json_dumps import good_rows
-from threadtone.sources.model_store import newest_saved_model
+from threadtone.sources.model_store import model_from_tables, newest_saved_model
 from threadtone.sources.schemas import SUBMISSIONS
 from threadtone.sources.tables import Archive
 
@@ -83,12 +83,30 @@ def test_refresh_corrects_adds_and_removes_days(spark, empty_archive, tmp_path):
     assert apply([edited, turned_into_a_quote, stale], "late") == {1: 0, 3: 1, 4: 1}
 
 
-def test_stored_flags_are_never_continued_with_another_model(spark, empty_archive, tmp_path):
-    forum = scored_archive(spark, empty_archive)
-    stricter = replace(forum.model, thresholds={"positive": 0.9, "negative": 0.9})
+@pytest.mark.parametrize("difference", ["thresholds", "weights"])
+def test_stored_flags_are_never_continued_with_another_model(
+    spark, empty_archive, tmp_path, difference
+):
+    forum, archive = scored_archive(spark, empty_archive), Archive(spark, empty_archive)
+    other = replace(forum.model, thresholds={"positive": 0.9, "negative": 0.9})
+    if difference == "weights":
+        older = archive.table("saved_models").where("model_id = 2").first()
+        other = model_from_tables({"": older}, archive.table("saved_model_terms"))
+        assert other.intercepts == forum.model.intercepts
     MonthlyFlags(spark, f"{tmp_path}/months").backfill(forum)
     with pytest.raises(FileExistsError, match="another model"):
-        MonthlyFlags(spark, f"{tmp_path}/months").backfill(replace(forum, model=stricter))
+        MonthlyFlags(spark, f"{tmp_path}/months").backfill(replace(forum, model=other))
     DailySentiment(spark, f"{tmp_path}/days", forum.model)
     with pytest.raises(FileExistsError, match="another model"):
-        DailySentiment(spark, f"{tmp_path}/days", stricter)
+        DailySentiment(spark, f"{tmp_path}/days", other)
+
+
+def test_times_in_the_wrong_unit_cost_the_backfill_no_rows(spark, tmp_path):
+    times = [MAY_2017 + 31 * DAY * month for month in range(4)]
+    times += [MAY_2017 * 1000, MAY_2017 * 10**9, -(2**63), None]
+    comments = [comment(f"c{n}", created_utc=time) for n, time in enumerate(times)]
+    archive = write_archive(tmp_path, forum_comments=comments, forum_submissions=[submission("s1")])
+    forum, table = scored_archive(spark, archive), MonthlyFlags(spark, f"{tmp_path}/months")
+    table.backfill(forum)
+    assert table.read().count() == len(times)
+    assert_same_rows(table.read().drop("month").collect(), forum.candidates().collect())

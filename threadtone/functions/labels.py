@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TARGETS = ("positive", "negative")
-SUBJECTS = ("a", "b", "main")
+MAIN_SUBJECT = "main"
+SUBJECTS = ("a", "b", MAIN_SUBJECT)
 
 N_FOLDS = 5
 TRAINING_FOLDS = tuple(range(N_FOLDS))

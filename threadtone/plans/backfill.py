@@ -1,7 +1,9 @@
 """Scoring the archive month by month, so that a stopped run can be picked up again."""
 
 import uuid
+from functools import reduce
 from itertools import batched
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +17,14 @@ from threadtone.sources.model_store import pin_model
 
 
 def _posted_in(months: tuple[Row, ...]) -> Column:
-    """A filter for ``months`` whose time range lets the scan skip the other months' files."""
+    """A filter for ``months`` whose time ranges let the scan skip the other months' files.
+
+    The unknown month has a range too, if some of its times are not null but too large for a date.
+    """
     created = F.col("created_utc")
-    dated = [month for month in months if month.month != UNKNOWN_MONTH]
-    in_range = created.between(dated[0].first, dated[-1].last) if dated else F.lit(False)
-    if len(dated) < len(months):
-        in_range |= created.isNull()
-    return in_range & utc_month(created).isin([month.month for month in months])
+    ranges = [created.between(row.first, row.last) for row in months if row.first is not None]
+    ranges += [created.isNull() for row in months if row.month == UNKNOWN_MONTH]
+    return reduce(or_, ranges) & utc_month(created).isin([row.month for row in months])
 
 
 class MonthlyFlags:
@@ -58,9 +61,13 @@ class MonthlyFlags:
         return sorted(row for row in months.collect() if row.month not in complete)
 
     def backfill(
-        self, forum: ScoredForum, months_per_step: int = 12, max_months: int | None = None
+        self, forum: ScoredForum, months_per_step: int = 3, max_months: int | None = None
     ) -> list[str]:
-        """Score the incomplete months, stopping after ``max_months``; return those scored."""
+        """Score the incomplete months, stopping after ``max_months``; return those scored.
+
+        A stop loses at most one step. Each step scans the archive again, unless its files are
+        ordered by time.
+        """
         pin_model(self.spark, self.folder, forum.model)
         months = self.pending_months(forum)[:max_months]
         for step in batched(months, months_per_step):

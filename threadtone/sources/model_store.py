@@ -3,10 +3,12 @@
 import json
 from collections.abc import Mapping
 from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.functions.labels import MAIN_SUBJECT, SUBJECTS
 from threadtone.functions.logistic import FLAG_COLUMNS
 from threadtone.operators.models import Classifier, Model, TableModel, TermModel
 from threadtone.operators.vocabulary import MAX_TERMS, Vocabulary
@@ -82,13 +84,21 @@ class ModelFolder:
         return TermModel(vocabulary, classifiers, record["thresholds"], record["notes"])
 
 
-def pin_model(spark: SparkSession, folder: str, model: Model) -> None:
-    """Tie a folder of results to the first model used for it, so flags of two models never mix.
+def _fingerprint(spark: SparkSession, model: Model) -> dict:
+    """All that decides a model's flags. Terms and weights enter as a sum of hashes, in any order."""
+    hashed = F.xxhash64("term", *sorted(model.intercepts)).cast("decimal(38, 0)")
+    n_terms, total = model.weight_table(spark).agg(F.count("*"), F.sum(hashed)).first()
+    return {
+        "intercepts": dict(model.intercepts),
+        "thresholds": dict(model.thresholds),
+        "n_terms": n_terms,
+        "weighted_terms": str(total),
+    }
 
-    Intercepts and thresholds serve as the model's fingerprint.
-    """
-    files, path = Files(spark), f"{folder}/_model.json"
-    fingerprint = {"intercepts": dict(model.intercepts), "thresholds": dict(model.thresholds)}
+
+def pin_model(spark: SparkSession, folder: str, model: Model) -> None:
+    """Tie a folder of results to the first model used for it, so flags of two models never mix."""
+    files, path, fingerprint = Files(spark), f"{folder}/_model.json", _fingerprint(spark, model)
     if not files.exists(path):
         files.create_text(path, json.dumps(fingerprint))
     elif json.loads(files.read_text(path)) != fingerprint:
@@ -124,22 +134,47 @@ def model_from_tables(
     return TermModel(Vocabulary(rows["term"].combine_chunks()), classifiers)
 
 
-def _saved_rows(catalogue: DataFrame) -> list[Row]:
+def saved_rows(catalogue: DataFrame) -> list[Row]:
+    """The rows of a table of saved models, oldest first. There must be at least one."""
     rows = sorted(catalogue.drop("saved_at").collect())
     if not rows:
         raise MissingModelError("The archive holds no saved model.")
     return rows
 
 
+def _newest_row(archive: Archive) -> Row:
+    return saved_rows(archive.table("saved_models").orderBy(F.desc("model_id")).limit(1))[0]
+
+
 def newest_saved_model(archive: Archive) -> Model:
     """The archive's saved model with the greatest ``model_id``."""
-    (newest,) = _saved_rows(archive.table("saved_models").orderBy(F.desc("model_id")).limit(1))
-    return model_from_tables({"": newest}, archive.table("saved_model_terms"))
+    return model_from_tables({"": _newest_row(archive)}, archive.table("saved_model_terms"))
+
+
+def newest_subject_models(archive: Archive) -> tuple[Model, list[str]]:
+    """Each subject's newest model as one, with the prefixes ``<subject>_``, and those subjects.
+
+    The main subject's models are the ``saved_models``, and the others' are the ``subject_models``.
+    A subject without a model is left out.
+    """
+    others = archive.table("subject_models").where(F.col("subject") != MAIN_SUBJECT)
+    catalogue = archive.table("saved_models").withColumn("subject", F.lit(MAIN_SUBJECT))
+    catalogue = catalogue.unionByName(others).where(F.col("subject").isin(*SUBJECTS))
+    newest = catalogue.groupBy("subject").agg(F.max_by(F.struct("*"), "model_id").alias("newest"))
+    # The two tables number their models independently, so the subject serves as the id here.
+    rows, terms = {}, []
+    for saved in saved_rows(newest.select("newest.*")):
+        table = "saved_model_terms" if saved.subject == MAIN_SUBJECT else "subject_model_terms"
+        own = archive.table(table).where(F.col("model_id") == saved.model_id)
+        terms.append(own.withColumn("model_id", F.lit(saved.subject)))
+        rows[f"{saved.subject}_"] = Row(**saved.asDict() | {"model_id": saved.subject})
+    subjects = [saved.subject for saved in rows.values()]
+    return model_from_tables(rows, reduce(DataFrame.union, terms)), subjects
 
 
 def all_saved_models(archive: Archive) -> tuple[Model, dict[int, str]]:
     """All saved models as one, and the prefix of each ``model_id``'s classifiers, oldest first."""
-    catalogue = _saved_rows(archive.table("saved_models"))
+    catalogue = saved_rows(archive.table("saved_models"))
     rows = {f"model{position}_": row for position, row in enumerate(catalogue)}
     prefixes = {row.model_id: prefix for prefix, row in rows.items()}
     return model_from_tables(rows, archive.table("saved_model_terms")), prefixes

@@ -39,6 +39,7 @@ SUBMISSIONS = _schema(
 )
 LABELS = _schema(comment_id=_TEXT, label_a=_TEXT, label_b=_TEXT, label_main=_TEXT)
 LINES = _schema(line_id=_LONG, file_name=_TEXT, raw_line=_TEXT)
+MODEL_TERMS = _schema(model_id=_LONG, term=_TEXT, pos_weight=_DOUBLE, neg_weight=_DOUBLE)
 
 TABLES = {
     "forum_comments": COMMENTS,
@@ -50,9 +51,15 @@ TABLES = {
     "saved_models": _schema(
         model_id=_LONG, saved_at=TimestampType(), pos_intercept=_DOUBLE, neg_intercept=_DOUBLE
     ),
-    "saved_model_terms": _schema(
-        model_id=_LONG, term=_TEXT, pos_weight=_DOUBLE, neg_weight=_DOUBLE
+    "saved_model_terms": MODEL_TERMS,
+    "subject_models": _schema(
+        model_id=_LONG,
+        subject=_TEXT,
+        saved_at=TimestampType(),
+        pos_intercept=_DOUBLE,
+        neg_intercept=_DOUBLE,
     ),
+    "subject_model_terms": MODEL_TERMS,
     "map_shapes": _schema(shape_id=_LONG, region_name=_TEXT),
     "contraction_forms": _schema(bare=_TEXT, spelled=_TEXT),
 }
