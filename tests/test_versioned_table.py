@@ -50,6 +50,14 @@ def test_a_merge_into_a_compacted_table_rewrites_only_the_range_it_touches(spark
     assert table.read().agg(F.count("*"), F.sum("n")).first() == (820, 840)
 
 
+def test_many_small_appends_leave_few_files(table, monkeypatch):
+    monkeypatch.setattr("threadtone.sources.versioned_table.MAX_SMALL_WRITES", 3)
+    for key in range(8):
+        table.append(rows(table, (key, 1)), batch_id=key)
+    assert len(table.files()) <= 3
+    assert_same_rows(table.read().collect(), [(key, 1) for key in range(8)])
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     first, second = CommitLog(spark, str(tmp_path)), CommitLog(spark, str(tmp_path))
     base = second.newest()
@@ -65,6 +73,7 @@ def test_compaction_never_swallows_a_write_that_overtakes_it(spark, table, monke
     by_range = frame_type.repartitionByRange
 
     def overtaken(frame, *key):
+        monkeypatch.undo()
         table.append(rows(table, (2, 2)))
         return by_range(frame, *key)
 

@@ -54,7 +54,7 @@ class LatestVersions:
             )
             return both.select(winner.otherwise(old).alias("row")).select("row.*")
 
-        self.table.merge(latest_versions(versions), keep_newer)
+        self.table.merge(latest_versions(versions), keep_newer, newer_by="retrieved_on")
         kept = F.col("merged_in") != this_merge
         return self.table.read().select(
             *self._columns,

@@ -7,7 +7,7 @@ from threadtone.functions.comments import in_own_voice
 from threadtone.operators.forum import comment_facts, counted, flag_bodies, summed, with_shares
 from threadtone.operators.models import Model
 from threadtone.operators.versions import latest_versions
-from threadtone.runtime import concurrently, materialize, run_folder
+from threadtone.runtime import cached, concurrently, materialize, run_folder
 from threadtone.sources.json_dumps import good_rows
 from threadtone.sources.model_store import newest_saved_model, pin_model
 from threadtone.sources.schemas import COMMENTS, SUBMISSIONS
@@ -16,6 +16,7 @@ from threadtone.sources.versioned_table import VersionedTable
 
 _DAYS = "day date, n_comments bigint, positive double, negative double"
 _FLAGS = "id string, retrieved_on bigint, submission_id string, day date, pos int, neg int"
+_THREADS = "submission_id string"
 
 
 def _on_days(rows: DataFrame, days: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -41,7 +42,7 @@ class DailySentiment:
         self.model = model
         self.days = VersionedTable(spark, f"{folder}/days", _DAYS, key=["day"])
         self.flags = VersionedTable(spark, f"{folder}/flags", _FLAGS, key=["id"])
-        self.threads = VersionedTable(spark, f"{folder}/threads", "submission_id string")
+        self.threads = VersionedTable(spark, f"{folder}/threads", _THREADS, key=["submission_id"])
 
     def start_from(self, archive: Archive) -> None:
         """Take in the archive's comments and submissions, unless an earlier run finished that."""
@@ -54,11 +55,8 @@ class DailySentiment:
         The days are written first, as absolute values. A run that stops before the other two
         tables are written finds the same changes again, so rerunning is always safe.
         """
-        ids = submissions.selectExpr("id AS submission_id").distinct()
         fresh, new_threads = concurrently(
-            self.spark,
-            lambda: materialize(self._newer_flags(comments)),
-            lambda: materialize(ids.join(self.threads.read(), "submission_id", "left_anti")),
+            self.spark, lambda: self._newer_flags(comments), lambda: self._new_threads(submissions)
         )
         affected = materialize(self._affected_days(fresh, new_threads))
         recounted = self._recount(affected, fresh, new_threads)
@@ -71,6 +69,10 @@ class DailySentiment:
             lambda: self.threads.append(new_threads),
         )
 
+    def _new_threads(self, submissions: DataFrame) -> DataFrame:
+        with cached(submissions.selectExpr("id AS submission_id").distinct()) as ids:
+            return materialize(ids.join(self.threads.near(ids), "submission_id", "left_anti"))
+
     def _newer_flags(self, comments: DataFrame) -> DataFrame:
         """The flags of the versions that beat the stored ones, each with the row it ``replaces``.
 
@@ -85,13 +87,15 @@ class DailySentiment:
         )
         narrow = [name for name in facts.columns if name in (*self.flags.schema.names, "line_id")]
         latest = latest_versions(flag_bodies(facts, self.model).select(*narrow, "pos", "neg"))
-        stored = self.flags.read().select("id", F.struct("*").alias("replaces"))
         newer = F.isnull("replaces") | (F.col("retrieved_on") > F.col("replaces.retrieved_on"))
-        return latest.join(stored, "id", "left").where(newer)
+        with cached(latest):
+            stored = self.flags.near(latest.select("id"))
+            stored = stored.select("id", F.struct("*").alias("replaces"))
+            return materialize(latest.join(stored, "id", "left").where(newer))
 
     def _affected_days(self, fresh: DataFrame, new_threads: DataFrame) -> DataFrame:
         """The days of new and replaced versions, and of comments whose submission came at last."""
-        thread_days = self.flags.read().select("submission_id", "day").distinct()
+        thread_days = self.flags.near(new_threads).select("submission_id", "day").distinct()
         return (
             thread_days.join(new_threads, "submission_id", "left_semi")
             .union(fresh.select("submission_id", "day"))
@@ -104,13 +108,9 @@ class DailySentiment:
     def _recount(self, days: DataFrame, fresh: DataFrame, new_threads: DataFrame) -> DataFrame:
         """The shares of ``days`` once the changes are in. A day without candidates has no row."""
         current = _on_days(_with_replaced_ids(_on_days(self.flags.read(), days), fresh), days)
-        return with_shares(
-            current.groupBy("submission_id", "day")
-            .agg(*counted())
-            .join(self.threads.read().union(new_threads), "submission_id")
-            .groupBy("day")
-            .agg(*summed())
-        )
+        counts = materialize(current.groupBy("submission_id", "day").agg(*counted()))
+        threads = self.threads.near(counts.select("submission_id")).union(new_threads)
+        return with_shares(counts.join(threads, "submission_id").groupBy("day").agg(*summed()))
 
 
 def refresh_daily_sentiment(

@@ -46,6 +46,11 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(located))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        system, located = self._locate(path)
+        return system.getContentSummary(located).getLength()
+
     def refuse_existing(self, path: str, overwrite: bool = False) -> None:
         """Raise if something lies at ``path`` and the caller did not ask to overwrite it."""
         if not overwrite and self.exists(path):

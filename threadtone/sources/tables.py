@@ -13,6 +13,10 @@ from threadtone.sources.versioned_table import VersionedTable
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
 
+class NotStreamableError(ValueError):
+    """A table does not grow by added files alone, so a stream would lose or repeat its rows."""
+
+
 @dataclass(frozen=True)
 class Archive:
     """A folder with one Parquet file or folder, ``<table>.parquet``, per input table."""
@@ -29,14 +33,15 @@ class Archive:
         present = Files(self.spark).names(self.folder)
         return [name for name in TABLES if f"{name}.parquet" in present]
 
+    def _merged(self, name: str) -> VersionedTable | None:
+        stored = VersionedTable(self.spark, self.path(name), TABLES[name])
+        return stored if Files(self.spark).is_folder(stored.folder) and stored.version else None
+
     def table(self, name: str) -> DataFrame:
         """A table as stored: plain Parquet, or the current rows of one that merges maintain."""
-        path, schema = self.path(name), TABLES[name]
-        if Files(self.spark).is_folder(path):
-            merged = VersionedTable(self.spark, path, schema)
-            if merged.version:
-                return merged.read()
-        return self.spark.read.schema(schema).parquet(path)
+        if merged := self._merged(name):
+            return merged.read()
+        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
 
     def texts(self, name: str = "forum_comments") -> DataFrame:
         """A table whose rows are about to be tokenized or parsed, with work for every core."""
@@ -44,6 +49,11 @@ class Archive:
 
     def stream(self, name: str) -> DataFrame:
         """A plain Parquet table as a stream of its present and future files."""
+        if self._merged(name):
+            raise NotStreamableError(
+                f"{self.path(name)} is maintained by merges, which rewrite its files, so it cannot "
+                "be streamed. Stream the table that the deliveries land in instead."
+            )
         # A stream's path must be a folder or a pattern; the braces let it match one file too.
         return stream_table(self.spark, f"{self.folder}/{{{name}.parquet}}", TABLES[name])
 

@@ -3,16 +3,23 @@
 import posixpath
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadtone.operators.prefilter import may_be_among
 from threadtone.runtime import cached, small_table, unique_name
 from threadtone.sources.commits import Commit, CommitLog
 from threadtone.sources.files import Files
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# The most that one changed row costs to rewrite, unless spark.sql.files.maxRecordsPerFile is set.
+ROWS_PER_FILE = 500_000
+# Once a table holds this many small writes, the next write takes their rows along.
+MAX_SMALL_WRITES = 16
+SMALL_WRITE_BYTES = 16 * 2**20
+
 
 def _listed(commit: Commit) -> list[str]:
     return commit.record.get("files", [])
@@ -21,17 +28,26 @@ def _listed(commit: Commit) -> list[str]:
 class VersionedTable:
     """Immutable Parquet files, and a commit record that lists the current ones.
 
+    Every write is laid out in ranges of ``order``, by default the key. Ids rise with time, so the
+    changes of one delivery lie in few files, and a scan for them skips the others.
+
     A write that carries a streaming ``batch_id`` is skipped if the table already holds that
     batch, which turns the at-least-once calls of ``foreachBatch`` into exactly-once effects.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType | str, key: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        order: Sequence[str] = (),
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
+        self.order = list(order or key)
         self._log = CommitLog(spark, folder)
 
     @classmethod
@@ -59,13 +75,9 @@ class VersionedTable:
         """The rows as of now; later writes do not change the returned frame."""
         return self._scan(self.files())
 
-    def known_keys(self, rows: DataFrame) -> DataFrame:
-        """The non-null keys of ``rows`` that the table holds.
-
-        Spark broadcasts the keys of a small batch, so that the table is scanned but not shuffled.
-        """
-        wanted = rows.select(self.key).distinct()
-        return self.read().select(self.key).join(wanted, self.key, "left_semi")
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``wanted`` in its columns, and a few more; for a join."""
+        return self.read().where(may_be_among(wanted)) if self.files() else self.read()
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -78,11 +90,18 @@ class VersionedTable:
             base = self._log.newest()
             self._commit(base, rows, _listed(base), batch_id)
 
-    def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Combine,
+        batch_id: int | None = None,
+        newer_by: str | None = None,
+    ) -> None:
         """Upsert ``changes``, which hold one row per key.
 
         Only the files that hold a changed key are read in full and rewritten. Their rows are
-        replaced by ``combine(those rows, changes)``.
+        replaced by ``combine(those rows, changes)``. A change whose column ``newer_by`` is no
+        greater than the stored one is stale; it is dropped first and touches no file.
         """
         if self.has_batch(batch_id):
             return
@@ -90,22 +109,20 @@ class VersionedTable:
         if not _listed(base):
             self._commit(base, combine(self._scan([]), changes), [], batch_id)
             return
-        with cached(changes):
-            touched = self._holding_keys_of(changes, _listed(base))
-            self._commit(base, combine(self._scan(touched), changes), touched, batch_id)
+        with cached(changes), cached(self._locate(changes, _listed(base), newer_by)) as found:
+            names = found.where(~F.col("is_stale")).select("file_name").distinct()
+            names = {row.file_name for row in names.collect()}
+            touched = [file for file in _listed(base) if posixpath.basename(file) in names]
+            current = changes
+            if newer_by:
+                current = changes.join(found.where("is_stale"), self._is_found(), "left_anti")
+            self._commit(base, combine(self._scan(touched), current), touched, batch_id)
 
     def compact(self) -> None:
-        """Rewrite the rows as evenly sized files that each hold one range of keys.
-
-        Ids rise with time, so merging recent changes into a compacted table touches few files.
-        """
+        """Rewrite all rows as evenly sized files whose ranges do not overlap."""
         base = self._log.newest()
         rows = self._scan(_listed(base))
-        if self.key:
-            rows = rows.repartitionByRange(*self.key).sortWithinPartitions(self.key)
-        else:
-            rows = rows.hint("rebalance")
-        self._commit(base, rows, _listed(base), None)
+        self._commit(base, rows if self.order else rows.hint("rebalance"), _listed(base), None)
 
     def _scan(self, files: Sequence[str]) -> DataFrame:
         if not files:
@@ -113,23 +130,47 @@ class VersionedTable:
         paths = [f"{self.folder}/{file}" for file in files]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _holding_keys_of(self, changes: DataFrame, files: Sequence[str]) -> list[str]:
+    def _is_found(self) -> Column:
         # Inside a struct, null keys are equal to each other.
-        key = F.struct(self.key).alias("key")
-        located = self._scan(files).select(key, "_metadata.file_name")
-        hits = located.join(changes.select(key), "key", "left_semi").select("file_name").distinct()
-        names = {row.file_name for row in hits.collect()}
-        return [file for file in files if posixpath.basename(file) in names]
+        return F.struct(self.key) == F.col("found_key")
+
+    def _locate(self, changes: DataFrame, files: Sequence[str], newer_by: str | None) -> DataFrame:
+        """Per changed key that is stored: ``found_key``, its ``file_name``, and ``is_stale``."""
+        stored = self._scan(files).where(may_be_among(changes.select(self.key)))
+        located = stored.select(
+            F.struct(self.key).alias("found_key"),
+            F.struct("*").alias("stored"),
+            F.col("_metadata.file_name").alias("stored_in"),
+        )
+        is_stale = F.col(newer_by) <= F.col("stored")[newer_by] if newer_by else F.lit(False)
+        return located.join(changes, self._is_found()).select(
+            "found_key", F.col("stored_in").alias("file_name"), is_stale.alias("is_stale")
+        )
+
+    def _write(self, rows: DataFrame) -> str:
+        if self.order:
+            rows = rows.repartitionByRange(*self.order).sortWithinPartitions(self.order)
+        per_file = int(self.spark.conf.get("spark.sql.files.maxRecordsPerFile")) or ROWS_PER_FILE
+        part = unique_name("data")
+        rows.write.option("maxRecordsPerFile", per_file).parquet(f"{self.folder}/{part}")
+        return part
 
     def _commit(
         self, base: Commit, rows: DataFrame, replaced: Sequence[str], batch_id: int | None
     ) -> None:
-        part = unique_name("data")
-        rows.select(self.schema.names).to(self.schema).write.parquet(f"{self.folder}/{part}")
-        added = [f"{part}/{name}" for name in Files(self.spark).names(f"{self.folder}/{part}")]
+        rows, files = rows.select(self.schema.names).to(self.schema), Files(self.spark)
         kept = sorted(set(_listed(base)) - set(replaced))
+        small = {posixpath.dirname(file) for file in kept} & set(base.record.get("small", []))
+        if len(small) >= MAX_SMALL_WRITES:
+            folded = [file for file in kept if posixpath.dirname(file) in small]
+            rows = rows.union(self._scan(folded).hint("rebalance"))
+            kept, small = sorted(set(kept) - set(folded)), set()
+        part = self._write(rows)
+        if files.size(f"{self.folder}/{part}") < SMALL_WRITE_BYTES:
+            small.add(part)
+        added = [f"{part}/{name}" for name in files.names(f"{self.folder}/{part}")]
         layout = {"schema": self.schema.jsonValue(), "key": self.key}
-        record = {**base.record, **layout, "files": kept + added}
+        record = {**base.record, **layout, "files": kept + added, "small": sorted(small)}
         if batch_id is not None:
             record["batch_id"] = batch_id
         self._log.commit(base, record)

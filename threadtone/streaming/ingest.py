@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from threadtone.operators.forum import summed
-from threadtone.operators.versions import latest_versions
+from threadtone.operators.versions import VERSION_KEY, latest_versions
 from threadtone.runtime import cached, concurrently, run_folder, spread
 from threadtone.sources.json_dumps import BAD, BLANK, GOOD, parse_lines
 from threadtone.sources.schemas import COMMENTS
 from threadtone.sources.tables import Archive
 from threadtone.streaming.job import StreamJob, accumulate
 
-VERSION_KEY = ["id", "retrieved_on"]
-
 
 class CommentLoader(StreamJob):
     """Sorts dump lines into a typed comment table and a quarantine, with a ledger per file."""
@@ -69,10 +67,11 @@ class LatestComments(StreamJob):
             return latest.withColumn("n_versions", F.col("total")).drop("total")
 
         keys = batch.select(VERSION_KEY).distinct()
-        with cached(keys.join(self.seen.known_keys(batch), VERSION_KEY, "left_anti")) as unseen:
+        with cached(keys.join(self.seen.near(keys), VERSION_KEY, "left_anti")) as unseen:
             # New versions are counted by rows without a fetch time, which never win.
             tallies = unseen.select("id", F.lit(1).alias("n_versions"))
-            self.latest.merge(newest(batch, tallies), newest, batch_id)
+            changes = newest(batch, tallies).where(F.col("n_versions") > 0)
+            self.latest.merge(changes, newest, batch_id)
             # Last, so that a batch replayed before this point finds the same versions unseen.
             self.seen.append(unseen, batch_id)
 

@@ -4,9 +4,11 @@ Every row counts however late it comes, so no watermark could ever release state
 therefore keep their state in stored tables instead of executor memory, and reduce each
 micro-batch with the batch operators, which sum up hot keys before any shuffle. Each table
 records the last batch it took in, so a batch that is replayed after a stop counts once.
+Stored and static tables are narrowed to the keys of the batch before anything is shuffled.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -28,9 +30,11 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def table(self, name: str, schema: StructType | str, *key: str) -> VersionedTable:
+    def table(
+        self, name: str, schema: StructType | str, *key: str, order: Sequence[str] = ()
+    ) -> VersionedTable:
         """One of the job's stored tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, order)
 
     def narrow(self, stream: DataFrame) -> DataFrame:
         """The rows and columns that the job needs; only here can that choice reach the scan."""

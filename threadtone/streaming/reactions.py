@@ -9,9 +9,11 @@ from threadtone.functions.labels import TARGETS
 from threadtone.functions.rows import fan_out
 from threadtone.operators.forum import COUNTS, counted, flag_bodies, summed, with_shares
 from threadtone.operators.models import Model
+from threadtone.operators.prefilter import may_be_among
 from threadtone.runtime import cached, concurrently, run_folder, spread
-from threadtone.sources.model_store import newest_saved_model
+from threadtone.sources.model_store import newest_saved_model, pin_model
 from threadtone.sources.tables import Archive
+from threadtone.sources.versioned_table import VersionedTable
 from threadtone.streaming.job import StreamJob, accumulate
 
 
@@ -56,6 +58,18 @@ def _first_day_counts(comments: DataFrame, submissions: DataFrame) -> DataFrame:
     )
 
 
+def _day_number(time: str) -> Column:
+    return F.floor(F.col(time) / SECONDS_PER_DAY)
+
+
+def _nearby(stored: VersionedTable, day: Column, new: DataFrame, days: list[Column]) -> DataFrame:
+    """The stored rows whose ``day`` is among the ``days`` of a ``new`` row of their thread."""
+    if not stored.version:
+        return stored.read()
+    wanted = new.select("submission_id", F.explode(F.array(days)).alias("day"))
+    return stored.read().withColumn("day", day).where(may_be_among(wanted)).drop("day")
+
+
 class FirstDayReactions(StreamJob):
     """Per submission, the comments of its first 24 hours, whichever side arrives first.
 
@@ -65,13 +79,16 @@ class FirstDayReactions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: Model):
         super().__init__(spark, folder)
+        pin_model(spark, folder, model)
         self.model = model
         counts = "submission_id string, n_comments bigint, n_pos bigint, n_neg bigint"
         self.reactions = self.table("reactions", f"{counts}, first_delay bigint", "submission_id")
-        self.comments = self.table("comments", f"{counts}, created_utc bigint")
-        self.submissions = self.table(
-            "submissions", "submission_id string, opened_utc bigint, copies bigint"
+        opened = "submission_id string, opened_utc bigint, copies bigint"
+        by_thread = ["submission_id"]
+        self.comments = self.table(
+            "comments", f"{counts}, created_utc bigint", order=[*by_thread, "created_utc"]
         )
+        self.submissions = self.table("submissions", opened, order=[*by_thread, "opened_utc"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         flagged = flag_bodies(spread(batch), self.model)
@@ -82,9 +99,11 @@ class FirstDayReactions(StreamJob):
             .agg(F.count("*").alias("copies"))
         )
         with cached(comments), cached(submissions):
-            all_submissions = self.submissions.read().union(submissions)
-            of_new_comments = _first_day_counts(comments, all_submissions)
-            of_old_comments = _first_day_counts(self.comments.read(), submissions)
+            posted, opened = _day_number("created_utc"), _day_number("opened_utc")
+            old_submissions = _nearby(self.submissions, opened, comments, [posted - 1, posted])
+            old_comments = _nearby(self.comments, posted, submissions, [opened, opened + 1])
+            of_new_comments = _first_day_counts(comments, old_submissions.union(submissions))
+            of_old_comments = _first_day_counts(old_comments, submissions)
             added = of_new_comments.union(of_old_comments).groupBy("submission_id").agg(*_totals())
             accumulate(self.reactions, added, batch_id, *_totals())
             # Last, so that a batch replayed before this point is not paired with itself twice.

@@ -4,22 +4,27 @@ The two jobs run as separate queries and meet only in a model folder: one adds a
 it has trained a better model, and the other looks for the newest version before each batch.
 """
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
+from functools import cached_property
 from statistics import fmean
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.functions.labels import ALL_FOLDS, TARGETS, TEST_FOLD, fold_of
 from threadtone.operators.examples import labeled_examples
 from threadtone.operators.forum import CANDIDATE_SCHEMA, counted, with_shares
 from threadtone.operators.metrics import areas_under_roc, target_predictions
 from threadtone.operators.models import TermModel
+from threadtone.operators.prefilter import may_be_among
 from threadtone.operators.training import Trainer, TrainingSettings, train
 from threadtone.runtime import concurrently, small_table, spread
 from threadtone.sources.model_store import ModelFolder
 from threadtone.streaming.job import StreamJob
-from threadtone.streaming.sentiment import ScoringJob
+from threadtone.streaming.sentiment import CommentJob
 
 _CHANCE_AUC = 0.5
 
@@ -64,8 +69,8 @@ class Retrainer(StreamJob):
         if self.decisions.has_batch(batch_id):
             return
         fold = fold_of(F.col("id"), self.settings.seed)
-        examples = labeled_examples(batch, self.comments).withColumn("fold", fold)
-        self.examples.append(examples, batch_id)
+        judged = self.comments.where(may_be_among(batch.selectExpr("comment_id AS id")))
+        self.examples.append(labeled_examples(batch, judged).withColumn("fold", fold), batch_id)
         incumbent = self.models.load() if self.models.version else None
         decision = incumbent.notes.get("decision", {}) if incumbent else {}
         # A batch replayed after its promotion finds its own decision in the model's notes.
@@ -103,7 +108,7 @@ class Retrainer(StreamJob):
         return self.decisions.read()
 
 
-class SwappingScorer(ScoringJob):
+class SwappingScorer(CommentJob):
     """Flags arriving candidates with the newest model in a folder and records which one it was.
 
     The folder must hold a first model before the job is made.
@@ -131,3 +136,53 @@ def model_history(retrainer: Retrainer, scorer: SwappingScorer) -> DataFrame:
     decisions = retrainer.result()
     history = decisions.join(served, "model_version", "left").fillna({"n_comments": 0})
     return history.select(*decisions.columns, "n_comments", *TARGETS)
+
+
+class RetrainAndSwap:
+    """A :class:`Retrainer` and a :class:`SwappingScorer` that share one folder.
+
+    ``archived`` holds the comments that the labels refer to. To restart after a stop, make the pair
+    again with the same folder and the same streams.
+    """
+
+    def __init__(
+        self,
+        folder: str,
+        archived: DataFrame,
+        submissions: DataFrame,
+        settings: TrainingSettings = TrainingSettings(),
+    ):
+        self.folder = folder
+        self.submissions = submissions
+        self.retrainer = Retrainer(f"{folder}/retrainer", archived, f"{folder}/model", settings)
+
+    @cached_property
+    def scorer(self) -> SwappingScorer:
+        """The scoring job, which needs a first batch of labels to have been learned from."""
+        return SwappingScorer(f"{self.folder}/scorer", self.submissions, f"{self.folder}/model")
+
+    def history(self) -> DataFrame:
+        """The :func:`model_history` so far."""
+        return model_history(self.retrainer, self.scorer)
+
+    def catch_up(self, labels: DataFrame, comments: DataFrame) -> DataFrame:
+        """Learn from the labels that have arrived, score the comments, and return the history."""
+        self.retrainer.catch_up(labels)
+        self.scorer.catch_up(comments)
+        return self.history()
+
+    @contextmanager
+    def running(
+        self, labels: DataFrame, comments: DataFrame, every: str
+    ) -> Iterator[tuple[StreamingQuery, StreamingQuery]]:
+        """Keep the retraining and the scoring query running side by side within a block.
+
+        Scoring starts once the labels that are already there have given a model.
+        """
+        self.retrainer.catch_up(labels)
+        with ExitStack() as started:
+            retraining = self.retrainer.start(labels, every)
+            started.callback(retraining.stop)
+            scoring = self.scorer.start(comments, every)
+            started.callback(scoring.stop)
+            yield retraining, scoring

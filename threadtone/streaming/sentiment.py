@@ -5,17 +5,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.comments import in_own_voice
+from threadtone.functions.comments import in_own_voice, without_kind
 from threadtone.functions.labels import TARGETS
 from threadtone.operators.forum import CANDIDATE_SCHEMA, ScoredForum, summed, with_shares
 from threadtone.operators.models import Model
-from threadtone.operators.versions import latest_versions
+from threadtone.operators.prefilter import may_be_among
+from threadtone.operators.versions import VERSION_KEY, latest_versions
 from threadtone.plans.reports import top_titles
 from threadtone.plans.trends import MIN_BUSY_COMMENTS
 from threadtone.runtime import run_folder, spread
-from threadtone.sources.model_store import newest_saved_model
+from threadtone.sources.model_store import newest_saved_model, pin_model
 from threadtone.sources.tables import Archive
-from threadtone.streaming.ingest import VERSION_KEY
 from threadtone.streaming.job import StreamJob, accumulate
 
 WINDOW_DAYS = 7
@@ -23,8 +23,8 @@ WINDOW_DAYS = 7
 _COUNTS = "n_comments bigint, n_pos bigint, n_neg bigint"
 
 
-class ScoringJob(StreamJob):
-    """A job on a stream of comments, with fixed submissions and a fixed model."""
+class CommentJob(StreamJob):
+    """A job that flags a stream of comments against static submissions."""
 
     def __init__(self, folder: str, submissions: DataFrame, model: Model):
         super().__init__(submissions.sparkSession, folder)
@@ -34,25 +34,41 @@ class ScoringJob(StreamJob):
     def narrow(self, stream: DataFrame) -> DataFrame:
         return stream.where(in_own_voice(F.col("body"))).drop("parent_id", "author")
 
+    def submissions_for(self, batch: DataFrame) -> DataFrame:
+        """The submissions of the batch's threads, and hardly any others."""
+        threads = batch.select(without_kind(F.col("link_id")).alias("id"))
+        return self.submissions.where(may_be_among(threads))
+
     def forum(self, batch: DataFrame) -> ScoredForum:
         """A micro-batch as a forum of its own."""
-        return ScoredForum(spread(batch), self.submissions, self.model)
+        return ScoredForum(spread(batch), self.submissions_for(batch), self.model)
+
+
+class ScoringJob(CommentJob):
+    """A job whose results all come from one model. A restart with another one is refused."""
+
+    def __init__(self, folder: str, submissions: DataFrame, model: Model):
+        super().__init__(folder, submissions, model)
+        pin_model(self.spark, folder, model)
 
 
 class LiveFlags(ScoringJob):
     """Appends each fetched version of a comment once, flagged and with its latest submission."""
 
     def __init__(self, folder: str, submissions: DataFrame, model: Model):
-        current = latest_versions(submissions.select("id", "title", "score", "retrieved_on"))
-        super().__init__(folder, current, model)
+        super().__init__(folder, submissions.select("id", "title", "score", "retrieved_on"), model)
         schema = CANDIDATE_SCHEMA.replace("id string", "id string, retrieved_on bigint", 1)
         self.flags = self.table("flags", schema, *VERSION_KEY)
 
+    def submissions_for(self, batch: DataFrame) -> DataFrame:
+        return latest_versions(super().submissions_for(batch))
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         forum = self.forum(batch)
         flagged = forum.flagged()
         versions = flagged.select([c for c in self.flags.schema.names if c in flagged.columns])
-        unseen = versions.distinct().join(self.flags.known_keys(batch), VERSION_KEY, "left_anti")
+        stored = self.flags.near(batch.select(VERSION_KEY))
+        unseen = versions.distinct().join(stored, VERSION_KEY, "left_anti")
         self.flags.append(forum.pair(unseen), batch_id)
 
     def result(self) -> DataFrame:
@@ -103,7 +119,9 @@ class LiveTopTitles(ScoringJob):
 
     def __init__(self, folder: str, submissions: DataFrame, model: Model):
         super().__init__(folder, submissions, model)
-        self.titles = self.table("titles", f"title string, {_COUNTS}", "title")
+        # Laid out by their last batch, the titles now under discussion gather in a few files.
+        schema = f"title string, {_COUNTS}, last_batch bigint"
+        self.titles = self.table("titles", schema, "title", order=["last_batch", "title"])
         self.lists = self.table(
             "lists",
             "ranking string, place int, title string, n_comments bigint, positive double, "
@@ -112,7 +130,8 @@ class LiveTopTitles(ScoringJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         counts = self.forum(batch).totals("title").dropna(subset="title")
-        accumulate(self.titles, counts, batch_id, *summed())
+        counts = counts.withColumn("last_batch", F.lit(batch_id))
+        accumulate(self.titles, counts, batch_id, *summed(), F.max("last_batch").alias("last_batch"))
         busy = with_shares(self.titles.read().where(F.col("n_comments") >= MIN_BUSY_COMMENTS))
         lists = [top_titles(busy, name).withColumn("ranking", F.lit(name)) for name in TARGETS]
         self.lists.supersede(reduce(DataFrame.union, lists), batch_id)
