@@ -2,17 +2,17 @@
 
 import random
 
-import pyarrow.parquet as pq
 import pytest
 
 from tests.archives import (
-    arrow_table,
     awkward_tables,
     comment,
+    deliver,
     frame,
     label,
     side_tables,
     submission,
+    write_archive,
     write_lines,
 )
 from tests.support import (
@@ -22,11 +22,14 @@ from tests.support import (
     run_sql,
     stopping_before_commits,
 )
+from threadtone import cli
 from threadtone.plans import ingest_sql
+from threadtone.plans.merge import LatestVersions
 from threadtone.sources.line_files import stream_lines
-from threadtone.sources.tables import Archive
-from threadtone.streaming.ingest import CommentLoader
-from threadtone.streaming.retraining import Retrainer, SwappingScorer, model_history
+from threadtone.sources.schemas import COMMENTS
+from threadtone.sources.tables import Archive, NotStreamableError
+from threadtone.streaming.ingest import CommentLoader, stream_latest_comments
+from threadtone.streaming.retraining import RetrainAndSwap, Retrainer, SwappingScorer, model_history
 
 STREAMED_TABLES = {
     "stream_ingest_comment_dump": ["comment_dump_lines"],
@@ -39,13 +42,6 @@ STREAMED_TABLES = {
 }
 
 
-def deliver(archive, table, rows):
-    """Let one more file land in a table that is a folder."""
-    folder = archive / f"{table}.parquet"
-    folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
-
-
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_shuffled_waves_with_stops_give_the_batch_answer(spark, awkward_archive, tmp_path, name):
     query, sql = restated_queries()[name]
@@ -123,3 +119,40 @@ def test_a_running_scorer_switches_only_to_better_models(spark, tmp_path):
         (1, 140, 1.0, 0.5, True, 2, 90),
         (2, 140, 1.0, 1.0, False, None, 0),
     ]
+
+
+def test_the_retraining_pair_is_started_stopped_and_continued_together(spark, tmp_path):
+    comments = [comment(f"c{n}", ["great", "awful"][n % 2]) for n in range(60)]
+    deliver(tmp_path, "forum_comments", comments)
+    deliver(tmp_path, "forum_submissions", [submission("s1")])
+    deliver(tmp_path, "comment_labels", [label("c0", "0")])
+    cli.main(["retrain", str(tmp_path), f"{tmp_path}/job"])
+
+    deliver(tmp_path, "comment_labels", [label(f"c{n}", ["1", "-1"][n % 2]) for n in range(1, 60)])
+    deliver(tmp_path, "forum_comments", [comment("later", "great")])
+    archive = Archive(spark, str(tmp_path))
+    tables = archive.table("forum_comments"), archive.table("forum_submissions")
+    streams = archive.stream("comment_labels"), archive.stream("forum_comments")
+    pair = RetrainAndSwap(f"{tmp_path}/job", *tables)
+    with pair.running(*streams, every="100 milliseconds") as (retraining, scoring):
+        scoring.processAllAvailable()
+        assert retraining.isActive
+    assert not retraining.isActive and not scoring.isActive
+    history = pair.history().select("n_examples", "model_version", "n_comments", "positive")
+    assert sorted(history.collect()) == [(1, 1, 60, 0.0), (60, 2, 1, 1.0)]
+
+
+def test_a_merged_table_is_refused_as_a_stream(spark, tmp_path):
+    merged = LatestVersions(spark, f"{tmp_path}/forum_comments.parquet", COMMENTS)
+    merged.merge(frame(spark, "forum_comments", [comment("c1")]))
+    with pytest.raises(NotStreamableError, match="maintained by merges"):
+        stream_latest_comments(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("name", list(STREAMED_TABLES)[2:])
+def test_a_stream_is_not_continued_with_other_weights(spark, empty_archive, tmp_path, name):
+    query, _ = restated_queries()[name]
+    query(spark, empty_archive, f"{tmp_path}/job")
+    terms = [row | {"neg_weight": 0.0} for row in side_tables()["saved_model_terms"]]
+    with pytest.raises(FileExistsError, match="another model"):
+        query(spark, write_archive(tmp_path / "later", saved_model_terms=terms), f"{tmp_path}/job")

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from threadtone.functions import text
+from threadtone.functions.sql_rules import register_functions
 from threadtone.operators import ngrams
 from threadtone.runtime import small_table
 
@@ -92,6 +93,15 @@ def test_noise_is_tokenized_as_defined(spark):
         assert results == by_definition(body), repr(body)
 
 
+def test_sql_gives_the_same_terms(spark):
+    rng = random.Random(2)
+    noise = ["".join(rng.choices(_NOISE, k=rng.randrange(40))) for _ in range(3000)]
+    register_functions(spark)
+    texts = bodies(spark, [*WORKED_EXAMPLES, *noise, None])
+    rows = texts.select(F.expr("terms(body)"), text.terms(F.col("body"))).collect()
+    assert [row[0] for row in rows] == [row[1] for row in rows]
+
+
 def test_very_long_pieces_take_linear_time(spark):
     pieces = [unit * 300_000 + " /" for unit in ["a", "a.", "a-1", "!", "a!!", "é.", "/", "www"]]
     started = time.monotonic()

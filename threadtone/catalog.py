@@ -1,4 +1,4 @@
-"""Finding the library's queries by name, and its tables and results as views for ad-hoc SQL."""
+"""Finding the library's queries by name."""
 
 import importlib
 import inspect
@@ -8,11 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone import plans, streaming
-from threadtone.operators.models import Model
-from threadtone.plans.features import labeled_comments
-from threadtone.plans.scoring import scored_archive
-from threadtone.plans.text import comment_ngrams
-from threadtone.sources.tables import Archive
 
 Query = Callable[..., DataFrame]
 
@@ -31,22 +26,3 @@ def queries() -> dict[str, Query]:
             functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
             found |= {name: function for name, function in functions if _is_query(function)}
     return dict(sorted(found.items()))
-
-
-def register_views(spark: SparkSession, data_dir: str, model: Model | None = None) -> list[str]:
-    """Make an archive available to ``spark.sql`` as temporary views, and return their names.
-
-    Besides the archive's own tables there are ``comment_ngrams``, ``labeled_comments`` and
-    ``flagged_comments``, the candidates under ``model`` or else the newest saved model. A view is
-    left out if the archive lacks a table for it.
-    """
-    archive = Archive(spark, data_dir)
-    views = {name: archive.table(name) for name in archive.table_names()}
-    views["comment_ngrams"] = comment_ngrams(spark, data_dir)
-    if "comment_labels" in views:
-        views["labeled_comments"] = labeled_comments(spark, data_dir)
-    if "forum_submissions" in views and (model or "saved_models" in views):
-        views["flagged_comments"] = scored_archive(spark, data_dir, model).candidates()
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
-    return list(views)

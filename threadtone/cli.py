@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadtone import catalog
 from threadtone.operators.models import Model
 from threadtone.operators.training import TrainingSettings
+from threadtone.plans.adhoc import run_statement
 from threadtone.plans.backfill import MonthlyFlags
 from threadtone.plans.charts import build_charts
 from threadtone.plans.merge import LatestVersions
@@ -22,9 +23,11 @@ from threadtone.sources.json_dumps import good_rows, load_dump
 from threadtone.sources.label_files import read_labels
 from threadtone.sources.line_files import read_lines
 from threadtone.sources.model_store import ModelFolder, newest_saved_model
+from threadtone.sources.portable_models import export_model
 from threadtone.sources.schemas import COMMENTS, SUBMISSIONS
-from threadtone.sources.tables import Archive, store
+from threadtone.sources.tables import Archive, NotStreamableError, store
 from threadtone.sources.versioned_table import VersionedTable
+from threadtone.streaming.retraining import RetrainAndSwap
 
 _DUMPS = {"comments": COMMENTS, "submissions": SUBMISSIONS}
 
@@ -82,7 +85,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite a merged or streamed table in key ranges, so later merges touch few files."""
+    """Rewrite a merged or streamed table as evenly sized files."""
     VersionedTable.open(spark, args.table).compact()
 
 
@@ -95,6 +98,24 @@ def _train(spark: SparkSession, args: Namespace) -> None:
         print(f"{target}: penalty {fold['penalty']}, mean area under ROC {fold['mean_auc']}")
 
 
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write a saved model as a Spark ML pipeline, which loads without this package."""
+    export_model(spark, _model(spark, args), args.output, args.overwrite)
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Retrain on the labels that land in an archive, and score its comments with the best model."""
+    archive = Archive(spark, args.archive)
+    tables = archive.table("forum_comments"), archive.table("forum_submissions")
+    streams = archive.stream("comment_labels"), archive.stream("forum_comments")
+    pair = RetrainAndSwap(args.output, *tables, _settings(args))
+    if not args.every:
+        pair.catch_up(*streams).show()
+        return
+    with pair.running(*streams, args.every):
+        spark.streams.awaitAnyTermination()
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Flag an archive's comments with a saved model and store them."""
     store(scored_archive(spark, args.archive, _model(spark, args)).candidates(), args.output)
@@ -139,9 +160,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL over an archive's tables, comment_ngrams, labeled_comments and flagged_comments."""
-    catalog.register_views(spark, args.archive, _model(spark, args) if args.model else None)
-    _show(spark.sql(args.statement), args)
+    """Run SQL over an archive's tables and scores, with the tokenizer and row rules as functions."""
+    model = _model(spark, args) if args.model else None
+    _show(run_statement(spark, args.statement, args.archive, model), args)
 
 
 def parser() -> ArgumentParser:
@@ -171,6 +192,7 @@ def parser() -> ArgumentParser:
             "default": defaults.penalties,
             "help": "L2 strengths for cross-validation to choose from",
         },
+        "--every": {"help": 'keep running and look for new files this often, like "1 minute"'},
         "--overwrite": {"action": "store_true", "help": "replace what an earlier run wrote"},
     }
     root = ArgumentParser("threadtone", description="Sentiment analytics for discussion forums.")
@@ -188,6 +210,8 @@ def parser() -> ArgumentParser:
     add("merge", _merge, "archive delivery output")
     add("compact", _compact, "table")
     add("train", _train, f"archive output {training}")
+    add("retrain", _retrain, "archive output --seed --penalties --every")
+    add("export", _export, "archive output --model --overwrite")
     add("score", _score, "archive output --model")
     add("score-delivery", _score_delivery, "archive delivery output --model")
     add("backfill", _backfill, "archive output --model")
@@ -211,5 +235,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     try:
         args.run(spark, args)
-    except (FileExistsError, FileNotFoundError, AnalysisException) as problem:
+    except (FileExistsError, FileNotFoundError, NotStreamableError, AnalysisException) as problem:
         raise SystemExit(str(problem)) from problem

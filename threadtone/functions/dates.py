@@ -12,10 +12,18 @@ def utc_day(epoch_seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds / SECONDS_PER_DAY).try_cast("int"))
 
 
+def _month_of(day: Column) -> Column:
+    return F.coalesce(F.substring_index(day.cast("string"), "-", 2), F.lit(UNKNOWN_MONTH))
+
+
 def utc_month(epoch_seconds: Column) -> Column:
     """The month written like ``2017-03``, or ``unknown`` without a time."""
-    month = F.substring_index(utc_day(epoch_seconds).cast("string"), "-", 2)
-    return F.coalesce(month, F.lit(UNKNOWN_MONTH))
+    return _month_of(utc_day(epoch_seconds))
+
+
+def next_month(month: Column) -> Column:
+    """The calendar month after one written by :func:`utc_month`."""
+    return _month_of(F.add_months(month.try_cast("date"), 1))
 
 
 def report_date(day: Column) -> Column:

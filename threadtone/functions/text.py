@@ -50,6 +50,12 @@ _LEADING_PUNCTUATION = f" [{_PUNCT} ]++"
 _TAIL = f"[{_PUNCT}](?<![{_PUNCT}]{{2}})(?:(?<=[{_NON_MARK}])[{_NON_MARK}]*+ |[{_PUNCT}]*+( ))"
 _WORD_OR_MARK = f"[^{_PUNCT} ](?:[^ ]*[^{_PUNCT} ])?|[{_MARK}]"
 
+# The patterns and replacements that turn spaced, lower-cased pieces into cleaned text, in order.
+_CUT_LINKS = (_PIECE_WITH_LINK, " $1$2")
+_TRIM_STARTS = (_LEADING_PUNCTUATION, " ")
+_TRIM_TAILS = (_TAIL, " $1")
+CLEANING_PASSES = (_CUT_LINKS, _TRIM_STARTS, _TRIM_TAILS)
+
 
 def _pieces(text: Column) -> Column:
     """Lower-cased text with a space on both sides of every piece."""
@@ -64,12 +70,12 @@ def _may_hold_link(text: Column) -> Column:
 
 def _pieces_without_links(text: Column) -> Column:
     pieces = _pieces(text)
-    cut = F.regexp_replace(pieces, _PIECE_WITH_LINK, " $1$2")
+    cut = F.regexp_replace(pieces, *_CUT_LINKS)
     return F.when(_may_hold_link(text), cut).otherwise(pieces)
 
 
 def _words_with_tails(text: Column) -> Column:
-    return F.regexp_replace(_pieces_without_links(text), _LEADING_PUNCTUATION, " ")
+    return F.regexp_replace(_pieces_without_links(text), *_TRIM_STARTS)
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -98,7 +104,7 @@ def phrases(text: Column) -> Column:
 
     All n-gram code works from this form. ``"Hi, (new) World"`` becomes ``" hi  new world "``.
     """
-    return F.regexp_replace(_words_with_tails(text), _TAIL, " $1")
+    return F.regexp_replace(_words_with_tails(text), *_TRIM_TAILS)
 
 
 def words(cleaned: Column) -> Column:

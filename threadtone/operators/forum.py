@@ -12,7 +12,13 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.functions.comments import in_own_voice, names_state, state_of, without_kind
+from threadtone.functions.comments import (
+    DELETED_AUTHOR,
+    in_own_voice,
+    names_state,
+    state_of,
+    without_kind,
+)
 from threadtone.functions.dates import utc_day, utc_month
 from threadtone.functions.logistic import FLAG_COLUMNS, flag
 from threadtone.functions.text import phrases
@@ -94,6 +100,10 @@ class Forum:
         """The forum with only the comments whose author's flair names a US state."""
         return self.where(names_state(F.col("author_flair_text")))
 
+    def by_known_authors(self) -> Self:
+        """The forum without the comments whose author is null or deleted."""
+        return self.where(F.col("author") != DELETED_AUTHOR)
+
     def _submission_facts(self) -> DataFrame:
         renamed = ["id AS submission_id", "title", "score AS submission_score"]
         return self.submissions.selectExpr(*renamed)

@@ -20,7 +20,6 @@ from threadtone.runtime import small_table
 from threadtone.sources.tables import Archive
 
 MIN_WORD_SUBMISSIONS = 10
-DELETED_AUTHOR = "[deleted]"
 SCORE_KINDS = ("comment", "submission")
 # The half-width of a 95% interval in standard errors.
 MARGIN_IN_ERRORS = 1.96
@@ -47,7 +46,7 @@ def author_weighted_state_sentiment(spark: SparkSession, data_dir: str) -> DataF
     return (
         scored_archive(spark, data_dir)
         .from_states()
-        .where(F.col("author") != DELETED_AUTHOR)
+        .by_known_authors()
         .shares("state", "author")
         .groupBy("state")
         .agg(
@@ -63,7 +62,8 @@ def state_sentiment_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's shares with 95% margins of error, to tell real differences from noise.
 
     One author's comments are not independent, so the standard errors treat each author as a
-    cluster; comments without an author form one. A state with a single cluster has null margins.
+    cluster. Comments of unknown authors are left out, as in the author-weighted report. A state with
+    a single author has null margins.
     """
     size, n_clusters = F.col("n_comments").cast("double"), F.count("*")
     columns = [n_clusters.alias("n_authors"), *summed(["n_comments"])]
@@ -75,8 +75,8 @@ def state_sentiment_margins(spark: SparkSession, data_dir: str) -> DataFrame:
         variance = F.try_divide(n_clusters, n_clusters - 1) * F.greatest(squares, F.lit(0.0))
         margin = MARGIN_IN_ERRORS * F.sqrt(variance) / F.sum(size)
         columns += [share.alias(target), margin.alias(f"{target}_margin")]
-    authors = scored_archive(spark, data_dir).from_states().totals("state", "author")
-    return authors.groupBy("state").agg(*columns)
+    forum = scored_archive(spark, data_dir).from_states().by_known_authors()
+    return forum.totals("state", "author").groupBy("state").agg(*columns)
 
 
 def sarcasm_rule_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,11 +22,12 @@ AUTHOR_WEIGHTED_STATE_SENTIMENT = f"""
 
 STATE_SENTIMENT_MARGINS = f"""
     WITH {SCORED},
-    states AS (SELECT state, {SHARES} FROM candidates WHERE state <> '' GROUP BY state),
+    known AS (SELECT * FROM candidates WHERE state <> '' AND author <> '[deleted]'),
+    states AS (SELECT state, {SHARES} FROM known GROUP BY state),
     authors AS (
         SELECT state, n_comments, positive, negative, sum(pos - positive) AS pos_excess,
                sum(neg - negative) AS neg_excess
-        FROM candidates JOIN states USING (state)
+        FROM known JOIN states USING (state)
         GROUP BY state, n_comments, positive, negative, author)
     SELECT state, count(*) AS n_authors, n_comments,
            positive, 1.96 * sqrt(n_authors * var_samp(pos_excess)) / n_comments AS positive_margin,

@@ -82,15 +82,19 @@ def corrected_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame
     A flagged share mixes true and false alarms. With the ``recall`` and ``false_alarm_rate`` known
     from the labels, it is solved for the share that people would have given, kept within [0, 1]
     (adjusted count; Forman, 2005). That share is null if the flag tells nothing about the label.
+
+    Both rates are measured on labeled candidates only, since the model errs differently on the
+    quotes and sarcasm that the shares leave out.
     """
     forum = scored_archive(spark, data_dir)
     flags = fan_out(
         {"target": t, "truth": F.col(t), "flagged": flag(t, forum.model.thresholds[t])}
         for t in TARGETS
     )
+    labeled = eligible_comments(archive_examples(Archive(spark, data_dir)))
     one_row_per_target = (
-        _scored_labels(Archive(spark, data_dir), forum.model)
-        .select("weight", flags)
+        forum.with_copies(forum.model.score(labeled, F.col("cleaned")))
+        .select((F.col("weight") * F.col("copies")).alias("weight"), flags)
         .groupBy("target")
         .pivot("truth", [1, 0])
         .agg(weighted_mean(F.col("flagged")))
@@ -146,7 +150,8 @@ def vocabulary_coverage_by_month(spark: SparkSession, data_dir: str) -> DataFram
     Terms count once per comment row; ``n_blind`` counts the rows without any known term.
     """
     archive, cleaned = Archive(spark, data_dir), F.col("cleaned")
-    comments = archive.texts().dropna(subset="body").withColumn("cleaned", phrases(F.col("body")))
+    body = F.col("body")
+    comments = archive.texts().where(body.isNotNull()).withColumn("cleaned", phrases(body))
     n_terms = distinct_term_count(cleaned)
     return (
         newest_saved_model(archive)

@@ -1,6 +1,6 @@
 """DuckDB restatements of the results in :mod:`threadtone.plans.monitoring`."""
 
-from threadtone.plans.shared_sql import LABELED, SCORED
+from threadtone.plans.shared_sql import LABEL, LABELED, SCORED
 
 _PREDICTIONS = f"""{SCORED}, {LABELED},
     predictions AS (
@@ -46,12 +46,16 @@ PROBABILITY_CALIBRATION = f"""
     FROM newest GROUP BY target, band"""
 
 CORRECTED_MONTHLY_SENTIMENT = f"""
-    WITH {_PREDICTIONS},
+    WITH {SCORED},
+    judged AS (
+        SELECT unnest(['positive', 'negative']) AS target, unnest([pos, neg]) AS flagged,
+               unnest([label IS NOT DISTINCT FROM 1, label IS NOT DISTINCT FROM -1])::INT AS truth
+        FROM candidates JOIN (SELECT comment_id AS id, {LABEL} AS label FROM comment_labels)
+        USING (id)),
     rates AS (
         SELECT target, avg(flagged) FILTER (truth = 1) AS recall,
                avg(flagged) FILTER (truth = 0) AS false_alarm_rate
-        FROM (SELECT *, (p > if(target = 'positive', 0.2, 0.25))::INT AS flagged FROM newest)
-        GROUP BY target),
+        FROM judged GROUP BY target),
     months AS (
         SELECT unnest(['positive', 'negative']) AS target, month, count(*) AS n_comments,
                unnest([avg(pos), avg(neg)]) AS flagged_share

@@ -3,17 +3,24 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadtone.functions.dates import UNKNOWN_MONTH
+from threadtone.functions.dates import UNKNOWN_MONTH, next_month
 from threadtone.functions.labels import TARGETS
-from threadtone.functions.logistic import FLAG_COLUMNS
+from threadtone.functions.logistic import FLAG_COLUMNS, flag
 from threadtone.functions.rows import fan_out
 from threadtone.functions.text import phrases
-from threadtone.operators.forum import ScoredForum, eligible_comments, summed, with_shares
+from threadtone.operators.forum import (
+    Forum,
+    ScoredForum,
+    eligible_comments,
+    score_bodies,
+    summed,
+    with_shares,
+)
 from threadtone.operators.ranking import top_per_group
 from threadtone.operators.sampling import sampled_shares
 from threadtone.plans.reports import TOP_LIST_LENGTH
 from threadtone.plans.scoring import scored_archive
-from threadtone.sources.model_store import newest_saved_model
+from threadtone.sources.model_store import newest_saved_model, newest_subject_models
 from threadtone.sources.tables import Archive
 
 MIN_BUSY_COMMENTS = 20
@@ -105,3 +112,68 @@ def sampled_monthly_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = Archive(spark, data_dir)
     tables = archive.table("forum_comments"), archive.table("forum_submissions")
     return sampled_shares(ScoredForum(*tables, newest_saved_model(archive)), "month", fraction=0.1)
+
+
+def author_turnover_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether sentiment moves because authors change their tone or because they come and go.
+
+    A month is compared with the one before if both have candidates by known authors. An author
+    ``stayed``, ``joined`` or ``left``. Each cohort gets the mean of its authors' shares in this
+    month and in the one ``before``, where they wrote in it.
+    """
+    month, absent = F.col("month"), F.lit(None).cast("double")
+    forum = scored_archive(spark, data_dir).by_known_authors()
+    authors = forum.shares("author", "month").where(month != UNKNOWN_MONTH)
+    names = [f"{target}_before" for target in TARGETS] + list(TARGETS)
+    own, none = [F.col(target) for target in TARGETS], [absent] * len(TARGETS)
+    # An author's month is this month of one comparison and the month before in the next.
+    both_roles = fan_out(
+        [
+            {"month": month, **dict(zip(names, none + own))},
+            {"month": next_month(month), **dict(zip(names, own + none))},
+        ]
+    )
+    cohort = (
+        F.when(F.isnull("positive"), "left")
+        .when(F.isnull("positive_before"), "joined")
+        .otherwise("stayed")
+    )
+    n_now, n_before = (
+        F.count(name).over(Window.partitionBy(month)) for name in ("positive", "positive_before")
+    )
+    return (
+        authors.select("author", both_roles)
+        .groupBy("author", month)
+        .agg(*[F.max(name).alias(name) for name in names])
+        .groupBy(month, cohort.alias("cohort"))
+        .agg(F.count("*").alias("n_authors"), *[F.avg(name).alias(name) for name in names])
+        .withColumn("is_compared", (n_now > 0) & (n_before > 0))
+        .where("is_compared")
+        .drop("is_compared")
+    )
+
+
+def subject_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's sentiment towards every subject that has a saved model, from one pass.
+
+    ``place`` ranks the month's subjects by positive minus negative flags; ties share a place.
+    """
+    archive = Archive(spark, data_dir)
+    model, subjects = newest_subject_models(archive)
+    sums = {
+        f"{subject}_{short}": flag(f"{subject}_{target}", model.thresholds[target])
+        for subject in subjects
+        for target, short in FLAG_COLUMNS.items()
+    }
+    per_subject = fan_out(
+        {"subject": s, "n_pos": F.col(f"{s}_pos"), "n_neg": F.col(f"{s}_neg")} for s in subjects
+    )
+    shares = [(F.col(f"n_{s}") / F.col("n_comments")).alias(t) for t, s in FLAG_COLUMNS.items()]
+    best_first = Window.partitionBy("month").orderBy(F.col("n_neg") - F.col("n_pos"))
+    forum = Forum(archive.texts(), archive.table("forum_submissions"))
+    return (
+        forum.tally(score_bodies(eligible_comments(forum.comments), model), ["month"], sums)
+        .select("month", "n_comments", per_subject)
+        .select("month", "subject", "n_comments", "n_pos", "n_neg", *shares)
+        .withColumn("place", F.rank().over(best_first))
+    )

@@ -65,3 +65,40 @@ MONTHLY_DRIVING_TERMS = f"""
            row_number() OVER (PARTITION BY month, target ORDER BY push DESC, term)::INT AS place,
            term, n_comments, push
     FROM pushes WHERE push > 0 QUALIFY place <= 20"""
+
+AUTHOR_TURNOVER_SENTIMENT = f"""
+    WITH {SCORED},
+    present AS (
+        SELECT author, date_trunc('month', day) AS start, avg(pos) AS pos, avg(neg) AS neg
+        FROM candidates WHERE day IS NOT NULL AND author <> '[deleted]' GROUP BY 1, 2),
+    past AS (SELECT * REPLACE (start + INTERVAL 1 MONTH AS start) FROM present)
+    SELECT strftime(start, '%Y-%m') AS month,
+           CASE WHEN past.pos IS NULL THEN 'joined' WHEN present.pos IS NULL THEN 'left'
+                ELSE 'stayed' END AS cohort,
+           count(*) AS n_authors,
+           avg(past.pos) AS positive_before, avg(past.neg) AS negative_before,
+           avg(present.pos) AS positive, avg(present.neg) AS negative
+    FROM present FULL JOIN past USING (author, start)
+    WHERE start IN (SELECT start FROM present INTERSECT SELECT start FROM past)
+    GROUP BY 1, 2"""
+
+SUBJECT_SENTIMENT_BY_MONTH = f"""
+    WITH {SCORED},
+    chosen AS (
+        SELECT * FROM subject_models WHERE subject IN ('a', 'b')
+        QUALIFY model_id = max(model_id) OVER (PARTITION BY subject)),
+    sums AS (
+        SELECT text AS body, model_id, sum(pos_weight) AS pos_sum, sum(neg_weight) AS neg_sum
+        FROM held JOIN subject_model_terms USING (term) GROUP BY ALL),
+    flags AS (
+        SELECT month, 'main' AS subject, pos, neg FROM candidates
+        UNION ALL
+        SELECT month, subject,
+               (1 / (1 + exp(-pos_intercept - coalesce(pos_sum, 0))) > 0.2)::INT,
+               (1 / (1 + exp(-neg_intercept - coalesce(neg_sum, 0))) > 0.25)::INT
+        FROM (SELECT month, body, unnest(['a', 'b']) AS subject FROM candidates)
+        JOIN chosen USING (subject) LEFT JOIN sums USING (body, model_id))
+    SELECT month, subject, count(*) AS n_comments, sum(pos)::BIGINT AS n_pos,
+           sum(neg)::BIGINT AS n_neg, avg(pos) AS positive, avg(neg) AS negative,
+           (rank() OVER (PARTITION BY month ORDER BY sum(pos - neg) DESC))::INT AS place
+    FROM flags GROUP BY month, subject"""
