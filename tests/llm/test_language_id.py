@@ -21,7 +21,8 @@ def text(language, seed, n_words=60):
 def labeled_rows():
     languages = ["aa"] * 900 + ["bb"] * 90 + ["cc"] * 3
     rows = [(n, text(language, n), language) for n, language in enumerate(languages)]
-    return rows + [(-1, None, "dd"), (-2, "1234", "ee"), (-3, "unlabeled", None), *[rows[-1]] * 900]
+    copies = [(n, *rows[-1][1:]) for n in range(1000, 2000)]
+    return rows + copies + [(-1, None, "dd"), (-2, "1234", "ee"), (-3, "unlabeled", None)]
 
 
 @pytest.fixture(scope="module")

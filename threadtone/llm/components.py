@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.llm.partitioning import shuffle_partitions
 from threadtone.runtime import materialize
 
 LINKS = "node long, root long"
@@ -45,8 +46,7 @@ def connected_components(links: DataFrame, links_per_group: int = LINKS_PER_GROU
     ``links`` has the columns of ``LINKS``, in either direction, with any repeats and loops.
     """
     links = materialize(links)
-    cores = links.sparkSession.sparkContext.defaultParallelism
-    n_groups = max(cores, math.ceil(links.count() / links_per_group))
+    n_groups = max(shuffle_partitions(links), math.ceil(links.count() / links_per_group))
 
     def as_stars(pairs: DataFrame, *keys: str) -> DataFrame:
         dealt = pairs.withColumn("group", F.pmod(F.xxhash64(*keys), n_groups).cast("int"))

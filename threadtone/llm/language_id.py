@@ -43,15 +43,15 @@ def _has_letter() -> Column:
 def learn_dictionaries(
     labeled: DataFrame, rows_per_language: int = 2048, seed: int = 0
 ) -> LanguageDictionaries:
-    """Build dictionaries from a bounded random sample of rows with ``doc_id``, ``text``, ``lang``.
+    """Build dictionaries from a bounded random sample of rows with ``text`` and ``lang``.
 
     Up to ``rows_per_language`` rows give one excerpt each; fewer if all languages together would
     exceed ``MAX_SAMPLE_ROWS``. Rows without a language or without a letter teach nothing, and
-    repeated rows give one excerpt. The sample does not depend on the order of the rows.
+    copies of a text count once. The sample does not depend on the order of the rows.
     """
     usable = labeled.where(F.col("lang").isNotNull() & _has_letter()).select(
         F.col("lang").cast("string").alias("lang"),
-        F.xxhash64(document_id(), text_or_empty(), F.lit(seed)).alias("draw"),
+        F.xxhash64(text_or_empty(), F.lit(seed)).alias("draw"),
         text_or_empty().alias("text"),
     )
     sizes = materialize(usable.groupBy("lang").agg(F.approx_count_distinct("draw").alias("n_rows")))

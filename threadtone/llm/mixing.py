@@ -7,6 +7,7 @@ fixed beforehand is taken from the top.
 
 The sample is stratified by document size, so that fixing the number of documents all but fixes the
 number of words. Draws are hashes of the documents, so reruns agree under any partitioning.
+Documents are ranked across range partitions; only the table of sources is sorted in one task.
 """
 
 from collections.abc import Sequence
