@@ -76,7 +76,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan_steps):
 
 def test_bodies_without_a_label_are_dropped_below_the_shuffle(plan_steps):
     steps = plan_steps(features.labeled_comments)
-    with_bodies = [(name, details) for name, details in steps if "body#" in details]
-    below = dict(with_bodies[: [name for name, _ in with_bodies].index("Exchange")])
-    assert "xxhash64(id#" in below["Filter"]
-    assert "IsNotNull(body)" in below["Scan"] and "GreaterThanOrEqual(id," in below["Scan"]
+    names, details = zip(*[step for step in steps if "body#" in step[1]])
+    scan, first_filter = details[names.index("Scan")], details[names.index("Filter")]
+    assert names.index("Filter") < names.index("Exchange") and "xxhash64(id#" in first_filter
+    assert "IsNotNull(body)" in scan and "GreaterThanOrEqual(id," in scan

@@ -1,5 +1,7 @@
 """Analysts' own SQL over an archive, with the library's rules as functions."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.functions.logistic import probabilities
@@ -13,6 +15,9 @@ from threadtone.sources.model_store import newest_saved_model
 from threadtone.sources.schemas import COMMENTS
 from threadtone.sources.tables import Archive
 
+# All threads of a session share its view names, until a statement has resolved them.
+_NAMING_VIEWS = Lock()
+
 HEADLINE_OVERLAP = """
     WITH comments AS (
         SELECT id, without_kind(link_id) AS submission_id, state_of(author_flair_text) AS state,
@@ -65,9 +70,10 @@ def run_statement(
     spark: SparkSession, statement: str, data_dir: str, model: Model | None = None
 ) -> DataFrame:
     """Run Spark SQL with the views of :func:`register_views` and the rules as functions."""
-    register_functions(spark)
-    register_views(spark, data_dir, model, statement)
-    return spark.sql(statement)
+    with _NAMING_VIEWS:
+        register_functions(spark)
+        register_views(spark, data_dir, model, statement)
+        return spark.sql(statement)
 
 
 def sql_headline_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
