@@ -1,10 +1,13 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes a session, the documents that the one before kept, and the corpus folder. It returns
-rows with the columns that it was given, whatever else they hold. An empty table stays empty, and
-nulls and repeated rows are treated as each stage and its operator say.
+Each stage takes a session, the documents that the one before kept, and the corpus folder. It
+returns rows with all the columns that it was given. An empty table stays empty, and nulls and
+repeated rows are treated as each stage and its operator say.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.llm.columns import in_fold
@@ -16,6 +19,7 @@ from threadtone.llm.queries import LANGUAGE_HOLDOUT, SOURCE_WEIGHT_CYCLE
 from threadtone.llm.simhash_dedup import drop_near_duplicates
 from threadtone.llm.tables import read_table, staged
 from threadtone.runtime import spread
+from threadtone.sources.files import Files
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Store a corpus's mix. The cluster and its settings come from Spark's usual configuration."""
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix, as Parquet")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
+    Files(spark).refuse_existing(args.output)
+    run(spark, args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
