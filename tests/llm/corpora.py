@@ -56,7 +56,7 @@ def with_clashing_columns(frame):
 
 
 def documents(spark, rows):
-    """A corpus in several partitions from texts, or from ``(doc_id, text, lang, source)`` or less."""
+    """A corpus in several partitions, from texts or from ``(doc_id, text[, lang[, source]])``."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(rows)]
     rows = [(*row, None, None)[:4] + (None if row[1] is None else len(row[1]),) for row in rows]
     return with_clashing_columns(small_table(spark, rows, DOCUMENTS)).repartition(3)

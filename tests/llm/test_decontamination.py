@@ -61,7 +61,8 @@ def test_questions_and_answers_are_found_in_the_original_text(spark):
     )
     text = "🙂 Ünd — (HOW  far,\nis Ærø)? So: nine-miles"
     found = find_contamination(documents(spark, [text]), items, OverlapRule(["q", "a"])).first()
-    assert [text[span.start : span.end] for span in found.spans] == ["HOW  far,\nis Ærø", "nine-miles"]
+    passages = [text[span.start : span.end] for span in found.spans]
+    assert passages == ["HOW  far,\nis Ærø", "nine-miles"]
     assert [span[:2] for span in found.spans] == [(3, 7), (8, 10)]
 
 

@@ -61,8 +61,9 @@ def test_taken_words_come_near_the_targets_under_any_partitioning(spark):
 
 def test_documents_are_drawn_in_proportion_to_their_priority(spark):
     corpus = documents(spark, [(n, "two words", None, "a") for n in range(8000)])
-    priority = F.get(F.array(*map(F.lit, [None, 1.0, 4.0, 64.0])), (F.col("doc_id") % 4).cast("int"))
-    plan = plan_mix(corpus, weights(spark, ("a", 1)), MixSettings(0.5, priority=priority)).toPandas()
+    priority = F.expr("array(NULL, 1, 4, 64)[int(doc_id % 4)]")
+    half = MixSettings(share=0.5, priority=priority)
+    plan = plan_mix(corpus, weights(spark, ("a", 1)), half).toPandas()
     by_priority = plan.groupby(plan.doc_id % 4)
     assert plan.copies.sum() == 4000
     assert np.allclose(by_priority.chance.mean(), [0, 0.2, 0.8, 1])
@@ -70,7 +71,7 @@ def test_documents_are_drawn_in_proportion_to_their_priority(spark):
 
 
 def test_the_mix_repeats_unchanged_rows(spark):
-    rows = [(1, "a", None, "x"), (1, "a", None, "x"), (None, "b", None, None), (2, "c " * 6, None, "y")]
+    rows = [(1, "a", None, "x")] * 2 + [(None, "b", None, None), (2, "c " * 6, None, "y")]
     corpus = documents(spark, rows)
     mixed = mix_sources(corpus, weights(spark, ("x", 2), (None, 1), ("y", 0)))
     assert mixed.dtypes == corpus.dtypes

@@ -32,8 +32,9 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_each_fault_goes_and_clean_documents_stay(spark, folder):
-    mixed = corpus_pipeline.run(spark, folder)
+def test_each_fault_goes_and_clean_documents_stay(spark, folder, tmp_path):
+    corpus_pipeline.main([folder, f"{tmp_path}/mix"])
+    mixed = spark.read.parquet(f"{tmp_path}/mix")
     assert mixed.dtypes == spark.read.parquet(f"{folder}/documents.parquet").dtypes
     expected = {n: clean_text(n) for n in range(60)}
     expected |= {-4: expected.pop(5), 20: f"{expected[20]}\n{FOOTER}"}

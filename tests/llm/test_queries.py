@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpora import words
 from tests.support import assert_same_rows
 from threadtone.llm import queries, queries_sql
+from threadtone.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +36,8 @@ def test_result_equals_its_sql(spark, corpus, name):
             database.execute(f"CREATE VIEW {table} AS FROM '{corpus}/{table}.parquet'")
         expected = database.sql(getattr(queries_sql, name.upper())).to_arrow_table()
     actual = getattr(queries, name)(spark, corpus).toArrow()
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(*([row.values() for row in t.to_pylist()] for t in (actual, expected)))
 
 
@@ -69,8 +71,9 @@ def test_copies_share_a_fingerprint_and_a_component(spark, corpus):
     assert found.component_id.equals(found.groupby("component_id").doc_id.transform("min"))
 
 
-def test_long_documents_are_over_the_limit(spark, corpus):
-    found = with_documents(queries.token_counts(spark, corpus), corpus)
+def test_long_documents_are_over_the_limit(spark, corpus, tmp_path):
+    main(["token_counts", corpus, f"{tmp_path}/counts"])
+    found = with_documents(spark.read.parquet(f"{tmp_path}/counts"), corpus)
     assert found.over_limit.any() and found.over_limit.equals(found.n_tokens > 4096)
 
 

@@ -6,7 +6,7 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
 from threadtone.llm.token_counts import TokenCounter, count_tokens, prove_tokenizer
 
-PIECES = [" ", " ", "    ", "▁", "\n", "\t", "the", "ing", "Zq", "é", "中", "🙂", "7", "<s>", "<0x0A>"]
+PIECES = [" ", " ", "    ", "▁", "\n", "\t", *"the ing Zq é 中 🙂 7 <s> <0x0A>".split()]
 
 
 @pytest.fixture(scope="module")

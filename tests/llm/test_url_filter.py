@@ -31,7 +31,12 @@ def by_definition(page_id, url, rules):
 
 def test_worked_examples(spark):
     expected = {
-        "https://WWW.Example.com/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+        "https://WWW.Example.com/en/a?b#c": (
+            "www.example.com",
+            "/en/a",
+            "www.example.com/en/",
+            "allow",
+        ),
         "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", "allow"),
         "http://notexample.com/en/": ("notexample.com", "/en/", "com/", "allow"),
@@ -67,8 +72,8 @@ def test_nested_rules_hold_across_ranges(spark, many_tasks):
 
 
 def test_ties_and_incomplete_rules(spark):
-    rules = [("A.test", None, "allow"), ("a.test", "", "block"), (None, "/", "x"), ("test", "/", None)]
-    rules += [("b.test", "/", "allow"), ("test", "/xy", "block")]
+    rules = [("A.test", None, "allow"), ("a.test", "", "block"), (None, "/", "x")]
+    rules += [("test", "/", None), ("b.test", "/", "allow"), ("test", "/xy", "block")]
     pages = enumerate(["http://a.test", "http://b.test/xy", "http://c.test/"])
     verdicts = judged(spark, pages, rules, default="review").select("page_id", "verdict")
     assert sorted(verdicts.collect()) == [(0, "block"), (1, "allow"), (2, "review")]

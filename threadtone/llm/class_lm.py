@@ -174,7 +174,9 @@ def _unit_pairs(texts: DataFrame, head: pa.Table, settings: ClassSettings) -> np
     return pairs
 
 
-def train_class_model(documents: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassModel:
+def train_class_model(
+    documents: DataFrame, settings: ClassSettings = ClassSettings()
+) -> ClassModel:
     """Learn from every ``text``: its words between ASCII white space, A-Z lower-cased, and its end.
 
     A null text is empty, and repeated rows count each time. Without any rows the counts are 0, and
@@ -182,9 +184,8 @@ def train_class_model(documents: DataFrame, settings: ClassSettings = ClassSetti
     """
     texts = documents.select(text_or_empty().alias("text"))
     vocabulary = _vocabulary(texts, settings.n_endings)
-    by_ending = vocabulary.groupBy("ending").agg(
-        F.count("*"), F.sum("count"), F.sum(F.when(F.col("word") == END, F.col("count")).otherwise(0))
-    )
+    n_ends = F.when(F.col("word") == END, F.col("count")).otherwise(0)
+    by_ending = vocabulary.groupBy("ending").agg(F.count("*"), F.sum("count"), F.sum(n_ends))
     endings, *sums = np.array(by_ending.collect(), np.int64).reshape(-1, 4).T
     n_distinct, n_tokens, n_texts = (int(column.sum()) for column in sums)
 
@@ -205,7 +206,7 @@ def train_class_model(documents: DataFrame, settings: ClassSettings = ClassSetti
 
 
 def _score_head(documents: DataFrame, model: ClassModel) -> DataFrame:
-    """Each text scored as if only the head were known, with its ``other_words`` and their counts."""
+    """Each text scored as if only the head were known, with its ``other_words`` counted."""
     shared_head = documents.sparkSession.sparkContext.broadcast(model.head)
     settings, classes, by_class = model.settings, model.classes, model.probabilities
 
@@ -224,7 +225,8 @@ def _score_head(documents: DataFrame, model: ClassModel) -> DataFrame:
             uses = (rows * len(words) + codes)[~in_head[codes]]
             uses, repeats = np.unique(uses, return_counts=True)
             offsets = uses.searchsorted(np.arange(len(batch) + 1) * len(words)).astype(np.int32)
-            others = pa.StructArray.from_arrays([words.take(uses % len(words)), repeats], ["word", "n"])
+            used = words.take(uses % len(words))
+            others = pa.StructArray.from_arrays([used, repeats], ["word", "n"])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],

@@ -20,7 +20,7 @@ LINKS_PER_GROUP = 2**20
 
 
 def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """``roots`` maps each index to the smallest one of its set; returns it with more pairs united."""
+    """``roots``, the smallest index in the set of each index, after uniting some more pairs."""
     while (apart := roots[left] != roots[right]).any():
         left, right, roots = roots[left[apart]], roots[right[apart]], roots.copy()
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))

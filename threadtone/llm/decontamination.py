@@ -78,7 +78,7 @@ class _Scanner:
         self._automaton.make_automaton()
 
     def __call__(self, document: dict) -> tuple:
-        """The overlap of ``text``, together with the ``earlier`` ones from other benchmark parts."""
+        """The overlap of ``text``, joined with the ``earlier`` ones of other benchmark parts."""
         text, earlier = document["text"], document.get("earlier") or []
         words = text.translate(_NORMAL_BYTES).split()
         normal = _spaced(words)

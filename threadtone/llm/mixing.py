@@ -63,7 +63,7 @@ def _with_level(claims: DataFrame, budget: Column, *pool: str) -> DataFrame:
 
 
 def cycling_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Each ``source``, by code point with null last, and the next ``weight`` of a repeating cycle."""
+    """Each ``source``, by code point with null last, and the next ``weight`` of the cycle."""
     sources = documents.select(F.col("source").cast("string")).distinct()
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
@@ -87,9 +87,9 @@ def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> Dat
     positive = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     weights = positive.groupBy(_source()).agg(F.max("weight").cast("double").alias("weight"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    capacity = F.when(F.isnotnull("weight"), settings.max_copies * F.col("source_size")).otherwise(0)
+    capacity = F.when(F.isnotnull("weight"), settings.max_copies * F.col("source_size"))
     claims = sizes.join(weights, "source", "left").withColumns(
-        {"capacity": capacity, "weight": F.coalesce("weight", F.lit(1.0))}
+        {"capacity": capacity.otherwise(0), "weight": F.coalesce("weight", F.lit(1.0))}
     )
     budget = settings.share * F.sum("source_size").over(Window.partitionBy())
     target = F.least(F.col("level") * F.col("weight"), F.col("capacity").cast("double"))
@@ -171,13 +171,13 @@ def _planned(documents: DataFrame, weights: DataFrame, settings: MixSettings) ->
 def plan_mix(
     documents: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``chance``, ``copies``.
+    """Per row: ``doc_id``, ``size``, its ``copies`` in the mix, and how these came about.
 
-    Sizes are words between ASCII white space. Sources share the words of the mix in proportion to
-    ``weights`` (``source``, ``weight``). A target stops at ``max_copies`` times the source's size,
-    and the excess is shared by the others. ``chance`` is the probability of a copy beyond the whole
-    ones. The words taken from a source miss its target by a rounding error of at most half its
-    longest document, and by about a twentieth of the error that independent draws would have.
+    Sizes are words between ASCII white space. Each ``source`` gets a ``target`` of words in
+    proportion to ``weights`` (``source``, ``weight``). It stops at ``max_copies`` times the
+    ``source_size``, and the excess is shared by the others. ``chance`` is the probability of a copy
+    beyond the whole ones. The words taken from a source miss its target by a rounding error of at
+    most half its longest document, and by about a twentieth of the error of independent draws.
 
     A null text has size 0, and null is a source like any other. A source without a positive weight
     has the target 0; one that is listed twice has its greater weight. Null ids and repeated rows

@@ -33,11 +33,13 @@ SUBSTRING_DEDUP = r"""
     FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id"""
 
 LINE_DEDUP = rf"""
-    WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+    WITH split AS (
+        SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
     lines AS (
         SELECT doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS line FROM split),
     keyed AS (
-        SELECT *, {_lower(r"regexp_replace(line, '^[\s\v]+|[\s\v]+$', '', 'g')")} AS key FROM lines),
+        SELECT *, {_lower(r"regexp_replace(line, '^[\s\v]+|[\s\v]+$', '', 'g')")} AS key
+        FROM lines),
     shared AS (
         SELECT key, max(doc_id) AS keeper FROM keyed WHERE length(key) >= 40
         GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
@@ -85,5 +87,6 @@ URL_VERDICTS = f"""
                ('www.example.com', '/en/', 'allow'), ('net', '/es/', 'block'),
                ('net', '/fr/', 'block'))
     SELECT page_id, host, path, domain || prefix AS rule, coalesce(ruling, 'allow') AS verdict
-    FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
+    FROM parsed LEFT JOIN rules
+        ON ends_with('.' || host, '.' || domain) AND starts_with(path, prefix)
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1"""

@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, pairwise, repeat
+from itertools import batched, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ from threadtone.llm.tables import staged
 from threadtone.runtime import is_broadcastable, materialize
 
 HASH_SEED = 42
+_HASHES_AT_ONCE = 2**16
 # A probe may visit a whole tree, so this many times the tree size bounds a search's memory.
 _PROBES_AT_ONCE = 256
 
@@ -52,9 +53,11 @@ def simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     digests = map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(HASH_SEED))
-    bits = np.unpackbits(np.frombuffer(b"".join(digests), np.uint8)).reshape(-1, 64)
-    majority = bits.sum(axis=0, dtype=np.uint32) > len(bits) // 2
-    return int.from_bytes(np.packbits(majority).tobytes(), "big", signed=True)
+    votes = np.zeros(64, np.int64)
+    for some in batched(digests, _HASHES_AT_ONCE):
+        bits = np.unpackbits(np.frombuffer(b"".join(some), np.uint8)).reshape(-1, 64)
+        votes += 2 * bits.sum(axis=0, dtype=np.int32) - len(some)
+    return int.from_bytes(np.packbits(votes > 0).tobytes(), "big", signed=True)
 
 
 def _grow_tree(members: pa.Table) -> pa.Table:
@@ -72,7 +75,7 @@ def _shard_trees(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
         F.shiftrightunsigned(F.shiftleft("node", start), 64 - (end - start))
         for start, end in pairwise(cuts)
     ]
-    shards = [band * per_band + F.pmod(F.xxhash64(bits), per_band) for band, bits in enumerate(bands)]
+    shards = [n * per_band + F.pmod(F.xxhash64(band), per_band) for n, band in enumerate(bands)]
     members = nodes.select("node", F.explode(F.array(*shards)).alias("shard"))
     parts = with_parts(members, ["shard"], "node", settings.tree_size).groupBy("shard", "part")
     columns = "shard long, part int, n_parts int, values array<long>, edges array<long>"

@@ -64,7 +64,9 @@ def _boundary_events(hosts: DataFrame, slots: dict[str, int]) -> DataFrame:
     push = F.struct(_key("host", "."), "rules")
     pop = F.struct(_key("host", "/"), F.slice("rules", 1, 0).alias("rules"))
     ends = hosts.select("depth", F.inline(F.array(push, pop)))
-    changes = [F.when(F.col("depth") == at, F.col("rules")).alias(slot) for slot, at in slots.items()]
+    changes = [
+        F.when(F.col("depth") == depth, F.col("rules")).alias(slot) for slot, depth in slots.items()
+    ]
     return ends.select("key", F.lit(_BOUNDARY).alias("kind"), *changes)
 
 
@@ -88,9 +90,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     A row of ``rules`` (``host``, ``path``, ``verdict``) fits that host and its subdomains where the
     URL's path starts with the rule's. The longest ``host + path`` wins, then the longer host, then
-    ``block`` over ``allow``. Where none fits, ``rule`` is null and the verdict is ``default``. Rules
-    with a null host or verdict are ignored, and a null path fits all. The rules of one host are
-    held together, so they should be thousands at most; the hosts may be any number.
+    ``block`` over ``allow``. Where none fits, ``rule`` is null and the verdict is ``default``.
+    Rules with a null host or verdict are ignored, and a null path fits all. The rules of one host
+    are held together, so they should be thousands at most; the hosts may be any number.
 
     Null ids and repeated rows are judged like others, and further columns are ignored. No pages
     give no rows, and no rules give the default everywhere.
@@ -99,14 +101,16 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     depths = sorted(row.depth for row in hosts.select("depth").distinct().collect())
     slots = {f"slot_{depth}": depth for depth in depths or [1]}
 
-    events = _url_events(pages).unionByName(_boundary_events(hosts, slots), allowMissingColumns=True)
+    boundaries = _boundary_events(hosts, slots)
+    events = _url_events(pages).unionByName(boundaries, allowMissingColumns=True)
     ranged = in_ranges(events, "key", "kind", F.xxhash64("page_id", "path"))
     seeded = by_range(ranged.unionByName(_carried_over(ranged, slots), allowMissingColumns=True))
 
     sweep = Window.partitionBy("range").orderBy("key", "kind")
     so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    stack = F.array_compact(F.array(*(F.last(slot, ignorenulls=True).over(so_far) for slot in slots)))
-    swept = seeded.withColumn("stack", F.flatten(stack)).where(F.col("kind") == _URL)
+    active = [F.last(slot, ignorenulls=True).over(so_far) for slot in slots]
+    stack = F.flatten(F.array_compact(F.array(active)))
+    swept = seeded.withColumn("stack", stack).where(F.col("kind") == _URL)
     winner = F.array_max(F.filter("stack", lambda rule: F.startswith("path", rule["path"])))
     return swept.withColumn("winner", winner).select(
         "page_id",

@@ -86,7 +86,7 @@ class ClassProbabilities(NamedTuple):
 def class_probabilities(
     pairs: np.ndarray, classes: np.ndarray, n_words: np.ndarray, is_open: np.ndarray
 ) -> ClassProbabilities:
-    """Estimate a model. Each unit stands for ``n_words`` words, and if open for unknown ones too."""
+    """Estimate a model. A unit stands for ``n_words`` words, and if open for unknown ones."""
     n_classes = classes.max() + 1
     between = _class_pairs(pairs, classes, n_classes)
     n_tokens = between.sum(axis=1)
