@@ -19,7 +19,7 @@ def test_row_rules_in_sql(spark):
     register_functions(spark)
     result = spark.sql("""
         SELECT state_of(text), without_kind(text), positive_flag(p), negative_flag(p), terms(text)
-        FROM VALUES ('Utah', 0.2D), ('utah', 0.25D), ('t3', 0.26D), (NULL, NULL) AS given(text, p)""")
+        FROM VALUES ('Utah', 0.2D), ('utah', 0.25D), ('t3', 0.26D), (NULL, NULL) AS t(text, p)""")
     assert result.collect() == [
         ("Utah", "h", 0, 0, ["utah"]),
         ("", "h", 1, 0, ["utah"]),

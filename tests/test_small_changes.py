@@ -89,8 +89,9 @@ def test_a_refresh_shuffles_and_rewrites_only_what_a_delivery_touches(
     daily = DailySentiment(spark, str(tmp_path), newest_saved_model(Archive(spark, empty_archive)))
 
     def apply(new_comments, threads):
-        tables = frame(spark, "forum_comments", new_comments), frame(spark, "forum_submissions", threads)
-        return largest_shuffle(spark, lambda: daily.apply(*tables))
+        delivered = frame(spark, "forum_comments", new_comments)
+        opened = frame(spark, "forum_submissions", threads)
+        return largest_shuffle(spark, lambda: daily.apply(delivered, opened))
 
     with settings(spark, NO_BROADCASTS | TWENTY_FILES):
         large = apply(comments(range(N)) + comments(range(N, N + 5), created_utc=0), submissions())

@@ -32,7 +32,8 @@ def forum_tables():
     comments, labels = [], []
     for number, (body, thread, author, flair, score, day, stance) in enumerate(FORUM):
         fields = {"author": author, "author_flair_text": flair, "score": score}
-        comments.append(comment(f"c{number}", body, thread, created_utc=MAY_2017 + day * DAY, **fields))
+        fields["created_utc"] = MAY_2017 + day * DAY
+        comments.append(comment(f"c{number}", body, thread, **fields))
         labels.append(label(f"c{number}", stance))
     submissions = [submission("s1", "Tax plan", score=10), submission("s2", "Road plan", score=20)]
     return {"forum_comments": comments, "forum_submissions": submissions, "comment_labels": labels}
@@ -149,7 +150,7 @@ def test_eight_comments(spark, forum_archive, query):
 
 def test_labels_on_comments_that_are_never_scored_do_not_sway_the_correction(spark, tmp_path):
     tables = forum_tables()
-    unscored = [comment("x1", "great /s"), comment("x2", "&gt; great"), comment("x3", "great", "s9")]
+    unscored = [comment("x", "great /s"), comment("y", "&gt; great"), comment("z", "great", "s9")]
     tables["forum_comments"] += unscored
     tables["comment_labels"] += [label(row["id"], "-1") for row in unscored]
     result = monitoring.corrected_monthly_sentiment(spark, write_archive(tmp_path, **tables))
@@ -173,7 +174,8 @@ def test_top_busy_titles(spark, tmp_path):
         "s3": ["great"] * 19,
     }
     comments = [comment(f"{id}{n}", body, id) for id in bodies for n, body in enumerate(bodies[id])]
-    submissions = [submission("s1", "Busy"), submission("s3", "Quiet"), *[submission("s2", "Twice")] * 2]
+    submissions = [submission("s1", "Busy"), submission("s3", "Quiet")]
+    submissions += [submission("s2", "Twice")] * 2
     archive = write_archive(tmp_path, forum_comments=comments, forum_submissions=submissions)
     assert_same_rows(
         trends.top_busy_titles(spark, archive).collect(),
@@ -197,14 +199,18 @@ def test_title_word_sentiment(spark, tmp_path):
 
 
 def test_term_label_association(spark, tmp_path):
-    comments = [comment("c1", "so. great. great"), comment("c2", "so. awful"), comment("c3", "rare")]
+    comments = [comment("c1", "so. great. great"), comment("c2", "so. awful"), comment("c3", "hm")]
     labels = [label("c1", "1")] * 8 + [label("c1", "0")] * 2 + [label("c3", "0")] * 5
     labels += [label("c2", "-1")] * 5 + [label("c2", "1")] * 2 + [label("c2", "0")] * 3
     archive = write_archive(tmp_path, forum_comments=comments, comment_labels=labels)
     # Of all 25 rows, two fifths are positive and one fifth is negative.
     assert_same_rows(
         features.term_label_association(spark, archive).collect(),
-        [("so", 20, 10, 5, 1.25, 1.25), ("great", 10, 8, 0, 2.0, 0.0), ("awful", 10, 2, 5, 0.5, 2.5)],
+        [
+            ("so", 20, 10, 5, 1.25, 1.25),
+            ("great", 10, 8, 0, 2.0, 0.0),
+            ("awful", 10, 2, 5, 0.5, 2.5),
+        ],
     )
 
 

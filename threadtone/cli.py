@@ -160,7 +160,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL over an archive's tables and scores, with the tokenizer and row rules as functions."""
+    """Run SQL over an archive's tables and scores, with the row rules as functions."""
     model = _model(spark, args) if args.model else None
     _show(run_statement(spark, args.statement, args.archive, model), args)
 

@@ -28,7 +28,9 @@ def _bits(hashed: Column) -> Column:
     return bits
 
 
-def _bloom_test(spark: SparkSession, hashed: Column, places: np.ndarray, bits: np.ndarray) -> Column:
+def _bloom_test(
+    spark: SparkSession, hashed: Column, places: np.ndarray, bits: np.ndarray
+) -> Column:
     # Few keys need few words: a filter can be folded onto any smaller power of two.
     words = np.zeros(min(MAX_WORDS, 1 << len(places).bit_length()), np.int64)
     np.bitwise_or.at(words, places % len(words), bits)

@@ -62,8 +62,8 @@ def state_sentiment_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's shares with 95% margins of error, to tell real differences from noise.
 
     One author's comments are not independent, so the standard errors treat each author as a
-    cluster. Comments of unknown authors are left out, as in the author-weighted report. A state with
-    a single author has null margins.
+    cluster. Comments of unknown authors are left out, as in the author-weighted report. A state
+    with a single author has null margins.
     """
     size, n_clusters = F.col("n_comments").cast("double"), F.count("*")
     columns = [n_clusters.alias("n_authors"), *summed(["n_comments"])]

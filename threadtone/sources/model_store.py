@@ -85,7 +85,7 @@ class ModelFolder:
 
 
 def _fingerprint(spark: SparkSession, model: Model) -> dict:
-    """All that decides a model's flags. Terms and weights enter as a sum of hashes, in any order."""
+    """All that decides a model's flags. Terms and weights enter as a sum of their hashes."""
     hashed = F.xxhash64("term", *sorted(model.intercepts)).cast("decimal(38, 0)")
     n_terms, total = model.weight_table(spark).agg(F.count("*"), F.sum(hashed)).first()
     return {

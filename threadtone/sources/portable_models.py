@@ -1,7 +1,7 @@
 """Models in Spark ML's own format, which any Spark session loads and applies without this package.
 
-An export is a ``PipelineModel`` of stock stages. It reads a column ``terms``, a list of strings, and
-adds the flags ``pos`` and ``neg`` as 0.0 or 1.0. The vectors ``raw_positive``, ``raw_negative``,
+An export is a ``PipelineModel`` of stock stages. It reads the list of strings ``terms`` and adds
+the flags ``pos`` and ``neg`` as 0.0 or 1.0. The vectors ``raw_positive``, ``raw_negative``,
 ``probability_positive`` and ``probability_negative`` hold log-odds and probabilities at index 1.
 """
 

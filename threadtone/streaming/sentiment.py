@@ -131,7 +131,8 @@ class LiveTopTitles(ScoringJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         counts = self.forum(batch).totals("title").dropna(subset="title")
         counts = counts.withColumn("last_batch", F.lit(batch_id))
-        accumulate(self.titles, counts, batch_id, *summed(), F.max("last_batch").alias("last_batch"))
+        latest = F.max("last_batch").alias("last_batch")
+        accumulate(self.titles, counts, batch_id, *summed(), latest)
         busy = with_shares(self.titles.read().where(F.col("n_comments") >= MIN_BUSY_COMMENTS))
         lists = [top_titles(busy, name).withColumn("ranking", F.lit(name)) for name in TARGETS]
         self.lists.supersede(reduce(DataFrame.union, lists), batch_id)
