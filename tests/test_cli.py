@@ -16,6 +16,7 @@ from threadtone.plans import (
     reports_sql,
     scoring_sql,
 )
+from threadtone.plans.adhoc import register_views
 from threadtone.plans.backfill import MonthlyFlags
 from threadtone.plans.scoring import scored_archive
 from threadtone.plans.study import sentiment_study_from_files
@@ -101,7 +102,7 @@ def test_loaded_files_form_an_archive(spark, awkward_archive, delivery, tmp_path
     }
     for table, sql in expected.items():
         assert_matches_sql(archive.table(table), awkward_archive, sql)
-    assert "flagged_comments" not in catalog.register_views(spark, archive.folder)
+    assert "flagged_comments" not in register_views(spark, archive.folder)
 
 
 def test_charts_from_reports_from_stored_flags(spark, awkward_archive, tmp_path):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.functions.comments import in_own_voice
-from threadtone.operators.forum import comment_facts, counted, flag_bodies, summed, with_shares
+from threadtone.operators.forum import FLAG_SUMS, comment_facts, flag_bodies, summed, with_shares
 from threadtone.operators.models import Model
 from threadtone.operators.versions import latest_versions
 from threadtone.runtime import cached, concurrently, materialize, run_folder
@@ -29,6 +29,12 @@ def _with_replaced_ids(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return stored.join(fresh, "id", "left_anti").unionByName(fresh.select(stored.columns))
 
 
+def _signed(flags: DataFrame, sign: int) -> DataFrame:
+    """Each row of ``flags`` as the counts that it adds to its thread and day, or takes away."""
+    sums = [(sign * F.col(flag)).alias(name) for name, flag in FLAG_SUMS.items()]
+    return flags.select("submission_id", "day", F.lit(sign).alias("n_comments"), *sums)
+
+
 class DailySentiment:
     """Daily sentiment over each comment's latest version, under one model for the folder's life.
 
@@ -106,9 +112,15 @@ class DailySentiment:
         )
 
     def _recount(self, days: DataFrame, fresh: DataFrame, new_threads: DataFrame) -> DataFrame:
-        """The shares of ``days`` once the changes are in. A day without candidates has no row."""
-        current = _on_days(_with_replaced_ids(_on_days(self.flags.read(), days), fresh), days)
-        counts = materialize(current.groupBy("submission_id", "day").agg(*counted()))
+        """The shares of ``days`` once the changes are in. A day without candidates has no row.
+
+        Replaced versions are subtracted rather than joined away, so only counts are shuffled.
+        """
+        replaced = fresh.where(F.isnotnull("replaces")).select("replaces.*")
+        changes = _signed(fresh, 1).union(_signed(replaced, -1))
+        rows = _signed(self.flags.near(days), 1).union(changes)
+        counts = _on_days(rows, days).groupBy("submission_id", "day").agg(*summed())
+        counts = materialize(counts.where(F.col("n_comments") > 0))
         threads = self.threads.near(counts.select("submission_id")).union(new_threads)
         return with_shares(counts.join(threads, "submission_id").groupBy("day").agg(*summed()))
 
