@@ -21,7 +21,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -239,21 +239,20 @@ def remove_repeated_passages(
     n_blocks = max(n_blocks, shuffle_partitions(documents))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int"))
 
-    steps = _BlockSteps(window_words, n_shards=n_blocks)
-    keys = from_arrow_schema(_KEYS)
-    sketches = texts.groupBy("block").applyInArrow(lambda block: steps.sketch(block), keys)
-    estimated = sketches.groupBy("shard").applyInArrow(_merge_sketches, keys)
-    suspects = (
-        texts.groupBy("block")
-        .cogroup(estimated.groupBy("block"))
-        .applyInArrow(
-            lambda block, flagged: steps.list_suspects(block, flagged), from_arrow_schema(_SUSPECTS)
-        )
+    def by(rows: DataFrame, number: str) -> GroupedData:
+        """A task for each block or shard; hashing their numbers would give some tasks several."""
+        return rows.repartitionById(n_blocks, number).groupBy(number)
+
+    steps, keys = _BlockSteps(window_words, n_shards=n_blocks), from_arrow_schema(_KEYS)
+    sketches = by(texts, "block").applyInArrow(lambda block: steps.sketch(block), keys)
+    estimated = by(sketches, "shard").applyInArrow(_merge_sketches, keys)
+    with_estimates = by(texts, "block").cogroup(by(estimated, "block"))
+    suspects = with_estimates.applyInArrow(
+        lambda block, flagged: steps.list_suspects(block, flagged), from_arrow_schema(_SUSPECTS)
     )
-    repeats = suspects.groupBy("shard").applyInArrow(_group_suspects, from_arrow_schema(_REPEATS))
-    result = (
-        texts.groupBy("block")
-        .cogroup(repeats.groupBy("block"))
-        .applyInArrow(lambda block, found: steps.cut(block, found), from_arrow_schema(_RESULT))
+    repeats = by(suspects, "shard").applyInArrow(_group_suspects, from_arrow_schema(_REPEATS))
+    with_repeats = by(texts, "block").cogroup(by(repeats, "block"))
+    result = with_repeats.applyInArrow(
+        lambda block, found: steps.cut(block, found), from_arrow_schema(_RESULT)
     )
     return result.withColumn("kept_text", F.col("kept_text").cast("string"))
