@@ -18,7 +18,6 @@ from threadtone.llm.class_lm import (
     word_endings,
 )
 from threadtone.llm.word_classes import (
-    DISCOUNT,
     PRIOR_TOKENS,
     class_probabilities,
     exchange_classes,
@@ -53,16 +52,14 @@ def by_definition(training_texts, model):
 
     pairs = Counter(pair for text in training_texts for pair in class_pairs(text))
     sizes, n_words = Counter(right for _, right in pairs.elements()), Counter(map(class_of, counts))
-    is_open = Counter(set(model.classes[SMALL.first_ending :]))
-    totals = sizes + is_open
+    totals = sizes + n_words + Counter(model.classes[SMALL.first_ending :])
 
     def score(doc_id, text):
         total = 0.0
         for word, (left, right) in zip(tokens(text), class_pairs(text)):
             prior = PRIOR_TOKENS * totals[right] / totals.total()
             total += log10((pairs[left, right] + prior) / (sizes[left] + PRIOR_TOKENS))
-            known, unknown = counts[word] - DISCOUNT * is_open[right], DISCOUNT * n_words[right] + 1
-            total += log10((known if counts[word] else unknown) / totals[right])
+            total += log10((counts[word] + 1) / totals[right])
         own = [counts[token] for token in tokens(text)]
         base = sum(log10((count + 1) / (counts.total() + len(counts) + 1)) for count in own)
         return doc_id, len(own), sum(map(bool, own)), base, total, 10 ** (-total / len(own))
@@ -89,11 +86,10 @@ def test_no_single_move_improves_on_the_exchange():
 
 def test_probabilities_add_up_to_one():
     pairs, classes = random_pairs(8), np.array([0, 1, 1, 2, 4, 4, 2, 2])
-    n_words = np.array([1, 1, 1, 1, 1, 9, 4, 0])
-    model = class_probabilities(pairs, classes, n_words, is_open=np.arange(8) > 4)
+    n_words = np.array([1, 1, 1, 1, 1, 9, 4, 1])
+    model = class_probabilities(pairs, classes, n_words)
     assert np.allclose(model.transitions.sum(axis=1), 1) and not model.transitions[:, 3].any()
-    known = np.bincount(classes, pairs.sum(axis=1) - model.discounts[classes] * n_words)
-    assert np.allclose(known + model.unknown_counts, model.totals)
+    assert np.allclose(np.bincount(classes, pairs.sum(axis=1) + n_words), model.totals)
 
 
 @pytest.mark.parametrize("head_words", [12, 10_000])
@@ -120,6 +116,13 @@ def test_parts_of_speech_become_classes_and_word_order_counts(spark):
     assert fluent.score > fluent.base_score > reverse.score
 
 
+def test_gibberish_is_more_perplexing_than_text_with_many_rare_words(spark):
+    model = train_class_model(documents(spark, [prose(n, 30) for n in range(50)]), SMALL)
+    unseen = documents(spark, [prose("fluent", 300), prose("gibberish", 300, "xq zv jk wp qqy")])
+    fluent, gibberish = sorted(score_documents(unseen, model).collect())
+    assert gibberish.n_known == 1 and gibberish.perplexity > 2 * fluent.perplexity
+
+
 def test_nothing_to_learn_from_or_to_score(spark):
     model = train_class_model(documents(spark, []), SMALL)
     assert score_documents(documents(spark, []), model).collect() == []

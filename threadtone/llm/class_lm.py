@@ -22,12 +22,7 @@ from pyspark.sql import functions as F
 from threadtone.llm.batches import Packer, bounded
 from threadtone.llm.columns import document_id, text_or_empty
 from threadtone.llm.tables import staged
-from threadtone.llm.word_classes import (
-    DISCOUNT,
-    ClassProbabilities,
-    class_probabilities,
-    exchange_classes,
-)
+from threadtone.llm.word_classes import ClassProbabilities, class_probabilities, exchange_classes
 
 # No word is empty, so the end token cannot be mistaken for one.
 END = ""
@@ -67,7 +62,7 @@ class ClassSettings:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has every training ``word`` with its ``count`` and ``ending``.
+    """``vocabulary`` has every training ``word`` with its ``count``.
 
     ``head`` has the first two of these columns for the end token and then the most frequent words.
     ``classes`` has the class of each unit.
@@ -117,19 +112,29 @@ def _look_up(
     return np.where((0 <= places) & (places < settings.first_ending), places, by_ending), places
 
 
-def _vocabulary(texts: DataFrame, n_endings: int) -> DataFrame:
+def _vocabulary(texts: DataFrame) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, 2 * _BATCH_BYTES):
             tokens = _tokens(batch["text"])
             yield pa.record_batch({"word": tokens.words, "count": np.bincount(tokens.codes)})
 
+    partial = texts.mapInArrow(count_words, "word string, count long")
+    return staged(partial.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
+
+
+def _unit_sizes(vocabulary: DataFrame, frequent: pa.Table, settings: ClassSettings) -> np.ndarray:
+    """For how many words each unit stands: those of the vocabulary, and per ending one unknown."""
+
     @F.arrow_udf("long")
-    def ending(words: pa.Array) -> pa.Array:
-        return pa.array(word_endings(words, n_endings))
+    def unit_of(words: pa.Array) -> pa.Array:
+        return pa.array(_look_up(words, frequent, settings)[0])
 
-    partial = texts.mapInArrow(count_words, "word string, count long")
-    counts = partial.groupBy("word").agg(F.sum("count").alias("count"))
-    return staged(counts.withColumn("ending", ending("word")), "vocabulary")
+    n_words = np.zeros(settings.n_units)
+    for unit, n_known in vocabulary.groupBy(unit_of("word")).count().collect():
+        n_words[unit] = n_known
+    n_words[0] = 1
+    n_words[settings.first_ending :] += 1
+    return n_words
 
 
 def _head(vocabulary: DataFrame, n_tokens: int, n_texts: int, n_words: int) -> pa.Table:
@@ -183,25 +188,18 @@ def train_class_model(
     the probabilities are those learned from one empty text.
     """
     texts = documents.select(text_or_empty().alias("text"))
-    vocabulary = _vocabulary(texts, settings.n_endings)
-    n_ends = F.when(F.col("word") == END, F.col("count")).otherwise(0)
-    by_ending = vocabulary.groupBy("ending").agg(F.count("*"), F.sum("count"), F.sum(n_ends))
-    endings, *sums = np.array(by_ending.collect(), np.int64).reshape(-1, 4).T
-    n_distinct, n_tokens, n_texts = (int(column.sum()) for column in sums)
+    vocabulary = _vocabulary(texts)
+    n_ends = F.sum(F.when(F.col("word") == END, F.col("count"))).alias("n_ends")
+    totals = vocabulary.agg(F.count("*"), F.sum("count"), n_ends).first()
+    n_distinct, n_tokens, n_texts = (total or 0 for total in totals)
 
     head = _head(vocabulary, n_tokens, n_texts, settings.head_words)
-    pairs = _unit_pairs(texts, head, settings)
+    frequent = head.take(np.arange(min(len(head), settings.first_ending)))
+    pairs = _unit_pairs(texts, frequent, settings)
     if not n_texts:
         pairs[0, 0] = 1
     classes = exchange_classes(pairs, settings.n_classes, settings.max_sweeps)
-
-    own_words = head["word"][: settings.first_ending].combine_chunks()
-    n_words = np.zeros(settings.n_units)
-    n_words[: len(own_words)] = 1
-    n_words[settings.first_ending + endings] = sums[0]
-    np.subtract.at(n_words, settings.first_ending + word_endings(own_words, settings.n_endings), 1)
-    is_open = np.arange(settings.n_units) >= settings.first_ending
-    probabilities = class_probabilities(pairs, classes, np.maximum(n_words, 0), is_open)
+    probabilities = class_probabilities(pairs, classes, _unit_sizes(vocabulary, frequent, settings))
     return ClassModel(settings, vocabulary, n_tokens, n_distinct, head, classes, probabilities)
 
 
@@ -217,9 +215,7 @@ def _score_head(documents: DataFrame, model: ClassModel) -> DataFrame:
             units, places = _look_up(words, head, settings)
             homes, in_head = classes[units], places >= 0
             counts = np.where(in_head, head["count"].to_numpy()[places], 0)
-            discounted = np.maximum(counts, 1) - by_class.discounts[homes]
-            emissions = np.where(in_head, discounted, by_class.unknown_counts[homes])
-            emissions /= by_class.totals[homes]
+            emissions = (counts + 1) / by_class.totals[homes]
             transitions = by_class.transitions[np.roll(homes[codes], 1), homes[codes]]
 
             uses = (rows * len(words) + codes)[~in_head[codes]]
@@ -243,17 +239,11 @@ def _score_head(documents: DataFrame, model: ClassModel) -> DataFrame:
     return documents.select(document_id(), text_or_empty().alias("text")).mapInArrow(score, columns)
 
 
-def _corrections(partial: DataFrame, model: ClassModel) -> DataFrame:
-    """Per ``row``, what changes because some of its other words are known after all."""
-    ending_classes = model.classes[model.settings.first_ending :]
-    unknown_count = F.lit(model.probabilities.unknown_counts[ending_classes])[F.col("ending")]
-    known = partial.select("row", F.inline("other_words")).join(model.vocabulary, "word")
-    n, count = F.col("n"), F.col("count")
-    return known.groupBy("row").agg(
-        F.sum(n).alias("more_n_known"),
-        F.sum(n * F.log10(count + 1)).alias("more_log_counts"),
-        F.sum(n * F.log10((count - DISCOUNT) / unknown_count)).alias("more_score"),
-    )
+def _corrections(partial: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per ``row``, how many of its other words are known after all, and the log10 that adds."""
+    known = partial.select("row", F.inline("other_words")).join(vocabulary, "word")
+    gain = F.col("n") * F.log10(F.col("count") + 1)
+    return known.groupBy("row").agg(F.sum("n").alias("n_found"), F.sum(gain).alias("gain"))
 
 
 def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -268,16 +258,13 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     """
     numbered = _score_head(documents, model).withColumn("row", F.monotonically_increasing_id())
     partial = staged(numbered, "head-scores")
-
-    def corrected(name: str) -> Column:
-        return F.col(name) + F.coalesce(f"more_{name}", F.lit(0))
-
+    corrected = partial.join(_corrections(partial, model.vocabulary), "row", "left")
+    n_tokens, gain = F.col("n_tokens"), F.coalesce("gain", F.lit(0.0))
     log_total = float(np.log10(model.n_tokens + model.n_distinct + 1))
-    return partial.join(_corrections(partial, model), "row", "left").select(
+    return corrected.select(
         "doc_id",
-        "n_tokens",
-        corrected("n_known").alias("n_known"),
-        (corrected("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
-        corrected("score").alias("score"),
-        F.pow(10.0, -corrected("score") / F.col("n_tokens")).alias("perplexity"),
-    )
+        n_tokens,
+        (F.col("n_known") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
+        (F.col("log_counts") + gain - n_tokens * log_total).alias("base_score"),
+        (F.col("score") + gain).alias("score"),
+    ).withColumn("perplexity", F.pow(10.0, -F.col("score") / n_tokens))

@@ -9,8 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-# What each known word gives up of its count, for the unknown words of its class.
-DISCOUNT = 0.75
 # With how many tokens' weight the class frequencies back the transitions from each class.
 PRIOR_TOKENS = 16.0
 
@@ -73,30 +71,20 @@ class ClassProbabilities(NamedTuple):
     """Smoothed parameters by class.
 
     ``transitions[a, b]`` is the probability that class b follows class a. A class emits a word that
-    was seen c times with probability ``(c - discounts) / totals``, and the unknown word with
-    ``unknown_counts / totals``.
+    was seen c times with probability ``(c + 1) / totals``. An unknown word is thus less likely than
+    any known one of its class, which keeps gibberish from passing for fluent text.
     """
 
     transitions: np.ndarray
-    discounts: np.ndarray
-    unknown_counts: np.ndarray
     totals: np.ndarray
 
 
 def class_probabilities(
-    pairs: np.ndarray, classes: np.ndarray, n_words: np.ndarray, is_open: np.ndarray
+    pairs: np.ndarray, classes: np.ndarray, n_words: np.ndarray
 ) -> ClassProbabilities:
-    """Estimate a model. A unit stands for ``n_words`` words, and if open for unknown ones."""
-    n_classes = classes.max() + 1
-    between = _class_pairs(pairs, classes, n_classes)
+    """Estimate a model in which each unit stands for ``n_words`` words, an unknown one included."""
+    between = _class_pairs(pairs, classes, classes.max() + 1)
     n_tokens = between.sum(axis=1)
-    takes_unknown = np.bincount(classes, is_open) > 0
-    discounts = DISCOUNT * takes_unknown
-    totals = n_tokens + takes_unknown
+    totals = n_tokens + np.bincount(classes, n_words)
     prior = PRIOR_TOKENS * totals / totals.sum()
-    return ClassProbabilities(
-        transitions=(between + prior) / (n_tokens[:, None] + PRIOR_TOKENS),
-        discounts=discounts,
-        unknown_counts=discounts * np.bincount(classes, n_words) + takes_unknown,
-        totals=totals,
-    )
+    return ClassProbabilities((between + prior) / (n_tokens[:, None] + PRIOR_TOKENS), totals)
