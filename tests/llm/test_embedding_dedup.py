@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.corpora import smallest_reachable, with_clashing_columns
 from tests.support import assert_same_rows
-from threadtone.llm.binary_codes import RotatedCodes, unit_rows
+from threadtone.llm.binary_codes import Encoder, estimated_cosines, may_reach, unit_rows
 from threadtone.llm.embedding_dedup import CosineSettings, near_duplicate_vectors
 from threadtone.runtime import small_table
 
@@ -17,20 +17,14 @@ def embeddings(spark, rows, kind="float"):
 
 def test_estimates_are_unbiased_and_within_their_bounds():
     pair = unit_rows(np.array([[1.0, 0, 0], [0.98, (1 - 0.98**2) ** 0.5, 0]]))
-    estimates = []
-    for seed in range(500):
-        coder = RotatedCodes(3, seed)
-        codes, factors = coder.encode(pair[:1])
-        estimates.append(coder.estimates(codes, factors, coder.rotate(pair[1:]))[0, 0])
-        assert estimates[-1] >= coder.least_estimates(factors, 0.98)[0]
-    assert np.mean(estimates) == pytest.approx(0.98, abs=0.003)
+    coded = [np.split(Encoder(3, seed)(pair), 2) for seed in range(2000)]
+    assert np.mean([estimated_cosines(*codes) for codes in coded]) == pytest.approx(0.98, abs=0.002)
+    assert all(may_reach(*codes, 0.98).item() for codes in coded)
 
 
-def test_unrelated_pairs_need_no_recomputation():
-    units, coder = unit_rows(np.random.default_rng(0).normal(size=(400, 64))), RotatedCodes(64, 1)
-    codes, factors = coder.encode(units[:200])
-    estimates = coder.estimates(codes, factors, coder.rotate(units[200:]))
-    assert (estimates < coder.least_estimates(factors, 0.98)[:, None]).all()
+def test_unrelated_pairs_seldom_need_recomputation():
+    codes = Encoder(64, 1)(unit_rows(np.random.default_rng(0).normal(size=(2000, 64))))
+    assert may_reach(codes[:1000], codes[1000:], 0.98).mean() < 1e-4
 
 
 # One tile per label; all pairs of four parts; and hyperplane cells, of which some are split again.

@@ -1,19 +1,21 @@
-"""One-bit codes of unit vectors with unbiased inner products (RaBitQ; Gao and Long, 2024).
+"""Compact codes of unit vectors with unbiased inner products (RaBitQ; Gao and Long, 2024).
 
-A vector's code is the signs of its coordinates after a random rotation, read as a unit vector. Its
-correction factor f is the inner product of that code with the rotated vector. For any other unit
-vector q, <code, q> / f is an unbiased estimate of the cosine c. Its error is
+A vector's binary code is the signs of its coordinates after a random rotation, read as a unit
+vector. Its correction factor f is the inner product of those signs with the rotated vector. For any
+other unit vector q, <signs, q> / f is an unbiased estimate of the cosine c. Its error is
 sqrt(1 - c²) * sqrt(1 - f²) / f times one coordinate of a random direction.
+
+In the role of q, a vector is rounded at random to four bits per coordinate. That keeps the estimate
+unbiased and adds an error of at most step / 2f in deviation.
 """
 
 import math
 
 import numpy as np
 
-# A coordinate falls this many standard deviations short with a chance below exp(-7² / 2) < 1e-10.
+# An estimate falls this many deviations short with a chance below exp(-7² / 2) < 1e-10.
 CONFIDENCE_DEVIATIONS = 7.0
-# Estimates are computed in single precision.
-_ROUNDING_SLACK = 1e-4
+_MAX_LEVEL = 7
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -22,31 +24,48 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-class RotatedCodes:
-    """The codes of vectors of one dimension, which is padded to a multiple of 64 bits."""
+def _padded(dimension: int) -> int:
+    return 64 * math.ceil(dimension / 64)
+
+
+def code_type(dimension: int) -> np.dtype:
+    """What is stored per vector: ``signs`` and ``factor``, and ``levels`` of one ``step``."""
+    n_bits = _padded(dimension)
+    signs, levels = ("signs", "u1", n_bits // 8), ("levels", "u1", n_bits // 2)
+    return np.dtype([signs, ("factor", "<f4"), levels, ("step", "<f4")])
+
+
+class Encoder:
+    """Makes the codes of the vectors of one dimension. All its randomness follows from the seed."""
 
     def __init__(self, dimension: int, seed: int):
-        self.n_bits = 64 * math.ceil(dimension / 64)
-        gaussian = np.random.default_rng(seed).standard_normal((self.n_bits, dimension))
-        basis, triangle = np.linalg.qr(gaussian)
+        random = np.random.default_rng(seed)
+        basis, triangle = np.linalg.qr(random.standard_normal((_padded(dimension), dimension)))
         self._rotation = (basis * np.sign(np.diag(triangle))).T
+        self._rounding_draws = random.random(_padded(dimension))
+
+    def __call__(self, units: np.ndarray) -> np.ndarray:
+        rotated, codes = units @ self._rotation, np.empty(len(units), code_type(units.shape[1]))
+        codes["signs"] = np.packbits(rotated > 0, axis=1)
+        codes["factor"] = np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
+        codes["step"] = steps = np.abs(rotated).max(axis=1) / _MAX_LEVEL
+        levels = (rotated / steps[:, None] + self._rounding_draws + _MAX_LEVEL).astype(np.uint8)
+        first_half, second_half = np.hsplit(levels, 2)
+        codes["levels"] = first_half << 4 | second_half
+        return codes
+
+
+def estimated_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The estimate for each of the ``left`` codes (rows) with each ``right`` one (columns)."""
+    signs = 2 * np.unpackbits(left["signs"], axis=1).astype(np.float32) - 1
+    levels = np.hstack([right["levels"] >> 4, right["levels"] & 15]).astype(np.float32) - _MAX_LEVEL
+    corrected = signs / (math.sqrt(signs.shape[1]) * left["factor"][:, None])
+    return corrected @ (levels * right["step"][:, None]).T
+
 
-    def rotate(self, units: np.ndarray) -> np.ndarray:
-        """Unit vectors in the space of the codes."""
-        return (units @ self._rotation).astype(np.float32)
-
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The packed code and the correction factor of each unit vector."""
-        rotated = self.rotate(units)
-        factors = np.abs(rotated).sum(axis=1) / math.sqrt(self.n_bits)
-        return np.packbits(rotated > 0, axis=1), np.minimum(factors, 1)
-
-    def estimates(self, codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
-        """The estimated cosine of each coded vector (rows) with each rotated one (columns)."""
-        signs = 2 * np.unpackbits(codes, axis=1).astype(np.float32) - 1
-        return (signs / (math.sqrt(self.n_bits) * factors[:, None])) @ rotated.T
-
-    def least_estimates(self, factors: np.ndarray, cosine: float) -> np.ndarray:
-        """Per coded vector, the confidence bound below which an estimate rules ``cosine`` out."""
-        deviation = np.sqrt((1 - cosine**2) * (1 - factors**2) / (self.n_bits - 1)) / factors
-        return cosine - CONFIDENCE_DEVIATIONS * deviation - _ROUNDING_SLACK
+def may_reach(left: np.ndarray, right: np.ndarray, cosine: float) -> np.ndarray:
+    """For which pairs of codes ``cosine`` lies below the upper confidence bound of the estimate."""
+    factors, n_bits = left["factor"][:, None], 8 * left["signs"].shape[1]
+    variances = (1 - cosine**2) * (1 - factors**2) / (n_bits - 1) + right["step"] ** 2 / 4
+    margins = np.sqrt(variances) * (CONFIDENCE_DEVIATIONS / factors)
+    return estimated_cosines(left, right) + margins >= cosine

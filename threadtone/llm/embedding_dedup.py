@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, screened by binary codes and confirmed by exact cosines.
 
-Equal vectors are handled once. The others meet in *tiles* of bounded size, where the estimates and
-confidence bounds of :mod:`threadtone.llm.binary_codes` decide which pairs are recomputed exactly.
-A tile returns link counts and a spanning forest, never pairs.
+Equal vectors are handled once. The codes of the others meet in *tiles* of bounded size, where the
+estimates and confidence bounds of :mod:`threadtone.llm.binary_codes` decide which pairs need exact
+recomputation. Only the vectors of those pairs are then sent to the tile. It returns link counts and
+a spanning forest, never pairs.
 
 A label with many vectors is first cut into cells by random hyperplanes, in as many independent
 *bands* as it takes for a pair at the threshold to share a cell all but certainly. A label that is
@@ -13,6 +14,7 @@ near copies, is split into parts, and each two parts form a tile.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadtone.llm.batches import bounded
-from threadtone.llm.binary_codes import RotatedCodes, unit_rows
-from threadtone.llm.components import unite, with_clusters, with_component_ids
+from threadtone.llm.binary_codes import Encoder, code_type, may_reach, unit_rows
+from threadtone.llm.components import LINKS, unite, with_clusters, with_component_ids
 from threadtone.llm.partitioning import with_parts
 from threadtone.llm.tables import staged
 from threadtone.runtime import materialize
@@ -52,79 +54,80 @@ class CosineSettings:
             raise ValueError("The threshold and the miss chance must lie between 0 and 1.")
 
 
+def _common(tile: pa.Table, name: str) -> int:
+    return tile[name][0].as_py()
+
+
 def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return unit_rows(np.asarray(pc.list_flatten(rows["vector"])).reshape(len(rows), -1))
 
 
+@dataclass(frozen=True)
 class _Matcher:
     """What tasks do with vectors. Rotations and hyperplanes follow from the seed alone."""
 
-    def __init__(self, settings: CosineSettings):
-        self._settings = settings
-        self._codes: dict[int, RotatedCodes] = {}
-
-    def _codes_for(self, units: np.ndarray) -> RotatedCodes:
-        dimension = units.shape[1]
-        if dimension not in self._codes:
-            self._codes = {dimension: RotatedCodes(dimension, self._settings.seed)}
-        return self._codes[dimension]
+    settings: CosineSettings
 
     def _cells(self, units: np.ndarray, n_planes: int, n_bands: int) -> np.ndarray:
         """The cell of each vector (rows) in each of the first ``n_bands`` bands (columns)."""
-        random = np.random.default_rng([self._settings.seed, n_planes])
+        random = np.random.default_rng([self.settings.seed, n_planes])
         planes = random.standard_normal((n_bands * n_planes, units.shape[1]))
         sides = (units @ planes.T > 0).reshape(len(units), n_bands, n_planes)
         return sides @ (1 << np.arange(n_planes))
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows with their ``code``, its ``factor``, and their ``cells``."""
+        """The rows with their ``code`` and their ``cells``."""
+        encoder = lru_cache(maxsize=1)(Encoder)
         for batch in bounded(batches, _BATCH_BYTES):
-            layouts = np.column_stack([batch[name] for name in ("dimension", "n_planes", "n_bands")])
-            for layout in np.unique(layouts, axis=0).tolist():
-                rows = batch.filter((layouts == layout).all(axis=1))
+            layouts = np.column_stack(batch.select(["dimension", "n_planes", "n_bands"]).columns)
+            for dimension, *cut in np.unique(layouts, axis=0).tolist():
+                rows = batch.filter((layouts == [dimension, *cut]).all(axis=1))
                 units = _units(rows)
-                codes, factors = self._codes_for(units).encode(units)
-                yield (
-                    rows.append_column("code", pa.array(map(bytes, codes), pa.binary()))
-                    .append_column("factor", pa.array(factors, pa.float32()))
-                    .append_column("cells", pa.array(list(self._cells(units, *layout[1:]))))
-                )
-
-    def _links(self, tile: pa.Table, units: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The row numbers of the linked pairs of a tile, a few rows' worth at a time."""
-        coder, threshold = self._codes_for(units), self._settings.threshold
-        codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(tile), -1)
-        factors, parts = tile["factor"].to_numpy(), tile["part"].to_numpy()
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-        coded, partners = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
-        rotated = coder.rotate(units[partners])
-        for start in range(0, len(coded), _ROWS_AT_ONCE):
-            some = coded[start : start + _ROWS_AT_ONCE]
-            estimates = coder.estimates(codes[some], factors[some], rotated)
-            possible = estimates >= coder.least_estimates(factors[some], threshold)[:, None]
+                codes = [code.tobytes() for code in encoder(dimension, self.settings.seed)(units)]
+                rows = rows.append_column("code", pa.array(codes))
+                yield rows.append_column("cells", pa.array(list(self._cells(units, *cut))))
+
+    def _possible(self, tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """In pieces: two lists of row numbers, and which of their pairs may be linked."""
+        codes = b"".join(tile["code"].to_pylist())
+        codes, parts = np.frombuffer(codes, code_type(_common(tile, "dimension"))), tile["part"]
+        low, high = _common(tile, "low"), _common(tile, "high")
+        lower, higher = (np.flatnonzero(parts.to_numpy() == part) for part in (low, high))
+        for start in range(0, len(lower), _ROWS_AT_ONCE):
+            some = lower[start : start + _ROWS_AT_ONCE]
+            possible = may_reach(codes[some], codes[higher], self.settings.threshold)
             if low == high:
-                possible &= some[:, None] < partners
+                possible &= some[:, None] < higher
             rows, columns = possible.any(axis=1), possible.any(axis=0)
-            cosines = units[some[rows]] @ units[partners[columns]].T
-            left, right = np.nonzero(possible[rows][:, columns] & (cosines >= threshold))
-            yield some[rows][left], partners[columns][right]
+            yield some[rows], higher[columns], possible[rows][:, columns]
+
+    def shortlist(self, tile: pa.Table) -> pa.Table:
+        """The rows of a tile that may have a link in it."""
+        is_listed = np.zeros(len(tile), bool)
+        for rows, columns, _ in self._possible(tile):
+            is_listed[rows] = is_listed[columns] = True
+        return tile.filter(is_listed)
 
-    def compare(self, tile: pa.Table) -> pa.Table:
+    def confirm(self, tile: pa.Table) -> pa.Table:
         """Each ``node`` with links in a tile, its ``root`` there, and its ``n_links`` there.
 
         A pair that shares a cell in several bands counts in the first of them.
         """
         units, nodes, copies = _units(tile), tile["node"].to_numpy(), tile["copies"].to_numpy()
-        earlier_cells = self._cells(units, tile["n_planes"][0].as_py(), tile["band"][0].as_py())
+        earlier_cells = self._cells(units, _common(tile, "n_planes"), _common(tile, "band"))
         roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-        for left, right in self._links(tile, units):
+        for rows, columns, possible in self._possible(tile):
+            is_close = units[rows] @ units[columns].T >= self.settings.threshold
+            left, right = np.nonzero(possible & is_close)
+            left, right = rows[left], columns[right]
             for cells in earlier_cells.T:
                 is_new = cells[left] != cells[right]
                 left, right = left[is_new], right[is_new]
             np.add.at(n_links, left, copies[right])
             np.add.at(n_links, right, copies[left])
             roots = unite(roots, left, right)
-        return pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links}).filter(n_links > 0)
+        found = pa.table({"node": nodes, "root": nodes[roots], "n_links": n_links})
+        return found.filter(n_links > 0)
 
 
 def _is_comparable() -> Column:
@@ -154,13 +157,13 @@ def _layouts(distinct: DataFrame, settings: CosineSettings) -> DataFrame:
 
 
 def _coded_vectors(comparable: DataFrame, settings: CosineSettings) -> DataFrame:
-    """A stored table of the distinct vectors, each with a ``node`` number, a code and a factor."""
+    """A stored table of the distinct vectors, each with a ``node`` number and its code."""
     distinct = comparable.groupBy("label", "vector").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("first_id")
     )
     distinct = materialize(distinct.withColumn("dimension", F.size("vector")))
     laid_out = distinct.join(staged(_layouts(distinct, settings), "cell-layouts"), _SPACE)
-    added = StructType.fromDDL("code binary, factor float, cells array<long>")
+    added = StructType.fromDDL("code binary, cells array<long>")
     coded = laid_out.mapInArrow(_Matcher(settings).encode, StructType([*laid_out.schema, *added]))
     numbered = coded.select("*", _digest(), F.monotonically_increasing_id().alias("node"))
     return staged(numbered, "coded-vectors")
@@ -168,13 +171,15 @@ def _coded_vectors(comparable: DataFrame, settings: CosineSettings) -> DataFrame
 
 def _tile_results(coded: DataFrame, settings: CosineSettings) -> DataFrame:
     cell, matcher = [*_SPACE, "band", "cell"], _Matcher(settings)
-    carried = ["node", "copies", "vector", "code", "factor", "n_planes"]
-    members = coded.select(*_SPACE, *carried, F.posexplode("cells").alias("band", "cell"))
+    cells = F.posexplode("cells").alias("band", "cell")
+    members = coded.select(*_SPACE, "node", "code", "n_planes", cells)
     members = with_parts(members, cell, "node", settings.part_rows)
     met = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
     met = met.withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-    tiles = met.drop("other", "n_parts").groupBy(*cell, "low", "high")
-    return tiles.applyInArrow(lambda tile: matcher.compare(tile), "node long, root long, n_links long")
+    met, tile = met.drop("other", "n_parts"), [*cell, "low", "high"]
+    listed = met.groupBy(tile).applyInArrow(lambda rows: matcher.shortlist(rows), met.schema)
+    with_vectors = listed.join(coded.select("node", "copies", "vector"), "node").groupBy(tile)
+    return with_vectors.applyInArrow(lambda rows: matcher.confirm(rows), f"{LINKS}, n_links long")
 
 
 def near_duplicate_vectors(
