@@ -9,10 +9,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.llm.partitioning import shuffle_partitions
 from threadtone.runtime import materialize
 
 LINKS = "node long, root long"
@@ -46,15 +45,19 @@ def connected_components(links: DataFrame, links_per_group: int = LINKS_PER_GROU
     ``links`` has the columns of ``LINKS``, in either direction, with any repeats and loops.
     """
     links = materialize(links)
-    n_groups = max(shuffle_partitions(links), math.ceil(links.count() / links_per_group))
+    n_needed = math.ceil(links.count() / links_per_group)
+    if not n_needed:
+        return links
+    n_groups = max(n_needed, links.sparkSession.sparkContext.defaultParallelism)
 
-    def as_stars(pairs: DataFrame, *keys: str) -> DataFrame:
+    def as_stars(pairs: DataFrame, *keys: Column | str) -> DataFrame:
         dealt = pairs.withColumn("group", F.pmod(F.xxhash64(*keys), n_groups).cast("int"))
         groups = dealt.repartitionById(n_groups, "group").groupBy("group")
         return materialize(groups.applyInArrow(_group_stars, LINKS))
 
-    # Dealing by both ends first leaves even the busiest node with at most one link per group.
-    links = as_stars(links, "node", "root")
+    # The links of one root stay together as far as the group size allows. After this first step,
+    # even the busiest node has at most one link per group.
+    links = as_stars(links, "root", F.pmod(F.xxhash64("node"), n_needed))
     while True:
         links = as_stars(links, "node")
         forks = F.min("root") != F.max("root")
@@ -62,7 +65,7 @@ def connected_components(links: DataFrame, links_per_group: int = LINKS_PER_GROU
         # Behind a checkpoint, adaptive execution can split the join where one root has many links.
         parents = materialize(parents)
         above = parents.select(F.col("node").alias("root"), F.col("root").alias("above"))
-        lifted = links.join(above, "root", "left")
+        lifted = materialize(links.join(above, "root", "left"))
         unsettled = lifted.where(F.col("above").isNotNull()).select("node")
         if not unsettled.union(parents.where("forks").select("node")).count():
             return parents.drop("forks")
