@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import batched, islice, pairwise, repeat
+from itertools import islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -54,9 +54,9 @@ def simhash(text: bytes, shingle_words: int) -> int:
     shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
     digests = map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(HASH_SEED))
     votes = np.zeros(64, np.int64)
-    for some in batched(digests, _HASHES_AT_ONCE):
-        bits = np.unpackbits(np.frombuffer(b"".join(some), np.uint8)).reshape(-1, 64)
-        votes += 2 * bits.sum(axis=0, dtype=np.int32) - len(some)
+    while some := b"".join(islice(digests, _HASHES_AT_ONCE)):
+        bits = np.unpackbits(np.frombuffer(some, np.uint8)).reshape(-1, 64)
+        votes += 2 * bits.sum(axis=0, dtype=np.int32) - len(bits)
     return int.from_bytes(np.packbits(votes > 0).tobytes(), "big", signed=True)
 
 
