@@ -66,6 +66,14 @@ def test_questions_and_answers_are_found_in_the_original_text(spark):
     assert [span[:2] for span in found.spans] == [(3, 7), (8, 10)]
 
 
+def test_every_window_of_an_item_too_long_for_one_automaton_is_found(spark):
+    item = prose("long item", 1513).split()
+    corpus = documents(spark, [" ".join(item[start : start + 13]) for start in range(1502)])
+    items, rule = benchmark(spark, [(1, " ".join(item))]), OverlapRule(automaton_bytes=3000)
+    found = sorted(find_contamination(corpus, items, rule).collect())
+    assert [row.n_hit for row in found] == [13] * 1501 + [0]
+
+
 def test_clean_rows_pass_unchanged(spark):
     corpus = documents(spark, ["seven eight", "eight seven", None])
     kept = drop_contaminated(corpus, benchmark(spark))

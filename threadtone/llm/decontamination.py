@@ -23,6 +23,8 @@ from threadtone.llm.columns import document_key, text_bytes
 # One byte for one, so that offsets carry over: lower case, and a space for all that is no word.
 _NORMAL_BYTES = re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 _SPACE = ord(" ")
+_WORD = r"[0-9A-Za-z\P{ASCII}]+"
+_WINDOWS_PER_PIECE = 500
 
 _OVERLAP = """n_words long, n_hit long, item_ids array<string>,
     spans array<struct<first_word: long, end_word: long, start: long, end: long>>"""
@@ -110,9 +112,19 @@ def _overlap(fields: DataFrame, window_words: int, *inputs: str) -> Column:
 
 
 def _benchmark_parts(benchmark: DataFrame, rule: OverlapRule) -> list[DataFrame]:
-    texts = F.array(*(F.col(name).cast("string").cast("binary") for name in rule.text_columns))
+    """``item_id`` and ``text`` in parts of one automaton each. Long texts overlap in pieces."""
+    texts = F.array(*(F.col(name).cast("string") for name in rule.text_columns))
     fields = benchmark.select(F.col("item_id").cast("string"), F.explode(texts).alias("text"))
-    fields = fields.where(F.length("text") > 0)
+    split = fields.select("item_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
+
+    def piece(start: Column) -> Column:
+        words = F.slice("words", start, _WINDOWS_PER_PIECE + rule.window_words - 1)
+        return F.array_join(words, " ").cast("binary")
+
+    n_windows = F.greatest(F.size("words") - rule.window_words + 1, F.lit(1))
+    pieces = F.transform(F.sequence(F.lit(1), n_windows, F.lit(_WINDOWS_PER_PIECE)), piece)
+    fields = split.select("item_id", F.explode(pieces).alias("text"))
+    fields = fields.where(F.length("text") > 0).distinct()
     n_bytes = fields.agg(F.sum(F.length("text"))).first()[0] or 1
     n_parts = math.ceil(n_bytes / rule.automaton_bytes)
     part = F.pmod(F.xxhash64("item_id", "text"), n_parts)
