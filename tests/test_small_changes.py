@@ -12,7 +12,6 @@ from tests.support import assert_same_rows, restated_queries, settings
 from threadtone.operators.prefilter import may_be_among
 from threadtone.plans.merge import LatestVersions
 from threadtone.plans.refresh import DailySentiment
-from threadtone.runtime import small_table
 from threadtone.sources.model_store import newest_saved_model
 from threadtone.sources.schemas import COMMENTS
 from threadtone.sources.tables import Archive
@@ -61,7 +60,7 @@ def test_the_prefilter_passes_all_wanted_keys_and_few_others(spark):
 
 def test_a_full_prefilter_still_passes_all_wanted_keys(spark, monkeypatch):
     monkeypatch.setattr("threadtone.operators.prefilter.MAX_WORDS", 4)
-    wanted = small_table(spark, [(str(n), n) for n in range(500)], "id string, time bigint")
+    wanted = spark.range(500).selectExpr("string(id)", "date_from_unix_date(id * 40000) AS day")
     assert wanted.where(may_be_among(wanted)).count() == 500
 
 

@@ -47,11 +47,12 @@ def may_be_among(keys: DataFrame) -> Column:
     bounded size. Null equals null, and the types must be the same. Runs one job over ``keys``.
     """
     hashed = F.xxhash64(*keys.columns)
+    # The bounds travel as text, since Python cannot hold every date that Spark can.
     bounds = {}
     for name in keys.columns:
         bounds |= {
-            f"min_{name}": F.min(name),
-            f"max_{name}": F.max(name),
+            f"min_{name}": F.min(name).cast("string"),
+            f"max_{name}": F.max(name).cast("string"),
             f"null_{name}": F.bool_or(F.isnull(name)),
         }
     limits = keys.agg(*[bound.alias(name) for name, bound in bounds.items()])
@@ -65,8 +66,9 @@ def may_be_among(keys: DataFrame) -> Column:
         return F.lit(False)
 
     condition = F.lit(True)
-    for name in keys.columns:
-        in_range = F.col(name).between(limit[f"min_{name}"], limit[f"max_{name}"])
+    for name, kind in keys.dtypes:
+        low, high = (F.lit(limit[f"{end}_{name}"]).cast(kind) for end in ("min", "max"))
+        in_range = F.col(name).between(low, high)
         condition &= in_range | F.isnull(name) if limit[f"null_{name}"] else in_range
     places, bits = (column.to_numpy() for column in words.columns)
     return condition & _bloom_test(keys.sparkSession, hashed, places, bits)
