@@ -93,7 +93,11 @@ def test_probabilities_add_up_to_one():
 
 
 @pytest.mark.parametrize("head_words", [12, 10_000])
-def test_scores_equal_the_definition_however_much_is_broadcast(spark, many_tasks, head_words):
+def test_scores_equal_the_definition_however_much_is_broadcast(
+    spark, many_tasks, monkeypatch, head_words
+):
+    monkeypatch.setattr("threadtone.llm.class_lm._BATCH_BYTES", 1000)
+    monkeypatch.setattr("threadtone.llm.class_lm._MAX_COUNT", 200)
     training = [f"{sentences(n, 5)} {prose(n, 8)}" for n in range(60)] + ODD_TEXTS * 2
     model = train_class_model(documents(spark, training), replace(SMALL, head_words=head_words))
     unseen = [f"{sentences(n, 2).upper()}\n{prose(n, 30)}" for n in range(60, 70)]

@@ -38,6 +38,8 @@ def bounded(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Re
             yield from bounded((batch[:half], batch[half:]), max_bytes)
         elif len(batch):
             yield batch
+            # Arrow's allocator would otherwise keep what the work on that batch has freed.
+            pa.default_memory_pool().release_unused()
 
 
 def runs(ordered: np.ndarray) -> Iterator[tuple[int, slice]]:

@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.llm.batches import Packer, bounded
@@ -27,15 +27,18 @@ from threadtone.llm.word_classes import ClassProbabilities, class_probabilities,
 # No word is empty, so the end token cannot be mistaken for one.
 END = ""
 
-_BATCH_BYTES = 8 * 2**20
+# Tokenizing needs some fifteen times the memory of the text.
+_BATCH_BYTES = 3 * 2**20
 _MAX_HEAD_WORD_BYTES = 64
+# A task sends its 32-bit counts on after this many tokens, before any of them can overflow.
+_MAX_COUNT = 2**31
 
 
 @dataclass(frozen=True)
 class ClassSettings:
     """``frequent_words`` words and ``n_endings`` groups of words are put in ``n_classes`` classes.
 
-    A counting task and the clustering each need 8 bytes per pair of these units. ``head_words``
+    Per pair of these units, a counting task needs 4 bytes and the clustering 8. ``head_words``
     bounds the broadcast part of the vocabulary and does not change any score.
     """
 
@@ -64,7 +67,7 @@ class ClassSettings:
 class ClassModel:
     """``vocabulary`` has every training ``word`` with its ``count``.
 
-    ``head`` has the first two of these columns for the end token and then the most frequent words.
+    ``head`` has the same columns for the end token and then the most frequent words.
     ``classes`` has the class of each unit.
     """
 
@@ -114,7 +117,7 @@ def _look_up(
 
 def _vocabulary(texts: DataFrame) -> DataFrame:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, 2 * _BATCH_BYTES):
+        for batch in bounded(batches, _BATCH_BYTES):
             tokens = _tokens(batch["text"])
             yield pa.record_batch({"word": tokens.words, "count": np.bincount(tokens.codes)})
 
@@ -147,6 +150,12 @@ def _head(vocabulary: DataFrame, n_tokens: int, n_texts: int, n_words: int) -> p
     return pa.concat_tables([end, words]).combine_chunks()
 
 
+def _packed_rows(counts: np.ndarray) -> pa.RecordBatch:
+    packer, units = Packer(), np.flatnonzero(counts.any(axis=1))
+    followers = [packer.pack(counts[unit], np.int64) for unit in units]
+    return pa.record_batch({"unit": units, "followers": followers})
+
+
 def _add_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     packer, total = Packer(), 0
     for batch in batches:
@@ -155,21 +164,22 @@ def _add_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch({"unit": unit, "followers": [packer.pack(total, np.int64)]})
 
 
-def _unit_pairs(texts: DataFrame, head: pa.Table, settings: ClassSettings) -> np.ndarray:
+def _unit_pairs(texts: DataFrame, frequent: pa.Table, settings: ClassSettings) -> np.ndarray:
     """How often each unit (rows) is followed by each unit (columns), over all ``texts``."""
     size, columns = settings.n_units, "unit long, followers binary"
-    own_units = head.take(np.arange(min(len(head), settings.first_ending)))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, seen, packer = np.zeros((size, size), np.int64), np.zeros(size, bool), Packer()
+        counts, n_counted = np.zeros((size, size), np.uint32), 0
         for batch in bounded(batches, _BATCH_BYTES):
+            if n_counted > _MAX_COUNT:
+                yield _packed_rows(counts)
+                counts[:], n_counted = 0, 0
             tokens = _tokens(batch["text"])
-            units = _look_up(tokens.words, own_units, settings)[0][tokens.codes]
-            np.add.at(counts.reshape(-1), np.roll(units, 1) * size + units, 1)
-            seen[units] = True
-        if len(leaders := np.flatnonzero(seen)):
-            followers = [packer.pack(counts[unit], np.int64) for unit in leaders]
-            yield pa.record_batch({"unit": leaders, "followers": followers})
+            units = _look_up(tokens.words, frequent, settings)[0][tokens.codes]
+            np.add.at(counts.reshape(-1), np.roll(units, 1) * size + units, np.uint32(1))
+            n_counted += len(units)
+        if n_counted:
+            yield _packed_rows(counts)
 
     partial = texts.mapInArrow(count_pairs, columns)
     merged = partial.groupBy("unit").applyInArrow(_add_followers, columns).toArrow()
