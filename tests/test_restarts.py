@@ -110,3 +110,11 @@ def test_times_in_the_wrong_unit_cost_the_backfill_no_rows(spark, tmp_path):
     table.backfill(forum)
     assert table.read().count() == len(times)
     assert_same_rows(table.read().drop("month").collect(), forum.candidates().collect())
+
+
+def test_models_too_large_to_broadcast_are_told_apart_as_well(spark, empty_archive):
+    archive = Archive(spark, empty_archive)
+    terms = archive.table("saved_model_terms")
+    saved = sorted(archive.table("saved_models").collect())
+    older, newest, again = (model_from_tables({"": saved[n]}, terms, 1).digest() for n in (0, 2, 2))
+    assert older != newest == again

@@ -1,5 +1,7 @@
 """Logistic classifiers over term presence, and the two ways to score rows with them."""
 
+import hashlib
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -94,6 +96,12 @@ class TermModel:
         }
         return spark.createDataFrame(pa.table(columns))
 
+    def digest(self) -> str:
+        """A hash of the terms and their weights, whatever their order."""
+        weights = [self.classifiers[name].weights.tolist() for name in sorted(self.classifiers)]
+        rows = sorted(zip(self.vocabulary.terms.to_pylist(), *weights))
+        return hashlib.sha256(json.dumps([self.vocabulary.max_n, rows]).encode()).hexdigest()
+
 
 @dataclass(frozen=True, eq=False)
 class TableModel:
@@ -129,5 +137,10 @@ class TableModel:
         """See :meth:`TermModel.weight_table`."""
         return self.weights.select(F.col("term").alias("term_id"), "*")
 
+    def digest(self) -> str:
+        """See :meth:`TermModel.digest`."""
+        hashed = F.xxhash64("term", *sorted(self.intercepts)).cast("decimal(38, 0)")
+        return str(self.weights.agg(F.sum(hashed)).first()[0])
+
 
 Model = TermModel | TableModel

@@ -46,7 +46,7 @@ class DailySentiment:
         pin_model(spark, folder, model)
         self.spark = spark
         self.model = model
-        self.days = VersionedTable(spark, f"{folder}/days", _DAYS, key=["day"])
+        self.days = VersionedTable(spark, f"{folder}/days", _DAYS, key=["day"], order=())
         self.flags = VersionedTable(spark, f"{folder}/flags", _FLAGS, key=["id"])
         self.threads = VersionedTable(spark, f"{folder}/threads", _THREADS, key=["submission_id"])
 

@@ -84,21 +84,18 @@ class ModelFolder:
         return TermModel(vocabulary, classifiers, record["thresholds"], record["notes"])
 
 
-def _fingerprint(spark: SparkSession, model: Model) -> dict:
-    """All that decides a model's flags. Terms and weights enter as a sum of their hashes."""
-    hashed = F.xxhash64("term", *sorted(model.intercepts)).cast("decimal(38, 0)")
-    n_terms, total = model.weight_table(spark).agg(F.count("*"), F.sum(hashed)).first()
+def _fingerprint(model: Model) -> dict:
+    """All that decides a model's flags."""
     return {
         "intercepts": dict(model.intercepts),
         "thresholds": dict(model.thresholds),
-        "n_terms": n_terms,
-        "weighted_terms": str(total),
+        "weighted_terms": model.digest(),
     }
 
 
 def pin_model(spark: SparkSession, folder: str, model: Model) -> None:
     """Tie a folder of results to the first model used for it, so flags of two models never mix."""
-    files, path, fingerprint = Files(spark), f"{folder}/_model.json", _fingerprint(spark, model)
+    files, path, fingerprint = Files(spark), f"{folder}/_model.json", _fingerprint(model)
     if not files.exists(path):
         files.create_text(path, json.dumps(fingerprint))
     elif json.loads(files.read_text(path)) != fingerprint:

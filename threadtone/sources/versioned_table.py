@@ -29,7 +29,8 @@ class VersionedTable:
     """Immutable Parquet files, and a commit record that lists the current ones.
 
     Every write is laid out in ranges of ``order``, by default the key. Ids rise with time, so the
-    changes of one delivery lie in few files, and a scan for them skips the others.
+    changes of one delivery lie in few files, and a scan for them skips the others. A table that the
+    calendar keeps small needs no order.
 
     A write that carries a streaming ``batch_id`` is skipped if the table already holds that
     batch, which turns the at-least-once calls of ``foreachBatch`` into exactly-once effects.
@@ -41,13 +42,13 @@ class VersionedTable:
         folder: str,
         schema: StructType | str,
         key: Sequence[str] = (),
-        order: Sequence[str] = (),
+        order: Sequence[str] | None = None,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
-        self.order = list(order or key)
+        self.order = list(key if order is None else order)
         self._log = CommitLog(spark, folder)
 
     @classmethod

@@ -31,7 +31,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def table(
-        self, name: str, schema: StructType | str, *key: str, order: Sequence[str] = ()
+        self, name: str, schema: StructType | str, *key: str, order: Sequence[str] | None = None
     ) -> VersionedTable:
         """One of the job's stored tables."""
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, order)

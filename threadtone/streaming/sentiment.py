@@ -80,7 +80,7 @@ class LiveDailySentiment(ScoringJob):
 
     def __init__(self, folder: str, submissions: DataFrame, model: Model):
         super().__init__(folder, submissions, model)
-        self.days = self.table("days", f"day date, {_COUNTS}", "day")
+        self.days = self.table("days", f"day date, {_COUNTS}", "day", order=())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         accumulate(self.days, self.forum(batch).totals("day"), batch_id, *summed())
@@ -95,7 +95,7 @@ class LiveStateWindows(ScoringJob):
     def __init__(self, folder: str, submissions: DataFrame, model: Model):
         super().__init__(folder, submissions, model)
         schema = f"state string, window_start date, {_COUNTS}"
-        self.windows = self.table("windows", schema, "state", "window_start")
+        self.windows = self.table("windows", schema, "state", "window_start", order=())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Daily totals, not comments, are copied into their seven windows.
