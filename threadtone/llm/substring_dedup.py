@@ -231,7 +231,7 @@ def remove_repeated_passages(
 
     A null text has no words, and texts shorter than a window lose nothing. A null id comes last.
     Rows that share an id share a block, where they are ordered by their text; of repeated rows one
-    counts as the earlier. An empty table gives no rows. A task needs about twenty times the memory
+    counts as the earlier. An empty table gives no rows. A task needs up to forty times the memory
     of a block's text.
     """
     texts = documents.select(document_id(), text_bytes().alias("text"))
