@@ -5,14 +5,16 @@ import re
 
 from pyspark.sql import functions as F
 
+from threadtone.operators.joins import ROWS_PER_SLICE_SETTING
 from threadtone.runtime import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
-# Under these settings a few rows take the paths of huge tables: many tasks and no broadcast joins.
+# Under these settings a few rows take the paths of huge tables: many tasks, and salted joins.
 MANY_TASKS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    ROWS_PER_SLICE_SETTING: "20",
 }
 
 # Names that the operators use for columns of their own.

@@ -3,7 +3,7 @@ from itertools import pairwise
 
 from pyspark.sql import functions as F
 
-from threadtone.llm.components import LINKS, connected_components
+from threadtone.llm.components import LINKS, connected_components, with_clusters, with_component_ids
 from threadtone.llm.partitioning import with_parts, with_rank
 from threadtone.runtime import small_table
 
@@ -22,6 +22,17 @@ def test_no_links(spark):
     assert connected_components(small_table(spark, [], LINKS)).collect() == []
 
 
+def test_the_copies_of_one_node_are_labeled_by_many_tasks(spark, many_tasks):
+    members = spark.range(1, 3001).selectExpr("id", "if(id > 1000, 0, id) AS node")
+    clustered = with_clusters(members, small_table(spark, [(7, 0)], LINKS))
+    named = with_component_ids(clustered, "id")
+    for labeled in (clustered, named):
+        rows = labeled.withColumn("task", F.spark_partition_id()).collect()
+        assert len({row.task for row in rows if row.node == 0}) >= 5
+    expected = [(n, 7 if n > 1000 else n) for n in range(1, 3001)]
+    assert sorted((row.id, row.component_id) for row in rows) == expected
+
+
 def test_a_large_group_is_ranked_by_many_tasks(spark, many_tasks):
     rows = spark.range(4000).selectExpr("id", "if(id < 3000, 0, id % 10 + 1) AS team", "-id AS key")
     ranked = with_rank(rows, ["team"], ["key"]).withColumn("task", F.spark_partition_id()).collect()

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.operators.joins import skew_join
 from threadtone.runtime import materialize
 
 LINKS = "node long, root long"
@@ -73,8 +74,11 @@ def connected_components(links: DataFrame, links_per_group: int = LINKS_PER_GROU
 
 
 def with_clusters(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` with ``cluster``: the smallest node that their ``node`` reaches, or itself."""
-    joined = members.join(connected_components(links), "node", "left")
+    """``members`` with ``cluster``: the smallest node that their ``node`` reaches, or itself.
+
+    A node with many members is salted. They are sampled for that, so they should be stored.
+    """
+    joined = skew_join(members, connected_components(links), "node", "left", left_keys=members)
     return joined.withColumn("cluster", F.coalesce("root", "node")).drop("root")
 
 
@@ -82,4 +86,4 @@ def with_component_ids(clustered: DataFrame, id_column: str) -> DataFrame:
     """``clustered`` with ``component_id``: the smallest ``id_column`` of each ``cluster``."""
     clustered = materialize(clustered)
     smallest = clustered.groupBy("cluster").agg(F.min(id_column).alias("component_id"))
-    return clustered.join(materialize(smallest), "cluster")
+    return skew_join(clustered, materialize(smallest), "cluster", left_keys=clustered)

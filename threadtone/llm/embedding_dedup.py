@@ -28,6 +28,7 @@ from threadtone.llm.binary_codes import Encoder, code_type, may_reach, unit_rows
 from threadtone.llm.components import LINKS, unite, with_clusters, with_component_ids
 from threadtone.llm.partitioning import with_parts
 from threadtone.llm.tables import staged
+from threadtone.operators.joins import skew_join
 from threadtone.runtime import materialize
 
 _BATCH_BYTES = 4 * 2**20
@@ -208,11 +209,10 @@ def near_duplicate_vectors(
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    nodes = coded.join(degrees, "node", "left").select(
-        "node", "digest", "first_id", n_links.alias("n_links")
-    )
-    nodes = with_component_ids(with_clusters(nodes, found.select("node", "root")), "first_id")
-    linked = comparable.select("vec_id", _digest()).join(nodes, "digest")
+    nodes = with_clusters(coded, found.select("node", "root")).join(degrees, "node", "left")
+    nodes = nodes.select("cluster", "digest", "first_id", n_links.alias("n_links"))
+    digests = materialize(comparable.select("vec_id", _digest()))
+    linked = skew_join(digests, with_component_ids(nodes, "first_id"), "digest", left_keys=digests)
     alone = rows.where(~_is_comparable()).select("vec_id", F.lit(0), "vec_id")
     result = linked.select("vec_id", "n_links", "component_id").union(alone)
     return result.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
