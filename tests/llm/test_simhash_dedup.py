@@ -1,4 +1,6 @@
 import random
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from threadtone.llm.simhash_dedup import (
     drop_near_duplicates,
     fingerprint_links,
     near_duplicate_groups,
+    shared_buckets,
 )
 from threadtone.runtime import small_table
 
@@ -51,15 +54,29 @@ def test_a_tree_finds_exactly_the_values_within_the_radius(radius):
     assert sorted(zip(*found)) == sorted(expected)
 
 
-@pytest.mark.parametrize("radius", [2, 3])
+@pytest.mark.parametrize("radius", [0, 2, 3])
 def test_crowded_shards_lose_no_link(spark, many_tasks, radius):
     values = crowded_fingerprints(400)
     nodes = small_table(spark, zip(values), "node long")
-    links = fingerprint_links(nodes, SimHashSettings(radius=radius, tree_size=16))
+    links = fingerprint_links(nodes, SimHashSettings(radius=radius, tree_size=6))
     expected = smallest_reachable(values, lambda a, b: distance(a, b) <= radius)
     assert dict(with_clusters(nodes, links).collect()) == expected
 
 
+def test_a_crowd_is_cut_into_small_buckets_that_part_no_linked_pair(spark):
+    rng = random.Random(0)
+    unstable_bits = [63, *rng.sample(range(63), 13)]
+    values = {signed(sum(rng.getrandbits(1) << bit for bit in unstable_bits)) for _ in range(1500)}
+    nodes = small_table(spark, zip(values), "node long")
+    members = shared_buckets(nodes, SimHashSettings(tree_size=4)).distinct().collect()
+    assert max(Counter(bucket for _, bucket in members).values()) <= 48
+    buckets = defaultdict(set)
+    for node, bucket in members:
+        buckets[node].add(bucket)
+    linked = [(a, b) for a, b in combinations(values, 2) if distance(a, b) <= 2]
+    assert linked and all(buckets[a] & buckets[b] for a, b in linked)
+
+
 def test_equals_the_definition(spark):
     texts = [f"{prose(n % 5, 400)} {prose(n, n % 7)}" for n in range(100)]
     texts += [*ODD_TEXTS, "a b c d", "ha " * 70_000, *[prose(0, 400).upper()] * 50]

@@ -1,16 +1,19 @@
 """Near-duplicate documents by SimHash, searched in BK-trees.
 
-Copies share a fingerprint and are searched once. The 64 bits are cut into one band more than the
-radius, so two linked fingerprints agree in a whole band; the value of each band chooses a shard.
-Every shard gets a BK-tree, or several if it is crowded, and its fingerprints probe all of them.
+Copies share a fingerprint and are searched once. The 64 bits are dealt into one band more than the
+radius, so two linked fingerprints agree in a whole band and share that *bucket*. A bucket with a
+crowd of near copies is cut in the same way on its other bits, so the work grows with the crowd and
+not with its square. Buckets are hashed to shards. Every shard gets one BK-tree or a few, and its
+fingerprints probe all of them.
+
 The search is exact, and only a spanning forest of the links that it finds is shuffled.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice, pairwise, repeat
+from functools import partial, reduce
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +27,18 @@ from threadtone.llm.columns import document_key, keyed_rows, text_bytes
 from threadtone.llm.components import LINKS, stars, with_clusters, with_component_ids
 from threadtone.llm.partitioning import shuffle_partitions, with_parts
 from threadtone.llm.tables import staged
-from threadtone.runtime import is_broadcastable, materialize
+from threadtone.operators.joins import skew_join
+from threadtone.runtime import is_broadcastable, materialize, small_table
 
 HASH_SEED = 42
 _HASHES_AT_ONCE = 2**16
 # A probe may visit a whole tree, so this many times the tree size bounds a search's memory.
 _PROBES_AT_ONCE = 256
+# With up to this many trees per band, probing them all costs less than cutting their bucket again.
+_TREES_PER_BAND = 4
+# Cutting stops before a fingerprint could be in more buckets than this. At radius 2 that allows
+# five cuts, which leave up to 10 bits and thus at most 1,024 fingerprints to a bucket.
+_MAX_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -66,17 +75,45 @@ def _grow_tree(members: pa.Table) -> pa.Table:
     return place.append_column("values", [[tree.values]]).append_column("edges", [[tree.edges]])
 
 
+def _cut(mask: int, n_bands: int) -> list[int]:
+    """The signed ``mask`` joined with each of ``n_bands`` bands of the bits that it lacks."""
+    free = [-(2**63) if bit == 63 else 2**bit for bit in range(64) if not mask >> bit & 1]
+    return [mask | sum(free[band::n_bands]) for band in range(n_bands)]
+
+
+def shared_buckets(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """Each distinct ``node`` with its ``bucket``s. Any two within the radius have one in common.
+
+    A bucket is a hash of a mask and of the bits under it. Buckets that collide are merely searched
+    together, and one that is still crowded after the last cut is searched whole.
+    """
+    n_bands = settings.radius + 1
+    capacity = _TREES_PER_BAND * n_bands * settings.tree_size
+    bucket = F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket")
+    masks, settled = _cut(0, n_bands), []
+    members = nodes.select("node", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
+    members = members.select("*", bucket)
+    while len(masks) * n_bands <= _MAX_BUCKETS:
+        sizes = members.groupBy("bucket").count()
+        crowded = staged(sizes.where(F.col("count") > capacity), "crowded-buckets")
+        if crowded.isEmpty():
+            break
+        marked = materialize(skew_join(members, crowded, "bucket", "left", left_keys=members))
+        settled.append(marked.where(F.isnull("count")))
+        cuts = [(mask, finer) for mask in set(masks) for finer in _cut(mask, n_bands)]
+        finer_masks = small_table(nodes.sparkSession, cuts, "mask long, finer long")
+        members = marked.where(F.isnotnull("count")).join(F.broadcast(finer_masks), "mask")
+        members = members.select("node", F.col("finer").alias("mask")).select("*", bucket)
+        masks = [finer for mask in masks for finer in _cut(mask, n_bands)]
+    return reduce(DataFrame.union, (rows.select("node", "bucket") for rows in [*settled, members]))
+
+
 def _shard_trees(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
     """One row per tree: ``shard``, ``part``, ``n_parts`` of that shard, and the tree's arrays."""
-    # Shards are half full on average, so that only the crowded ones need several trees.
-    per_band = max(shuffle_partitions(nodes), math.ceil(2 * nodes.count() / settings.tree_size))
-    cuts = [64 * band // (settings.radius + 1) for band in range(settings.radius + 2)]
-    bands = [
-        F.shiftrightunsigned(F.shiftleft("node", start), 64 - (end - start))
-        for start, end in pairwise(cuts)
-    ]
-    shards = [n * per_band + F.pmod(F.xxhash64(band), per_band) for n, band in enumerate(bands)]
-    members = nodes.select("node", F.explode(F.array(*shards)).alias("shard"))
+    buckets = shared_buckets(nodes, settings)
+    # Shards are half full on average, so that only those with a large bucket need several trees.
+    n_shards = max(shuffle_partitions(nodes), math.ceil(2 * buckets.count() / settings.tree_size))
+    members = buckets.select("node", F.pmod("bucket", n_shards).alias("shard"))
     parts = with_parts(members, ["shard"], "node", settings.tree_size).groupBy("shard", "part")
     columns = "shard long, part int, n_parts int, values array<long>, edges array<long>"
     return staged(parts.applyInArrow(_grow_tree, columns), "shard-trees")
