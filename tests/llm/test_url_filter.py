@@ -3,10 +3,12 @@
 import random
 import re
 
+import pytest
+
 from tests.llm.corpora import executed_plan, lower, with_clashing_columns
 from tests.support import assert_same_rows
 from threadtone.llm.queries import URL_RULES
-from threadtone.llm.url_filter import judge_urls
+from threadtone.llm.url_filter import RULES_PER_SLOT, judge_urls
 from threadtone.runtime import small_table
 
 
@@ -53,7 +55,8 @@ def test_worked_examples(spark):
     assert [row[1:] for row in rows] == list(expected.values())
 
 
-def test_nested_rules_hold_across_ranges(spark, many_tasks):
+@pytest.mark.parametrize("rules_per_slot", [0, 3, RULES_PER_SLOT])
+def test_nested_rules_hold_across_ranges(spark, many_tasks, rules_per_slot):
     rng = random.Random(0)
 
     def host(depth):
@@ -66,11 +69,23 @@ def test_nested_rules_hold_across_ranges(spark, many_tasks):
     urls = [f"http://{host(5)}{path()}" for _ in range(2000)]
     urls += [f"http://b.a{path()}" for _ in range(2000)] + ["http://" + "a." * 50_000 + "b/x"]
     pages = [*enumerate(urls), (None, urls[0]), (0, urls[0])]
-    result = judged(spark, pages, rules)
+    result = judged(spark, pages, rules, rules_per_slot=rules_per_slot)
     assert_same_rows(result.collect(), [by_definition(*page, rules) for page in pages])
     assert not re.search("Join|Python|Arrow", executed_plan(result))
 
 
+def test_one_host_may_have_most_rules_and_most_urls(spark):
+    n_rules = 100_000
+    rules = spark.range(n_rules).selectExpr(
+        "'blogs.test' AS host", "'/' || id AS path", "if(id % 2 = 0, 'allow', 'block') AS verdict"
+    )
+    pages = spark.range(3 * n_rules).selectExpr("id AS page_id", "'x://m.blogs.test/' || id AS url")
+    longest = f"if(page_id < {n_rules}, page_id, page_id DIV 10)"
+    is_right = f"rule = 'blogs.test/' || {longest} AND (verdict = 'allow') = ({longest} % 2 = 0)"
+    counts = judge_urls(pages, rules).selectExpr("count(*)", f"count_if({is_right})").first()
+    assert counts == (3 * n_rules, 3 * n_rules)
+
+
 def test_ties_and_incomplete_rules(spark):
     rules = [("A.test", None, "allow"), ("a.test", "", "block"), (None, "/", "x")]
     rules += [("test", "/", None), ("b.test", "/", "allow"), ("test", "/xy", "block")]

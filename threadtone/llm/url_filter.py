@@ -8,15 +8,24 @@ The sweep keeps a stack of the active rules, with one slot for each depth of hos
 interval pushes the rules of its host, the end pops them, and a URL takes the longest rule on the
 stack whose path it starts with. Ranges are swept in parallel, each starting from the stack that the
 earlier ones leave. The rules are never broadcast, and a busy host spans many ranges.
+
+A host with too many rules for a slot pushes only its name. The URLs that find it on the stack are
+sorted among its rules by path and swept once more, where the stack holds the nested path prefixes.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.llm.columns import ascii_lower
 from threadtone.llm.partitioning import by_range, in_ranges
+from threadtone.runtime import materialize
+
+RULES_PER_SLOT = 64
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_PAGE = ["page_id", "host", "path"]
 
 # The order of the events at one key.
 _CARRIED_OVER, _BOUNDARY, _URL = range(3)
@@ -26,6 +35,10 @@ def _labels(host: str) -> Column:
     return F.split(host, r"\.")
 
 
+def _depth() -> Column:
+    return F.size(_labels("host")).alias("depth")
+
+
 def _key(host: str, ending: str) -> Column:
     return F.concat(F.array_join(F.reverse(_labels(host)), "."), F.lit(ending)).alias("key")
 
@@ -40,48 +53,105 @@ def _url_events(pages: DataFrame) -> DataFrame:
     return parsed.select("*", _key("host", "."), F.lit(_URL).alias("kind"))
 
 
-def _rules_by_host(rules: DataFrame) -> DataFrame:
-    """Per ``host``, its ``depth`` and its ``rules`` as structs of which the greatest wins."""
+def _rule(path: Column, verdict: Column) -> Column:
+    """A rule of ``host`` as a struct. Of those that fit a URL, the greatest wins."""
+    return F.struct(
+        F.length(F.concat("host", path)).alias("length"),
+        F.length("host").alias("host_length"),
+        verdict.cast("string").alias("verdict"),
+        "host",
+        path.alias("path"),
+    )
+
+
+def _usable_rules(rules: DataFrame) -> DataFrame:
+    """The winning ``rule`` of each ``host`` and ``path``."""
     usable = rules.where(F.col("host").isNotNull() & F.col("verdict").isNotNull()).select(
         ascii_lower(F.col("host")).alias("host"),
         F.coalesce("path", F.lit("")).alias("path"),
         "verdict",
     )
-    name = F.concat("host", "path")
-    rule = F.struct(
-        F.length(name).alias("length"),
-        F.length("host").alias("host_length"),
-        "verdict",
-        "path",
-        name.alias("name"),
-    )
-    hosts = usable.groupBy("host").agg(F.collect_set(rule).alias("rules"))
-    return hosts.withColumn("depth", F.size(_labels("host")))
+    rule = _rule(F.col("path"), F.max("verdict"))
+    return usable.groupBy("host", "path").agg(rule.alias("rule"))
+
+
+def _slot_contents(rules: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Per ``host``, the ``rules`` that it pushes. A crowded one pushes one rule without a path."""
+    few = rules.join(crowded, "host", "left_anti").groupBy("host")
+    unknown = F.lit(None).cast("string")
+    names = crowded.select("host", F.array(_rule(unknown, unknown)))
+    return few.agg(F.collect_list("rule").alias("rules")).union(names)
 
 
 def _boundary_events(hosts: DataFrame, slots: dict[str, int]) -> DataFrame:
     """The start and end of each host's interval. A null slot is one that the event leaves alone."""
     push = F.struct(_key("host", "."), "rules")
     pop = F.struct(_key("host", "/"), F.slice("rules", 1, 0).alias("rules"))
-    ends = hosts.select("depth", F.inline(F.array(push, pop)))
+    ends = hosts.select(_depth(), F.inline(F.array(push, pop)))
     changes = [
         F.when(F.col("depth") == depth, F.col("rules")).alias(slot) for slot, depth in slots.items()
     ]
     return ends.select("key", F.lit(_BOUNDARY).alias("kind"), *changes)
 
 
-def _carried_over(ranged: DataFrame, slots: dict[str, int]) -> DataFrame:
-    """One event per range, which restores the stack as the earlier ranges leave it."""
+def _swept(events: DataFrame, slots: Collection[str], *order: str) -> DataFrame:
+    """The URLs among ``events``, each with the ``stack`` that the events before it have left."""
+    ranged = in_ranges(events, *order, "kind", F.xxhash64("page_id", "path"))
+    place = F.struct(*order)
     last_changes = ranged.groupBy("range").agg(
-        *(F.max_by(slot, F.when(F.isnotnull(slot), F.col("key"))).alias(slot) for slot in slots)
+        *(F.max_by(slot, F.when(F.isnotnull(slot), place)).alias(slot) for slot in slots)
     )
+    # One event per range restores the stack. It has no place, so it sorts first.
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    stack = [F.last(slot, ignorenulls=True).over(earlier).alias(slot) for slot in slots]
-    start = F.lit("").alias("key"), F.lit(_CARRIED_OVER).alias("kind")
-    return last_changes.select("range", *start, *stack)
+    restored = [F.last(slot, ignorenulls=True).over(earlier).alias(slot) for slot in slots]
+    carried_over = last_changes.select("range", F.lit(_CARRIED_OVER).alias("kind"), *restored)
+    # In this order the checkpoint gets a projection; Spark's optimizer can fail on a bare one.
+    seeded = by_range(carried_over.unionByName(ranged, allowMissingColumns=True))
 
+    sweep = Window.partitionBy("range").orderBy(*order, "kind")
+    so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    active = [F.last(slot, ignorenulls=True).over(so_far) for slot in slots]
+    stack = F.flatten(F.array_compact(F.array(active)))
+    return seeded.withColumn("stack", stack).where(F.col("kind") == _URL)
+
+
+def _longest_fit() -> Column:
+    return F.array_max(F.filter("stack", lambda rule: F.startswith("path", rule["path"])))
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
+
+def _path_events(rules: DataFrame) -> DataFrame:
+    """The start of each rule's interval of paths, with the rules that are ``nested`` there.
+
+    Those have prefixes of its path, so they are no more than its characters. Intervals need no end:
+    a URL past it does not start with the rule's path, and so passes over the rule.
+    """
+    lengths = rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths"))
+    shorter = F.explode(F.filter("lengths", lambda length: length <= F.length("path")))
+    prefixes = rules.join(lengths, "host").select("host", "path", shorter.alias("length"))
+    prefixes = prefixes.withColumn("prefix", F.left("path", "length"))
+    enclosing = prefixes.join(rules.withColumnRenamed("path", "prefix"), ["host", "prefix"])
+    starts = enclosing.groupBy(F.col("host").alias("key"), "path")
+    return starts.agg(F.collect_list("rule").alias("nested"), F.lit(_BOUNDARY).alias("kind"))
+
+
+def _with_crowded_rules(judged: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each page with its ``winner``, once the ``rules`` of the hosts named on its stack compete."""
+    names = F.filter("stack", lambda rule: rule["path"].isNull())["host"]
+    settled = judged.where(F.size(names) == 0).select(*_PAGE, "winner")
+    waiting = judged.select(*_PAGE, "kind", "winner", F.posexplode(names).alias("number", "key"))
+    events = waiting.unionByName(_path_events(rules), allowMissingColumns=True)
+    found = F.when(F.get("stack", 0)["host"] == F.col("key"), _longest_fit())
+    pages = _swept(events, ["nested"], "key", "path").groupBy(_PAGE).agg(
+        F.max(F.greatest("winner", found)).alias("winner"),
+        F.count_if(F.col("number") == 0).alias("n_rows"),
+    )
+    repeated = pages.withColumn("repeat", F.explode(F.sequence(F.lit(1), "n_rows")))
+    return settled.union(repeated.select(*_PAGE, "winner"))
+
+
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = "allow", rules_per_slot: int = RULES_PER_SLOT
+) -> DataFrame:
     """Per row of ``page_id`` and ``url``: the id, ``host``, ``path``, ``rule`` and ``verdict``.
 
     The host runs from the first ``://`` to the next ``/``, ``?`` or ``#``, with any port, and has
@@ -91,31 +161,25 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     A row of ``rules`` (``host``, ``path``, ``verdict``) fits that host and its subdomains where the
     URL's path starts with the rule's. The longest ``host + path`` wins, then the longer host, then
     ``block`` over ``allow``. Where none fits, ``rule`` is null and the verdict is ``default``.
-    Rules with a null host or verdict are ignored, and a null path fits all. The rules of one host
-    are held together, so they should be thousands at most; the hosts may be any number.
+    Rules with a null host or verdict are ignored, and a null path fits all. There may be any
+    number of hosts and of rules per host; ``rules_per_slot`` does not change the result.
 
     Null ids and repeated rows are judged like others, and further columns are ignored. No pages
     give no rows, and no rules give the default everywhere.
     """
-    hosts = _rules_by_host(rules)
-    depths = sorted(row.depth for row in hosts.select("depth").distinct().collect())
-    slots = {f"slot_{depth}": depth for depth in depths or [1]}
+    rules = materialize(_usable_rules(rules))
+    sizes = rules.groupBy("host").count()
+    most_rules = dict(sizes.groupBy(_depth()).max("count").collect())
+    slots = {f"slot_{depth}": depth for depth in sorted(most_rules) or [1]}
+    crowded = sizes.where(F.col("count") > rules_per_slot).select("host")
 
-    boundaries = _boundary_events(hosts, slots)
+    boundaries = _boundary_events(_slot_contents(rules, crowded), slots)
     events = _url_events(pages).unionByName(boundaries, allowMissingColumns=True)
-    ranged = in_ranges(events, "key", "kind", F.xxhash64("page_id", "path"))
-    seeded = by_range(ranged.unionByName(_carried_over(ranged, slots), allowMissingColumns=True))
-
-    sweep = Window.partitionBy("range").orderBy("key", "kind")
-    so_far = sweep.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    active = [F.last(slot, ignorenulls=True).over(so_far) for slot in slots]
-    stack = F.flatten(F.array_compact(F.array(active)))
-    swept = seeded.withColumn("stack", stack).where(F.col("kind") == _URL)
-    winner = F.array_max(F.filter("stack", lambda rule: F.startswith("path", rule["path"])))
-    return swept.withColumn("winner", winner).select(
-        "page_id",
-        "host",
-        "path",
-        F.col("winner.name").alias("rule"),
+    judged = _swept(events, slots, "key").withColumn("winner", _longest_fit())
+    if max(most_rules.values(), default=0) > rules_per_slot:
+        judged = _with_crowded_rules(judged, rules.join(crowded, "host", "left_semi"))
+    return judged.select(
+        *_PAGE,
+        F.concat("winner.host", "winner.path").alias("rule"),
         F.coalesce("winner.verdict", F.lit(default)).alias("verdict"),
     )
