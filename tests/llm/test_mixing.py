@@ -44,6 +44,16 @@ def test_the_excess_of_full_sources_is_shared_again(spark):
     }
 
 
+def test_thousands_of_sources_get_their_targets(spark, many_tasks):
+    sizes = np.random.default_rng(0).lognormal(2, 2, 3000).astype(int)
+    corpus = documents(spark, [(n, "w " * size, None, f"{n:04}") for n, size in enumerate(sizes)])
+    cycle = [1e-21, 7e-21, 3e-19]
+    plan = sorted(plan_mix(corpus, cycling_weights(corpus, cycle)).collect())
+    targets, given = np.array([row.target for row in plan]), np.resize(cycle, len(sizes))
+    assert targets.sum() == pytest.approx(sizes.sum(), rel=1e-12)
+    assert targets == pytest.approx(np.minimum((targets / given).max() * given, 3 * sizes))
+
+
 def test_taken_words_come_near_the_targets_under_any_partitioning(spark):
     rng = random.Random(0)
     texts = ["w " * int(rng.lognormvariate(4, 1.2)) for _ in range(3000)] + ODD_TEXTS

@@ -7,9 +7,10 @@ fixed beforehand is taken from the top.
 
 The sample is stratified by document size, so that fixing the number of documents all but fixes the
 number of words. Draws are hashes of the documents, so reruns agree under any partitioning.
-Documents are ranked across range partitions; only the table of sources is sorted in one task.
+Documents and sources are ranked across range partitions, and a large source is salted in joins.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from threadtone.llm.columns import WHITESPACE, document_key, keyed_rows, text_or_empty
 from threadtone.llm.partitioning import with_rank
 from threadtone.llm.tables import staged
+from threadtone.operators.joins import skew_join
 
 # Sizes within a stratum differ by under 19%.
 _STRATA_PER_DOUBLING = 4
@@ -42,19 +44,23 @@ class MixSettings:
     priority: Column | None = None
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.share < math.inf or self.max_copies < 0:
+            raise ValueError("The share and the most copies must be finite and not negative.")
+
 
 def _source(name: str = "source") -> Column:
     """The source in a struct, so that null is a join key like any other."""
     return F.struct(F.col(name).cast("string").alias("name")).alias("source")
 
 
-def _with_level(claims: DataFrame, budget: Column, *pool: str) -> DataFrame:
-    """``claims`` with the ``level`` at which min(level * weight, capacity) adds up to the budget.
+def _with_level(claims: DataFrame, budget: Column) -> DataFrame:
+    """Adds the ``level`` at which min(level * weight, capacity) adds up to a source's budget.
 
     Each claim, in the order of filling up, gives the level that would hold if just those before it
     were full. None of these is too high and one is right, so the greatest is the answer.
     """
-    whole_pool = Window.partitionBy(*pool)
+    whole_pool = Window.partitionBy("source")
     last_full_first = whole_pool.orderBy(F.desc(F.col("capacity") / F.col("weight")), "weight")
     still_open = last_full_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     spent = F.sum("capacity").over(whole_pool) - F.sum("capacity").over(still_open)
@@ -65,9 +71,10 @@ def _with_level(claims: DataFrame, budget: Column, *pool: str) -> DataFrame:
 def cycling_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Each ``source``, by code point with null last, and the next ``weight`` of the cycle."""
     sources = documents.select(F.col("source").cast("string")).distinct()
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
+    ranked = with_rank(sources.withColumn("is_null", F.isnull("source")), [], ["is_null", "source"])
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
-    return sources.select("source", F.get(weights, place % len(cycle)).alias("weight"))
+    turn = ((F.col("rank") - 1) % len(cycle)).cast("int")
+    return ranked.select("source", F.get(weights, turn).alias("weight"))
 
 
 def _sized(documents: DataFrame, priority: Column | None) -> DataFrame:
@@ -82,21 +89,40 @@ def _sized(documents: DataFrame, priority: Column | None) -> DataFrame:
     return sized.withColumn("priority", F.when((raw > 0) & ~F.isnan(raw), rounded))
 
 
+def _words_per_weight(claims: DataFrame, share: float) -> float:
+    """The level at which min(level * weight, capacity) adds up to ``share`` of all sources' sizes.
+
+    Each pass shares what the full sources leave among the others, until no further one fills up.
+    That is Newton's method, so a few sums replace a sort of the sources.
+    """
+    n_words, heaviest = claims.agg(F.sum("source_size"), F.max("weight")).first()
+    if not n_words or not heaviest:
+        return 0.0
+    # Decimals add up to the same in any order, and a power of two scales without rounding.
+    unit, level = 2.0 ** math.floor(math.log2(heaviest)), 0.0
+    weight = (F.col("weight") / unit).cast("decimal(28, 27)")
+    while True:
+        is_full = F.col("capacity") <= level * F.col("weight")
+        sums = F.sum(F.when(is_full, F.col("capacity"))), F.sum(F.when(~is_full, weight))
+        spent, open_weight = (float(total or 0) for total in claims.agg(*sums).first())
+        raised = (share * n_words - spent) / open_weight / unit if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
+
+
 def _targets(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Per ``source``: ``source_size``, ``target``, and the ``whole`` copies of each document."""
     positive = weights.where((F.col("weight") > 0) & (F.col("weight") < float("inf")))
     weights = positive.groupBy(_source()).agg(F.max("weight").cast("double").alias("weight"))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     capacity = F.when(F.isnotnull("weight"), settings.max_copies * F.col("source_size"))
-    claims = sizes.join(weights, "source", "left").withColumns(
-        {"capacity": capacity.otherwise(0), "weight": F.coalesce("weight", F.lit(1.0))}
-    )
-    budget = settings.share * F.sum("source_size").over(Window.partitionBy())
-    target = F.least(F.col("level") * F.col("weight"), F.col("capacity").cast("double"))
+    claims = sizes.join(weights, "source", "left").withColumn("capacity", capacity.otherwise(0))
+    claims = staged(claims, "source-claims")
+    level = _words_per_weight(claims, settings.share)
+    target = F.least(level * F.col("weight"), F.col("capacity").cast("double"))
     whole = F.coalesce(F.floor(F.try_divide(target, "source_size")), F.lit(0))
-    return _with_level(claims, budget).select(
-        "source", "source_size", target.alias("target"), whole.alias("whole")
-    )
+    return claims.select("source", "source_size", target.alias("target"), whole.alias("whole"))
 
 
 def _source_plans(sized: DataFrame, targets: DataFrame) -> DataFrame:
@@ -108,12 +134,12 @@ def _source_plans(sized: DataFrame, targets: DataFrame) -> DataFrame:
     claims = drawable.groupBy("source", "priority").agg(F.sum("size").alias("capacity"))
     claims = claims.withColumn("weight", F.col("priority") * F.col("capacity"))
     rest = F.greatest(F.col("target") - F.col("whole") * F.col("source_size"), F.lit(0.0))
-    leveled = _with_level(targets.join(claims, "source", "left"), rest, "source")
+    leveled = _with_level(targets.join(claims, "source", "left"), rest)
     return leveled.select(*targets.columns, "level").distinct()
 
 
 def _sample_sizes(chances: DataFrame) -> DataFrame:
-    """Per ``source`` and ``stratum``, ``n_drawn``: the sum of its probabilities, rounded.
+    """Per ``stratum`` of a source, ``n_drawn``: the sum of its probabilities, rounded.
 
     From the longest documents to the shortest, each stratum is rounded up or down, whichever leaves
     fewer of the source's words owed.
@@ -140,7 +166,7 @@ def _sample_sizes(chances: DataFrame) -> DataFrame:
         F.col("strata.stratum").alias("stratum"),
         F.aggregate("strata", start, round_next)["n_drawn"].alias("n_drawn"),
     )
-    return rounded.select("source", F.inline(F.arrays_zip("stratum", "n_drawn")))
+    return rounded.select(F.inline(F.arrays_zip("stratum", "n_drawn")))
 
 
 def pareto_key(draw: Column, chance: Column) -> Column:
@@ -153,18 +179,19 @@ def _planned(documents: DataFrame, weights: DataFrame, settings: MixSettings) ->
     sized = staged(_sized(documents, settings.priority), "document-sizes")
     plans = staged(_source_plans(sized, _targets(sized, weights, settings)), "source-plans")
     wanted = F.when(F.col("size") > 0, F.col("level") * F.col("priority"))
-    chances = sized.join(plans, "source").withColumns(
+    size_class = F.floor(_STRATA_PER_DOUBLING * F.log2(F.col("size") + 1)).alias("size_class")
+    chances = skew_join(sized, plans, "source", left_keys=sized).withColumns(
         {
             "chance": F.least(F.coalesce(wanted, F.lit(0.0)), F.lit(1.0)),
-            "stratum": F.floor(_STRATA_PER_DOUBLING * F.log2(F.col("size") + 1)),
+            "stratum": F.struct("source.name", size_class),
         }
     )
     random_bits = F.shiftrightunsigned(F.xxhash64("document", F.lit(settings.seed)), 12)
     keyed = chances.withColumn("key", pareto_key((random_bits + 0.5) / 2**52, F.col("chance")))
-    stratum = ["source", "stratum"]
-    ranked = with_rank(keyed.drop("level", "priority"), stratum, ["key", "document"])
+    ranked = with_rank(keyed.drop("level", "priority"), ["stratum"], ["key", "document"])
     is_drawn = F.col("rank") <= F.col("n_drawn")
-    drawn = ranked.join(staged(_sample_sizes(chances), "sample-sizes"), stratum)
+    sample_sizes = staged(_sample_sizes(chances), "sample-sizes")
+    drawn = skew_join(ranked, sample_sizes, "stratum", left_keys=chances)
     return drawn.withColumn("copies", F.col("whole") + is_drawn.cast("long"))
 
 
