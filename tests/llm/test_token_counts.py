@@ -1,6 +1,9 @@
+import random
+
 import pytest
 from hypothesis import given, settings, strategies
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 from tests.support import assert_same_rows
@@ -50,6 +53,19 @@ def test_odd_rows(spark, tokenizer, library):
     assert count_tokens(documents(spark, []), tokenizer).collect() == []
 
 
+@pytest.mark.parametrize("file_name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_json_tokenizers_count_as_their_library_does(spark, file_name):
+    proven, rng = prove_tokenizer(file_name), random.Random(0)
+    assert "the" in proven.whole_tokens
+    pieces = [*PIECES, "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "</w>", "e\u0301"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(2000)]
+    texts += [*ODD_TEXTS, prose(0, 20_000)]
+    encode = Tokenizer.from_buffer(proven.model).encode
+    expected = [len(encode(text or "", add_special_tokens=False)) for text in texts]
+    found = sorted(count_tokens(documents(spark, texts), proven).collect())
+    assert [row.n_tokens for row in found] == expected
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a SentencePiece model"):
-        prove_tokenizer("byte_bpe_50k.json")
+        prove_tokenizer("byte_bpe_50k.tiktoken")

@@ -1,15 +1,18 @@
-"""Exact token counts under a SentencePiece model, without merging most of the text.
+"""Exact token counts without merging most of the text.
 
-Two facts are proved from the vocabulary before any document is read. No piece reaches from a word
-into the spaces after it, so a text can be cut there into pre-tokens that encode independently. And
-some vocabulary strings encode, alone, as exactly one token. Pre-tokens equal to those count 1
-directly; only the others go through the model's merges, once per batch of texts.
+Before any document is read, it is proved which vocabulary strings encode, alone, as exactly one
+token. Pre-tokens equal to those count 1 directly; only the others go through the model's merges,
+once per batch of texts.
+
+A ``tokenizers`` file says itself how texts are cut into pre-tokens. For a SentencePiece model it is
+also proved that no piece reaches from a word into the spaces after it, so texts can be cut there.
 """
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 
 from threadtone.llm.batches import bounded
 from threadtone.llm.columns import document_id, text_bytes
@@ -39,31 +43,48 @@ def _pre_token_encoder(model: bytes) -> SentencePieceProcessor:
 
 @dataclass(frozen=True)
 class ProvenTokenizer:
-    """A serialized SentencePiece model, and the strings that it encodes as one token."""
+    """A serialized model, the pre-tokens that are one token, and the class to count with both."""
 
     model: bytes
     whole_tokens: list[str]
+    counter: Callable[[bytes, list[str]], Callable[[list[bytes]], np.ndarray]]
 
 
 def prove_tokenizer(file_name: str, folder: str | None = None) -> ProvenTokenizer:
-    """Load a ``.model`` file and find its whole tokens. ``folder`` defaults to ``TOKENIZER_DIR``.
+    """Find the whole tokens of a SentencePiece ``.model`` or a ``tokenizers`` ``.json`` file.
 
-    Only this process reads the file. A model with pieces that span words is refused, because its
-    texts have no independent pre-tokens.
+    ``folder`` defaults to ``TOKENIZER_DIR``, and only this process reads the file. A model with
+    pieces that span words is refused, because its texts have no independent pre-tokens, and so is
+    one that merges at random.
     """
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:
         raise ValueError("Name the folder of the tokenizer, or set TOKENIZER_DIR.")
-    if not file_name.endswith(".model"):
-        raise ValueError(f"{file_name} is not a SentencePiece model.")
-    model = Path(folder, file_name).read_bytes()
+    prove = {".model": _prove_pieces, ".json": _prove_json}.get(Path(file_name).suffix)
+    if not prove:
+        raise ValueError(f"{file_name} is not a SentencePiece model or a tokenizers file.")
+    return prove(Path(folder, file_name).read_bytes())
+
+
+def _prove_pieces(model: bytes) -> ProvenTokenizer:
     encoder = _pre_token_encoder(model)
     pieces = encoder.id_to_piece(list(range(encoder.get_piece_size())))
     if spanning := next(filter(_ACROSS_PRE_TOKENS.search, pieces), None):
-        raise ValueError(f"The piece {spanning!r} of {file_name} spans two words.")
+        raise ValueError(f"The piece {spanning!r} spans two words.")
     encoded = encoder.encode(pieces, num_threads=1)
     whole = [piece for number, piece in enumerate(pieces) if encoded[number] == [number]]
-    return ProvenTokenizer(model, whole)
+    return ProvenTokenizer(model, whole, TokenCounter)
+
+
+def _prove_json(model: bytes) -> ProvenTokenizer:
+    library = Tokenizer.from_buffer(model)
+    merger = library.model
+    if getattr(merger, "dropout", None):
+        raise ValueError("A tokenizer with dropout has no fixed counts.")
+    word_end = getattr(merger, "end_of_word_suffix", None) or ""
+    words = {token.removesuffix(word_end) for token in library.get_vocab(with_added_tokens=False)}
+    whole = sorted(word for word in words if len(merger.tokenize(word)) == 1)
+    return ProvenTokenizer(model, whole, JsonTokenCounter)
 
 
 def _pre_tokens(normalised: list[bytes]) -> tuple[pa.Array, np.ndarray]:
@@ -82,7 +103,7 @@ def _pre_tokens(normalised: list[bytes]) -> tuple[pa.Array, np.ndarray]:
 
 
 class TokenCounter:
-    """Counts the tokens of a batch of UTF-8 texts."""
+    """Counts the SentencePiece tokens of a batch of UTF-8 texts."""
 
     def __init__(self, model: bytes, whole_tokens: list[str]):
         self._normalise = SentencePieceProcessor(model_proto=model).normalize
@@ -102,18 +123,48 @@ class TokenCounter:
         return np.diff(running[offsets])
 
 
+class JsonTokenCounter:
+    """Counts the tokens of a batch of UTF-8 texts under a ``tokenizers`` file."""
+
+    def __init__(self, model: bytes, whole_tokens: list[str]):
+        self._library = library = Tokenizer.from_buffer(model)
+        library.no_truncation()
+        library.no_padding()
+        self._normalise = library.normalizer.normalize_str if library.normalizer else str
+        added = [token.content for token in library.get_added_tokens_decoder().values()]
+        spellings = {*added, *map(self._normalise, added)}
+        self._find_added = re.compile("|".join(map(re.escape, spellings)) or "(?!)").search
+        self._whole_tokens = frozenset(whole_tokens)
+
+    def __call__(self, texts: list[bytes]) -> np.ndarray:
+        splitter, merger = self._library.pre_tokenizer, self._library.model
+        whole, merged_length = self._whole_tokens, cache(lambda word: len(merger.tokenize(word)))
+
+        def count(text: str) -> int:
+            normal = self._normalise(text)
+            # Added tokens cut a text by rules of their own, so such a text is encoded in full.
+            if splitter is None or self._find_added(text) or self._find_added(normal):
+                return len(self._library.encode(text, add_special_tokens=False))
+            words = splitter.pre_tokenize_str(normal)
+            return sum(1 if word in whole else merged_length(word) for word, _ in words)
+
+        return np.array([count(text.decode(errors="replace")) for text in texts], np.int64)
+
+
 def count_tokens(documents: DataFrame, tokenizer: ProvenTokenizer) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` and ``n_tokens``, without begin and end tokens.
 
-    The counts equal those of encoding each whole text; the spellings of special tokens are ordinary
-    text. Null and empty texts count 0. Null ids and repeated rows are counted like others, and an
-    empty table gives no rows. Nothing is shuffled.
+    The counts equal those of encoding each whole text, without truncation or padding. The spelling
+    of a special token is ordinary text to SentencePiece, and one token to ``tokenizers``. Null and
+    empty texts count 0. Null ids and repeated rows are counted like others, and an empty table
+    gives no rows. Nothing is shuffled.
     """
     context = documents.sparkSession.sparkContext
     shared = context.broadcast((tokenizer.model, tokenizer.whole_tokens))
+    make_counter = tokenizer.counter
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = TokenCounter(*shared.value)
+        counter = make_counter(*shared.value)
         for batch in bounded(batches, BATCH_BYTES):
             yield pa.record_batch(
                 {
