@@ -62,6 +62,14 @@ def label(comment_id, main, a="0", b="0"):
     return {"comment_id": comment_id, "label_a": a, "label_b": b, "label_main": main}
 
 
+def arrivals(timed_labels):
+    """Arrival table rows from pairs of a time and a label."""
+    return [
+        {"arrival_id": number, "arrived_at": time, **row}
+        for number, (time, row) in enumerate(timed_labels)
+    ]
+
+
 def lines(texts, files=3):
     """Line table rows; a dict stands for its JSON."""
     return [
@@ -240,10 +248,12 @@ def awkward_tables(seed=1):
     opened = refetched(random_submission, "s", [rng.randrange(33) for _ in range(60)])
     label_lines = [f"{row['id']},0,{typed() or ''},{typed() or ''}" for row in delivered[:150]]
     label_lines += ["", "\t", "c1", ",", '"c2","1, or 0","",-1,"x, y"', "c3;1;1;1", "# c4, , , 1 "]
+    labels = [label(id, typed(), typed(), typed()) for id in judged + ["c7"] * 60]
     return {
         "forum_comments": comments,
         "forum_submissions": submissions,
-        "comment_labels": [label(id, typed(), typed(), typed()) for id in judged + ["c7"] * 60],
+        "comment_labels": labels,
+        "label_arrivals": arrivals((time() or 0, row) for row in labels),
         "comment_dump_lines": lines(delivered + _ODD_LINES * 2),
         "submission_dump_lines": lines(_ODD_LINES + opened),
         "label_file_lines": lines(label_lines),

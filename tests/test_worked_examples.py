@@ -8,7 +8,16 @@ from math import exp, sqrt
 
 import pytest
 
-from tests.archives import DAY, MAY_2017, MISDATED, comment, label, submission, write_archive
+from tests.archives import (
+    DAY,
+    MAY_2017,
+    MISDATED,
+    arrivals,
+    comment,
+    label,
+    submission,
+    write_archive,
+)
 from tests.support import assert_same_rows
 from threadtone.plans import adhoc, breakdowns, charts, features, monitoring, selection, trends
 
@@ -280,3 +289,20 @@ def test_headline_overlap(spark, tmp_path):
             ("c3", "s3", "Utah", 1, 0, None, None),
         ],
     )
+
+
+def test_a_week_of_guessed_labels_is_no_better_than_chance(spark, tmp_path):
+    careful, guessed = [label("c1", "1"), label("c2", "-1")], [label("c1", "1"), label("c2", "1")]
+    uncompared = [label("c3", "0"), label("c3", "0"), label(None, "1"), label("c1", "n/a")]
+    by_second = {0: careful, 7 * DAY - 1: uncompared, 7 * DAY: careful, 14 * DAY: guessed}
+    by_second[21 * DAY] = [label(None, "1")]
+    rows = arrivals((MAY_2017 + time, row) for time, batch in by_second.items() for row in batch)
+    found = features.weekly_label_quality(spark, write_archive(tmp_path, label_arrivals=rows))
+    # A careful week matches both other labels of c1 and one of the two of c2; chance gives a half.
+    expected = [
+        (MAY_1, 6, 5, 2, 0.75, 0.5),
+        (MAY_8, 2, 2, 2, 0.75, 0.5),
+        (date(2017, 5, 15), 2, 2, 2, 0.5, 0.0),
+        (date(2017, 5, 22), 1, 1, 0, None, None),
+    ]
+    assert_same_rows(found.collect(), expected)

@@ -1,8 +1,9 @@
 """From hand labels to training data: targets, examples, the split, vocabulary and vectors."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from threadtone.functions.dates import utc_day
 from threadtone.functions.labels import (
     SUBJECTS,
     TARGETS,
@@ -28,6 +29,8 @@ from threadtone.operators.vocabulary import Vocabulary, choose_terms
 from threadtone.runtime import run_folder
 from threadtone.sources.tables import Archive, store
 
+_STANCE_COUNTS = {"n_against": -1, "n_neutral": 0, "n_for": 1}
+
 
 def archive_examples(archive: Archive, subjects: tuple[str, ...] = ()) -> DataFrame:
     """The archive's hand labels joined to its comments."""
@@ -49,6 +52,10 @@ def label_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return read.select("*", *targets(F.col("label")))
 
 
+def _counted_stances() -> list[Column]:
+    return [F.count_if(F.col("label") == n).alias(name) for name, n in _STANCE_COUNTS.items()]
+
+
 def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well repeated judgments of a comment agree, which caps what a classifier can reach.
 
@@ -56,7 +63,6 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     that a label matches another one of its comment, and ``alpha`` (Krippendorff's, for nominal
     data) rescales it so that chance agreement is 0. Both follow from counts; no pairs are formed.
     """
-    stances = {"n_against": -1, "n_neutral": 0, "n_for": 1}
     per_subject = fan_out({"subject": s, "label": stance(F.col(f"label_{s}"))} for s in SUBJECTS)
     per_comment = (
         Archive(spark, data_dir)
@@ -64,14 +70,14 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("comment_id", per_subject)
         .dropna()
         .groupBy("subject", "comment_id")
-        .agg(*[F.count_if(F.col("label") == label).alias(name) for name, label in stances.items()])
+        .agg(*_counted_stances())
     )
 
     def matching_share(counts: list[Column]) -> Column:
         matching = sum(count * (count - 1.0) for count in counts)
         return matching / (sum(counts) * (sum(counts) - 1.0))
 
-    counts = [F.col(name) for name in stances]
+    counts = [F.col(name) for name in _STANCE_COUNTS]
     n_labels = sum(counts)
     observed = F.sum(n_labels * matching_share(counts)) / F.sum(n_labels)
     by_chance = matching_share([F.sum(count) for count in counts])
@@ -87,6 +93,46 @@ def label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weekly_label_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each week's hand labels agree with other weeks', to catch a careless batch.
+
+    A ``week`` of arrival is named by its Monday in UTC. A readable label of the main subject is
+    compared if its comment has such labels from other weeks, so a batch cannot vouch for itself.
+    ``agreement`` is the chance that it matches one of those, and ``kappa`` (Cohen's) rescales that
+    so that guessing gives 0. Both are null where they are undefined. Labels are counted first, so a
+    comment has one row per week however often it was judged.
+    """
+    week = F.trunc(utc_day(F.col("arrived_at")), "week").alias("week")
+    counted = (
+        Archive(spark, data_dir)
+        .table("label_arrivals")
+        .select("comment_id", week, stance(F.col("label_main")).alias("label"))
+        .groupBy("comment_id", "week")
+        .agg(F.count("*").alias("n_labels"), *_counted_stances())
+    )
+    own = [F.col(name) for name in _STANCE_COUNTS]
+    others = [F.sum(count).over(Window.partitionBy("comment_id")) - count for count in own]
+    is_compared = F.isnotnull("comment_id") & (sum(others) > 0)
+    shares = F.when(is_compared, F.array([F.try_divide(count, sum(others)) for count in others]))
+
+    def compared(count: Column) -> Column:
+        return F.sum(F.when(F.isnotnull("shares"), count).otherwise(0))
+
+    def rate(count: Column) -> Column:
+        return F.try_divide(compared(count), compared(sum(own)))
+
+    per_stance = [(count, F.col("shares")[place]) for place, count in enumerate(own)]
+    observed = rate(sum(count * share for count, share in per_stance))
+    by_chance = sum(rate(count) * rate(sum(own) * share) for count, share in per_stance)
+    return counted.withColumn("shares", shares).groupBy("week").agg(
+        F.sum("n_labels").alias("n_labels"),
+        F.sum(sum(own)).alias("n_readable"),
+        compared(sum(own)).alias("n_compared"),
+        observed.alias("agreement"),
+        F.try_divide(observed - by_chance, 1 - by_chance).alias("kappa"),
+    )
+
+
 def labeled_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """What both classifiers learn from: each labeled row's terms and targets."""
     archive = Archive(spark, data_dir)

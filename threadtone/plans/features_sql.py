@@ -41,6 +41,32 @@ LABEL_AGREEMENT = f"""
            avg(matching) AS agreement, 1 - (1 - agreement) / nullif(1 - avg(chance), 0) AS alpha
     FROM chances GROUP BY subject"""
 
+WEEKLY_LABEL_QUALITY = f"""
+    WITH judgments AS (
+        SELECT arrival_id, comment_id, {LABEL} AS stance,
+               date_trunc('week', make_timestamp(arrived_at * 1000000))::DATE AS week
+        FROM label_arrivals),
+    pairs AS (
+        SELECT own.week, own.arrival_id, own.stance, other.stance AS other_stance,
+               1 / count(*) OVER (PARTITION BY own.arrival_id) AS weight
+        FROM judgments own JOIN judgments other USING (comment_id)
+        WHERE own.week <> other.week AND own.stance IS NOT NULL AND other.stance IS NOT NULL),
+    chances AS (
+        SELECT *, count(DISTINCT arrival_id) OVER (PARTITION BY week, stance)
+                  / count(DISTINCT arrival_id) OVER (PARTITION BY week) AS chance
+        FROM pairs),
+    compared AS (
+        SELECT week, count(DISTINCT arrival_id) AS n,
+               sum(weight * (stance = other_stance)::INT) / sum(weight) AS agreement,
+               sum(weight * coalesce(chance, 0)) / sum(weight) AS by_chance
+        FROM pairs LEFT JOIN (SELECT DISTINCT week, stance AS other_stance, chance FROM chances)
+             USING (week, other_stance)
+        GROUP BY week)
+    SELECT week, n_labels, n_readable, coalesce(n, 0) AS n_compared, agreement,
+           (agreement - by_chance) / nullif(1 - by_chance, 0) AS kappa
+    FROM (SELECT week, count(*) AS n_labels, count(stance) AS n_readable FROM judgments GROUP BY 1)
+    LEFT JOIN compared USING (week)"""
+
 LABELED_COMMENTS = f"""
     WITH {TERMS}, {LABELED}
     SELECT id, terms, positive, negative FROM labeled JOIN term_lists ON body = text"""

@@ -45,6 +45,7 @@ TABLES = {
     "forum_comments": COMMENTS,
     "forum_submissions": SUBMISSIONS,
     "comment_labels": LABELS,
+    "label_arrivals": StructType([*_schema(arrival_id=_LONG, arrived_at=_LONG), *LABELS]),
     "comment_dump_lines": LINES,
     "submission_dump_lines": LINES,
     "label_file_lines": LINES,
