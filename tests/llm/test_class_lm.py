@@ -7,12 +7,14 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, words
 from tests.support import assert_same_rows
 from threadtone.llm.class_lm import (
     END,
     ClassSettings,
+    known_uses,
     score_documents,
     train_class_model,
     word_endings,
@@ -41,7 +43,8 @@ def by_definition(training_texts, model):
     """Scores a text from plain counts, given only the classes that the model has chosen."""
     counts = Counter(token for text in training_texts for token in tokens(text))
     by_count = sorted(counts.keys() - {END}, key=lambda word: (-counts[word], word.encode()))
-    own_units = [END, *by_count[: SMALL.frequent_words]]
+    short_enough = [word for word in by_count if len(word.encode()) <= 64]
+    own_units = [END, *short_enough[: SMALL.frequent_words]]
 
     def class_of(word):
         ending = SMALL.first_ending + word_endings(pa.array([word]), SMALL.n_endings)[0]
@@ -107,6 +110,26 @@ def test_scores_equal_the_definition_however_much_is_broadcast(
     assert_same_rows(found, [score(*row) for row in rows])
 
 
+@pytest.mark.parametrize("n_letters", [4, 500])
+def test_a_word_of_every_text_is_looked_up_in_many_tasks(spark, many_tasks, n_letters):
+    common = "w" * n_letters
+    uses = spark.range(0, 4000, 1, 1).select(F.col("id").alias("row"), F.lit(common).alias("word"))
+    vocabulary = spark.createDataFrame([(common, 7), (f"{common}s", 9)], "word string, count long")
+    found = known_uses(uses, vocabulary).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in found) == [(row, 7) for row in range(4000)]
+    assert max(Counter(row.task for row in found).values()) < len(found) / 3
+
+
+def test_common_words_outside_the_head_are_scored_by_their_counts(spark, many_tasks):
+    too_long = "w" * 500
+    training = [f"{sentences(n, 5)} {prose(n, 8)} {too_long}" for n in range(60)] + ["seldom"]
+    model = train_class_model(documents(spark, training), SMALL)
+    rows = [(n, f"seldom {prose(n, 3)} {too_long} unseen {too_long}s seldom") for n in range(200)]
+    score = by_definition(training, model)
+    found = score_documents(documents(spark, rows), model).collect()
+    assert_same_rows(found, [score(*row) for row in rows])
+
+
 def test_parts_of_speech_become_classes_and_word_order_counts(spark):
     training = documents(spark, [sentences(n, 6) for n in range(200)])
     model = train_class_model(training, replace(SMALL, n_classes=4))

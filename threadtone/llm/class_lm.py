@@ -6,7 +6,7 @@ by their ending, so that rare and unseen words have a class as well.
 
 Every word and every pair of units in the training text is counted. The vocabulary grows with the
 corpus and stays a table: its bounded head is broadcast and scored in the task that scans a text,
-and the remaining words get their exact counts through a join.
+and the remaining words get their exact counts through a join, which is salted for common ones.
 """
 
 from collections.abc import Iterator
@@ -16,13 +16,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.llm.batches import Packer, bounded
 from threadtone.llm.columns import document_id, text_or_empty
 from threadtone.llm.tables import staged
 from threadtone.llm.word_classes import ClassProbabilities, class_probabilities, exchange_classes
+from threadtone.operators.joins import skew_join
 
 # No word is empty, so the end token cannot be mistaken for one.
 END = ""
@@ -39,7 +40,8 @@ class ClassSettings:
     """``frequent_words`` words and ``n_endings`` groups of words are put in ``n_classes`` classes.
 
     Per pair of these units, a counting task needs 4 bytes and the clustering 8. ``head_words``
-    bounds the broadcast part of the vocabulary and does not change any score.
+    bounds the broadcast part of the vocabulary and does not change any score. To bound its bytes
+    too, a word of over 64 bytes is never in it, and is classed by its ending however frequent.
     """
 
     n_classes: int = 64
@@ -249,9 +251,25 @@ def _score_head(documents: DataFrame, model: ClassModel) -> DataFrame:
     return documents.select(document_id(), text_or_empty().alias("text")).mapInArrow(score, columns)
 
 
+def _word_key() -> Column:
+    """``word`` within a bounded size: a long one is a space, which no word has, and its hash."""
+    is_short = F.octet_length("word") <= _MAX_HEAD_WORD_BYTES
+    return F.when(is_short, F.col("word")).otherwise(F.concat(F.lit(" "), F.sha2("word", 256)))
+
+
+def known_uses(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ``uses`` whose ``word`` is in the vocabulary, with its ``count`` in place of the word.
+
+    A word outside the head can still be in most texts: it may be too long for the head, or common
+    only in the texts that are scored. Such words are salted.
+    """
+    uses, vocabulary = (side.withColumn("word", _word_key()) for side in (uses, vocabulary))
+    return skew_join(uses, vocabulary, "word", left_keys=uses).drop("word")
+
+
 def _corrections(partial: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per ``row``, how many of its other words are known after all, and the log10 that adds."""
-    known = partial.select("row", F.inline("other_words")).join(vocabulary, "word")
+    known = known_uses(partial.select("row", F.inline("other_words")), vocabulary)
     gain = F.col("n") * F.log10(F.col("count") + 1)
     return known.groupBy("row").agg(F.sum("n").alias("n_found"), F.sum(gain).alias("gain"))
 
