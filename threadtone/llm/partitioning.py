@@ -28,6 +28,17 @@ def with_parts(rows: DataFrame, group: Sequence[str], member: str, part_rows: in
     return counted.withColumn("part", F.pmod(F.hash(member), "n_parts"))
 
 
+def join_in_slices(rows: DataFrame, table: DataFrame, key: Sequence[str], member: str) -> DataFrame:
+    """The inner join on ``key``, where one key may hold any share of ``rows``.
+
+    A key's rows are sliced by a hash of ``member``, and its rows of ``table`` are copied to just
+    the slices that occur. This takes no sample and no broadcast, but shuffles the keys twice more.
+    """
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(member), shuffle_partitions(rows)))
+    copies = sliced.select(*key, "slice").distinct().join(table, list(key))
+    return sliced.join(copies, [*key, "slice"]).drop("slice")
+
+
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     """``rows`` with ``range``: the number of their partition when range-partitioned by ``order``.
 

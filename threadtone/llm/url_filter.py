@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.llm.columns import ascii_lower
-from threadtone.llm.partitioning import by_range, in_ranges
+from threadtone.llm.partitioning import by_range, in_ranges, join_in_slices
 from threadtone.runtime import materialize
 
 RULES_PER_SLOT = 64
@@ -75,12 +75,11 @@ def _usable_rules(rules: DataFrame) -> DataFrame:
     return usable.groupBy("host", "path").agg(rule.alias("rule"))
 
 
-def _slot_contents(rules: DataFrame, crowded: DataFrame) -> DataFrame:
+def _slot_contents(uncrowded_rules: DataFrame, crowded: DataFrame) -> DataFrame:
     """Per ``host``, the ``rules`` that it pushes. A crowded one pushes one rule without a path."""
-    few = rules.join(crowded, "host", "left_anti").groupBy("host")
     unknown = F.lit(None).cast("string")
     names = crowded.select("host", F.array(_rule(unknown, unknown)))
-    return few.agg(F.collect_list("rule").alias("rules")).union(names)
+    return uncrowded_rules.groupBy("host").agg(F.collect_list("rule").alias("rules")).union(names)
 
 
 def _boundary_events(hosts: DataFrame, slots: dict[str, int]) -> DataFrame:
@@ -127,9 +126,11 @@ def _path_events(rules: DataFrame) -> DataFrame:
     """
     lengths = rules.groupBy("host").agg(F.collect_set(F.length("path")).alias("lengths"))
     shorter = F.explode(F.filter("lengths", lambda length: length <= F.length("path")))
-    prefixes = rules.join(lengths, "host").select("host", "path", shorter.alias("length"))
-    prefixes = prefixes.withColumn("prefix", F.left("path", "length"))
-    enclosing = prefixes.join(rules.withColumnRenamed("path", "prefix"), ["host", "prefix"])
+    paths = join_in_slices(rules.select("host", "path"), lengths, ["host"], "path")
+    prefixes = paths.select("host", "path", shorter.alias("length"))
+    prefixes = prefixes.select("host", "path", F.left("path", "length").alias("prefix"))
+    by_prefix = rules.withColumnRenamed("path", "prefix")
+    enclosing = join_in_slices(materialize(prefixes), by_prefix, ["host", "prefix"], "path")
     starts = enclosing.groupBy(F.col("host").alias("key"), "path")
     return starts.agg(F.collect_list("rule").alias("nested"), F.lit(_BOUNDARY).alias("kind"))
 
@@ -171,13 +172,15 @@ def judge_urls(
     sizes = rules.groupBy("host").count()
     most_rules = dict(sizes.groupBy(_depth()).max("count").collect())
     slots = {f"slot_{depth}": depth for depth in sorted(most_rules) or [1]}
-    crowded = sizes.where(F.col("count") > rules_per_slot).select("host")
+    sized = join_in_slices(rules, sizes, ["host"], "path")
+    is_crowded = F.col("count") > rules_per_slot
 
-    boundaries = _boundary_events(_slot_contents(rules, crowded), slots)
+    hosts = _slot_contents(sized.where(~is_crowded), sizes.where(is_crowded))
+    boundaries = _boundary_events(hosts, slots)
     events = _url_events(pages).unionByName(boundaries, allowMissingColumns=True)
     judged = _swept(events, slots, "key").withColumn("winner", _longest_fit())
     if max(most_rules.values(), default=0) > rules_per_slot:
-        judged = _with_crowded_rules(judged, rules.join(crowded, "host", "left_semi"))
+        judged = _with_crowded_rules(judged, materialize(sized.where(is_crowded).drop("count")))
     return judged.select(
         *_PAGE,
         F.concat("winner.host", "winner.path").alias("rule"),
