@@ -24,6 +24,7 @@ from threadtone.llm.word_classes import (
     class_probabilities,
     exchange_classes,
     log_likelihood,
+    move_gains,
 )
 
 SMALL = ClassSettings(n_classes=6, frequent_words=12, n_endings=8, max_sweeps=20, head_words=30)
@@ -39,23 +40,26 @@ def tokens(text):
     return [*words(lower(text)), END]
 
 
+def word_classes(model):
+    return dict(model.vocabulary.select("word", "class").collect())
+
+
 def by_definition(training_texts, model):
     """Scores a text from plain counts, given only the classes that the model has chosen."""
     counts = Counter(token for text in training_texts for token in tokens(text))
-    by_count = sorted(counts.keys() - {END}, key=lambda word: (-counts[word], word.encode()))
-    short_enough = [word for word in by_count if len(word.encode()) <= 64]
-    own_units = [END, *short_enough[: SMALL.frequent_words]]
+    learned = word_classes(model)
+    assert learned.keys() == counts.keys()
 
     def class_of(word):
-        ending = SMALL.first_ending + word_endings(pa.array([word]), SMALL.n_endings)[0]
-        return model.classes[own_units.index(word) if word in own_units else ending]
+        ending = word_endings(pa.array([word]), SMALL.n_endings)[0]
+        return learned.get(word, model.ending_classes[ending])
 
     def class_pairs(text):
         return pairwise(map(class_of, [END, *tokens(text)]))
 
     pairs = Counter(pair for text in training_texts for pair in class_pairs(text))
     sizes, n_words = Counter(right for _, right in pairs.elements()), Counter(map(class_of, counts))
-    totals = sizes + n_words + Counter(model.classes[SMALL.first_ending :])
+    totals = sizes + n_words + Counter(model.ending_classes)
 
     def score(doc_id, text):
         total = 0.0
@@ -87,6 +91,44 @@ def test_no_single_move_improves_on_the_exchange():
         assert log_likelihood(pairs, moved) <= best + 1e-6
 
 
+def test_the_gain_of_a_move_is_the_change_in_likelihood():
+    pairs, classes = random_pairs(60), np.arange(60) % 5
+    others, members = pairs - np.diag(pairs.diagonal()), np.eye(6)[classes]
+    contexts = np.column_stack([others @ members, others.T @ members, pairs.diagonal()])
+    gains = move_gains(members.T @ pairs @ members, classes, contexts)
+    for word, other in product(range(60), range(6)):
+        moved = np.where(np.arange(60) == word, other, classes)
+        change = log_likelihood(pairs, moved) - log_likelihood(pairs, classes)
+        assert gains[word, other] == pytest.approx(change, abs=1e-8)
+
+
+def test_rare_words_with_one_ending_are_classed_by_their_own_contexts(spark):
+    long_noun = "w" * 100 + "on"
+    rare = ["yon cat runs", "the lion naps", "a dog beckon", f"one {long_noun} eats"]
+    training = documents(spark, [sentences(n, 6) for n in range(200)] + rare)
+    settings = replace(SMALL, n_classes=4, frequent_words=10, head_words=10)
+    class_of = word_classes(train_class_model(training, settings))
+    found = [class_of[word] for word in ("yon", "lion", "beckon", long_noun)]
+    assert found == [class_of[word] for word in ("the", "cat", "runs", "cat")]
+    assert len(set(found)) == 3
+
+
+def test_no_word_is_better_off_in_another_class_however_the_pairs_are_tiled(spark, monkeypatch):
+    training = [f"{sentences(n, 3)} {prose(n, 4)} so so" for n in range(15)]
+    class_of = word_classes(train_class_model(documents(spark, training), SMALL))
+    known, classes = list(class_of), np.array([*class_of.values()])
+    pairs = np.zeros((len(known), len(known)))
+    for left, right in pairwise([END, *(token for text in training for token in tokens(text))]):
+        pairs[known.index(left), known.index(right)] += 1
+    best = log_likelihood(pairs, classes)
+    for word, other in product(np.flatnonzero(classes), range(1, SMALL.n_classes)):
+        moved = np.where(np.arange(len(known)) == word, other, classes)
+        assert log_likelihood(pairs, moved) <= best + 1e-6
+
+    monkeypatch.setattr("threadtone.llm.word_exchange.TILE_TOKENS", 20)
+    assert word_classes(train_class_model(documents(spark, training), SMALL)) == class_of
+
+
 def test_probabilities_add_up_to_one():
     pairs, classes = random_pairs(8), np.array([0, 1, 1, 2, 4, 4, 2, 2])
     n_words = np.array([1, 1, 1, 1, 1, 9, 4, 1])
@@ -133,7 +175,7 @@ def test_common_words_outside_the_head_are_scored_by_their_counts(spark, many_ta
 def test_parts_of_speech_become_classes_and_word_order_counts(spark):
     training = documents(spark, [sentences(n, 6) for n in range(200)])
     model = train_class_model(training, replace(SMALL, n_classes=4))
-    class_of = dict(zip(model.head["word"].to_pylist(), model.classes))
+    class_of = word_classes(model)
     assert sorted([*{class_of[word] for word in part}] for part in GRAMMAR) == [[1], [2], [3]]
 
     text = sentences("held out", 6)

@@ -1,12 +1,13 @@
 """A Brown class-based bigram language model, for scoring documents by their perplexity.
 
 P(word | previous word) = P(class | previous class) * P(word | class). Exchange clustering assigns
-the classes. Its *units* are the most frequent words, one by one, and groups of all the other words
-by their ending, so that rare and unseen words have a class as well.
+every training word its class, by its own contexts. It starts from a clustering of *units*: the most
+frequent words, one by one, and groups of the others by their ending. An unseen word has the class
+that best fits the contexts of the words with its ending that were seen only once.
 
-Every word and every pair of units in the training text is counted. The vocabulary grows with the
-corpus and stays a table: its bounded head is broadcast and scored in the task that scans a text,
-and the remaining words get their exact counts through a join, which is salted for common ones.
+Every word and every pair of words in the training text is counted. The vocabulary grows with the
+corpus and stays a table: its bounded head is broadcast to the task that scans a text, and the
+remaining words get their counts and classes through a join, which is salted for common ones.
 """
 
 from collections.abc import Iterator
@@ -19,10 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.llm.batches import Packer, bounded
+from threadtone.llm.batches import Packer, bounded, runs
 from threadtone.llm.columns import document_id, text_or_empty
 from threadtone.llm.tables import staged
-from threadtone.llm.word_classes import ClassProbabilities, class_probabilities, exchange_classes
+from threadtone.llm.word_classes import (
+    ClassProbabilities,
+    class_probabilities,
+    exchange_classes,
+    unknown_classes,
+)
+from threadtone.llm.word_exchange import exchange_words
 from threadtone.operators.joins import skew_join
 
 # No word is empty, so the end token cannot be mistaken for one.
@@ -33,15 +40,18 @@ _BATCH_BYTES = 3 * 2**20
 _MAX_HEAD_WORD_BYTES = 64
 # A task sends its 32-bit counts on after this many tokens, before any of them can overflow.
 _MAX_COUNT = 2**31
+# A token's class as far as the head tells, and which of its text's other words it is, from 1.
+_TOKEN = np.dtype([("class", "<u2"), ("other", "<u4")])
 
 
 @dataclass(frozen=True)
 class ClassSettings:
-    """``frequent_words`` words and ``n_endings`` groups of words are put in ``n_classes`` classes.
+    """All words are put in ``n_classes`` classes, in up to ``max_sweeps`` sweeps.
 
-    Per pair of these units, a counting task needs 4 bytes and the clustering 8. ``head_words``
+    They start from the classes of ``frequent_words`` words and ``n_endings`` groups of words. Per
+    pair of these units, a counting task needs 4 bytes and their clustering 8. ``head_words``
     bounds the broadcast part of the vocabulary and does not change any score. To bound its bytes
-    too, a word of over 64 bytes is never in it, and is classed by its ending however frequent.
+    too, a word of over 64 bytes is never in it, and starts from its ending however frequent.
     """
 
     n_classes: int = 64
@@ -67,10 +77,10 @@ class ClassSettings:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``vocabulary`` has every training ``word`` with its ``count``.
+    """``vocabulary`` has every training ``word`` with its ``count`` and ``class``.
 
     ``head`` has the same columns for the end token and then the most frequent words.
-    ``classes`` has the class of each unit.
+    ``ending_classes`` has the class of an unseen word with each ending.
     """
 
     settings: ClassSettings
@@ -78,7 +88,7 @@ class ClassModel:
     n_tokens: int
     n_distinct: int
     head: pa.Table
-    classes: np.ndarray
+    ending_classes: np.ndarray
     probabilities: ClassProbabilities
 
 
@@ -100,6 +110,12 @@ def _tokens(texts: pa.Array) -> _Tokens:
     return _Tokens(coded.dictionary, coded.indices.to_numpy(), rows)
 
 
+def _coded_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.DictionaryArray]:
+    for batch in bounded(batches, _BATCH_BYTES):
+        tokens = _tokens(batch["text"])
+        yield pa.DictionaryArray.from_arrays(tokens.codes, tokens.words)
+
+
 def word_endings(words: pa.Array, n_endings: int) -> np.ndarray:
     """The group of each word: a hash of its last two bytes."""
     padded = pc.binary_join_element_wise(b"  ", words.cast(pa.binary()), b"")
@@ -108,13 +124,15 @@ def word_endings(words: pa.Array, n_endings: int) -> np.ndarray:
     return (numbers * 2654435761 % 2**32 * n_endings) >> 32
 
 
-def _look_up(
-    words: pa.Array, head: pa.Table, settings: ClassSettings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The unit of each word, and its row in ``head`` or else -1."""
-    places = pc.index_in(words, head["word"]).fill_null(-1).to_numpy()
+def _places(words: pa.Array, head: pa.Table) -> np.ndarray:
+    """The row of each word in ``head``, or else -1."""
+    return pc.index_in(words, head["word"]).fill_null(-1).to_numpy()
+
+
+def _units(words: pa.Array, frequent: pa.Table, settings: ClassSettings) -> np.ndarray:
+    places = _places(words, frequent)
     by_ending = settings.first_ending + word_endings(words, settings.n_endings)
-    return np.where((0 <= places) & (places < settings.first_ending), places, by_ending), places
+    return np.where(places >= 0, places, by_ending)
 
 
 def _vocabulary(texts: DataFrame) -> DataFrame:
@@ -127,28 +145,13 @@ def _vocabulary(texts: DataFrame) -> DataFrame:
     return staged(partial.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
 
 
-def _unit_sizes(vocabulary: DataFrame, frequent: pa.Table, settings: ClassSettings) -> np.ndarray:
-    """For how many words each unit stands: those of the vocabulary, and per ending one unknown."""
-
-    @F.arrow_udf("long")
-    def unit_of(words: pa.Array) -> pa.Array:
-        return pa.array(_look_up(words, frequent, settings)[0])
-
-    n_words = np.zeros(settings.n_units)
-    for unit, n_known in vocabulary.groupBy(unit_of("word")).count().collect():
-        n_words[unit] = n_known
-    n_words[0] = 1
-    n_words[settings.first_ending :] += 1
-    return n_words
-
-
 def _head(vocabulary: DataFrame, n_tokens: int, n_texts: int, n_words: int) -> pa.Table:
     # At most 2^24 words can be this frequent, which bounds the input of the sort at every size.
     eligible = F.octet_length("word").between(1, _MAX_HEAD_WORD_BYTES)
     eligible &= F.col("count") > n_tokens // 2**24
     top = vocabulary.where(eligible).orderBy(F.desc("count"), "word").limit(n_words)
-    words = top.select("word", "count").toArrow()
-    end = pa.table({"word": [END], "count": [n_texts]}, words.schema)
+    words = top.toArrow()
+    end = pa.Table.from_pylist([{"word": END, "count": n_texts, "class": 0}], words.schema)
     return pa.concat_tables([end, words]).combine_chunks()
 
 
@@ -177,7 +180,7 @@ def _unit_pairs(texts: DataFrame, frequent: pa.Table, settings: ClassSettings) -
                 yield _packed_rows(counts)
                 counts[:], n_counted = 0, 0
             tokens = _tokens(batch["text"])
-            units = _look_up(tokens.words, frequent, settings)[0][tokens.codes]
+            units = _units(tokens.words, frequent, settings)[tokens.codes]
             np.add.at(counts.reshape(-1), np.roll(units, 1) * size + units, np.uint32(1))
             n_counted += len(units)
         if n_counted:
@@ -205,50 +208,78 @@ def train_class_model(
     totals = vocabulary.agg(F.count("*"), F.sum("count"), n_ends).first()
     n_distinct, n_tokens, n_texts = (total or 0 for total in totals)
 
-    head = _head(vocabulary, n_tokens, n_texts, settings.head_words)
-    frequent = head.take(np.arange(min(len(head), settings.first_ending)))
-    pairs = _unit_pairs(texts, frequent, settings)
+    n_classes, max_sweeps = settings.n_classes, settings.max_sweeps
+    frequent = _head(vocabulary, n_tokens, n_texts, settings.frequent_words)
+    unit_classes = exchange_classes(_unit_pairs(texts, frequent, settings), n_classes, max_sweeps)
+
+    @F.arrow_udf("long")
+    def first_class(words: pa.Array) -> pa.Array:
+        return pa.array(unit_classes[_units(words, frequent, settings)])
+
+    @F.arrow_udf("long")
+    def ending(words: pa.Array) -> pa.Array:
+        return pa.array(word_endings(words, settings.n_endings))
+
+    pool = F.when(F.col("count") == 1, ending("word"))
+    start = vocabulary.withColumns({"class": first_class("word"), "pool": pool})
+    classed, between, seen_once = exchange_words(
+        texts, _coded_tokens, start, n_tokens, n_classes, settings.n_endings, max_sweeps
+    )
+    n_words = np.zeros(n_classes)
+    for home, n_known in classed.groupBy("class").count().collect():
+        n_words[home] = n_known
     if not n_texts:
-        pairs[0, 0] = 1
-    classes = exchange_classes(pairs, settings.n_classes, settings.max_sweeps)
-    probabilities = class_probabilities(pairs, classes, _unit_sizes(vocabulary, frequent, settings))
-    return ClassModel(settings, vocabulary, n_tokens, n_distinct, head, classes, probabilities)
+        between[0, 0] = n_words[0] = 1
+
+    def estimate(endings: np.ndarray) -> ClassProbabilities:
+        """Each ending adds one unknown word to its class."""
+        n_unknown = np.bincount(endings, minlength=n_classes)
+        return class_probabilities(between, np.arange(n_classes), n_words + n_unknown)
+
+    endings = unit_classes[settings.first_ending :]
+    endings = unknown_classes(estimate(endings), endings, seen_once)
+    head = _head(classed, n_tokens, n_texts, settings.head_words)
+    return ClassModel(settings, classed, n_tokens, n_distinct, head, endings, estimate(endings))
 
 
-def _score_head(documents: DataFrame, model: ClassModel) -> DataFrame:
-    """Each text scored as if only the head were known, with its ``other_words`` counted."""
+def _look_up_head(documents: DataFrame, model: ClassModel) -> DataFrame:
+    """Each text's ``tokens`` as if only the head were known, with its ``other_words`` counted."""
     shared_head = documents.sparkSession.sparkContext.broadcast(model.head)
-    settings, classes, by_class = model.settings, model.classes, model.probabilities
+    endings = model.ending_classes
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        head = shared_head.value
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer, head = Packer(), shared_head.value
         for batch in bounded(batches, _BATCH_BYTES):
             words, codes, rows = _tokens(batch["text"])
-            units, places = _look_up(words, head, settings)
-            homes, in_head = classes[units], places >= 0
+            places = _places(words, head)
+            in_head, by_ending = places >= 0, endings[word_endings(words, len(endings))]
+            homes = np.where(in_head, head["class"].to_numpy()[places], by_ending)
             counts = np.where(in_head, head["count"].to_numpy()[places], 0)
-            emissions = (counts + 1) / by_class.totals[homes]
-            transitions = by_class.transitions[np.roll(homes[codes], 1), homes[codes]]
 
-            uses = (rows * len(words) + codes)[~in_head[codes]]
-            uses, repeats = np.unique(uses, return_counts=True)
+            is_other = ~in_head[codes]
+            uses = (rows * len(words) + codes)[is_other]
+            uses, which, repeats = np.unique(uses, return_inverse=True, return_counts=True)
             offsets = uses.searchsorted(np.arange(len(batch) + 1) * len(words)).astype(np.int32)
             used = words.take(uses % len(words))
             others = pa.StructArray.from_arrays([used, repeats], ["word", "n"])
+            tokens, n_tokens = np.zeros(len(codes), _TOKEN), np.bincount(rows)
+            tokens["class"] = homes[codes]
+            tokens["other"][is_other] = 1 + which - offsets[rows[is_other]]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_tokens": np.bincount(rows),
+                    "n_tokens": n_tokens,
                     "n_known": np.bincount(rows[counts[codes] > 0], minlength=len(batch)),
                     "log_counts": np.bincount(rows, np.log10(counts + 1)[codes]),
-                    "score": np.bincount(rows, np.log10(transitions * emissions[codes])),
+                    "tokens": [packer.pack(tokens[part], _TOKEN) for _, part in runs(rows)],
                     "other_words": pa.ListArray.from_arrays(offsets, others),
                 }
             )
 
-    columns = """doc_id long, n_tokens long, n_known long, log_counts double, score double,
+    columns = """doc_id long, n_tokens long, n_known long, log_counts double, tokens binary,
         other_words array<struct<word: string, n: long>>"""
-    return documents.select(document_id(), text_or_empty().alias("text")).mapInArrow(score, columns)
+    texts = documents.select(document_id(), text_or_empty().alias("text"))
+    return texts.mapInArrow(look_up, columns)
 
 
 def _word_key() -> Column:
@@ -268,10 +299,35 @@ def known_uses(uses: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _corrections(partial: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per ``row``, how many of its other words are known after all, and the log10 that adds."""
-    known = known_uses(partial.select("row", F.inline("other_words")), vocabulary)
-    gain = F.col("n") * F.log10(F.col("count") + 1)
-    return known.groupBy("row").agg(F.sum("n").alias("n_found"), F.sum(gain).alias("gain"))
+    """Per ``row``, which of its other words are known after all, and the log10 that adds."""
+    uses = partial.select("row", F.posexplode("other_words").alias("other", "use"))
+    known = known_uses(uses.select("row", "other", "use.*"), vocabulary)
+    return known.groupBy("row").agg(
+        F.sum("n").alias("n_found"),
+        F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("gain"),
+        F.collect_list(F.struct("other", "class")).alias("found"),
+    )
+
+
+def _class_score(by_class: ClassProbabilities) -> Column:
+    """The part of a score that depends on the classes of ``tokens``, as amended by ``found``."""
+
+    @F.arrow_udf("double")
+    def class_score(texts: pa.Array, found: pa.Array) -> pa.Array:
+        packer, scores = Packer(), []
+        others, classes = (field.to_numpy() for field in found.flatten().flatten())
+        ends = np.cumsum(found.value_lengths().fill_null(0).to_numpy())
+        for packed, start, end in zip(texts, [0, *ends], ends):
+            tokens = packer.unpack(packed, _TOKEN)
+            learned = np.full(len(tokens) + 1, -1)
+            learned[1 + others[start:end]] = classes[start:end]
+            learned = learned[tokens["other"]]
+            homes = np.where(learned < 0, tokens["class"], learned)
+            transitions = by_class.transitions[np.append(0, homes[:-1]), homes]
+            scores.append(np.log10(transitions / by_class.totals[homes]).sum())
+        return pa.array(scores, pa.float64())
+
+    return class_score("tokens", "found")
 
 
 def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
@@ -284,7 +340,7 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
     A null or blank text is just the end token. Null ids and repeated rows are scored like others,
     and an empty table gives no rows.
     """
-    numbered = _score_head(documents, model).withColumn("row", F.monotonically_increasing_id())
+    numbered = _look_up_head(documents, model).withColumn("row", F.monotonically_increasing_id())
     partial = staged(numbered, "head-scores")
     corrected = partial.join(_corrections(partial, model.vocabulary), "row", "left")
     n_tokens, gain = F.col("n_tokens"), F.coalesce("gain", F.lit(0.0))
@@ -294,5 +350,5 @@ def score_documents(documents: DataFrame, model: ClassModel) -> DataFrame:
         n_tokens,
         (F.col("n_known") + F.coalesce("n_found", F.lit(0))).alias("n_known"),
         (F.col("log_counts") + gain - n_tokens * log_total).alias("base_score"),
-        (F.col("score") + gain).alias("score"),
+        (F.col("log_counts") + gain + _class_score(model.probabilities)).alias("score"),
     ).withColumn("perplexity", F.pow(10.0, -F.col("score") / n_tokens))

@@ -3,6 +3,8 @@
 Both work on a square matrix that counts how often one *unit* follows another. Its size is a setting
 of the model and does not depend on the corpus. Unit 0 is the end of a text, which also precedes the
 first word, so every unit occurs as often on the left as on the right. It has class 0 to itself.
+
+``move_gains`` needs no such matrix: it weighs the moves of any words from their counts by class.
 """
 
 from typing import NamedTuple
@@ -11,6 +13,8 @@ import numpy as np
 
 # With how many tokens' weight the class frequencies back the transitions from each class.
 PRIOR_TOKENS = 16.0
+# Gains that differ by less than this are a tie, so that rounding moves no word.
+_TIE = 1e-7
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
@@ -67,6 +71,72 @@ def exchange_classes(pairs: np.ndarray, n_classes: int, max_sweeps: int) -> np.n
     return classes
 
 
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    """By how much x log x grows, without taking the difference of two large numbers."""
+    old, new = np.maximum(counts, 1), np.maximum(counts + added, 1)
+    return added * np.log(new) + counts * np.log1p((new - old) / old)
+
+
+def likelihood_gain(old: np.ndarray, new: np.ndarray) -> float:
+    """By how much the log-likelihood rises from one count of class pairs to another."""
+    by_size = _growth(old.sum(axis=1), (new - old).sum(axis=1))
+    return float(_growth(old, new - old).sum() - 2 * by_size.sum())
+
+
+def move_gains(between: np.ndarray, homes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """By how much the log-likelihood rises if one word (rows) alone moves to a class (columns).
+
+    ``between`` counts the class pairs while the words are in their ``homes``. A row of ``contexts``
+    has how often other words of each class follow the word, then how often they precede it, and
+    last how often it follows itself.
+    """
+    n, inner, sizes = len(between), between.diagonal(), between.sum(axis=1)
+    after, before, twice = contexts[:, :n], contexts[:, n:-1], contexts[:, -1]
+    each, counts = np.arange(len(homes)), after.sum(axis=1) + twice
+
+    # Each context adds to one cell of the new class. Equal counts share their logarithms.
+    cells = np.vstack([between.T, between, inner])
+    gains = (contexts == 1).astype(float) @ _growth(cells, np.ones(1))
+    words, columns = np.nonzero(contexts > 1)
+    kinds = contexts[words, columns].astype(np.int64) * len(cells) + columns
+    kinds, which = np.unique(kinds, return_inverse=True)
+    by_kind = _growth(cells[kinds % len(cells)], (kinds // len(cells))[:, None])
+    words, firsts = np.unique(words, return_index=True)
+    gains[words] += np.add.reduceat(by_kind.T.take(which, axis=1), firsts, axis=1).T
+    distinct, which = np.unique(counts, return_inverse=True)
+    gains -= (2 * _growth(sizes, distinct[:, None]))[which]
+
+    # Among its own neighbors, a word changes three cells in several ways at once.
+    home_after, home_before = after[each, homes], before[each, homes]
+    is_neighbor = after + before > 0
+    is_neighbor[each, homes] = False
+    words, new = np.nonzero(is_neighbor)
+    n_after, n_before, n_twice = after[words, new], before[words, new], twice[words]
+    overlap = _growth(inner[new] + n_twice, n_after + n_before)
+    overlap -= _growth(inner[new], n_after) + _growth(inner[new], n_before)
+    leaving = _growth(inner[homes], -home_after - home_before - twice)
+    leaving -= 2 * _growth(sizes[homes], -counts)
+    for cell, lost, won in (
+        (between[homes[words], new], n_after, home_before[words]),
+        (between[new, homes[words]], n_before, home_after[words]),
+    ):
+        loss = _growth(cell, -lost)
+        overlap += _growth(cell + won, -lost) - loss
+        leaving += np.bincount(words, loss, len(homes))
+    gains[words, new] += overlap
+    gains += leaving[:, None]
+    gains[each, homes] = 0
+    return gains
+
+
+def best_classes(between: np.ndarray, homes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """The class of each word's greatest ``move_gains``: in a tie its own, or else the lowest."""
+    gains = move_gains(between, homes, contexts)[:, 1:]
+    most = gains.max(axis=1)
+    best = 1 + (gains >= most[:, None] - _TIE).argmax(axis=1)
+    return np.where((most > _TIE) & (homes > 0), best, homes)
+
+
 class ClassProbabilities(NamedTuple):
     """Smoothed parameters by class.
 
@@ -88,3 +158,16 @@ def class_probabilities(
     totals = n_tokens + np.bincount(classes, n_words)
     prior = PRIOR_TOKENS * totals / totals.sum()
     return ClassProbabilities((between + prior) / (n_tokens[:, None] + PRIOR_TOKENS), totals)
+
+
+def unknown_classes(
+    model: ClassProbabilities, homes: np.ndarray, contexts: np.ndarray
+) -> np.ndarray:
+    """Per row of ``contexts``, the class in which an unknown word is most likely to occur in them.
+
+    The rows are as for ``move_gains``. One without any counts keeps its class in ``homes``.
+    """
+    n, used = len(model.totals), np.flatnonzero(model.totals)
+    steps = np.log(model.transitions[np.ix_(used, used)] / model.totals[used])
+    scores = contexts[:, used] @ steps.T + contexts[:, n + used] @ steps
+    return np.where(contexts.any(axis=1), used[1 + scores[:, 1:].argmax(axis=1)], homes)
