@@ -1,4 +1,4 @@
-"""Fitting and cross-validating the logistic classifiers with Spark ML."""
+"""Fitting and cross-validating the logistic classifiers."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -8,8 +8,6 @@ from itertools import product
 from statistics import fmean
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +18,12 @@ from threadtone.functions.text import MAX_N
 from threadtone.operators.metrics import areas_under_roc, weighted_sum
 from threadtone.operators.models import Classifier, TermModel
 from threadtone.operators.ngrams import term_counts
+from threadtone.operators.regression import Regression, example_chunks, fit_regressions
 from threadtone.operators.vocabulary import MAX_TERMS, MIN_DOC_COUNT, Vocabulary, choose_terms
-from threadtone.runtime import (
-    MAX_CONCURRENT_ACTIONS,
-    cached,
-    concurrently,
-    materialize,
-    small_table,
-)
+from threadtone.runtime import cached, concurrently, materialize, small_table
 
 DEFAULT_SEED = 42
 
-# Below this many examples, a task costs more to launch than its gradient does to compute.
-_MIN_EXAMPLES_PER_TASK = 10_000
-
 
 @dataclass(frozen=True)
 class TrainingSettings:
@@ -102,6 +92,7 @@ class Trainer:
         presence = self.vocabulary.vectors(F.col("cleaned")).alias("terms")
         fitting = examples.where(F.col("fold").isin(*folds))
         self.vectors = materialize(fitting.select("*", presence).drop("cleaned"))
+        self.chunks = example_chunks(self.vectors, self.count(self.folds, "n_examples"))
 
     def count(self, folds: Sequence[int], total: str = "n_rows") -> int:
         """The number of labeled rows in ``folds``, or of those whose target ``total`` is 1."""
@@ -109,24 +100,25 @@ class Trainer:
 
     def fit(self, fits: Mapping[str, Fit]) -> TermModel:
         """A model with one classifier per entry of ``fits``, fitted side by side."""
-        # The more fits run at once, the fewer tasks each one needs to keep all cores busy.
-        per_task = _MIN_EXAMPLES_PER_TASK * min(len(fits), MAX_CONCURRENT_ACTIONS)
-        vectors = self.vectors.coalesce(1 + self.count(self.folds, "n_examples") // per_task)
-        fitted = concurrently(self.spark, *[partial(self._fit, f, vectors) for f in fits.values()])
+        planned = {name: self._plan(fit) for name, fit in fits.items()}
+        unsolved = {name: plan for name, plan in planned.items() if isinstance(plan, Regression)}
+        n_examples = self.count(self.folds, "n_examples")
+        fitted = fit_regressions(self.chunks, n_examples, list(unsolved.values()))
         notes = {
             "settings": asdict(self.settings),
             "folds": self.folds,
             "penalties": {name: fit.penalty for name, fit in fits.items()},
         }
-        return TermModel(self.vocabulary, dict(zip(fits, fitted)), notes=notes)
+        return TermModel(self.vocabulary, planned | dict(zip(unsolved, fitted)), notes=notes)
 
     def fit_targets(self, columns: tuple[str, ...] = ()) -> TermModel:
         """One classifier per target, for settings that leave no choice of penalty."""
         (penalty,) = self.settings.penalties
         return self.fit({target: Fit(target, penalty, None, columns) for target in self.targets})
 
-    def _fit(self, fit: Fit, vectors: DataFrame) -> Classifier:
-        folds = [fold for fold in self.folds if fold != fit.spared_fold]
+    def _plan(self, fit: Fit) -> Classifier | Regression:
+        """The regression to solve, or the classifier itself where the counts already give it."""
+        folds = tuple(fold for fold in self.folds if fold != fit.spared_fold)
         n_rows, n_true = self.count(folds), self.count(folds, fit.target)
         n_terms = len(self.vocabulary)
         if n_true in (0, n_rows):
@@ -134,27 +126,19 @@ class Trainer:
         if not n_terms and not fit.columns:
             return _intercept_only(n_true / n_rows)
 
-        rows, features = vectors.where(F.col("fold").isin(folds)), "terms"
-        if fit.columns:
-            assembler = VectorAssembler(inputCols=["terms", *fit.columns], outputCol="features")
-            rows, features = assembler.transform(rows), "features"
-        # Spark standardizes weighted rows with this divisor where repeated rows have n - 1.
+        # Spark ML standardizes weighted rows with this divisor where repeated rows have n - 1.
         # Scaling the penalty by their ratio makes both problems the same.
         divisor = n_rows - self.count(folds, "squared_weights") / n_rows
-        fitted = LogisticRegression(
-            featuresCol=features,
-            labelCol=fit.target,
-            weightCol="weight",
-            regParam=fit.penalty * divisor / (n_rows - 1),
-            maxIter=self.settings.max_iterations,
-            tol=self.settings.tolerance,
-        ).fit(rows)
-        weights = fitted.coefficients.toArray()
-        return Classifier(
-            intercept=fitted.intercept,
-            weights=weights[:n_terms],
-            column_weights=dict(zip(fit.columns, weights[n_terms:].tolist())),
-            objective_history=tuple(fitted.summary.objectiveHistory),
+        return Regression(
+            target=fit.target,
+            folds=folds,
+            columns=fit.columns,
+            n_terms=n_terms,
+            share=n_true / n_rows,
+            divisor=divisor,
+            penalty=fit.penalty * divisor / (n_rows - 1),
+            max_iterations=self.settings.max_iterations,
+            tolerance=self.settings.tolerance,
         )
 
 
@@ -240,7 +224,7 @@ def train(trainer: Trainer, columns: tuple[str, ...] = ()) -> tuple[TermModel, C
     ``columns`` are numeric columns of the examples that serve as features beside the terms.
     """
     validate = partial(cross_validate, trainer, columns)
-    with cached(trainer.vectors):
+    with cached(trainer.chunks):
         if len(trainer.settings.penalties) == 1:
             refit = partial(trainer.fit_targets, columns)
             validation, model = concurrently(trainer.spark, validate, refit)
