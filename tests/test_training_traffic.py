@@ -71,3 +71,18 @@ def collected(spark, wordy_archive, tmp_path):
 
 def test_comparing_ngram_orders_collects_no_gradients(collected):
     assert 0 < collected(experiments.ngram_order_comparison) < 4 * 36
+
+
+def test_all_feature_sets_share_one_cached_copy_of_the_examples(spark, wordy_archive, tmp_path):
+    with logged_events(spark, tmp_path) as events:
+        experiments.score_feature_gain(spark, wordy_archive)
+    stages = [event["Stage Info"] for event in events if "Stage Info" in event]
+    rdds = {rdd["RDD ID"]: rdd for stage in stages for rdd in stage["RDD Info"]}
+    copies, derived = set(), set()
+    for number, rdd in sorted(rdds.items()):
+        if (copies | derived).intersection(rdd["Parent IDs"]):
+            derived.add(number)
+        elif rdd["Storage Level"]["Use Memory"]:
+            copies.add(number)
+    assert len(copies) == 1
+    assert collected_classifiers(events) < 4 * 48
