@@ -7,7 +7,7 @@ from contextlib import contextmanager
 import pytest
 
 from tests.archives import comment, label, submission, write_archive
-from threadtone.plans import experiments
+from threadtone.plans import experiments, training
 
 N_COMMENTS = 60
 N_WORDS = 200
@@ -86,3 +86,7 @@ def test_all_feature_sets_share_one_cached_copy_of_the_examples(spark, wordy_arc
             copies.add(number)
     assert len(copies) == 1
     assert collected_classifiers(events) < 4 * 48
+
+
+def test_training_all_subjects_collects_no_gradients(collected):
+    assert 0 < collected(training.all_subject_models) < 4 * 36
