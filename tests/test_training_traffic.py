@@ -90,3 +90,7 @@ def test_all_feature_sets_share_one_cached_copy_of_the_examples(spark, wordy_arc
 
 def test_training_all_subjects_collects_no_gradients(collected):
     assert 0 < collected(training.all_subject_models) < 4 * 36
+
+
+def test_the_grid_search_collects_no_gradients(collected):
+    assert 0 < collected(experiments.penalty_grid_search) < 2 * 42
