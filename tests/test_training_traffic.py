@@ -6,8 +6,8 @@ from contextlib import contextmanager
 
 import pytest
 
-from tests.archives import comment, label, submission, write_archive
-from threadtone.plans import experiments, training
+from tests.archives import comment, label, lines, submission, write_archive
+from threadtone.plans import experiments, study, training
 
 N_COMMENTS = 60
 N_WORDS = 200
@@ -28,6 +28,9 @@ def wordy_archive(tmp_path_factory):
         forum_comments=comments,
         forum_submissions=[submission("s1")],
         comment_labels=labels,
+        comment_dump_lines=lines(comments),
+        submission_dump_lines=lines([submission("s1")]),
+        label_file_lines=lines(",".join(row.values()) for row in labels),
     )
 
 
@@ -94,3 +97,7 @@ def test_training_all_subjects_collects_no_gradients(collected):
 
 def test_the_grid_search_collects_no_gradients(collected):
     assert 0 < collected(experiments.penalty_grid_search) < 2 * 42
+
+
+def test_the_study_from_files_collects_no_gradients(collected):
+    assert 0 < collected(study.sentiment_study_from_files) < 4 * 12
