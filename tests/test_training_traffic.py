@@ -101,3 +101,7 @@ def test_the_grid_search_collects_no_gradients(collected):
 
 def test_the_study_from_files_collects_no_gradients(collected):
     assert 0 < collected(study.sentiment_study_from_files) < 4 * 12
+
+
+def test_training_for_a_reload_collects_no_gradients(collected):
+    assert 0 < collected(training.reload_models_and_score) < 4 * 12
