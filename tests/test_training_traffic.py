@@ -105,3 +105,7 @@ def test_the_study_from_files_collects_no_gradients(collected):
 
 def test_training_for_a_reload_collects_no_gradients(collected):
     assert 0 < collected(training.reload_models_and_score) < 4 * 12
+
+
+def test_training_both_classifiers_collects_no_gradients(collected):
+    assert 0 < collected(training.train_sentiment_models) < 4 * 12
