@@ -109,3 +109,7 @@ def test_training_for_a_reload_collects_no_gradients(collected):
 
 def test_training_both_classifiers_collects_no_gradients(collected):
     assert 0 < collected(training.train_sentiment_models) < 4 * 12
+
+
+def test_tuning_thresholds_collects_no_gradients(collected):
+    assert 0 < collected(experiments.tune_flag_thresholds) < 4 * 12
