@@ -113,3 +113,7 @@ def test_training_both_classifiers_collects_no_gradients(collected):
 
 def test_tuning_thresholds_collects_no_gradients(collected):
     assert 0 < collected(experiments.tune_flag_thresholds) < 4 * 12
+
+
+def test_training_to_score_the_archive_collects_no_gradients(collected):
+    assert 0 < collected(training.train_and_score_archive) < 4 * 12
