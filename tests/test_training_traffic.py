@@ -117,3 +117,7 @@ def test_tuning_thresholds_collects_no_gradients(collected):
 
 def test_training_to_score_the_archive_collects_no_gradients(collected):
     assert 0 < collected(training.train_and_score_archive) < 4 * 12
+
+
+def test_the_heldout_evaluation_collects_no_gradients(collected):
+    assert 0 < collected(training.heldout_evaluation) < 4 * 12
