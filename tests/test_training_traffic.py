@@ -121,3 +121,7 @@ def test_training_to_score_the_archive_collects_no_gradients(collected):
 
 def test_the_heldout_evaluation_collects_no_gradients(collected):
     assert 0 < collected(training.heldout_evaluation) < 4 * 12
+
+
+def test_fitting_to_convergence_collects_no_gradients(collected):
+    assert 0 < collected(training.logistic_fit_to_convergence) < 6 * 2
