@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, lower, prose, words
 from tests.support import assert_same_rows
+from tests.test_small_changes import shuffled_bytes
 from threadtone.llm.class_lm import (
     END,
     ClassSettings,
@@ -23,6 +24,7 @@ from threadtone.llm.word_classes import (
     PRIOR_TOKENS,
     class_probabilities,
     exchange_classes,
+    likelihood_gain,
     log_likelihood,
     move_gains,
 )
@@ -129,6 +131,21 @@ def test_no_word_is_better_off_in_another_class_however_the_pairs_are_tiled(spar
     assert word_classes(train_class_model(documents(spark, training), SMALL)) == class_of
 
 
+def test_shuffle_files_do_not_pile_up_over_the_batches_of_moves(spark, monkeypatch):
+    earlier, held = shuffled_bytes(spark).keys(), []
+
+    def watched_gain(old, new):
+        held.append(shuffled_bytes(spark).keys() - earlier)
+        return likelihood_gain(old, new)
+
+    monkeypatch.setattr("threadtone.llm.word_exchange.likelihood_gain", watched_gain)
+    training = documents(spark, [f"{sentences(n, 5)} {prose(n, 8)}" for n in range(60)])
+    train_class_model(training, replace(SMALL, max_sweeps=3))
+    assert len(held) >= 4
+    # Two shuffles each for the classes in force and for those on trial.
+    assert max(len(shuffles - held[0]) for shuffles in held) <= 4
+
+
 def test_probabilities_add_up_to_one():
     pairs, classes = random_pairs(8), np.array([0, 1, 1, 2, 4, 4, 2, 2])
     n_words = np.array([1, 1, 1, 1, 1, 9, 4, 1])
