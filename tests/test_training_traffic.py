@@ -80,7 +80,8 @@ def test_all_feature_sets_share_one_cached_copy_of_the_examples(spark, wordy_arc
     with logged_events(spark, tmp_path) as events:
         experiments.score_feature_gain(spark, wordy_archive)
     stages = [event["Stage Info"] for event in events if "Stage Info" in event]
-    rdds = {rdd["RDD ID"]: rdd for stage in stages for rdd in stage["RDD Info"]}
+    # A checkpoint replaces the parents of an RDD, so its first appearance counts.
+    rdds = {rdd["RDD ID"]: rdd for stage in reversed(stages) for rdd in stage["RDD Info"]}
     copies, derived = set(), set()
     for number, rdd in sorted(rdds.items()):
         if (copies | derived).intersection(rdd["Parent IDs"]):
