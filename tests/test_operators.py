@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.archives import comment, frame, label, submission
+from tests.archives import comment, frame, label, submission, write_archive
 from tests.support import CLUSTER_SIZED, assert_same_rows, brute_force_auc, settings
+from threadtone.functions.labels import SUBJECTS
 from threadtone.operators.examples import as_labeled_rows, labeled_examples
 from threadtone.operators.forum import Forum, comment_facts
 from threadtone.operators.joins import skew_join
@@ -18,7 +19,8 @@ from threadtone.operators.ranking import pair_wins
 from threadtone.operators.replies import reply_depths
 from threadtone.operators.versions import latest_versions
 from threadtone.operators.vocabulary import choose_terms
-from threadtone.runtime import small_table
+from threadtone.runtime import is_broadcastable, small_table
+from threadtone.sources.tables import Archive
 
 UNMERGED_TASKS = {**CLUSTER_SIZED, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -174,3 +176,17 @@ def test_reply_depths_end_when_nothing_is_left_open(spark, length):
     chain = [comment("c1"), comment("c2", parent_id="t1_c1")][:length]
     depths = reply_depths(frame(spark, "forum_comments", chain))
     assert_same_rows(depths.collect(), [("c1", 1), ("c2", 2)][:length])
+
+
+def test_many_labels_in_a_small_file_are_not_broadcast(spark, tmp_path):
+    ids = [f"c{n}" for n in range(2000)]
+    rows = {
+        "comment_labels": [label(id, "1") for id in ids],
+        "forum_comments": [comment(id) for id in ids],
+    }
+    labels, comments = map(Archive(spark, write_archive(tmp_path, **rows)).table, rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k"}):
+        assert is_broadcastable(labels)
+        examples = labeled_examples(labels, comments, SUBJECTS)
+        assert sorted(row.id for row in examples.collect()) == sorted(ids)
+        assert "BroadcastHashJoin" not in examples._jdf.queryExecution().executedPlan().toString()

@@ -15,9 +15,11 @@ from threadtone.functions.labels import TARGETS, fold_of, stance, targets
 from threadtone.functions.text import phrases
 from threadtone.operators.joins import skew_join
 from threadtone.operators.prefilter import may_be_among
-from threadtone.runtime import is_broadcastable, materialize, spread
+from threadtone.runtime import broadcast_limit, is_broadcastable, materialize, spread
 
 ROWS_PER_BLOCK = 10_000
+# What a label takes in the hash table of a broadcast, which the driver builds. A file needs some 7.
+_BROADCAST_BYTES_PER_LABEL = 200
 
 
 def _judgments(labels: DataFrame, subjects: Sequence[str] = ()) -> DataFrame:
@@ -27,13 +29,21 @@ def _judgments(labels: DataFrame, subjects: Sequence[str] = ()) -> DataFrame:
     return labels.select(F.col("comment_id").alias("id"), *columns)
 
 
+def _may_broadcast(judgments: DataFrame) -> bool:
+    """Spark estimates their size from compressed files, so labels that seem few are counted."""
+    max_rows = broadcast_limit(judgments.sparkSession) // _BROADCAST_BYTES_PER_LABEL
+    return is_broadcastable(judgments) and judgments.count() <= max_rows
+
+
 def _with_comments(judgments: DataFrame, comments: DataFrame, may_be_hot: bool) -> DataFrame:
-    judged = comments
+    judged, are_few = comments, _may_broadcast(judgments)
     # Where the join will shuffle, comments without a label are left behind in the scan.
-    if not is_broadcastable(judgments):
+    if not are_few:
         judged = comments.where(may_be_among(judgments.select("id")))
     bodies, hot_labels = judged.where(F.isnotnull("body")), judgments if may_be_hot else None
-    joined = skew_join(bodies, judgments, "id", left_keys=judged, right_keys=hot_labels)
+    joined = skew_join(
+        bodies, judgments, "id", left_keys=judged, right_keys=hot_labels, may_broadcast=are_few
+    )
     return spread(joined, scan=comments).withColumn("cleaned", phrases(F.col("body")))
 
 
