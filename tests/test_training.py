@@ -160,6 +160,27 @@ def test_each_fold_is_judged_by_a_classifier_that_never_saw_it(spark, sample):
     assert (scores[3].n_rows, scores[3].auc) == (in_fold.sum(), pytest.approx(area))
 
 
+def test_fold_predictions_equal_the_scores_of_collected_classifiers(spark, monkeypatch):
+    monkeypatch.setattr("threadtone.operators.regression.WEIGHTS_AT_ONCE", 15)
+    # Only fold 0 holds positive rows, so the classifier that spares it sees a single class.
+    texts = ["good", "bad", "good bad", ""]
+    rows = [
+        (texts[n % 4], 1 + n % 3, n % 5, int(n % 10 == 0), int(n % 7 < 3), n % 7 / 2)
+        for n in range(60)
+    ]
+    schema = "cleaned string, weight bigint, fold int, positive int, negative int, votes double"
+    trainer = Trainer(spark.createDataFrame(rows, schema), TrainingSettings(max_iterations=2))
+    fits = {f"{t}{k}": Fit(t, 1.0, k, ("votes",)) for t, k in product(TARGETS, range(5))}
+    scored = trainer.fit(fits).score_vectors(trainer.vectors, F.col("terms")).collect()
+    expected = [
+        (row.fold, row.weight, target, 1.0, row[f"z_{target}{row.fold}"], row[target])
+        for row, target in product(scored, TARGETS)
+    ]
+    predictions = cross_validate(trainer, ("votes",)).predictions.collect()
+    assert sorted(map(tuple, predictions)) == sorted(expected)
+    assert sum(row.z == -math.inf for row in predictions) == 12
+
+
 def test_split_covers_every_labeled_id(spark, labeled):
     split = table(features.train_test_split(spark, labeled.archive)).set_index("id")
     assert split.n_rows.to_dict() == labeled.rows.id.value_counts().to_dict()

@@ -3,6 +3,7 @@
 import json
 import random
 from contextlib import contextmanager
+from functools import cache
 
 import pytest
 
@@ -60,12 +61,13 @@ def collected_classifiers(events):
     return sum(task["Result Size"] for task in tasks) / BYTES_PER_CLASSIFIER
 
 
-@pytest.fixture
-def collected(spark, wordy_archive, tmp_path):
-    """Runs a query and gives its :func:`collected_classifiers`."""
+@pytest.fixture(scope="module")
+def collected(spark, wordy_archive, tmp_path_factory):
+    """Runs a query, once for all tests, and gives its :func:`collected_classifiers`."""
 
+    @cache
     def run(query):
-        with logged_events(spark, tmp_path) as events:
+        with logged_events(spark, tmp_path_factory.mktemp("log")) as events:
             query(spark, wordy_archive)
         return collected_classifiers(events)
 
@@ -100,6 +102,10 @@ def test_the_grid_search_collects_no_gradients(collected):
     assert 0 < collected(experiments.penalty_grid_search) < 2 * 42
 
 
+def test_the_grid_search_leaves_the_fold_classifiers_on_the_executors(collected):
+    assert 2 < collected(experiments.penalty_grid_search) < 20
+
+
 def test_the_study_from_files_collects_no_gradients(collected):
     assert 0 < collected(study.sentiment_study_from_files) < 4 * 12
 

@@ -6,29 +6,32 @@ The examples are cached once, in *chunks*, for all regressions. Each pass over t
 2. Each task adds up their loss and gradient over its chunks, and sends those back.
 3. Every regression takes its next step.
 
-Only the final weights reach the driver. Spark ML would cache a copy of the examples per regression
-and bring every gradient, which is as long as the vocabulary, to the driver.
+At most the final weights reach the driver, and not even those if only predictions are wanted. Spark
+ML would cache a copy of the examples per regression and bring every gradient, which is as long as
+the vocabulary, to the driver.
 """
 
 import math
 import pickle
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import batched, count
+from functools import reduce
+from itertools import batched, chain, count
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from threadtone.functions.descent import Descent
+from threadtone.functions.term_batches import weight_sums
 from threadtone.operators.models import Classifier
-from threadtone.runtime import cached, shared_folder
+from threadtone.runtime import cached, materialize, shared_folder, small_table
 
 # Tasks carry this module with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,6 +44,8 @@ MIN_EXAMPLES_PER_TASK = 125_000
 CHUNK_BYTES = 16 * 2**20
 PASSES_PER_CHECKPOINT = 20
 
+_PREDICTIONS = "number int, fold int, weight array<bigint>, z array<double>, truth array<int>"
+
 
 @dataclass(frozen=True)
 class Regression:
@@ -217,10 +222,34 @@ def _advance(messages: Iterable[tuple[int, Any]]) -> Iterable[tuple[int, _Progre
     return states.items()
 
 
-def _fit_together(chunks: RDD, regressions: Sequence[Regression], n_groups: int) -> list[tuple]:
-    """The results of ``regressions``. ``n_groups`` tasks share them for each part of ``chunks``."""
-    n_tasks = max(1, math.ceil(sum(each.n_terms for each in regressions) / WEIGHTS_PER_TASK))
-    start = chunks.context.parallelize(list(enumerate(map(_Progress, regressions))), 1)
+def _predict(pairs: Iterable[tuple[list, list]]) -> Iterator[tuple]:
+    """One row of ``_PREDICTIONS`` per finished regression and batch of a fold that it spared."""
+    for fitted, chunk in pairs:
+        for number, (regression, weights) in fitted:
+            for batch in chunk:
+                if (fold := batch["fold"][0].as_py()) in regression.folds:
+                    continue
+                # Summed in the order of a model's scores, so that the same examples tie.
+                sums = weight_sums(batch["terms"], weights[np.newaxis]).field("sums")
+                z = sums.flatten().to_numpy() + weights[-1]
+                for column, weight in zip(regression.columns, weights[regression.n_terms :]):
+                    z += batch[column].to_numpy(zero_copy_only=False).astype(float) * weight
+                truth = batch[regression.target].to_pylist()
+                yield number, fold, batch["weight"].to_pylist(), z.tolist(), truth
+
+
+def _fit_together[Result](
+    chunks: RDD,
+    regressions: Sequence[tuple[int, Regression]],
+    n_groups: int,
+    finish: Callable[[RDD], Result],
+) -> Result:
+    """What ``finish`` makes of the final states of the numbered ``regressions``.
+
+    ``n_groups`` tasks share them for each part of ``chunks``.
+    """
+    n_tasks = max(1, math.ceil(sum(each.n_terms for _, each in regressions) / WEIGHTS_PER_TASK))
+    start = chunks.context.parallelize([(n, _Progress(each)) for n, each in regressions], 1)
 
     def requested(states: RDD) -> RDD:
         requests = states.flatMapValues(lambda state: [] if state.done else [state.request()])
@@ -243,13 +272,32 @@ def _fit_together(chunks: RDD, regressions: Sequence[Regression], n_groups: int)
             messages.cleanShuffleDependencies()
             earlier.unpersist()
             if not n_unfinished:
-                results = states.mapValues(lambda state: state.result()).collectAsMap()
-                return [results[number] for number in range(len(regressions))]
+                return finish(states)
     finally:
         earlier.unpersist()
         states.unpersist()
 
 
+def _fit_in_turns[Result](
+    chunks: RDD,
+    n_examples: int,
+    regressions: Mapping[int, Regression],
+    finish: Callable[[RDD], Result],
+) -> list[Result]:
+    """Fit as many at once as memory allows. A turn's states are freed when ``finish`` returns."""
+    cores = chunks.context.defaultParallelism
+    n_terms, results = max(1, *(each.n_terms for each in regressions.values())), []
+    with cached(chunks):
+        # Once they are cached, the tasks of every pass are sent to where the chunks are.
+        chunks.count()
+        for together in batched(regressions.items(), max(1, WEIGHTS_AT_ONCE // n_terms)):
+            # The fewer parts the examples have, the more tasks share each to keep all cores busy.
+            n_busy = min(cores, 1 + len(together) * n_examples // MIN_EXAMPLES_PER_TASK)
+            n_groups = min(len(together), max(1, n_busy // chunks.getNumPartitions()))
+            results.append(_fit_together(chunks, together, n_groups, finish))
+    return results
+
+
 def example_chunks(vectors: DataFrame, n_examples: int) -> RDD:
     """The 0/1 vector ``terms`` and all numeric columns of ``vectors``, in chunks of bounded size.
 
@@ -269,16 +317,12 @@ def fit_regressions(
     """One classifier per regression, by L-BFGS on the mean log loss of :func:`example_chunks`."""
     if not regressions:
         return []
-    cores = chunks.context.defaultParallelism
-    at_once, results = WEIGHTS_AT_ONCE // max(1, *(each.n_terms for each in regressions)), []
-    with cached(chunks):
-        # Once they are cached, the tasks of every pass are sent to where the chunks are.
-        chunks.count()
-        for together in batched(regressions, max(1, at_once)):
-            # The fewer parts the examples have, the more tasks share each to keep all cores busy.
-            n_busy = min(cores, 1 + len(together) * n_examples // MIN_EXAMPLES_PER_TASK)
-            n_groups = min(len(together), max(1, n_busy // chunks.getNumPartitions()))
-            results += _fit_together(chunks, together, n_groups)
+
+    def collect(states: RDD) -> list[tuple]:
+        found = states.mapValues(lambda state: state.result()).collectAsMap()
+        return [found[number] for number in sorted(found)]
+
+    turns = _fit_in_turns(chunks, n_examples, dict(enumerate(regressions)), collect)
     return [
         Classifier(
             intercept=float(weights[-1]),
@@ -286,5 +330,24 @@ def fit_regressions(
             column_weights=dict(zip(each.columns, weights[each.n_terms : -1].tolist())),
             objective_history=tuple(values),
         )
-        for each, (weights, values) in zip(regressions, results)
+        for each, (weights, values) in zip(regressions, chain(*turns))
     ]
+
+
+def predict_spared_folds(
+    spark: SparkSession, chunks: RDD, n_examples: int, regressions: Mapping[int, Regression]
+) -> DataFrame:
+    """Fit numbered regressions and score the examples outside their folds, all on the executors.
+
+    One row per regression and such example: ``number``, ``fold``, ``weight``, the log-odds ``z``
+    and the target as ``truth``.
+    """
+
+    def predict(states: RDD) -> DataFrame:
+        fitted = states.mapValues(lambda state: (state.regression, state.result()[0]))
+        rows = fitted.glom().cartesian(chunks).mapPartitions(_predict)
+        return materialize(spark.createDataFrame(rows, _PREDICTIONS, verifySchema=False))
+
+    turns = _fit_in_turns(chunks, n_examples, regressions, predict) if regressions else []
+    packed = reduce(DataFrame.union, turns, small_table(spark, [], _PREDICTIONS))
+    return packed.select("number", "fold", F.inline(F.arrays_zip("weight", "z", "truth")))

@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.labels import TARGETS, TRAINING_FOLDS
-from threadtone.functions.logistic import log_odds
 from threadtone.functions.rows import fan_out
 from threadtone.functions.text import MAX_N
 from threadtone.operators.metrics import areas_under_roc, weighted_sum
 from threadtone.operators.models import Classifier, TermModel
 from threadtone.operators.ngrams import term_counts
-from threadtone.operators.regression import Regression, example_chunks, fit_regressions
+from threadtone.operators.regression import (
+    Regression,
+    example_chunks,
+    fit_regressions,
+    predict_spared_folds,
+)
 from threadtone.operators.vocabulary import MAX_TERMS, MIN_DOC_COUNT, Vocabulary, choose_terms
 from threadtone.runtime import cached, concurrently, materialize, small_table
 
@@ -116,6 +120,32 @@ class Trainer:
         (penalty,) = self.settings.penalties
         return self.fit({target: Fit(target, penalty, None, columns) for target in self.targets})
 
+    def predict_spared(self, fits: Sequence[Fit]) -> DataFrame:
+        """Each fit's predictions on its spared ``fold``, with its ``target`` and ``penalty``.
+
+        The weights of these classifiers never leave the executors.
+        """
+        planned = dict(enumerate(map(self._plan, fits)))
+        unsolved = {n: plan for n, plan in planned.items() if isinstance(plan, Regression)}
+        n_examples = self.count(self.folds, "n_examples")
+        predictions = predict_spared_folds(self.spark, self.chunks, n_examples, unsolved)
+        # A classifier that the counts already give has nothing but its intercept.
+        constant = [
+            {"number": n, "z": plan.intercept, "truth": F.col(fits[n].target)}
+            for n, plan in planned.items()
+            if n not in unsolved
+        ]
+        if constant:
+            unfitted = self.vectors.select("fold", "weight", fan_out(constant))
+            predictions = predictions.unionByName(unfitted)
+        trials = small_table(
+            self.spark,
+            [(n, fit.spared_fold, fit.target, fit.penalty) for n, fit in enumerate(fits)],
+            "number int, fold int, target string, penalty double",
+        )
+        named = predictions.join(F.broadcast(trials), ["number", "fold"])
+        return named.select("fold", "weight", "target", "penalty", "z", "truth")
+
     def _plan(self, fit: Fit) -> Classifier | Regression:
         """The regression to solve, or the classifier itself where the counts already give it."""
         folds = tuple(fold for fold in self.folds if fold != fit.spared_fold)
@@ -185,15 +215,8 @@ class CrossValidation:
 
 def _out_of_fold_predictions(trainer: Trainer, columns: tuple[str, ...]) -> DataFrame:
     """Each training example's log-odds under the classifiers that were fitted without its fold."""
-    fits, predictions = {}, []
-    trials = product(trainer.targets, trainer.settings.penalties)
-    for number, (target, penalty) in enumerate(trials):
-        by_fold = {f"trial{number}_{k}": Fit(target, penalty, k, columns) for k in TRAINING_FOLDS}
-        fits |= by_fold
-        z = F.get(F.array(*map(log_odds, by_fold)), "fold")
-        predictions.append({"target": target, "penalty": penalty, "z": z, "truth": F.col(target)})
-    scored = trainer.fit(fits).score_vectors(trainer.vectors, F.col("terms"))
-    return scored.select("fold", "weight", fan_out(predictions))
+    trials = product(trainer.targets, trainer.settings.penalties, TRAINING_FOLDS)
+    return trainer.predict_spared([Fit(*trial, columns) for trial in trials])
 
 
 def cross_validate(trainer: Trainer, columns: tuple[str, ...] = ()) -> CrossValidation:
