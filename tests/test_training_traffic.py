@@ -132,3 +132,7 @@ def test_the_heldout_evaluation_collects_no_gradients(collected):
 
 def test_fitting_to_convergence_collects_no_gradients(collected):
     assert 0 < collected(training.logistic_fit_to_convergence) < 6 * 2
+
+
+def test_training_leaves_the_fold_classifiers_on_the_executors(collected):
+    assert 2 < collected(training.train_sentiment_models) < 12
