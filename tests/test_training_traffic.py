@@ -136,3 +136,7 @@ def test_fitting_to_convergence_collects_no_gradients(collected):
 
 def test_training_leaves_the_fold_classifiers_on_the_executors(collected):
     assert 2 < collected(training.train_sentiment_models) < 12
+
+
+def test_the_study_leaves_the_fold_classifiers_on_the_executors(collected):
+    assert 2 < collected(study.sentiment_study_from_files) < 14
