@@ -140,3 +140,7 @@ def test_training_leaves_the_fold_classifiers_on_the_executors(collected):
 
 def test_the_study_leaves_the_fold_classifiers_on_the_executors(collected):
     assert 2 < collected(study.sentiment_study_from_files) < 14
+
+
+def test_training_for_a_reload_leaves_the_fold_classifiers_on_the_executors(collected):
+    assert 2 < collected(training.reload_models_and_score) < 18
