@@ -144,3 +144,7 @@ def test_the_study_leaves_the_fold_classifiers_on_the_executors(collected):
 
 def test_training_for_a_reload_leaves_the_fold_classifiers_on_the_executors(collected):
     assert 2 < collected(training.reload_models_and_score) < 18
+
+
+def test_tuning_thresholds_leaves_the_fold_classifiers_on_the_executors(collected):
+    assert 2 < collected(experiments.tune_flag_thresholds) < 12
