@@ -148,3 +148,7 @@ def test_training_for_a_reload_leaves_the_fold_classifiers_on_the_executors(coll
 
 def test_tuning_thresholds_leaves_the_fold_classifiers_on_the_executors(collected):
     assert 2 < collected(experiments.tune_flag_thresholds) < 12
+
+
+def test_training_to_score_leaves_the_fold_classifiers_on_the_executors(collected):
+    assert 2 < collected(training.train_and_score_archive) < 12
