@@ -152,3 +152,7 @@ def test_tuning_thresholds_leaves_the_fold_classifiers_on_the_executors(collecte
 
 def test_training_to_score_leaves_the_fold_classifiers_on_the_executors(collected):
     assert 2 < collected(training.train_and_score_archive) < 12
+
+
+def test_the_heldout_evaluation_leaves_the_fold_classifiers_on_the_executors(collected):
+    assert 2 < collected(training.heldout_evaluation) < 12
