@@ -1,9 +1,12 @@
 """The table that merges and streams write to."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, settings
+from tests.support import CLUSTER_SIZED, assert_same_rows, settings
 from threadtone.runtime import small_table
 from threadtone.sources.commits import CommitLog
 from threadtone.sources.versioned_table import VersionedTable
@@ -31,6 +34,32 @@ def test_merging_upserts_by_key_and_null_is_a_key(table):
     assert_same_rows(before.collect(), [(1, 1), (2, 1), (None, 1)])
 
 
+@pytest.mark.parametrize("key", [0, None])
+def test_stale_changes_are_dropped_whatever_their_key(table, key):
+    table.append(rows(table, (key, 5), (1, 5), (2, 5)))
+    table.merge(rows(table), DataFrame.unionByName, newer_by="n")
+    changes = rows(table, (key, 4), (1, 5), (2, 6), (3, 1))
+    table.merge(changes, DataFrame.unionByName, newer_by="n")
+    assert_same_rows(table.read().collect(), [(key, 5), (1, 5), (2, 5), (2, 6), (3, 1)])
+
+
+def test_dropping_stale_changes_does_not_shuffle_the_others_again(spark, tmp_path, capsys):
+    table = VersionedTable(spark, str(tmp_path), "key int, n bigint, text string", ["key"])
+    table.append(rows(table, (1, 5, "stored"), (2, 5, "stored")))
+    changes = rows(table, (1, 4, "stale"), (2, 6, "newer")).repartition("key")
+
+    def replace(stored, current):
+        current.join(stored.select("key"), "key").explain("formatted")
+        return stored.join(current, "key", "left_anti").union(current)
+
+    with settings(spark, CLUSTER_SIZED):
+        table.merge(changes, replace, newer_by="n")
+    shuffles = re.findall(r"^\(\d+\) Exchange(.*?)\n\n", capsys.readouterr().out, re.M | re.S)
+    for_joins = [shuffle for shuffle in shuffles if "ENSURE_REQUIREMENTS" in shuffle]
+    assert for_joins and not any("text#" in shuffle for shuffle in for_joins)
+    assert_same_rows(table.read().collect(), [(1, 5, "stored"), (2, 6, "newer")])
+
+
 def test_a_replayed_batch_counts_once_even_after_compaction(spark, table):
     table.append(rows(table, (1, 1)), batch_id=0)
     VersionedTable.open(spark, table.folder).compact()

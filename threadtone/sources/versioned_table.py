@@ -2,6 +2,8 @@
 
 import posixpath
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,12 +113,14 @@ class VersionedTable:
             self._commit(base, combine(self._scan([]), changes), [], batch_id)
             return
         with cached(changes), cached(self._locate(changes, _listed(base), newer_by)) as found:
-            names = found.where(~F.col("is_stale")).select("file_name").distinct()
-            names = {row.file_name for row in names.collect()}
+            null_key = reduce(or_, [F.isnull(F.col("found_key")[name]) for name in self.key])
+            hits = found.select("file_name", "is_stale", null_key.alias("null_key"))
+            hits = hits.dropna().distinct().collect()
+            names = {hit.file_name for hit in hits if not hit.is_stale}
             touched = [file for file in _listed(base) if posixpath.basename(file) in names]
             current = changes
-            if newer_by:
-                current = changes.join(found.where("is_stale"), self._is_found(), "left_anti")
+            if stale := [hit for hit in hits if hit.is_stale]:
+                current = self._drop_stale(changes, found, any(hit.null_key for hit in stale))
             self._commit(base, combine(self._scan(touched), current), touched, batch_id)
 
     def compact(self) -> None:
@@ -135,6 +139,16 @@ class VersionedTable:
         # Inside a struct, null keys are equal to each other.
         return F.struct(self.key) == F.col("found_key")
 
+    def _drop_stale(self, changes: DataFrame, found: DataFrame, null_keys: bool) -> DataFrame:
+        """The ``changes`` that ``found`` does not mark as stale.
+
+        Changes that were grouped by key stay in their partitions in a join on the bare columns.
+        Only ``null_keys`` need the comparison of structs, which shuffles all changes again.
+        """
+        same_key = [F.col(name) == F.col("found_key")[name] for name in self.key]
+        stale = found.where("is_stale")
+        return changes.join(stale, self._is_found() if null_keys else same_key, "left_anti")
+
     def _locate(self, changes: DataFrame, files: Sequence[str], newer_by: str | None) -> DataFrame:
         """Per changed key that is stored: ``found_key``, its ``file_name``, and ``is_stale``."""
         stored = self._scan(files).where(may_be_among(changes.select(self.key)))
