@@ -5,7 +5,14 @@ from dataclasses import replace
 import pytest
 
 from tests.archives import DAY, MAY_2017, MISDATED, comment, frame, submission, write_archive
-from tests.support import Stopped, assert_matches_sql, assert_same_rows, stopping_before_commits
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    assert_same_rows,
+    settings,
+    stopping_before_commits,
+)
+from threadtone.operators.forum import ScoredForum
 from threadtone.plans import backfill_sql, merge_sql, refresh_sql, scoring_sql
 from threadtone.plans.backfill import MonthlyFlags, resume_monthly_scoring
 from threadtone.plans.merge import LatestVersions
@@ -14,7 +21,7 @@ from threadtone.plans.scoring import scored_archive
 from threadtone.sources.json_dumps import good_rows
 from threadtone.sources.model_store import model_from_tables, newest_saved_model
 from threadtone.sources.schemas import SUBMISSIONS
-from threadtone.sources.tables import Archive
+from threadtone.sources.tables import Archive, store
 
 
 def test_backfill_replaces_half_written_months_and_spares_complete_ones(
@@ -112,6 +119,51 @@ def test_times_in_the_wrong_unit_cost_the_backfill_no_rows(spark, tmp_path):
     assert_same_rows(table.read().drop("month").collect(), forum.candidates().collect())
 
 
+def year_of_comments():
+    return [comment(f"c{n}", "great", created_utc=MAY_2017 + 31 * DAY * n) for n in range(12)]
+
+
+@pytest.fixture
+def step_inputs(monkeypatch):
+    """Fills with the comment files that each step of a backfill is given."""
+    inputs, candidates = [], ScoredForum.candidates
+
+    def noting_inputs(forum):
+        inputs.append(set(forum.comments.inputFiles()))
+        return candidates(forum)
+
+    monkeypatch.setattr(ScoredForum, "candidates", noting_inputs)
+    return inputs
+
+
+def test_steps_do_not_rescan_an_archive_whose_files_mix_the_months(spark, tmp_path, step_inputs):
+    # The odd rows are made up for the test. The earliest months have nothing to score.
+    odd = [comment(f"n{n}", None, created_utc=31 * DAY * n) for n in range(3)]
+    odd += [comment("empty", ""), comment("orphan", link_id=None), comment(None, "great")]
+    odd += [comment(f"t{time}", created_utc=time) for time in (None, -(2**63), 2**63 - 1)]
+    comments, threads = (year_of_comments() + odd) * 2, [submission("s1")] * 2
+    archive = write_archive(tmp_path, forum_comments=comments, forum_submissions=threads)
+    resume_monthly_scoring(spark, archive, f"{tmp_path}/months")
+    assert len(step_inputs) == 6
+    assert not any("forum_comments" in file for files in step_inputs for file in files)
+    assert not list(tmp_path.glob("months/_draft*"))
+    written = MonthlyFlags(spark, f"{tmp_path}/months").read().drop("month")
+    assert_same_rows(written.collect(), scored_archive(spark, archive).candidates().collect())
+
+
+def test_an_archive_in_time_order_is_backfilled_without_a_copy(spark, tmp_path, step_inputs):
+    archive = write_archive(tmp_path, forum_submissions=[submission("s1")])
+    comments = frame(spark, "forum_comments", year_of_comments())
+    by_time = store(comments.repartitionByRange(12, "created_utc"), f"{tmp_path}/by_time")
+    forum = replace(scored_archive(spark, archive), comments=by_time)
+    table = MonthlyFlags(spark, f"{tmp_path}/months")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        pending = table.pending_months(forum)
+        assert len(table.backfill(forum, pending=pending)) == 12
+        assert table.backfill(forum, pending=pending) == []
+    assert step_inputs == [set(by_time.inputFiles())] * 4 and table.read().count() == 12
+
+
 def test_models_too_large_to_broadcast_are_told_apart_as_well(spark, empty_archive):
     archive = Archive(spark, empty_archive)
     terms = archive.table("saved_model_terms")

resume_monthly_scoring: stop rescanning the archive for every step

Symptom: Backfilling 700,000 comments read 13.2 million rows, and every further three months added two scans of the archive.
Evidence: The comments were scanned 17 times: three times to list the months, and twice in each of seven steps, to find hot threads and to score. Stray posting times in the files kept the scans from skipping any.
Fix: Where files mix the months, divide a run's comments among its steps in one scan, in a folder that lasts for that run, and reuse the list of months already made. Archives in time order are still read directly, and a stop still loses at most one step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 655 -> 602 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 2.38 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2252 -> 1931 s, shuffle 4.24 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 31.87 -> 14.23 GB, longest task 16 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 653 -> 634 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 5.30 -> 2.38 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -1,22 +1,33 @@
 """Scoring the archive month by month, so that a stopped run can be picked up again."""
 
 import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 from itertools import batched
 from operator import or_
+from statistics import median
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from threadtone.functions.dates import UNKNOWN_MONTH, utc_month
+from threadtone.functions.comments import in_own_voice
+from threadtone.functions.dates import SECONDS_PER_DAY, UNKNOWN_MONTH, utc_month
 from threadtone.operators.forum import CANDIDATE_SCHEMA, ScoredForum, counted
 from threadtone.plans.scoring import scored_archive
 from threadtone.runtime import run_folder, small_table
 from threadtone.sources.commits import CommitLog
+from threadtone.sources.files import Files
 from threadtone.sources.model_store import pin_model
 
+Step = tuple[Row, ...]
 
-def _posted_in(months: tuple[Row, ...]) -> Column:
+# Dividing the comments among the steps takes two scans itself: of the archive and of the copy.
+MAX_DIRECT_SCANS = 2
+_SECONDS_PER_MONTH = 31 * SECONDS_PER_DAY
+
+
+def _posted_in(months: Sequence[Row]) -> Column:
     """A filter for ``months`` whose time ranges let the scan skip the other months' files.
 
     The unknown month has a range too, if some of its times are not null but too large for a date.
@@ -27,6 +38,25 @@ def _posted_in(months: tuple[Row, ...]) -> Column:
     return reduce(or_, ranges) & utc_month(created).isin([row.month for row in months])
 
 
+def _scans_per_split(steps: Sequence[Step]) -> float:
+    """About how many of ``steps`` could not skip a typical split of the archive by its times."""
+    spans = [row.months_per_split / len(steps[0]) for step in steps for row in step]
+    return min(len(steps), median(spans or [0]))
+
+
+def _divided(forum: ScoredForum, steps: Sequence[Step], folder: str) -> Iterator[ScoredForum]:
+    """The forum of each step, over a copy of its comments that one scan writes to ``folder``."""
+    numbers = {row.month: number for number, step in enumerate(steps) for row in step}
+    step_of = F.map_from_arrays(F.lit(list(numbers)), F.lit(list(numbers.values())))
+    wanted = _posted_in([row for step in steps for row in step]) & in_own_voice(F.col("body"))
+    comments = forum.where(wanted).comments.drop("author", "parent_id")
+    comments = comments.withColumn("step", step_of[utc_month(F.col("created_utc"))])
+    comments.write.partitionBy("step").parquet(folder)
+    copy = comments.sparkSession.read.schema(comments.schema).parquet(folder)
+    for number in range(len(steps)):
+        yield replace(forum, comments=copy.where(F.col("step") == number).drop("step"))
+
+
 class MonthlyFlags:
     """The flagged candidates as a table divided by month, with a record of the complete months.
 
@@ -53,33 +83,58 @@ class MonthlyFlags:
         return rows.drop("attempt")
 
     def pending_months(self, forum: ScoredForum) -> list[Row]:
-        """The incomplete months in order, each with its ``first`` and ``last`` posting time."""
+        """The incomplete months in order, each with its ``first`` and ``last`` posting time.
+
+        ``months_per_split`` is the mean time that the archive's splits with such a month span.
+        """
         created, complete = F.col("created_utc"), self.complete_months()
-        months = forum.comments.groupBy(utc_month(created).alias("month")).agg(
-            F.min(created).alias("first"), F.max(created).alias("last")
+        parts = forum.comments.groupBy(
+            utc_month(created).alias("month"), F.spark_partition_id().alias("split")
+        ).agg(F.min(created).alias("first"), F.max(created).alias("last"))
+        split = Window.partitionBy("split")
+        span = F.max("last").over(split).cast("double") - F.min("first").over(split)
+        parts = parts.withColumn("span", F.zeroifnull(span) / _SECONDS_PER_MONTH)
+        months = parts.groupBy("month").agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.avg("span").alias("months_per_split"),
         )
         return sorted(row for row in months.collect() if row.month not in complete)
 
     def backfill(
-        self, forum: ScoredForum, months_per_step: int = 3, max_months: int | None = None
+        self,
+        forum: ScoredForum,
+        months_per_step: int = 3,
+        max_months: int | None = None,
+        pending: Sequence[Row] | None = None,
     ) -> list[str]:
         """Score the incomplete months, stopping after ``max_months``; return those scored.
 
-        A stop loses at most one step. Each step scans the archive again, unless its files are
-        ordered by time.
+        A stop loses at most one step. If the archive's files are ordered by time, each step reads
+        its own. Otherwise one scan first divides the comments among the steps, in a folder that
+        lasts for this run. A caller who has the :meth:`pending_months` passes them as ``pending``.
         """
         pin_model(self.spark, self.folder, forum.model)
-        months = self.pending_months(forum)[:max_months]
-        for step in batched(months, months_per_step):
-            base, attempt = self._log.newest(), f"attempt={uuid.uuid4().hex}"
-            rows = forum.where(_posted_in(step)).candidates()
-            # Rebalancing splits a large month among tasks and spares small ones many tiny files.
-            by_month = rows.withColumn("month", utc_month(F.col("created_utc")))
-            writer = by_month.hint("rebalance", "month").write.partitionBy("month")
-            writer.parquet(f"{self.folder}/{attempt}")
-            self._log.commit(base, base.record | {row.month: attempt for row in step})
+        pending, complete = pending or self.pending_months(forum), self.complete_months()
+        months = [row for row in pending if row.month not in complete][:max_months]
+        steps = list(batched(months, months_per_step))
+        with Files(self.spark).draft_folder(self.folder) as draft:
+            if _scans_per_split(steps) > MAX_DIRECT_SCANS:
+                parts = _divided(forum, steps, f"{draft}/comments")
+            else:
+                parts = (forum.where(_posted_in(step)) for step in steps)
+            for step, part in zip(steps, parts):
+                self._write_step(step, part.candidates())
         return [row.month for row in months]
 
+    def _write_step(self, step: Step, rows: DataFrame) -> None:
+        base, attempt = self._log.newest(), f"attempt={uuid.uuid4().hex}"
+        # Rebalancing splits a large month among tasks and spares small ones many tiny files.
+        by_month = rows.withColumn("month", utc_month(F.col("created_utc")))
+        writer = by_month.hint("rebalance", "month").write.partitionBy("month")
+        writer.parquet(f"{self.folder}/{attempt}")
+        self._log.commit(base, base.record | {row.month: attempt for row in step})
+
 
 def resume_monthly_scoring(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -87,7 +142,8 @@ def resume_monthly_scoring(
     """Backfill half of the months, stop, restart for the rest, and count the finished table."""
     forum, folder = scored_archive(spark, data_dir), output or run_folder(spark, "monthly-flags")
     stopped = MonthlyFlags(spark, folder)
-    stopped.backfill(forum, max_months=len(stopped.pending_months(forum)) // 2)
+    pending = stopped.pending_months(forum)
+    stopped.backfill(forum, max_months=len(pending) // 2, pending=pending)
     restarted = MonthlyFlags(spark, folder)
     restarted.backfill(forum)
     n_ids = F.count_distinct("id").alias("n_ids")
